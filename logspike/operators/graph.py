@@ -1,0 +1,212 @@
+"""Graph algorithms on edge tables (``src``, ``dst`` and, where it matters, ``weight``).
+
+Every step is a join and an aggregation, so a node's neighbours are never gathered in one place.
+Loops run until they converge and keep their progress in tables in the shared folder.
+"""
+
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from logspike.workspace import materialize
+
+# Steps chained into one plan before the result is stored and tested for convergence.
+_STEPS_PER_PLAN = 8
+
+
+def _both_ways(edges: DataFrame, *others: str) -> DataFrame:
+    reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)), *others)
+
+
+def undirected(edges: DataFrame) -> DataFrame:
+    """Each connected pair in both directions, with the weights of the two directions added."""
+    return _both_ways(edges, "weight").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``component``, the least node connected to each ``node``, and its ``size``.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (2014). They never add edges,
+    and shorten chains geometrically until every component is a star on its least node.
+    """
+    downward = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    )
+    links = materialize(downward.distinct())
+    while not _is_star_forest(links):
+        links = materialize(_small_star(_large_star(links)))
+    labelled = nodes.join(links.toDF("node", "component"), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    leaves = links.groupBy(F.col("dst").alias("component")).agg(F.count("*").alias("size"))
+    return labelled.join(leaves, "component", "left").withColumn("size", F.zeroifnull("size") + 1)
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point each link at the least neighbour of its lesser end."""
+    least = links.groupBy("src").agg(F.min("dst")).toDF("dst", "least")
+    return links.join(least, "dst", "left").select("src", F.coalesce("least", "dst").alias("dst"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Tie each node and its lesser neighbours to the least of them."""
+    least = links.groupBy("src").agg(F.min("dst").alias("least"))
+    member = F.when(F.col("dst") == F.col("least"), F.col("src")).otherwise(F.col("dst"))
+    return links.join(least, "src").select(member, "least").toDF("src", "dst").distinct()
+
+
+def _is_star_forest(links: DataFrame) -> bool:
+    """Whether no node that has a lesser neighbour has any other."""
+    ends = _both_ways(links).groupBy("src").agg(F.count("*").alias("links"), F.min("dst").alias("dst"))
+    return ends.where((F.col("dst") < F.col("src")) & (F.col("links") > 1)).isEmpty()
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """``node``, ``weight_in``, ``weight_out`` and the ``score`` of a random walk with jumps.
+
+    Stops once a step changes the scores, which sum to 1, by less than ``tolerance`` in all.
+    """
+    edges = materialize(edges)
+    nodes = materialize(_degrees(edges))
+    size = nodes.count()
+    if size == 0:
+        return nodes.withColumn("score", F.lit(0.0))
+
+    # Besides its edges, each node has a link to itself that carries no score. It gives every node
+    # a row in each step, which lets the step remember the node's previous score.
+    outgoing = edges.join(nodes.withColumnRenamed("node", "src"), "src")
+    links = materialize(
+        outgoing.select("src", "dst", (F.col("weight") / F.col("weight_out")).alias("share"))
+        .withColumn("own", F.lit(False))
+        .union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
+    )
+
+    def step(scores: DataFrame, jump: float) -> DataFrame:
+        return (
+            links.join(scores.select(F.col("node").alias("src"), "score"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(
+                (jump + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
+                F.sum(F.when(F.col("own"), F.col("score"))).alias("previous"),
+            )
+        )
+
+    scores = nodes.select("node", F.lit(1 / size).alias("score"))
+    jump = (1 - damping) / size
+    while True:
+        for _ in range(_STEPS_PER_PLAN):
+            scores = step(scores, jump)
+        scores = materialize(scores)
+        total, total_before, change = scores.agg(
+            F.sum("score"), F.sum("previous"), F.sum(F.abs(F.col("score") - F.col("previous")))
+        ).first()
+        scores = scores.select("node", (F.col("score") / total).alias("score"))
+        if change < tolerance * total:
+            return nodes.join(scores, "node")
+        # Dead ends jump like everyone else, so any constant leads to the same scores up to scale.
+        # Matching it to the score that edges did not pass on keeps their total at 1.
+        passed_on = (total - jump * size) / total_before
+        jump = (1 - passed_on) / size
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    ends = edges.select("weight", F.posexplode(F.array("src", "dst")).alias("is_target", "node"))
+    return ends.groupBy("node").agg(
+        F.sum(F.col("weight") * F.col("is_target")).alias("weight_in"),
+        F.sum(F.col("weight") * (1 - F.col("is_target"))).alias("weight_out"),
+    )
+
+
+def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``node`` reachable from ``sources``, its distance in ``hops``, and the ``source``.
+
+    Of equally near sources, the least is named. Each plan walks several hops on from the nodes
+    that the plan before reached last.
+    """
+    edges = materialize(edges.select("src", "dst"))
+    reached = materialize(
+        sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
+    )
+    # A free link from each node to itself carries its label along, so a step reads its input once.
+    stays = edges.select("dst").distinct().select("dst", "dst", F.lit(0))
+    links = materialize(edges.withColumn("cost", F.lit(1)).union(stays))
+
+    def nearest(paths: DataFrame) -> DataFrame:
+        best = paths.groupBy("node").agg(F.min(F.struct("hops", "source")).alias("best"))
+        return best.select("node", "best.*")
+
+    for depth in count(0, _STEPS_PER_PLAN):
+        paths = reached.where(F.col("hops") == depth)
+        if paths.isEmpty():
+            return reached
+        for _ in range(_STEPS_PER_PLAN):
+            walked = links.join(paths.withColumnRenamed("node", "src"), "src")
+            hops = F.col("hops") + F.col("cost")
+            paths = nearest(walked.select("dst", hops, "source").toDF(*reached.columns))
+        reached = materialize(nearest(reached.union(paths)))
+
+
+def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+    """Each ``node`` with its ``degree``, its community's least node ``component``, and ``size``.
+
+    Runs the local moves of the Louvain method (Blondel et al., 2008) for many nodes at once,
+    until a sweep raises modularity by less than ``min_gain``. Communities are then split into
+    their connected pieces, which can only raise it further.
+    """
+    ties = materialize(undirected(edges))
+    nodes = materialize(ties.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree")))
+    total = nodes.agg(F.sum("degree")).first()[0]
+
+    # Keeping every tie leaves the graph's components, whose modularity is never negative.
+    inner_ties, best = ties, 0.0
+    labels, previous = nodes.withColumn("community", F.col("node")), float("-inf")
+    for sweep in count() if total else ():
+        judged = materialize(_judge_moves(ties, labels, total))
+        modularity = judged.agg(F.sum("modularity")).first()[0]
+        if modularity > best:
+            inner_ties, best = _ties_within(ties, judged), modularity
+        if modularity - previous < min_gain:
+            break
+        # Neighbours that all moved at once would trade places for ever, so some sit a sweep out.
+        takes_turn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(3)) > 0
+        community = F.when(takes_turn, F.col("favourite")).otherwise(F.col("community"))
+        labels, previous = judged.select("node", "degree", community.alias("community")), modularity
+    return connected_components(nodes, inner_ties)
+
+
+def _judge_moves(ties: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+    """The ``labels`` with each node's ``favourite`` community and its part of the ``modularity``."""
+    volumes = labels.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
+    neighbours = labels.select(F.col("node").alias("dst"), F.col("community").alias("option"))
+    pulls = (
+        ties.join(neighbours, "dst")
+        .select(F.col("src").alias("node"), "option", "weight")
+        .union(labels.select("node", "community", F.lit(0)))
+        .groupBy("node", "option")
+        .agg(F.sum("weight").alias("pull"))
+    )
+    stays = F.col("option") == F.col("community")
+
+    def surplus(volume: Column) -> Column:
+        return F.col("pull") - F.col("degree") * (volume / total)
+
+    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
+    choice = F.struct(surplus(others), stays, "option")
+    return (
+        pulls.join(volumes, "option")
+        .join(labels, "node")
+        .groupBy("node", "degree", "community")
+        .agg(
+            F.max(choice).option.alias("favourite"),
+            F.sum(F.when(stays, surplus(F.col("volume")) / total)).alias("modularity"),
+        )
+    )
+
+
+def _ties_within(ties: DataFrame, labels: DataFrame) -> DataFrame:
+    members = labels.select("node", "community")
+    return ties.join(members.toDF("src", "community"), "src").join(
+        members.toDF("dst", "community"), ["dst", "community"]
+    )
