@@ -37,8 +37,9 @@ def utc_date(time: Column | str) -> Column:
 
 def clock_text(second: Column) -> Column:
     """Seconds since midnight as ``HH:mm:ss``. A full day wraps to ``00:00:00``."""
-    parts = (F.floor(second / HOUR) % 24, F.floor(second / MINUTE) % 60, second % 60)
-    return F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
+    # Midnight is read and printed in the same zone, on a date when no zone changed its clocks.
+    midnight = F.lit("2015-01-15").cast("timestamp")
+    return F.date_format(F.timestamp_seconds(F.unix_seconds(midnight) + second), "HH:mm:ss")
 
 
 def slot_bounds(slot: Column, window_seconds: int) -> list[Column]:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from logspike.functions import clock
-from logspike.operators.alerts import find_alerts
+from logspike.operators.alerts import as_alerts, spiking_windows
 from logspike.operators.companies import with_companies, without_company
 from logspike.operators.counts import company_counts
 from logspike.operators.feed import as_first_raised, late_requests, reconcile_alerts, with_lateness
@@ -36,7 +36,8 @@ def backfill_alerts(
     lines: DataFrame, baseline: DataFrame, table: AlertTable, rule: AlertRule = STANDARD_RULE
 ) -> None:
     """Store the alerts of every window in ``lines``. Those stored already stay as they are."""
-    table.append_new(find_alerts(company_counts(lines, rule.window_seconds), baseline, rule))
+    spiking = spiking_windows(company_counts(lines, rule.window_seconds), baseline, rule)
+    table.append_new(as_alerts(spiking, rule))
 
 
 def correct_late_alerts(

@@ -39,11 +39,9 @@ def spiking_windows(
     return with_baseline(counts, baseline, rule).where(F.col("cnt") > F.col("big_cnt"))
 
 
-def find_alerts(
-    counts: DataFrame, baseline: DataFrame, rule: AlertRule = STANDARD_RULE
-) -> DataFrame:
-    """The spiking windows, in the layout of the alert table."""
-    return spiking_windows(counts, baseline, rule).select(
+def as_alerts(spiking: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
+    """Spiking windows in the layout of the alert table."""
+    return spiking.select(
         F.col("window_start").alias("stream_start"),
         clock.plus_seconds("window_start", rule.window_seconds).alias("stream_end"),
         F.col("cik").alias("stream_cik"),

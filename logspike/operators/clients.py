@@ -6,12 +6,12 @@ One crawler can send a third of all requests, so nothing here sorts or gathers a
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logspike.functions import clock, fields
 from logspike.operators.graph import undirected
-from logspike.operators.ordered import block_of, consecutive_pairs, top_per_group, with_session_start
+from logspike.operators.ordered import block_of, top_per_group, with_session_start
 from logspike.operators.similarity import similar_sets
 from logspike.workspace import materialize
 
@@ -82,20 +82,31 @@ def count_moves(requests: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Da
     """The graph of readers' moves: ``src``, ``dst`` and their number as ``weight``.
 
     A move is two consecutive requests of a reader, by time and then ``line_id``, for different
-    companies and at most ``gap_seconds`` apart. Requests are chained within a second and block of
-    lines, then within a day, then across days; so not even a flood of copies of one line, which
-    share client and time, is sorted by one task.
+    companies and at most ``gap_seconds`` apart.
+
+    A reader's requests are sorted one period at a time. Those near a period's end are also lent
+    to the next, where they only serve as predecessors. A flood of copies of one line would still
+    fall in one period, so runs of repeats are first thinned out, a block of lines at a time.
     """
-    visit = F.struct(F.unix_seconds("event_time").alias("second"), "line_id", "cik")
-    blocks = [
-        [F.col("first.second"), block_of("first.line_id")],
-        [F.floor(F.col("first.second") / clock.DAY)],
-    ]
+    period_seconds = 6 * gap_seconds
+    second = F.col("second")
+    visits = requests.where(fields.is_reader()).select(
+        "ip", F.unix_seconds("event_time").alias("second"), "line_id", "cik"
+    )
+    in_block = Window.partitionBy(second, "ip", block_of("line_id")).orderBy("line_id")
+    thinned = visits.withColumn("repeat", F.lag("cik").over(in_block).eqNullSafe(F.col("cik")))
+
+    own_period = F.floor(second / period_seconds)
+    periods = F.sequence(own_period, F.floor((second + gap_seconds) / period_seconds))
+    # Leading with a hash lets the sort compare numbers instead of addresses that start alike.
+    in_period = Window.partitionBy(F.hash("ip", "period"), "ip", "period").orderBy(second, "line_id")
     return (
-        consecutive_pairs(requests.where(fields.is_reader()), "ip", visit, blocks)
-        .where(F.col("later.second") - F.col("earlier.second") <= gap_seconds)
-        .where(F.col("later.cik") != F.col("earlier.cik"))
-        .groupBy(F.col("earlier.cik").alias("src"), F.col("later.cik").alias("dst"))
+        thinned.where(~F.col("repeat"))
+        .withColumn("period", F.explode(periods))
+        .withColumns({"src": F.lag("cik").over(in_period), "left_at": F.lag(second).over(in_period)})
+        .where((F.col("period") == own_period) & (second - F.col("left_at") <= gap_seconds))
+        .where(F.col("src") != F.col("cik"))
+        .groupBy("src", F.col("cik").alias("dst"))
         .agg(F.count("*").alias("weight"))
     )
 

@@ -24,7 +24,7 @@ def above_slot_mean(
     keys: Sequence[str] = ("cik",),
 ) -> DataFrame:
     """The standard rule for any ``keys``: the live rows that spike, with their ``avg_cnt``."""
-    compared = with_slot(live).join(slot_means(history, *keys), ["slot", *keys])
+    compared = _suspects(live, rule.factor).join(slot_means(history, *keys), ["slot", *keys])
     return as_live(compared.where(F.col("cnt") > rule.factor * F.col("avg_cnt")))
 
 
@@ -56,7 +56,7 @@ def standard_score_alerts(live: DataFrame, history: DataFrame, limit: float = 4.
     variance = share * (F.col("active_variance") + (1 - share) * F.col("active_mean") ** 2)
     score = (F.col("stream_count") - F.col("mean_cnt")) / F.greatest("std_cnt", F.lit(1.0))
     return (
-        as_live(with_slot(live).join(slots, ["slot", "cik"], "left"))
+        as_live(_suspects(live, limit).join(slots, ["slot", "cik"], "left"))
         .withColumn("history_days", _days_in(history))
         .where(F.col("history_days") > 0)
         .select(
@@ -78,7 +78,7 @@ def above_median_alerts(
     )
     masked = F.col("stream_count") <= rule.factor * F.col("avg_cnt")
     return (
-        as_live(with_slot(live).join(slots, ["slot", "cik"]))
+        as_live(_suspects(live, rule.factor).join(slots, ["slot", "cik"]))
         .where(F.col("stream_count") > rule.factor * F.col("median_cnt"))
         .select(*_ALERT, "median_cnt", "avg_cnt", masked.alias("masked"))
     )
@@ -234,5 +234,10 @@ def sweep_thresholds(
     )
 
 
+def _suspects(live: DataFrame, factor: float) -> DataFrame:
+    """The few live windows that can pass ``factor`` times a yardstick of at least 1."""
+    return with_slot(live.where(F.col("cnt") > factor))
+
+
 def _days_in(counts: DataFrame) -> Column:
     return counts.agg(F.count_distinct(clock.utc_date("window_start"))).scalar()

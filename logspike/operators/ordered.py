@@ -5,7 +5,6 @@ contiguous in the sort order, work inside the blocks, and pass one summary per b
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,35 +103,6 @@ def find_rank(
     return ranks
 
 
-def consecutive_pairs(
-    rows: DataFrame, key: str, item: Column, blocks: Sequence[Sequence[Column]]
-) -> DataFrame:
-    """Pair each ``item`` with the next of its key, as the structs ``earlier`` and ``later``.
-
-    ``item`` is a struct whose leading fields give a unique order within the key. ``blocks`` go
-    from fine to coarse; they are expressions on the struct ``first`` that cut that order into
-    contiguous, nested ranges. Each level pairs the neighbours inside a block, and passes on
-    just the block's first and last item.
-    """
-    runs = rows.select(key, item.alias("first"))
-    last = F.col("first")
-    pairs = []
-    for block in [*blocks, []]:
-        in_order = Window.partitionBy(key, *block).orderBy("first")
-        linked = runs.select(
-            key,
-            F.lag(last).over(in_order).alias("earlier"),
-            F.col("first").alias("later"),
-            F.first("first").over(_so_far(in_order)).alias("first"),
-            last.alias("last"),
-            F.lead(F.lit(False), 1, True).over(in_order).alias("ends_block"),
-        )
-        pairs.append(linked.where(F.col("earlier").isNotNull()).select(key, "earlier", "later"))
-        runs = linked.where("ends_block").select(key, "first", "last")
-        last = F.col("last")
-    return reduce(DataFrame.unionByName, pairs)
-
-
 def with_session_start(spans: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
     """Add ``session_start`` to disjoint time spans (``first_time``, ``last_time``).
 

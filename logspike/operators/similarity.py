@@ -112,12 +112,13 @@ def _could_match(threshold: Fraction) -> Column:
 
 def _pair() -> list[Column]:
     """The sets of the rows ``a`` and ``b``, the lesser owner first."""
-    a, b = (F.struct(f"{side}.owner", f"{side}.size") for side in "ab")
-    sides = {"a": F.least(a, b), "b": F.greatest(a, b)}
+    in_order = F.col("a.owner") < F.col("b.owner")
     return [
-        side[name].alias(f"{name}_{letter}")
+        F.when(in_order, F.col(f"{side}.{name}"))
+        .otherwise(F.col(f"{other}.{name}"))
+        .alias(f"{name}_{side}")
         for name in ("owner", "size")
-        for letter, side in sides.items()
+        for side, other in ("ab", "ba")
     ]
 
 
@@ -127,9 +128,9 @@ def _by_lookup(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     once = F.col("b.signs") | (F.col("a.owner") < F.col("b.owner"))
     meets = (F.col("a.item") == F.col("b.item")) & once & _could_match(threshold)
     return (
-        searching.join(prefixes.alias("b"), meets)
+        searching.join(prefixes.hint("shuffle_merge").alias("b"), meets)
         .groupBy(_pair())
-        .agg((F.min("a.group") != F.max("a.group")).alias("met_twice"))
+        .agg((F.count_distinct("a.group") > 1).alias("met_twice"))
         .where("met_twice")
         .drop("met_twice")
     )

@@ -82,14 +82,14 @@ def live_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return read_like(counts, f"{store}/counts")
 
 
-def live_job_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Throughput, backlog, late requests and alert delay as the alert job catches up day by day."""
+def live_job_health(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
+    """Throughput, backlog, late requests and alert delay as the alert job works off the feed."""
     tables, store = Tables(spark, folder), new_folder(spark, "health")
     replay = _replay_by_day(tables.topic, f"{store}/topic")
     health = HealthLog(spark, f"{store}/health", FolderTopic(tables.path("log_topic")))
     alerts = ParquetAlerts(spark, f"{store}/alerts")
     job = health.alert_job(replay.stream(TOPIC_RECORDS), tables.baseline, alerts)
-    for _ in replay.deliveries():
+    for _ in replay.deliveries(at_most=runs):
         health.record(drain(job, f"{store}/checkpoint"))
     return health.read()
 

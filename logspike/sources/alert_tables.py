@@ -43,21 +43,25 @@ class ParquetAlerts:
     layout: StructType = field(default_factory=lambda: ALERTS)
 
     def read(self) -> DataFrame:
+        if not files.exists(self.spark, self.path):
+            return files.empty_table(self.spark, self.layout)
         return self._stored().select(self.layout.names)
 
     def append_new(self, alerts: DataFrame) -> None:
-        with cached(with_alert_date(alerts.select(self.layout.names))) as dated:
-            days = days_covered(dated, "alert_date")
-            if days:
+        dated = with_alert_date(alerts.select(self.layout.names))
+        if not files.exists(self.spark, self.path):
+            self._append(dated)
+            return
+        with cached(dated):
+            if days := days_covered(dated, "alert_date"):
                 stored = self._stored().where(F.col("alert_date").isin(days))
-                fresh = dated.join(stored, ALERT_KEY, "left_anti")
-                by_day(fresh, "alert_date").mode("append").parquet(self.path)
+                self._append(dated.join(stored, ALERT_KEY, "left_anti").select(dated.columns))
+
+    def _append(self, dated: DataFrame) -> None:
+        by_day(dated, "alert_date").mode("append").parquet(self.path)
 
     def _stored(self) -> DataFrame:
-        dated = schema(*self.layout, alert_date=DATE)
-        if not files.exists(self.spark, self.path):
-            return files.empty_table(self.spark, dated)
-        return self.spark.read.schema(dated).parquet(self.path)
+        return self.spark.read.schema(schema(*self.layout, alert_date=DATE)).parquet(self.path)
 
 
 @dataclass(frozen=True)

@@ -34,7 +34,7 @@ def adaptive_alert_job(
     levels = VersionedTable(records.sparkSession, levels_path, LEVELS)
 
     def store_alerts(closed: DataFrame, batch_id: int) -> None:
-        if closed.count() == 0 or levels.has_batch(batch_id):
+        if levels.has_batch(batch_id):
             return
         with cached(follow_levels(closed, levels.read(), rule, smoothing)) as followed:
             table.append_new(followed.select("cik", F.inline("alerts")))

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from logspike.functions import clock
-from logspike.operators.alerts import as_live, spiking_windows
+from logspike.operators.alerts import as_live
 from logspike.operators.ordered import block_of, find_rank
 from logspike.operators.parsing import usable_requests
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.schemas import BIGINT, DOUBLE, TIMESTAMP, schema
 from logspike.sources.alert_tables import AlertTable
 from logspike.streaming.runner import each_batch
-from logspike.streaming.spikes import baseline_for
+from logspike.streaming.spikes import SpikeScreen
 from logspike.streaming.windows import event_window
+from logspike.workspace import cached
 
 EARLY_ALERTS = schema(
     stream_start=TIMESTAMP,
@@ -50,13 +51,16 @@ def early_alert_job(
     )
     start = clock.window_start("event_time", rule.window_seconds)
     arrivals = requests.withColumn("window_start", start).drop("event_time")
+    screen = SpikeScreen(baseline, rule)
 
     def store_alerts(batch: DataFrame, _: int) -> None:
         changed = batch.where(F.col("cnt").isNotNull()).select(totals.columns)
         arrived = batch.where(F.col("cnt").isNull()).select(arrivals.columns)
-        slots = baseline_for(changed, baseline, rule)
-        if slots is not None:
-            table.append_new(crossings(spiking_windows(changed, slots, rule), arrived))
+        spiking = screen.spiking(changed)
+        if spiking is not None:
+            with cached(spiking):
+                if spiking.count():
+                    table.append_new(crossings(spiking, arrived))
 
     both = totals.unionByName(arrivals, allowMissingColumns=True)
     return each_batch(both, store_alerts, output_mode="update")

@@ -14,16 +14,19 @@ TRIGGER_INTERVAL = "1 second"
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> DataStreamWriter:
-    """A job that calls ``handle`` with each micro-batch, cached, and its id.
+    """A job that calls ``handle`` with each micro-batch that has rows, cached, and its id.
 
     After a failure Spark delivers the last batch again, so ``handle`` must be idempotent.
     """
+    # The batches of a stateful query belong to a session with adaptive execution off. A union
+    # takes its left side's session, which gives the handler back its skew handling.
+    nothing = empty_table(stream.sparkSession, stream.schema)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        # The batches of a stateful query belong to a session with adaptive execution off. A union
-        # takes its left side's session, which gives the handler back its skew handling.
-        with cached(empty_table(stream.sparkSession, batch.schema).union(batch)) as rows:
-            handle(rows, batch_id)
+        with cached(nothing.union(batch)) as rows:
+            # Counting runs every partition, so all state is saved whatever the handler reads.
+            if rows.count():
+                handle(rows, batch_id)
 
     return stream.writeStream.outputMode(output_mode).foreachBatch(run)
 

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from logspike.operators.alerts import baseline_slot, find_alerts
+from logspike.operators.alerts import as_alerts, baseline_slot, spiking_windows
 from logspike.operators.parsing import usable_requests
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.sources.alert_tables import AlertTable
 from logspike.streaming.runner import each_batch
 from logspike.streaming.windows import closed_counts
 
+# About 20 MB of window counts. A batch with more suspects is joined by a shuffle.
+MAX_BROADCAST_WINDOWS = 250_000
+
 
 def spike_alert_job(
     records: DataFrame, baseline: DataFrame, table: AlertTable, rule: AlertRule = STANDARD_RULE
@@ -30,16 +33,15 @@ def judge_windows(
 ) -> DataStreamWriter:
     """The job that stores the alerts among a stream of closed window counts.
 
-    Most triggers close no window. Joining inside the sink lets those skip the baseline, which a
-    stream-static join would scan every time, and lets the others read just the closing slots.
     The baseline is no part of the checkpoint, so a restart may bring a new one. ``on_stored`` is
     told of each batch's alerts once they are in the table.
     """
+    screen = SpikeScreen(baseline, rule)
 
     def store_alerts(closed: DataFrame, batch_id: int) -> None:
-        slots = baseline_for(closed, baseline, rule)
-        if slots is not None:
-            alerts = find_alerts(closed, slots, rule)
+        spiking = screen.spiking(closed)
+        if spiking is not None:
+            alerts = as_alerts(spiking, rule)
             table.append_new(alerts)
             if on_stored:
                 on_stored(alerts, batch_id)
@@ -47,8 +49,27 @@ def judge_windows(
     return each_batch(counts, store_alerts)
 
 
-def baseline_for(windows: DataFrame, baseline: DataFrame, rule: AlertRule) -> DataFrame | None:
-    """The baseline cut down to the slots of ``windows``; ``None`` if there are no windows."""
-    start_time, _ = baseline_slot(rule)
-    slots = windows.select("window_start").distinct().agg(F.collect_set(start_time)).first()[0]
-    return baseline.where(F.col("start_time").isin(slots)) if slots else None
+class SpikeScreen:
+    """Holds micro-batches of window counts against a baseline far larger than they are.
+
+    A stream-static join would scan and shuffle the baseline on every trigger. Here, counts too
+    low for even the lowest threshold go first. Most batches then need no baseline at all, and the
+    others read only their own slots of it.
+    """
+
+    def __init__(self, baseline: DataFrame, rule: AlertRule) -> None:
+        self._baseline = baseline
+        self._rule = rule
+        self._lowest_threshold = baseline.agg(F.min("avg_cnt") * rule.factor).first()[0]
+
+    def spiking(self, counts: DataFrame) -> DataFrame | None:
+        """The spiking windows among ``counts``; ``None`` if plainly there are none."""
+        suspects = counts.where(F.col("cnt") > F.lit(self._lowest_threshold))
+        start_time, _ = baseline_slot(self._rule)
+        rows, first, last = suspects.agg(F.count("*"), F.min(start_time), F.max(start_time)).first()
+        if rows == 0:
+            return None
+        if rows <= MAX_BROADCAST_WINDOWS:
+            suspects = F.broadcast(suspects)
+        in_slots = self._baseline.where(F.col("start_time").between(first, last))
+        return spiking_windows(suspects, in_slots, self._rule)

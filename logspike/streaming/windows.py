@@ -35,10 +35,11 @@ def closed_distinct_counts(requests: DataFrame, rule: AlertRule = STANDARD_RULE)
     """Like :func:`closed_counts`, but requests with the same raw ``value`` count once.
 
     Lines are remembered under their window rather than their own time. So they are forgotten
-    exactly when the window closes, and an old line for an open window still counts.
+    exactly when the window closes, and an old line for an open window still counts. Unlike
+    ``dropDuplicates``, an aggregation merges a flood of copies before the shuffle.
     """
-    window = event_window(rule.window_seconds)
-    return _count(with_watermark(requests, rule).select(window, "cik", "value").dropDuplicates())
+    lines = with_watermark(requests, rule).groupBy(event_window(rule.window_seconds), "cik", "value")
+    return _count(lines.count())
 
 
 def _count(windowed: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(folder)
+    # With dictionaries, millions of rows can make a file small enough for Spark to broadcast it.
+    rows.write.option("parquet.enable.dictionary", False).mode("errorifexists").parquet(folder)
     system, location = files.resolve(spark, folder)
     system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
