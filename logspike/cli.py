@@ -1,16 +1,17 @@
 """The command line: one command for each job that is run on its own."""
 
-import argparse
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from logspike.jobs.alerts import backfill_alerts
 from logspike.jobs.baselines import build_baseline
 from logspike.jobs.chain import run_chain
-from logspike.operators.report import LATEST_BY, REPORT_ROWS, chart_series, top_alerts
+from logspike.operators.report import LATEST_BY, REPORT_ROWS, as_report, chart_series, top_alerts
 from logspike.plans import named_queries
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.schemas import COMPANIES
@@ -21,41 +22,11 @@ from logspike.sources.database import PASSWORD_VARIABLE, USER_VARIABLE, Database
 from logspike.sources.logs import read_log_files
 from logspike.sources.topics import open_topic
 from logspike.streaming.health import HealthLog
-from logspike.streaming.runner import TRIGGER_INTERVAL, drain, start
+from logspike.streaming.report import REFRESH_INTERVAL, open_shortlist, report_job
+from logspike.streaming.runner import TRIGGER_INTERVAL, StreamJob
 from logspike.streaming.running_baseline import open_running_baseline, running_baseline_job
 from logspike.streaming.spikes import spike_alert_job
 
-# Every option, defined once. A command names those that it takes.
-_OPTIONS = {
-    "--logs": dict(required=True, metavar="PATTERN", help="log files, such as '/logs/*.csv'"),
-    "--topic": dict(required=True, help="kafka://host:port/name, or a folder standing in for it"),
-    "--baseline": dict(required=True, metavar="PATH", help="the baseline's Parquet folder"),
-    "--alerts": dict(required=True, help="the alert table: a folder, or a name with --database"),
-    "--companies": dict(required=True, help="the ticker list: Parquet, or a name with --database"),
-    "--database": dict(
-        metavar="URL", help=f"a JDBC URL; log in with ${USER_VARIABLE} and ${PASSWORD_VARIABLE}"
-    ),
-    "--store": dict(required=True, metavar="PATH", help="the folder for the job's own tables"),
-    "--checkpoint": dict(required=True, metavar="PATH", help="where the job saves its progress"),
-    "--window-seconds": dict(
-        type=int, default=STANDARD_RULE.window_seconds, help="window length; must divide a day"
-    ),
-    "--delay-seconds": dict(
-        type=int, default=STANDARD_RULE.delay_seconds, help="how long a window waits after its end"
-    ),
-    "--factor": dict(
-        type=float, default=STANDARD_RULE.factor, help="alert above this multiple of the baseline"
-    ),
-    "--trigger": dict(default=TRIGGER_INTERVAL, help="time between micro-batches"),
-    "--drain": dict(action="store_true", help="take the present backlog and stop"),
-    "--health": dict(metavar="PATH", help="keep a table of the job's health there"),
-    "--rows": dict(type=int, default=REPORT_ROWS, help="how many rows to report"),
-    "--latest": dict(choices=list(LATEST_BY), default="clock", help="what makes a slot the latest"),
-    "--chart": dict(action="store_true", help="give the chart's series instead of the table"),
-    "--output": dict(metavar="PATH", help="write the result there as Parquet instead of showing it"),
-}
-_RULE = ("--window-seconds", "--delay-seconds", "--factor")
-
 
 def baseline(spark: SparkSession, args: Namespace) -> None:
     """Learn a baseline from log files. An existing baseline is never overwritten."""
@@ -66,9 +37,8 @@ def update_baseline(spark: SparkSession, args: Namespace) -> None:
     """Fold newly delivered log files into a running baseline, and print where it now lies."""
     table = open_running_baseline(spark, f"{args.store}/baseline")
     job = running_baseline_job(args.logs, table, args.rule.window_seconds)
-    drain(job, f"{args.store}/checkpoint")
-    if table.version:
-        print(table.folder())
+    job.drain(f"{args.store}/checkpoint")
+    print(*table.folders())
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -80,12 +50,11 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     """Watch a topic, and store an alert for each window that spikes."""
     topic = open_topic(args.topic)
     inputs = topic.stream(spark), read_baseline(spark, args.baseline), _alert_table(spark, args)
-    health = HealthLog(spark, args.health, topic, args.rule) if args.health else None
-    job = health.alert_job(*inputs) if health else spike_alert_job(*inputs, args.rule)
-    query = drain(job, args.checkpoint) if args.drain else start(job, args.checkpoint, args.trigger)
-    if health:
-        health.follow(query)
-    query.awaitTermination()
+    if args.health:
+        health = HealthLog(spark, args.health, topic, args.rule)
+        health.follow(_run(health.alert_job(*inputs), args.checkpoint, args))
+    else:
+        _run(spike_alert_job(*inputs, args.rule), args.checkpoint, args).awaitTermination()
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -96,18 +65,24 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Report the largest alerts of the latest slot, with ticker and company name."""
-    top = top_alerts(_alert_table(spark, args).read(), _companies(spark, args), args.latest, args.rows)
-    if args.chart:
-        _deliver(chart_series(top).orderBy("position", "series"), args.output, 2 * args.rows)
-    else:
-        _deliver(top.orderBy("position"), args.output, args.rows)
+    alerts, companies = _alert_table(spark, args).read(), _companies(spark, args)
+    _deliver_report(top_alerts(alerts, companies, args.latest, args.rows), args)
+
+
+def follow_report(spark: SparkSession, args: Namespace) -> None:
+    """Keep a stored report current as alerts are added to a Parquet alert table."""
+    table = open_shortlist(spark, f"{args.store}/report")
+    alerts = ParquetAlerts(spark, args.alerts).stream()
+    job = report_job(alerts, _companies(spark, args), table, args.latest, args.rows)
+    _run(job, f"{args.store}/checkpoint", args).awaitTermination()
+    _deliver_report(as_report(table.read()), args)
 
 
 def chain(spark: SparkSession, args: Namespace) -> None:
     """Build the baseline, raise the alerts of the topic's backlog, and report them."""
     lines, records = read_log_files(spark, args.logs), open_topic(args.topic).stream(spark)
-    top = run_chain(lines, records, _companies(spark, args), args.store, args.rule, args.rows)
-    _deliver(top.orderBy("position"), args.output, args.rows)
+    companies = _companies(spark, args)
+    _deliver_report(run_chain(lines, records, companies, args.store, args.rule, args.rows), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -116,33 +91,61 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(named_queries()[args.name](spark, args.tables, **store), args.output, REPORT_ROWS)
 
 
-def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
-    """The checked arguments, with the ``command`` to run and the alert ``rule``."""
-    parser = ArgumentParser(prog="logspike", description="Find spikes in a filing archive's logs.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+# Every option, defined once.
+_OPTIONS = {
+    "--logs": dict(required=True, metavar="PATTERN", help="log files, such as '/logs/*.csv'"),
+    "--topic": dict(required=True, help="kafka://host:port/name, or a folder standing in for it"),
+    "--baseline": dict(required=True, metavar="PATH", help="the baseline's Parquet folder"),
+    "--alerts": dict(required=True, help="the alert table: a folder, or a name with --database"),
+    "--companies": dict(required=True, help="the ticker list: Parquet, or a name with --database"),
+    "--tables": dict(required=True, metavar="PATH", help="the folder of input tables"),
+    "--database": dict(
+        metavar="URL", help=f"a JDBC URL; log in with ${USER_VARIABLE} and ${PASSWORD_VARIABLE}"
+    ),
+    "--store": dict(required=True, metavar="PATH", help="the folder for the job's own tables"),
+    "--checkpoint": dict(required=True, metavar="PATH", help="where the job saves its progress"),
+    "--window-seconds": dict(
+        type=int, default=STANDARD_RULE.window_seconds, help="window length; must divide a day"
+    ),
+    "--delay-seconds": dict(
+        type=int, default=STANDARD_RULE.delay_seconds, help="how long a window waits after its end"
+    ),
+    "--factor": dict(
+        type=float, default=STANDARD_RULE.factor, help="alert above this multiple of the baseline"
+    ),
+    "--trigger": dict(default=TRIGGER_INTERVAL, help="time between batches (%(default)s)"),
+    "--drain": dict(action="store_true", help="take the present backlog and stop"),
+    "--health": dict(metavar="PATH", help="keep a table of the job's health there"),
+    "--rows": dict(type=int, default=REPORT_ROWS, help="how many rows to report"),
+    "--latest": dict(choices=list(LATEST_BY), default="clock", help="what makes a slot the latest"),
+    "--chart": dict(action="store_true", help="give the chart's series instead of the table"),
+    "--output": dict(metavar="PATH", help="write the result there as Parquet; don't show it"),
+}
+_RULE = ("--window-seconds", "--delay-seconds", "--factor")
+_ALERTING = ("--baseline", "--alerts", "--database")
+_STREAMING = ("--trigger", "--drain")
+_REPORTING = ("--companies", "--rows", "--chart", "--output")
+
+_COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
+    baseline: ("--logs", "--baseline", "--window-seconds"),
+    update_baseline: ("--logs", "--store", "--window-seconds"),
+    publish: ("--logs", "--topic"),
+    watch: ("--topic", *_ALERTING, "--checkpoint", *_STREAMING, "--health", *_RULE),
+    backfill: ("--logs", *_ALERTING, "--window-seconds", "--factor"),
+    report: ("--alerts", "--database", "--latest", *_REPORTING),
+    follow_report: ("--alerts", "--store", "--latest", *_STREAMING, *_REPORTING),
+    chain: ("--logs", "--topic", "--store", *_REPORTING, *_RULE),
+    query: (),
+}
 
-    def add(command: Callable, *options: str) -> ArgumentParser:
-        name, purpose = command.__name__.replace("_", "-"), command.__doc__
-        subparser = commands.add_parser(name, help=purpose, description=purpose)
-        subparser.set_defaults(command=command)
-        for option in options:
-            subparser.add_argument(option, **_OPTIONS[option])
-        return subparser
-
-    add(baseline, "--logs", "--baseline", "--window-seconds")
-    add(update_baseline, "--logs", "--store", "--window-seconds")
-    add(publish, "--logs", "--topic")
-    running = ("--checkpoint", "--trigger", "--drain", "--health")
-    add(watch, "--topic", "--baseline", "--alerts", "--database", *running, *_RULE)
-    add(backfill, "--logs", "--baseline", "--alerts", "--database", "--window-seconds", "--factor")
-    add(report, "--alerts", "--companies", "--database", "--rows", "--latest", "--chart", "--output")
-    add(chain, "--logs", "--topic", "--companies", "--database", "--store", "--rows", "--output", *_RULE)
-    _add_named_queries(add(query))
 
+def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
+    """The checked arguments, with the ``command`` to run and the alert ``rule``."""
+    parser = _build_parser()
     args = parser.parse_args(arguments)
-    settings = ("window_seconds", "delay_seconds", "factor")
+    given = (setting.name for setting in fields(AlertRule) if setting.name in args)
     try:
-        args.rule = AlertRule(**{name: getattr(args, name) for name in settings if name in args})
+        args.rule = AlertRule(**{name: getattr(args, name) for name in given})
     except ValueError as error:
         parser.error(str(error))
     return args
@@ -151,7 +154,23 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, by default the process's own, name."""
     args = parse_arguments(arguments)
-    args.command(build_session(f"logspike {args.command.__name__}"), args)
+    args.command(build_session(f"logspike {args.command.__name__}", dict(args.conf)), args)
+
+
+def _build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="logspike", description="Find spikes in a filing archive's logs.")
+    parser.add_argument("--conf", action="append", type=_setting, help="a Spark setting, KEY=VALUE")
+    parser.set_defaults(conf=[], database=None)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command, options in _COMMANDS.items():
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        subparser = commands.add_parser(name, help=purpose, description=purpose)
+        subparser.set_defaults(command=command)
+        for option in options:
+            subparser.add_argument(option, **_OPTIONS[option])
+    commands.choices["follow-report"].set_defaults(trigger=REFRESH_INTERVAL)
+    _add_named_queries(commands.choices["query"])
+    return parser
 
 
 def _add_named_queries(parser: ArgumentParser) -> None:
@@ -159,12 +178,19 @@ def _add_named_queries(parser: ArgumentParser) -> None:
     for name, function in named_queries().items():
         purpose = function.__doc__
         subparser = names.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
-        subparser.add_argument("--tables", required=True, metavar="PATH", help="the tables' folder")
-        subparser.add_argument("--output", **_OPTIONS["--output"])
+        for option in ("--tables", "--output"):
+            subparser.add_argument(option, **_OPTIONS[option])
         if "store" in inspect.signature(function).parameters:
             subparser.add_argument("--store", **_OPTIONS["--store"] | {"required": False})
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
 def _alert_table(spark: SparkSession, args: Namespace) -> AlertTable:
     if args.database:
         return DatabaseAlerts(spark, Database.from_environment(args.database), args.alerts)
@@ -177,6 +203,17 @@ def _companies(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(COMPANIES).parquet(args.companies)
 
 
+def _run(job: StreamJob, checkpoint: str, args: Namespace) -> StreamingQuery:
+    return job.drain(checkpoint) if args.drain else job.start(checkpoint, args.trigger)
+
+
+def _deliver_report(top: DataFrame, args: Namespace) -> None:
+    if args.chart:
+        _deliver(chart_series(top).orderBy("position", "series"), args.output, 2 * args.rows)
+    else:
+        _deliver(top.orderBy("position"), args.output, args.rows)
+
+
 def _deliver(result: DataFrame, output: str | None, rows_shown: int) -> None:
     if output:
         result.write.parquet(output)

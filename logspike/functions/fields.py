@@ -9,7 +9,7 @@ ACCESSION_CIK_START = 4
 ACCESSION_CIK_LENGTH = 7
 
 _INTEGER = r"\A[+-]?[0-9]+(?:\.[0-9]*)?\z"
-_DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_DATE_AND_TIME = r"\A(?!0000)\d\d\d\d-[01]\d-[0-3]\d [0-2]\d:[0-5]\d:[0-5]\d\z"
 
 
 def integer(text: Column) -> Column:
@@ -17,10 +17,16 @@ def integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast("int"))
 
 
+def flag(text: Column) -> Column:
+    """The same as :func:`integer`, but much quicker for a field that is nearly always 0 or 1."""
+    return F.when(text == "0.0", 0).when(text == "1.0", 1).otherwise(integer(text))
+
+
 def event_time(date: Column, time: Column) -> Column:
     """The UTC moment that the two fields spell as exactly ``yyyy-MM-dd`` and ``HH:mm:ss``."""
     text = F.concat(date, F.lit(" "), time)
-    return F.when(text.rlike(_DATE_AND_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    since_epoch = text.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.when(text.rlike(_DATE_AND_TIME), F.timestamp_seconds(since_epoch.cast("long")))
 
 
 def is_overlong(raw_cik: Column) -> Column:

@@ -4,7 +4,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from logspike.functions import clock
 from logspike.operators.alerts import as_alerts, spiking_windows
 from logspike.operators.companies import with_companies, without_company
 from logspike.operators.counts import company_counts
@@ -13,8 +12,8 @@ from logspike.operators.parsing import usable_requests
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.schemas import ALERT_KEY
 from logspike.sources.alert_tables import AlertTable, with_alert_date
-from logspike.sources.daily import replace_days
-from logspike.sources.versions import VersionedDays, VersionedTable
+from logspike.sources.daily import days_covered
+from logspike.sources.versions import VersionedDays, VersionedTable, replace_days
 from logspike.workspace import materialize
 
 
@@ -54,24 +53,26 @@ def correct_late_alerts(
     table = VersionedDays(records.sparkSession, f"{folder}/alerts", final.schema, "alert_date")
     table.upsert(as_first_raised(final), ALERT_KEY, update=False)
     table.upsert(final, ALERT_KEY)
-    return Corrected(table, _side_output(late_requests(requests, rule), f"{folder}/late_requests"))
+
+    late = late_requests(requests, rule)
+    side_output = VersionedTable(records.sparkSession, f"{folder}/late_requests", late.schema)
+    side_output.publish(late)
+    return Corrected(table, side_output.read())
 
 
 def export_alerts(alerts: DataFrame, companies: DataFrame, folder: str) -> Exported:
     """Export alerts with their tickers and names into one folder per day.
 
-    A rerun replaces the days that it exports. Alerts without a company go to a side output.
+    Alerts without a company go to a side output. A rerun replaces the days of ``alerts`` in both,
+    so nothing stale is left when a company has joined or left the list.
     """
-    named = with_companies(alerts, companies)
-    dated = named.select(clock.utc_date("stream_start").alias("alert_date"), "*")
-    return Exported(
-        listed=replace_days(dated, "alert_date", f"{folder}/listed"),
-        unlisted=_side_output(without_company(alerts, companies), f"{folder}/unlisted"),
-    )
+    days = days_covered(with_alert_date(alerts), "alert_date")
 
+    def export(rows: DataFrame, name: str) -> DataFrame:
+        dated = with_alert_date(rows).select("alert_date", *rows.columns)
+        return replace_days(dated, "alert_date", f"{folder}/{name}", clear=days)
 
-def _side_output(rows: DataFrame, path: str) -> DataFrame:
-    """Keep what this run set aside as a version of its own, so that nothing stale mixes in."""
-    table = VersionedTable(rows.sparkSession, path, rows.schema)
-    table.publish(rows)
-    return table.read()
+    return Exported(
+        listed=export(with_companies(alerts, companies), "listed"),
+        unlisted=export(without_company(alerts, companies), "unlisted"),
+    )

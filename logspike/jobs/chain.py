@@ -10,7 +10,6 @@ from logspike.schemas import BASELINE
 from logspike.sources.alert_tables import ParquetAlerts
 from logspike.sources.baselines import in_slot_order
 from logspike.sources.versions import VersionedTable
-from logspike.streaming.runner import drain
 from logspike.streaming.spikes import spike_alert_job
 
 
@@ -34,5 +33,5 @@ def run_chain(
         baseline.publish(in_slot_order(learn_baseline(counts, rule.window_seconds)))
 
     alerts = ParquetAlerts(spark, f"{folder}/alerts")
-    drain(spike_alert_job(records, baseline.read(), alerts, rule), f"{folder}/checkpoint")
+    spike_alert_job(records, baseline.read(), alerts, rule).drain(f"{folder}/checkpoint")
     return top_alerts(alerts.read(), companies, rows=rows)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logspike.operators.companies import clean_companies, rejected_companies
 from logspike.operators.quality import triage_lines
-from logspike.sources.daily import read_like
+from logspike.sources.files import read_like
 from logspike.sources.versions import VersionedTable
 
 
@@ -40,7 +40,7 @@ def load_archive(lines: DataFrame, folder: str) -> Loaded:
 
 
 def load_companies(raw: DataFrame, folder: str) -> Loaded:
-    """Load the ticker list and quarantine its unusable rows. The same list again changes nothing."""
+    """Load the ticker list and quarantine unusable rows. The same list again changes nothing."""
 
     def store(rows: DataFrame, name: str) -> DataFrame:
         table = VersionedTable(raw.sparkSession, f"{folder}/{name}", rows.schema)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logspike.functions import clock
-from logspike.sources.daily import read_like
+from logspike.sources.files import read_like
 from logspike.workspace import materialize
 
 HOURS = range(24)

@@ -30,6 +30,32 @@ def best_alerts(alerts: DataFrame) -> DataFrame:
     return winners.select(*ALERT_KEY, "best.*").select(ALERTS.names)
 
 
+def audit_alerts(alerts: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Per day, how the stored rows divide into alerts, exact repeats and differing revisions.
+
+    ``unsound_rows`` contradict themselves: in their key, their window, or by not being a spike.
+    """
+    start = clock.window_start("stream_start", window_seconds)
+    start_time, end_time = clock.slot_bounds(clock.second_of_day(start), window_seconds)
+    unsound = (
+        (F.col("stream_cik") != F.col("cik"))
+        | (F.col("stream_count") <= F.col("big_cnt"))
+        | (F.col("stream_start") != start)
+        | (F.col("stream_end") != clock.plus_seconds(start, window_seconds))
+        | (F.col("start_time") != start_time)
+        | (F.col("end_time") != end_time)
+    )
+    variants = alerts.groupBy(ALERTS.names).agg(F.count("*").alias("copies"))
+    keys = F.count_distinct(*ALERT_KEY)
+    return variants.groupBy(clock.utc_date("stream_start").alias("alert_date")).agg(
+        F.sum("copies").alias("stored_rows"),
+        keys.alias("alerts"),
+        (F.sum("copies") - F.count("*")).alias("repeats"),
+        (F.count("*") - keys).alias("revisions"),
+        F.sum(F.col("copies") * unsound.cast("int")).alias("unsound_rows"),
+    )
+
+
 def find_episodes(alerts: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Merge each company's back-to-back distinct alerts: within each day, then across days."""
     peak = F.struct(F.bitwise_not("stream_count"), "stream_start", "stream_count")

@@ -65,6 +65,27 @@ def classify_windows(
     )
 
 
+def measure_coverage(
+    counts: DataFrame, baseline: DataFrame, rule: AlertRule = STANDARD_RULE
+) -> DataFrame:
+    """Per hour of the day, how much of the traffic has a baseline and so can raise an alert.
+
+    ``blind_spots`` are the windows without one that would alert against the least possible mean.
+    """
+    covered = F.col("avg_cnt").isNotNull()
+    return (
+        with_baseline(counts, baseline, rule, "left")
+        .groupBy(clock.hour_of_day("window_start").alias("hour_of_day"))
+        .agg(
+            F.count("*").alias("windows"),
+            F.count_if(covered).alias("covered_windows"),
+            F.count_if(~covered & (F.col("cnt") > rule.factor)).alias("blind_spots"),
+            F.sum("cnt").alias("requests"),
+            (F.sum(F.col("cnt") * covered.cast("int")) / F.sum("cnt")).alias("covered_share"),
+        )
+    )
+
+
 def as_live(counts: DataFrame) -> DataFrame:
     """Give window counts the names that alerts use for the live side."""
     return counts.withColumnsRenamed({"window_start": "stream_start", "cnt": "stream_count"})

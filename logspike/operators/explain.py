@@ -49,6 +49,39 @@ def describe_alerts(
     return as_live(spiking_windows(windows, baseline, rule).select(windows.columns))
 
 
+def trace_to_filings(
+    requests: DataFrame,
+    history: DataFrame,
+    baseline: DataFrame,
+    rule: AlertRule = STANDARD_RULE,
+    fresh_seconds: int = clock.DAY,
+) -> DataFrame:
+    """How much of each alert among ``requests`` went to filings that had only just appeared.
+
+    A filing is fresh for ``fresh_seconds`` from the window of its first request, here or in the
+    ``history``. An alert is ``explained`` if they drew half of it; the others deserve a look.
+    """
+    start = clock.window_start("event_time", rule.window_seconds)
+    filing = ["cik", "accession"]
+    reads = requests.groupBy(*filing, start.alias("window_start")).agg(F.count("*").alias("cnt"))
+    debuts = history.groupBy(filing).agg(F.min(start).alias("window_start"))
+    debut = F.min("window_start").over(Window.partitionBy(filing))
+    recent = F.col("window_start") < clock.plus_seconds(debut, fresh_seconds)
+    windows = (
+        reads.unionByName(debuts, allowMissingColumns=True)
+        .withColumn("fresh", F.when(recent & (F.col("accession") != ""), F.col("cnt")))
+        .where(F.col("cnt").isNotNull())
+        .groupBy("window_start", "cik")
+        .agg(
+            F.sum("cnt").alias("cnt"),
+            F.count("fresh").alias("fresh_filings"),
+            F.zeroifnull(F.sum("fresh")).alias("fresh_requests"),
+        )
+        .withColumn("explained", 2 * F.col("fresh_requests") >= F.col("cnt"))
+    )
+    return as_live(spiking_windows(windows, baseline, rule).select(windows.columns))
+
+
 def traffic_near_alerts(
     counts: DataFrame,
     baseline: DataFrame,
@@ -91,13 +124,13 @@ def readers_before_onsets(
 
     previous = F.lag("stream_start").over(Window.partitionBy("cik").orderBy("stream_start"))
     quiet_since = clock.plus_seconds("stream_start", -lead_windows * rule.window_seconds)
-    steps = F.explode(F.sequence(F.lit(1), F.lit(lead_windows))).alias("step")
+    steps = F.explode(F.sequence(F.lit(-lead_windows), F.lit(-1))).alias("step")
     lead_ups = (
         as_live(spiking_windows(counts, baseline, rule))
         .withColumn("is_onset", F.coalesce(previous < quiet_since, F.lit(True)))
         .where("is_onset")
         .select("cik", F.col("stream_start").alias("onset"), steps)
-        .withColumn("window_start", clock.plus_seconds("onset", -F.col("step") * rule.window_seconds))
+        .withColumn("window_start", clock.plus_seconds("onset", F.col("step") * rule.window_seconds))
     )
     return (
         visits.where(F.col("ip").isNotNull())

@@ -13,19 +13,33 @@ from logspike.schemas import REQUESTS
 
 # The comma-separated fields of a line, in order and spelled as the logs' header spells them.
 LOG_FIELDS = (
-    "ip", "date", "time", "unused", "cik", "accession", "extention",
-    "code", "size", "idx", "norefer", "noagent", "find", "crawler",
+    "ip",
+    "date",
+    "time",
+    "unused",
+    "cik",
+    "accession",
+    "extention",
+    "code",
+    "size",
+    "idx",
+    "norefer",
+    "noagent",
+    "find",
+    "crawler",
 )
 HEADER_START = "ip"
 REQUEST_COLUMNS = tuple(REQUESTS.names)
 
 _TEXTS = ("ip", "date", "time", "accession", "extention")
-_INTEGERS = ("code", "size", "idx", "norefer", "noagent", "find", "crawler")
+_INTEGERS = ("code", "size", "find")
+_FLAGS = ("idx", "norefer", "noagent", "crawler")
 
 # Every column that can be asked for: the fields it needs and the expression that reads them.
 _READERS: dict[str, tuple[tuple[str, ...], Callable[..., Column]]] = {
     **{name: ((name,), lambda text: text) for name in _TEXTS},
     **{name: ((name,), fields.integer) for name in _INTEGERS},
+    **{name: ((name,), fields.flag) for name in _FLAGS},
     "event_time": (("date", "time"), fields.event_time),
     "cik": (("cik", "accession"), fields.repaired_cik),
     "raw_cik": (("cik",), lambda text: text),

@@ -1,6 +1,6 @@
 """Reports that put tickers and names to the largest alerts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logspike.functions import clock
@@ -9,13 +9,22 @@ from logspike.operators.ordered import top_per_group
 
 REPORT_ROWS = 50
 REPORT_COLUMNS = (
-    "ticker", "name", "stream_cik", "stream_count", "start_time", "end_time", "avg_cnt", "big_cnt",
+    "ticker",
+    "name",
+    "stream_cik",
+    "stream_count",
+    "start_time",
+    "end_time",
+    "avg_cnt",
+    "big_cnt",
 )
 
 # The alert column whose greatest value is "latest". By the clock, days mix and the slot that
 # ends at midnight comes first; by timestamp, it is the most recent window.
 LATEST_BY = {"clock": "end_time", "timestamp": "stream_end"}
 
+_ENTRY = ("ticker", "name")
+
 
 def top_alerts(
     alerts: DataFrame, companies: DataFrame, by: str = "clock", rows: int = REPORT_ROWS
@@ -23,20 +32,31 @@ def top_alerts(
     """The largest alerts of the latest slot, once for each entry of their company.
 
     The latest slot is chosen before unlisted companies drop out, so the report can be empty.
-    Repeated rows on either side multiply. Only a company's first ``rows`` alerts and first
-    ``rows`` entries can reach the report, so both sides are cut to those before they are paired.
+    Repeated rows on either side multiply.
     """
-    latest = LATEST_BY[by]
-    by_size = [F.desc("stream_count"), "stream_cik", "stream_start"]
-    by_entry = ["ticker", "name"]
-    by_rest = ["start_time", "end_time", "avg_cnt", "big_cnt"]
-    order = [*by_size, *by_entry, *by_rest]
+    return as_report(shortlist(alerts, companies, by, rows))
+
+
+def shortlist(alerts: DataFrame, companies: DataFrame, by: str, rows: int) -> DataFrame:
+    """The report with all alert columns, filled up with alerts that are not ``listed``.
+
+    Those keep the latest slot on record even if no listed company alerted in it. Only a company's
+    first ``rows`` alerts and entries can get in, so both sides are cut before they are paired.
+    """
+    largest = top_per_group(_latest(alerts, by), ["cik"], _ranking(), rows).drop("position")
+    entries = top_per_group(companies, ["cik"], _ENTRY, rows).select("cik", *_ENTRY)
+    pairs = largest.join(entries.withColumn("listed", F.lit(True)), "cik", "left")
+    return _leading(pairs.fillna({"listed": False}), by, rows)
+
+
+def merge_shortlists(first: DataFrame, second: DataFrame, by: str, rows: int) -> DataFrame:
+    """The shortlist of two sets of alerts together, from the shortlist of each."""
+    return _leading(_latest(first.unionByName(second), by), by, rows)
 
-    current = alerts.where(F.col(latest) == alerts.agg(F.max(latest)).scalar())
-    largest = top_per_group(current, ["cik"], [*by_size, *by_rest], rows).drop("position")
-    entries = top_per_group(companies, ["cik"], by_entry, rows).select("cik", *by_entry)
-    top = largest.join(entries, "cik").orderBy(*order).limit(rows)
-    return top_per_group(top, [latest], order, rows).select("position", *REPORT_COLUMNS)
+
+def as_report(shortlisted: DataFrame) -> DataFrame:
+    """The report within a shortlist."""
+    return shortlisted.where("listed").select("position", *REPORT_COLUMNS)
 
 
 def chart_series(report: DataFrame) -> DataFrame:
@@ -68,3 +88,18 @@ def daily_leaders(alerts: DataFrame, companies: DataFrame, rows: int = REPORT_RO
     return top_per_group(daily.join(listed, "cik"), ["alert_date"], order, rows).select(
         "alert_date", "position", "cik", "ticker", "alerts", "peak_count"
     )
+
+
+def _latest(alerts: DataFrame, by: str) -> DataFrame:
+    return alerts.where(F.col(LATEST_BY[by]) == alerts.agg(F.max(LATEST_BY[by])).scalar())
+
+
+def _leading(pairs: DataFrame, by: str, rows: int) -> DataFrame:
+    order = [F.desc("listed"), *_ranking(*_ENTRY)]
+    return top_per_group(pairs.orderBy(*order).limit(rows), [LATEST_BY[by]], order, rows)
+
+
+def _ranking(*entry: str) -> list[Column | str]:
+    """Largest first. The other columns only make the order the same in every run."""
+    rest = ["start_time", "end_time", "avg_cnt", "big_cnt"]
+    return [F.desc("stream_count"), "stream_cik", "stream_start", *entry, *rest]

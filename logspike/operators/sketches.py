@@ -27,7 +27,7 @@ def estimate_distinct(value: Column | str) -> Column:
 
 
 def daily_audiences(requests: DataFrame) -> DataFrame:
-    """Per ``log_date`` and ``cik``, the ``requests`` with an address and a sketch of ``clients``."""
+    """Per day and company, the ``requests`` with an address and a sketch of their ``clients``."""
     return (
         requests.where(F.col("ip") != "")
         .groupBy(clock.utc_date("event_time").alias("log_date"), "cik")

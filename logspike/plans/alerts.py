@@ -10,7 +10,6 @@ from logspike.schemas import ALERTS
 from logspike.sources.tables import Tables
 from logspike.streaming.alert_store import open_alert_store, upsert_job
 from logspike.streaming.replay import Replay
-from logspike.streaming.runner import drain
 from logspike.workspace import new_folder
 
 
@@ -28,10 +27,15 @@ def alert_store_upsert(spark: SparkSession, folder: str, batches: int = 3) -> Da
     table = open_alert_store(spark, f"{store}/alerts")
     job = upsert_job(replay.stream(ALERTS), table)
     for _ in replay.deliveries():
-        drain(job, f"{store}/checkpoint")
+        job.drain(f"{store}/checkpoint")
     return table.read().select(ALERTS.names)
 
 
+def alert_table_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's repeated, revised and self-contradicting rows in the alert table."""
+    return alert_history.audit_alerts(Tables(spark, folder).alerts)
+
+
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's runs of back-to-back alerts, with their length and peak."""
     return alert_history.find_episodes(_alerts(spark, folder))

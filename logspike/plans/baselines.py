@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logspike.jobs import baselines as jobs
+from logspike.operators.alerts import measure_coverage
 from logspike.operators.baseline import learn_baseline, learn_spike_free_baseline, measure_drift
 from logspike.operators.counts import all_counts, company_counts
 from logspike.schemas import BASELINE_KEY
@@ -10,7 +11,6 @@ from logspike.sources.logs import read_log_files, write_log_files
 from logspike.sources.tables import Tables
 from logspike.sources.versions import VersionedTable
 from logspike.streaming.replay import Replay
-from logspike.streaming.runner import drain
 from logspike.streaming.running_baseline import open_running_baseline, running_baseline_job
 from logspike.workspace import new_folder
 
@@ -28,7 +28,7 @@ def baseline_incremental(spark: SparkSession, folder: str, deliveries: int = 3)
     replay = Replay.of_log_files(Tables(spark, folder).archive, f"{store}/logs")
     baseline = open_running_baseline(spark, f"{store}/baseline")
     for _ in replay.deliveries(at_most=deliveries):
-        drain(running_baseline_job(f"{replay.inbox}/*", baseline), f"{store}/checkpoint")
+        running_baseline_job(f"{replay.inbox}/*", baseline).drain(f"{store}/checkpoint")
     return baseline.read().select(*BASELINE_KEY, "requests", "active_days", "avg_cnt")
 
 
@@ -60,6 +60,12 @@ def baseline_drift(spark: SparkSession, folder: str) -> DataFrame:
     return measure_drift(tables.baseline, learn_baseline(company_counts(tables.archive)))
 
 
+def baseline_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the live traffic the baseline in use can judge, by hour of the day."""
+    tables = Tables(spark, folder)
+    return measure_coverage(company_counts(tables.topic), tables.baseline)
+
+
 def spike_free_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's baseline without the past spikes that would inflate it."""
     return learn_spike_free_baseline(company_counts(Tables(spark, folder).archive))

@@ -108,6 +108,14 @@ def alert_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return explain.describe_alerts(requests, tables.baseline)
 
 
+def fresh_filing_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which alerts a new filing explains, and which show interest without any news."""
+    tables = Tables(spark, folder)
+    live = usable_requests(tables.topic, "accession")
+    history = usable_requests(tables.archive, "accession")
+    return explain.trace_to_filings(live, history, tables.baseline)
+
+
 def alert_context(spark: SparkSession, folder: str) -> DataFrame:
     """The traffic from half an hour before each alert to an hour after, beside the baseline."""
     tables = Tables(spark, folder)

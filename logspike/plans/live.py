@@ -9,7 +9,7 @@ from logspike.operators.counts import with_window_end
 from logspike.operators.parsing import timed_requests, usable_requests
 from logspike.schemas import ALERTS, STRING, TOPIC_RECORDS, schema
 from logspike.sources.alert_tables import LabelledAlerts, ParquetAlerts
-from logspike.sources.daily import read_like
+from logspike.sources.files import read_like
 from logspike.sources.requests import EVENT_DATE, read_requests
 from logspike.sources.tables import Tables
 from logspike.sources.topics import FolderTopic
@@ -20,7 +20,7 @@ from logspike.streaming.evidence import alert_evidence
 from logspike.streaming.health import HealthLog
 from logspike.streaming.ingest import ingest_job
 from logspike.streaming.replay import Replay
-from logspike.streaming.runner import drain, into_folder
+from logspike.streaming.runner import into_folder
 from logspike.streaming.spikes import judge_windows, spike_alert_job
 from logspike.workspace import new_folder
 
@@ -30,7 +30,7 @@ def live_spike_alerts(spark: SparkSession, folder: str, store: str | None = None
     tables, store = Tables(spark, folder), store or new_folder(spark, "spikes")
     alerts = ParquetAlerts(spark, f"{store}/alerts")
     job = spike_alert_job(tables.stream("log_topic"), tables.baseline, alerts)
-    drain(job, f"{store}/checkpoint")
+    job.drain(f"{store}/checkpoint")
     return alerts.read()
 
 
@@ -42,7 +42,7 @@ def live_alerts_restart(spark: SparkSession, folder: str) -> DataFrame:
     job = spike_alert_job(replay.stream(TOPIC_RECORDS), tables.baseline, alerts)
     for delivery in ("before", "after", "nothing"):
         replay.deliver(delivery)
-        drain(job, f"{store}/checkpoint")
+        job.drain(f"{store}/checkpoint")
     return alerts.read()
 
 
@@ -55,7 +55,7 @@ def live_alerts_baseline_swap(spark: SparkSession, folder: str) -> DataFrame:
     def run(delivery: str, baseline: DataFrame, label: str) -> None:
         replay.deliver(delivery)
         table = LabelledAlerts(alerts, "baseline", label)
-        drain(spike_alert_job(replay.stream(TOPIC_RECORDS), baseline, table), f"{store}/checkpoint")
+        spike_alert_job(replay.stream(TOPIC_RECORDS), baseline, table).drain(f"{store}/checkpoint")
 
     run("before", tables.baseline, "stored")
     run("after", build_baseline(tables.archive, f"{store}/baseline"), "rebuilt")
@@ -66,7 +66,7 @@ def live_request_ingest(spark: SparkSession, folder: str, store: str | None = No
     """Land each of the feed's requests exactly once in a typed table organised by day."""
     store = store or new_folder(spark, "ingest")
     job = ingest_job(Tables(spark, folder).stream("log_topic"), f"{store}/requests")
-    drain(job, f"{store}/checkpoint")
+    job.drain(f"{store}/checkpoint")
     return read_requests(spark, f"{store}/requests", "record_id").drop(EVENT_DATE)
 
 
@@ -78,7 +78,7 @@ def live_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = with_window_end(windows.closed_counts(requests))
     job = into_folder(counts, f"{store}/counts")
     for _ in replay.deliveries():
-        drain(job, f"{store}/checkpoint")
+        job.drain(f"{store}/checkpoint")
     return read_like(counts, f"{store}/counts")
 
 
@@ -90,7 +90,7 @@ def live_job_health(spark: SparkSession, folder: str, runs: int = 3) -> DataFram
     alerts = ParquetAlerts(spark, f"{store}/alerts")
     job = health.alert_job(replay.stream(TOPIC_RECORDS), tables.baseline, alerts)
     for _ in replay.deliveries(at_most=runs):
-        health.record(drain(job, f"{store}/checkpoint"))
+        health.record(job.drain(f"{store}/checkpoint"))
     return health.read()
 
 
@@ -99,7 +99,7 @@ def live_early_alerts(spark: SparkSession, folder: str, store: str | None = None
     tables, store = Tables(spark, folder), store or new_folder(spark, "early")
     alerts = ParquetAlerts(spark, f"{store}/alerts", EARLY_ALERTS)
     job = early_alert_job(tables.stream("log_topic"), tables.baseline, alerts)
-    drain(job, f"{store}/checkpoint")
+    job.drain(f"{store}/checkpoint")
     return alerts.read()
 
 
@@ -126,7 +126,7 @@ def live_adaptive_alerts(spark: SparkSession, folder: str, store: str | None = N
     records = Tables(spark, folder).stream("log_topic")
     store = store or new_folder(spark, "adaptive")
     alerts = ParquetAlerts(spark, f"{store}/alerts", ADAPTIVE_ALERTS)
-    drain(adaptive_alert_job(records, f"{store}/levels", alerts), f"{store}/checkpoint")
+    adaptive_alert_job(records, f"{store}/levels", alerts).drain(f"{store}/checkpoint")
     return alerts.read()
 
 
@@ -151,12 +151,12 @@ def live_approx_audience(spark: SparkSession, folder: str, store: str | None = N
 
 def _judge(counts: DataFrame, baseline: DataFrame, store: str) -> DataFrame:
     alerts = ParquetAlerts(counts.sparkSession, f"{store}/alerts")
-    drain(judge_windows(counts, baseline, alerts), f"{store}/checkpoint")
+    judge_windows(counts, baseline, alerts).drain(f"{store}/checkpoint")
     return alerts.read()
 
 
 def _land(stream: DataFrame, store: str) -> DataFrame:
-    drain(into_folder(stream, f"{store}/table"), f"{store}/checkpoint")
+    into_folder(stream, f"{store}/table").drain(f"{store}/checkpoint")
     return read_like(stream, f"{store}/table")
 
 

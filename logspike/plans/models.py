@@ -10,12 +10,11 @@ from logspike.operators.parsing import usable_requests
 from logspike.sources.alert_tables import ParquetAlerts
 from logspike.sources.tables import Tables
 from logspike.streaming.anomalies import anomaly_job
-from logspike.streaming.runner import drain
 from logspike.workspace import new_folder
 
 
 def crawler_classifier(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Score each live client and day by how much it behaves like the archive's declared crawlers."""
+    """Score each live client and day by its likeness to the archive's declared crawlers."""
     tables = Tables(spark, folder)
     model = f"{store or new_folder(spark, 'crawlers')}/model"
     crawlers.train(usable_requests(tables.archive, *crawlers.FIELDS), model)
@@ -49,7 +48,9 @@ def profile_clusters(spark: SparkSession, folder: str, store: str | None = None)
     return profiles.cluster_profiles(usable_requests(Tables(spark, folder).archive), centres)
 
 
-def alert_persistence_model(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def alert_persistence_model(
+    spark: SparkSession, folder: str, store: str | None = None
+) -> DataFrame:
     """How likely each alert of the last 14 days was to continue, learned from those before."""
     model = f"{store or new_folder(spark, 'persistence')}/model"
     return persistence.score_recent(Tables(spark, folder).alerts, model)
@@ -61,5 +62,5 @@ def live_anomaly_scores(spark: SparkSession, folder: str, store: str | None = No
     history = usable_requests(tables.archive, *NormalWindows.FIELDS)
     model = NormalWindows.learn(history, f"{store}/model")
     scores = ParquetAlerts(spark, f"{store}/scores", ANOMALY_SCORES)
-    drain(anomaly_job(tables.stream("log_topic"), model, scores), f"{store}/checkpoint")
+    anomaly_job(tables.stream("log_topic"), model, scores).drain(f"{store}/checkpoint")
     return scores.read()

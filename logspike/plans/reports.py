@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from logspike.jobs.chain import run_chain
 from logspike.jobs.loading import load_companies
 from logspike.operators.alert_history import distinct_alerts
-from logspike.operators.report import chart_series, top_alerts, top_alerts_per_window
+from logspike.operators.report import as_report, chart_series, top_alerts, top_alerts_per_window
 from logspike.sources.tables import Tables
 from logspike.streaming.alert_store import daily_leaders_job, open_alert_store, open_leaders
-from logspike.streaming.runner import drain
+from logspike.streaming.report import open_shortlist, report_job
 from logspike.workspace import new_folder
 
 
@@ -29,6 +29,15 @@ def report_chart_series(spark: SparkSession, folder: str) -> DataFrame:
     return chart_series(latest_alert_report(spark, folder))
 
 
+def live_latest_report(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The report of the latest slot by the clock, kept current from the stream of alerts."""
+    tables, store = Tables(spark, folder), store or new_folder(spark, "report")
+    shortlist = open_shortlist(spark, f"{store}/report")
+    job = report_job(tables.stream("alert_history"), tables.companies, shortlist)
+    job.drain(f"{store}/checkpoint")
+    return as_report(shortlist.read())
+
+
 def logs_to_report(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """From raw logs to the report in one run: build the baseline, raise the alerts, rank them."""
     tables, store = Tables(spark, folder), store or new_folder(spark, "chain")
@@ -47,7 +56,7 @@ def live_daily_leaders(spark: SparkSession, folder: str, store: str | None = Non
     alerts = open_alert_store(spark, f"{store}/alerts")
     leaders = open_leaders(spark, f"{store}/leaders")
     job = daily_leaders_job(tables.stream("alert_history"), tables.companies, alerts, leaders)
-    drain(job, f"{store}/checkpoint")
+    job.drain(f"{store}/checkpoint")
     return leaders.read()
 
 

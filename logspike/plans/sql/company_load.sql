@@ -2,7 +2,9 @@ WITH tidied AS (
     SELECT
         cik,
         translate(
-            nullif(trim(ticker, ' '), ''), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'
+            nullif(trim(ticker, ' '), ''),
+            'abcdefghijklmnopqrstuvwxyz',
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ'
         ) AS ticker,
         nullif(trim(name, ' '), '') AS name
     FROM companies

@@ -21,7 +21,9 @@ WITH daily AS (
     FROM series
     WINDOW
         company AS (PARTITION BY cik),
-        earlier AS (PARTITION BY cik ORDER BY log_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        earlier AS (
+            PARTITION BY cik ORDER BY log_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        )
     QUALIFY k >= 5 AND n - k >= 5
 )
 SELECT
@@ -29,7 +31,8 @@ SELECT
     early / k AS mean_before,
     (total - early) / (n - k) AS mean_after,
     coalesce(
-        (fit * n - total * total * k * (n - k)) / nullif((squares * n - total * total) * k * (n - k), 0),
+        (fit * n - total * total * k * (n - k))
+            / nullif((squares * n - total * total) * k * (n - k), 0),
         0
     ) AS explained
 FROM splits s

@@ -2,7 +2,8 @@
 WITH opened AS (
     SELECT
         *,
-        event_time > lag(event_time) OVER (PARTITION BY cik ORDER BY event_time) + INTERVAL 60 SECOND
+        event_time > lag(event_time) OVER (PARTITION BY cik ORDER BY event_time)
+            + INTERVAL 60 SECOND
             AS opens
     FROM topic_requests
 ), numbered AS (

@@ -1,6 +1,7 @@
 -- uses: distinct_alerts
 WITH daily AS (
-    SELECT stream_start::DATE AS alert_date, cik, count(*) AS alerts, max(stream_count) AS peak_count
+    SELECT
+        stream_start::DATE AS alert_date, cik, count(*) AS alerts, max(stream_count) AS peak_count
     FROM distinct_alerts
     GROUP BY ALL
 ), listed AS (

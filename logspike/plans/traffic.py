@@ -6,8 +6,8 @@ from logspike.operators import clients, graph, sketches, traffic
 from logspike.operators.counts import company_counts, count_days
 from logspike.operators.parsing import usable_requests
 from logspike.operators.report import top_alerts
-from logspike.sources.daily import replace_days
 from logspike.sources.tables import Tables
+from logspike.sources.versions import replace_days
 from logspike.workspace import new_folder
 
 
@@ -34,7 +34,7 @@ def top_filings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_weekly_reach(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Each company's estimated distinct clients over a trailing week, from stored daily sketches."""
+    """Each company's estimated distinct clients over a trailing week, from daily sketches."""
     audiences = sketches.daily_audiences(_requests(spark, folder, "ip"))
     path = f"{store or new_folder(spark, 'reach')}/audiences"
     return sketches.trailing_reach(replace_days(audiences, "log_date", path))
@@ -73,8 +73,9 @@ def co_viewed_peers(spark: SparkSession, folder: str) -> DataFrame:
 
 def attention_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Companies ranked by where attention flows as readers move from one to the next."""
-    ranks = graph.page_rank(_moves(spark, folder)).select("node", "weight_in", "weight_out", "score")
-    return ranks.toDF("cik", "moves_in", "moves_out", "score")
+    ranks = graph.page_rank(_moves(spark, folder))
+    names = {"node": "cik", "weight_in": "moves_in", "weight_out": "moves_out"}
+    return ranks.withColumnsRenamed(names)
 
 
 def alert_watchlist(spark: SparkSession, folder: str) -> DataFrame:

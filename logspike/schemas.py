@@ -4,6 +4,7 @@ from pyspark.sql import types as T
 
 BIGINT = T.LongType()
 BINARY = T.BinaryType()
+BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()

@@ -1,25 +1,42 @@
-"""Spark sessions with the settings that suit these jobs. No result depends on them."""
+"""Spark settings that suit these jobs. They affect speed only, and the user's own always win."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+_AT_LAUNCH = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _EVERYWHERE = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, these timestamps carry statistics that let scans skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even when that costs the following aggregation another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merge a hot company's requests into bursts before they are shuffled to its one partition.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # Streaming state on a cluster outgrows the executors' heaps.
 _ON_A_CLUSTER = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_ON_ONE_MACHINE = {
+    # On a local disk, the default manager starts several processes for each file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    # Listing a local folder is quicker than starting a task to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether every executor runs on this machine."""
@@ -27,15 +44,31 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Open a session. ``settings`` and whatever ``spark-submit`` was given win over defaults."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    defaults = dict(_EVERYWHERE)
+    """Open a session with the ``settings``, and with the defaults for all that is left unset."""
+    launch = _AT_LAUNCH | dict(settings or {})
+    spark = SparkSession.builder.appName(name).config(map=launch).getOrCreate()
+    _fill_in_defaults(spark)
+    return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the defaults to a session opened elsewhere. A stream started inside keeps them."""
+    lent = _fill_in_defaults(spark)
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
+
+
+def _fill_in_defaults(spark: SparkSession) -> list[str]:
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        defaults = _EVERYWHERE | _ON_ONE_MACHINE | cores
     else:
-        defaults.update(_ON_A_CLUSTER)
-    given = spark.sparkContext.getConf()
-    for key, value in defaults.items():
-        if not given.contains(key):
-            spark.conf.set(key, value)
-    return spark
+        defaults = _EVERYWHERE | _ON_A_CLUSTER
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

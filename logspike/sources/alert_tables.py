@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logspike.functions import clock
-from logspike.schemas import ALERT_KEY, ALERTS, DATE, schema
+from logspike.schemas import ALERT_KEY, ALERTS
 from logspike.sources import files
 from logspike.sources.daily import by_day, days_covered
 from logspike.sources.database import Database
@@ -43,25 +43,29 @@ class ParquetAlerts:
     layout: StructType = field(default_factory=lambda: ALERTS)
 
     def read(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            return files.empty_table(self.spark, self.layout)
-        return self._stored().select(self.layout.names)
+        return self._read([self.path] if files.exists(self.spark, self.path) else [])
+
+    def stream(self) -> DataFrame:
+        """The stored alerts, and then each new one."""
+        files.make_folder(self.spark, self.path)
+        return files.stream_table(self.spark, self.layout, self.path)
 
     def append_new(self, alerts: DataFrame) -> None:
-        dated = with_alert_date(alerts.select(self.layout.names))
+        fresh = with_alert_date(alerts.select(self.layout.names))
         if not files.exists(self.spark, self.path):
-            self._append(dated)
+            self._append(fresh)
             return
-        with cached(dated):
-            if days := days_covered(dated, "alert_date"):
-                stored = self._stored().where(F.col("alert_date").isin(days))
-                self._append(dated.join(stored, ALERT_KEY, "left_anti").select(dated.columns))
+        with cached(fresh):
+            folders = [f"{self.path}/alert_date={day}" for day in days_covered(fresh, "alert_date")]
+            if folders:
+                stored = self._read([path for path in folders if files.exists(self.spark, path)])
+                self._append(fresh.join(stored, ALERT_KEY, "left_anti").select(fresh.columns))
 
     def _append(self, dated: DataFrame) -> None:
         by_day(dated, "alert_date").mode("append").parquet(self.path)
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(schema(*self.layout, alert_date=DATE)).parquet(self.path)
+    def _read(self, folders: list[str]) -> DataFrame:
+        return files.read_folders(self.spark, self.layout, self.path, folders)
 
 
 @dataclass(frozen=True)

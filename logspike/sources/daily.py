@@ -1,4 +1,4 @@
-"""Plain Parquet tables with one folder per day."""
+"""Helpers for Parquet tables with one folder per day."""
 
 from datetime import date
 
@@ -11,17 +11,6 @@ def by_day(rows: DataFrame, day: str) -> DataFrameWriter:
     return rows.hint("rebalance", day).write.partitionBy(day)
 
 
-def replace_days(rows: DataFrame, day: str, path: str) -> DataFrame:
-    """Replace the days that ``rows`` cover and leave the others; return the stored table."""
-    by_day(rows, day).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return read_like(rows, path)
-
-
-def read_like(rows: DataFrame, path: str) -> DataFrame:
-    """The table at ``path``, with the columns of ``rows`` in their order."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
-
-
 def days_covered(rows: DataFrame, day: Column | str) -> list[date]:
     """The distinct dates in ``rows``, which say what folders of a table they touch."""
     return sorted(rows.agg(F.collect_set(day)).first()[0])

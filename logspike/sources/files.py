@@ -1,10 +1,15 @@
-"""Folder housekeeping on any file system that Spark can read. No table data passes through here."""
+"""Folders, and the Parquet tables in them, on any file system that Spark can read."""
+
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# By default a file stream skips any file that is a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of ``path``, with the session's credentials."""
@@ -67,3 +72,23 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """What a table reads as before anything is stored in it. Spark prunes it from any plan."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(0).select(*columns).limit(0)
+
+
+def read_folders(
+    spark: SparkSession, schema: StructType, path: str, folders: Sequence[str]
+) -> DataFrame:
+    """The rows in some ``folders`` of the table at ``path``. The others are not even listed."""
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.names)
+
+
+def read_like(rows: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, with the columns of ``rows`` in their order."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def stream_table(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """A stream of the rows at or below ``path``: first those present, then any in new files."""
+    reader = spark.readStream.schema(schema).options(**ANY_FILE_AGE)
+    return reader.parquet(path, recursiveFileLookup=True)

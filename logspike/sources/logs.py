@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logspike.sources.files import ANY_FILE_AGE
+
 # The low bits of ``monotonically_increasing_id`` count the rows that a task has read.
 _ROW_IN_TASK = (1 << 33) - 1
 _IDS_PER_BYTE = 1 << 16
 
-# Spark forgets streamed files after a week by default, and would then count them again.
-_NEVER_FORGET = "36500d"
-
 
 def read_log_files(spark: SparkSession, pattern: str) -> DataFrame:
     """``line_id``, ``file_name`` and ``value`` of every line in the files that match ``pattern``.
@@ -26,7 +25,7 @@ def read_log_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 def stream_log_files(spark: SparkSession, pattern: str) -> DataFrame:
     """The lines of each file that comes to match ``pattern``. No path is ever read twice."""
-    return spark.readStream.option("maxFileAge", _NEVER_FORGET).text(pattern)
+    return spark.readStream.options(**ANY_FILE_AGE).text(pattern)
 
 
 def write_log_files(lines: DataFrame, folder: str) -> str:

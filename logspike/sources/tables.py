@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from logspike import schemas
+from logspike.sources.files import stream_table
 
 TABLE_SCHEMAS = {
     "log_archive": schemas.LOG_LINES,
@@ -32,8 +33,7 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         """The named table as a stream: first its present rows, then any files added to it."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        return reader.parquet(self.path(name), recursiveFileLookup=True)
+        return stream_table(self.spark, TABLE_SCHEMAS[name], self.path(name))
 
     @property
     def archive(self) -> DataFrame:

@@ -4,18 +4,22 @@ Either streams records in the layout of :data:`logspike.schemas.TOPIC_RECORDS`.
 is a whole log line and its key is the line's first field, the client's address.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspike.schemas import BIGINT, STRING, TOPIC_RECORDS, schema
+from logspike.sources import files
 
 KAFKA_SCHEME = "kafka://"
 
-# Bytes that the producer gathers for a partition before it sends them.
-PRODUCER_BATCH_BYTES = 16_384
+# The producer gathers 16 KB for a partition before it sends, and its retries keep the order.
+_PRODUCER_OPTIONS = {"kafka.batch.size": "16384", "kafka.enable.idempotence": "true"}
 
 _PARTITION_BITS = 16
 _PUBLISHED_RECORDS = schema(*TOPIC_RECORDS, file_name=STRING, line_id=BIGINT)
@@ -30,18 +34,22 @@ class Topic(Protocol):
     def publish(self, lines: DataFrame) -> None:
         """Send every line. A key keeps to one partition, and its lines to their file's order."""
 
-    def backlog(self, spark: SparkSession, source_progress: dict, consumed: int) -> int:
-        """How many records wait for a job that reports that progress and has read that many."""
+    def backlogs(self, spark: SparkSession, batches: Sequence[dict], read_before: int) -> list[int]:
+        """The records left after each batch, given as its source's part of a progress report."""
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at ``address``."""
+    """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at ``address``.
+
+    Options of Spark's Kafka connector may follow the name, as in ``?startingOffsets=earliest``.
+    """
     if not address.startswith(KAFKA_SCHEME):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
+    location, _, options = address.removeprefix(KAFKA_SCHEME).partition("?")
+    servers, _, name = location.partition("/")
     if not servers or not name:
-        raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic; got {address}")
-    return KafkaTopic(servers, name)
+        raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic; got {KAFKA_SCHEME}{location}")
+    return KafkaTopic(servers, name, dict(parse_qsl(options)))
 
 
 def keyed_records(lines: DataFrame) -> DataFrame:
@@ -62,64 +70,71 @@ class FolderTopic:
     partitions: int = 8
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(TOPIC_RECORDS).parquet(self.path, recursiveFileLookup=True)
+        return files.stream_table(spark, TOPIC_RECORDS, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records so far. Those that :meth:`publish` wrote name their file and line."""
         return spark.read.schema(_PUBLISHED_RECORDS).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, lines: DataFrame) -> None:
-        """Write one folder per partition, whose files in name order hold its records in order.
+        """Append to one folder per partition, in which ``record_id`` gives the records' order.
 
         Tasks take ranges of a partition rather than whole ones, so a hot key is shared out.
         """
         order = ["partition_id", "file_name", "line_id"]
+        record_id = self._next_record_id(lines.sparkSession) + F.monotonically_increasing_id()
         records = (
             keyed_records(lines)
             .withColumn("partition_id", F.pmod(F.hash("key"), F.lit(self.partitions)))
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
-            .withColumn("record_id", F.monotonically_increasing_id())
+            .withColumn("record_id", record_id)
             .withColumn("arrived_at", F.current_timestamp())
             .withColumn("partition", F.col("partition_id"))
         )
         records.write.mode("append").partitionBy("partition").parquet(self.path)
 
-    def backlog(self, spark: SparkSession, source_progress: dict, consumed: int) -> int:
-        return self.read(spark).count() - consumed
+    def backlogs(self, spark: SparkSession, batches: Sequence[dict], read_before: int) -> list[int]:
+        waiting = self.read(spark).count() - read_before
+        return [waiting - read for read in accumulate(batch["numInputRows"] for batch in batches)]
+
+    def _next_record_id(self, spark: SparkSession) -> int:
+        if not files.exists(spark, self.path):
+            return 0
+        return self.read(spark).agg(F.zeroifnull(F.max("record_id") + 1)).first()[0]
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package."""
+    """A Kafka topic, with further ``options`` for the ``spark-sql-kafka-0-10`` package.
+
+    Unless they say otherwise, a new job starts at the newest record.
+    """
 
     servers: str
     name: str
-    starting_offsets: str = "latest"
+    options: dict[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": self.starting_offsets,
-        }
-        return from_kafka(spark.readStream.load(format="kafka", **options))
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        return from_kafka(spark.readStream.load(format="kafka", **options | self.options))
 
     def publish(self, lines: DataFrame) -> None:
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "topic": self.name,
-            "kafka.batch.size": PRODUCER_BATCH_BYTES,
-            "kafka.enable.idempotence": "true",
-        }
-        records = keyed_records(lines).repartition("key")
-        ordered = records.sortWithinPartitions("file_name", "line_id")
-        ordered.select("key", "value").write.save(format="kafka", mode="append", **options)
-
-    def backlog(self, spark: SparkSession, source_progress: dict, consumed: int) -> int:
-        newest = source_progress["latestOffset"][self.name]
-        reached = source_progress["endOffset"][self.name]
-        return sum(offset - reached.get(partition, 0) for partition, offset in newest.items())
+        """One task sends a key's lines of one file, as only a single producer keeps an order."""
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **_PRODUCER_OPTIONS}
+        ordered = keyed_records(lines).repartition("key", "file_name")
+        messages = ordered.sortWithinPartitions("file_name", "line_id").select("key", "value")
+        messages.write.save(format="kafka", mode="append", **options | self.options)
+
+    def backlogs(self, spark: SparkSession, batches: Sequence[dict], read_before: int) -> list[int]:
+        def total(offsets: dict) -> int:
+            return sum(offsets[self.name].values())
+
+        # A batch that is run again after a restart has not asked the brokers for their offsets.
+        return [
+            total(batch.get("latestOffset") or batch["endOffset"]) - total(batch["endOffset"])
+            for batch in batches
+        ]
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Parquet tables that change by gaining a version, never by losing files.
 
-A change writes a new folder and then one small commit file that names the folders now in force.
+A change writes a new folder, and then one small commit file that names the folders now in force.
 Until that file appears, readers see the previous version whole, so a stop at any moment loses
 nothing. A commit can carry the id of the micro-batch that made it, which lets a streaming job
 recognise a batch that Spark delivers again. Each table has one writer at a time.
@@ -24,18 +24,19 @@ _WHOLE_TABLE = "all"
 
 @dataclass(frozen=True)
 class Commit:
-    """One version: for each part of the table, the folder that holds it."""
+    """One version: for each part of the table, its folder below the table's path."""
 
     version: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     batch_id: int | None = None
 
 
-class _CommittedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+class Versions:
+    """The commits of the table at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.schema = schema
         names = files.list_names(spark, f"{path}/_commits")
         self._seen = int(names[-1].removesuffix(".json")) if names else 0
 
@@ -46,18 +47,21 @@ class _CommittedTable:
             self._seen += 1
         return self._seen
 
-    def commit(self, version: int | None = None) -> Commit:
-        """The commit of ``version``, by default the newest."""
-        version = self.version if version is None else version
-        if version == 0:
-            return Commit()
-        return Commit(**json.loads(files.read_text(self.spark, self._commit_path(version))))
+    def folders(self, version: int | None = None) -> list[str]:
+        """The ordinary Parquet folders that make up ``version``, by default the newest."""
+        return [f"{self.path}/{name}" for _, name in sorted(self._commit(version).folders.items())]
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether that batch is in the table. Ids rise, so a table belongs with one checkpoint."""
-        last = self.commit().batch_id
+        last = self._commit().batch_id
         return last is not None and batch_id <= last
 
+    def _commit(self, version: int | None = None) -> Commit:
+        version = self.version if version is None else version
+        if version == 0:
+            return Commit()
+        return Commit(**json.loads(files.read_text(self.spark, self._commit_path(version))))
+
     def _new_folder(self, base: Commit) -> str:
         return f"version={base.version + 1}-{uuid.uuid4().hex}"
 
@@ -71,20 +75,16 @@ class _CommittedTable:
         return f"{self.path}/_commits/{version:012d}.json"
 
 
-class VersionedTable(_CommittedTable):
+class VersionedTable(Versions):
     """A table that is replaced whole. Every earlier version stays readable."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        super().__init__(spark, path)
+        self.schema = schema
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of ``version``, by default the newest."""
-        folder = self.folder(version)
-        if folder is None:
-            return files.empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def folder(self, version: int | None = None) -> str | None:
-        """Where a version lies as an ordinary Parquet table."""
-        name = self.commit(version).folders.get(_WHOLE_TABLE)
-        return name and f"{self.path}/{name}"
+        return files.read_folders(self.spark, self.schema, self.path, self.folders(version))
 
     def publish(
         self,
@@ -93,11 +93,12 @@ class VersionedTable(_CommittedTable):
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Make ``rows`` the newest version, unless ``check`` raises on the written copy."""
-        base = self.commit()
+        base = self._commit()
         name = self._new_folder(base)
-        rows.select(self.schema.names).write.parquet(f"{self.path}/{name}")
+        rows = rows.select(self.schema.names)
+        rows.write.parquet(f"{self.path}/{name}")
         if check:
-            check(self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}"))
+            check(files.read_like(rows, f"{self.path}/{name}"))
         self._append_commit(base, {_WHOLE_TABLE: name}, batch_id)
 
     def publish_if_changed(self, rows: DataFrame) -> None:
@@ -107,49 +108,68 @@ class VersionedTable(_CommittedTable):
             self.publish(rows)
 
 
-class VersionedDays(_CommittedTable):
-    """A table organised by the date column ``day``. A change rewrites only the days it touches."""
+class VersionedDays(Versions):
+    """A table with one folder per value of the date column ``day``.
+
+    A change rewrites only the days that it touches, and they all take effect at once.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path)
+        self.schema = schema
         self.day = day
 
     def days(self) -> list[date]:
         """The days that have rows, in order."""
-        return sorted(map(date.fromisoformat, self.commit().folders))
+        return sorted(map(date.fromisoformat, self._commit().folders))
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of ``days``, by default of all days."""
-        folders = self.commit().folders
-        wanted = folders if days is None else folders.keys() & {day.isoformat() for day in days}
-        if not wanted:
-            return files.empty_table(self.spark, self.schema)
-        paths = [f"{self.path}/{folders[day]}/{self.day}={day}" for day in sorted(wanted)]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(self.schema.names)
-
-    def replace_days(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace the days that ``rows`` cover, all at once."""
-        base = self.commit()
+        names = self._commit().folders
+        wanted = names if days is None else names.keys() & {day.isoformat() for day in days}
+        folders = [f"{self.path}/{names[day]}" for day in sorted(wanted)]
+        return files.read_folders(self.spark, self.schema, self.path, folders)
+
+    def replace_days(
+        self, rows: DataFrame, batch_id: int | None = None, clear: Iterable[date] = ()
+    ) -> None:
+        """Replace the days that ``rows`` cover. Days in ``clear`` are emptied even without rows."""
+        base = self._commit()
         name = self._new_folder(base)
         by_day(rows.select(self.schema.names), self.day).parquet(f"{self.path}/{name}")
-        written = files.list_names(self.spark, f"{self.path}/{name}")
-        replaced = {folder.removeprefix(f"{self.day}="): name for folder in written}
-        self._append_commit(base, base.folders | replaced, batch_id)
+        written = {
+            folder.removeprefix(f"{self.day}="): f"{name}/{folder}"
+            for folder in files.list_names(self.spark, f"{self.path}/{name}")
+        }
+        self._append_commit(base, _without(base.folders, clear) | written, batch_id)
 
     def upsert(self, rows: DataFrame, key: list[str], update: bool = True) -> None:
         """Insert ``rows`` with a new ``key``, and ``update`` the others. No change, no version."""
+        if not self.days():
+            self.replace_days(rows)
+            return
         rows = rows.select(self.schema.names)
         stored = self.read(days_covered(rows, self.day))
         news = rows.subtract(stored) if update else rows.join(stored, key, "left_anti")
         with cached(news) as changes:
-            days = days_covered(changes, self.day)
-            if days:
-                self.replace_days(self.read(days).join(changes, key, "left_anti").unionByName(changes))
+            if days := days_covered(changes, self.day):
+                untouched = self.read(days).join(changes, key, "left_anti")
+                self.replace_days(untouched.unionByName(changes))
 
     def expire_before(self, first_day: date) -> None:
         """Take the days before ``first_day`` out of the table."""
-        base = self.commit()
-        kept = {day: name for day, name in base.folders.items() if day >= first_day.isoformat()}
-        if kept != base.folders:
-            self._append_commit(base, kept, None)
+        if expired := [day for day in self.days() if day < first_day]:
+            base = self._commit()
+            self._append_commit(base, _without(base.folders, expired), None)
+
+
+def replace_days(rows: DataFrame, day: str, path: str, clear: Iterable[date] = ()) -> DataFrame:
+    """Replace the days that ``rows`` cover in the table at ``path``; return the whole table."""
+    table = VersionedDays(rows.sparkSession, path, rows.schema, day)
+    table.replace_days(rows, clear=clear)
+    return table.read()
+
+
+def _without(folders: dict[str, str], days: Iterable[date]) -> dict[str, str]:
+    dropped = {day.isoformat() for day in days}
+    return {day: name for day, name in folders.items() if day not in dropped}

@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-A job is an unstarted ``DataStreamWriter``. :mod:`logspike.streaming.runner` gives it a
-checkpoint and either drains the backlog or keeps it running.
+A function named ``..._job`` returns a :class:`logspike.streaming.runner.StreamJob`, which either
+drains the backlog or keeps running.
 """

@@ -2,14 +2,13 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from logspike.operators.parsing import usable_requests
 from logspike.rule import STANDARD_RULE, TOLERANCE, AlertRule
 from logspike.schemas import BIGINT, DOUBLE, TIMESTAMP, schema
 from logspike.sources.alert_tables import AlertTable
 from logspike.sources.versions import VersionedTable
-from logspike.streaming.runner import each_batch
+from logspike.streaming.runner import StreamJob, each_result
 from logspike.streaming.windows import closed_counts
 from logspike.workspace import cached
 
@@ -25,7 +24,7 @@ def adaptive_alert_job(
     table: AlertTable,
     rule: AlertRule = STANDARD_RULE,
     smoothing: float = 0.25,
-) -> DataStreamWriter:
+) -> StreamJob:
     """The job that judges each closed window against its company's running level.
 
     Levels are a stored table that gains a version whenever windows close. Alerts are stored
@@ -40,7 +39,7 @@ def adaptive_alert_job(
             table.append_new(followed.select("cik", F.inline("alerts")))
             levels.publish(followed, batch_id)
 
-    return each_batch(closed_counts(usable_requests(records), rule), store_alerts)
+    return each_result(closed_counts(usable_requests(records), rule), store_alerts)
 
 
 def follow_levels(
@@ -67,4 +66,4 @@ def follow_levels(
     )
     before = F.struct("level", F.array().cast(_ALERT_LIST).alias("alerts"))
     after = F.coalesce(F.aggregate("windows", before, step), before)
-    return series.join(levels, "cik", "full").select("cik", after.alias("after")).select("cik", "after.*")
+    return series.join(levels, "cik", "full").withColumn("after", after).select("cik", "after.*")

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from logspike.operators.alert_history import best_alerts
 from logspike.operators.report import REPORT_ROWS, daily_leaders
@@ -11,7 +10,7 @@ from logspike.schemas import ALERTS, BIGINT, DATE, INT, STRING, schema
 from logspike.sources.alert_tables import with_alert_date
 from logspike.sources.daily import days_covered
 from logspike.sources.versions import VersionedDays
-from logspike.streaming.runner import each_batch
+from logspike.streaming.runner import StreamJob, each_batch
 
 _LEADERS = schema(
     alert_date=DATE, position=INT, cik=BIGINT, ticker=STRING, alerts=BIGINT, peak_count=BIGINT
@@ -34,12 +33,13 @@ def merge_alerts(store: VersionedDays, alerts: DataFrame) -> list[date]:
     The best row of a key wins whenever it comes, so neither order nor repetition matters.
     """
     days = days_covered(with_alert_date(alerts), "alert_date")
-    rivals = store.read(days).select(ALERTS.names).unionByName(alerts)
-    store.replace_days(with_alert_date(best_alerts(rivals)))
+    if days:
+        rivals = store.read(days).select(ALERTS.names).unionByName(alerts)
+        store.replace_days(with_alert_date(best_alerts(rivals)))
     return days
 
 
-def upsert_job(alerts: DataFrame, store: VersionedDays) -> DataStreamWriter:
+def upsert_job(alerts: DataFrame, store: VersionedDays) -> StreamJob:
     """The job that merges each batch of ``alerts`` into the store."""
 
     def merge(batch: DataFrame, _: int) -> None:
@@ -54,11 +54,11 @@ def daily_leaders_job(
     store: VersionedDays,
     leaders: VersionedDays,
     rows: int = REPORT_ROWS,
-) -> DataStreamWriter:
+) -> StreamJob:
     """The job that merges each batch into the store and ranks the days it touched afresh."""
 
     def refresh(batch: DataFrame, _: int) -> None:
-        days = merge_alerts(store, batch)
-        leaders.replace_days(daily_leaders(store.read(days), companies, rows))
+        if days := merge_alerts(store, batch):
+            leaders.replace_days(daily_leaders(store.read(days), companies, rows), clear=days)
 
     return each_batch(alerts, refresh)

@@ -2,20 +2,19 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from logspike.models.anomalies import NormalWindows, window_measures
 from logspike.operators.parsing import usable_requests
 from logspike.operators.sketches import estimate_distinct
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.sources.alert_tables import AlertTable
-from logspike.streaming.runner import each_batch
+from logspike.streaming.runner import StreamJob, each_result
 from logspike.streaming.windows import event_window, with_watermark
 
 
 def anomaly_job(
     records: DataFrame, model: NormalWindows, table: AlertTable, rule: AlertRule = STANDARD_RULE
-) -> DataStreamWriter:
+) -> StreamJob:
     """The job that stores a score for each window and company as the window closes."""
     windows = (
         with_watermark(usable_requests(records, *NormalWindows.FIELDS), rule)
@@ -28,4 +27,4 @@ def anomaly_job(
     def store_scores(closed: DataFrame, _: int) -> None:
         table.append_new(model.score(closed))
 
-    return each_batch(windows, store_scores)
+    return each_result(windows, store_scores)

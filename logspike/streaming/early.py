@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from logspike.functions import clock
 from logspike.operators.alerts import as_live
@@ -11,7 +10,7 @@ from logspike.operators.parsing import usable_requests
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.schemas import BIGINT, DOUBLE, TIMESTAMP, schema
 from logspike.sources.alert_tables import AlertTable
-from logspike.streaming.runner import each_batch
+from logspike.streaming.runner import StreamJob, each_result
 from logspike.streaming.spikes import SpikeScreen
 from logspike.streaming.windows import event_window
 from logspike.workspace import cached
@@ -34,7 +33,7 @@ def early_alert_job(
     table: AlertTable,
     rule: AlertRule = STANDARD_RULE,
     forget_after: str | None = None,
-) -> DataStreamWriter:
+) -> StreamJob:
     """The job that stores an alert in the batch in which a running count crosses its threshold.
 
     Spark's state store holds one counter per window and company. Each micro-batch brings the sink
@@ -63,7 +62,7 @@ def early_alert_job(
                     table.append_new(crossings(spiking, arrived))
 
     both = totals.unionByName(arrivals, allowMissingColumns=True)
-    return each_batch(both, store_alerts, output_mode="update")
+    return each_result(both, store_alerts, output_mode="update")
 
 
 def crossings(spiking: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from logspike.functions import clock
 from logspike.operators.parsing import usable_requests
@@ -21,6 +21,7 @@ from logspike.schemas import BIGINT, DOUBLE, TIMESTAMP, schema
 from logspike.sources import files
 from logspike.sources.alert_tables import AlertTable
 from logspike.sources.topics import Topic
+from logspike.streaming.runner import StreamJob
 from logspike.streaming.spikes import judge_windows
 from logspike.streaming.windows import closed_counts
 
@@ -83,7 +84,7 @@ class HealthLog:
 
     def alert_job(
         self, records: DataFrame, baseline: DataFrame, table: AlertTable
-    ) -> DataStreamWriter:
+    ) -> StreamJob:
         """The standard alert job, observed. It can resume from that job's checkpoint."""
         window = F.unix_seconds(clock.window_start("event_time", self.rule.window_seconds))
         tracked = F.lit(_WINDOWS_TRACKED)
@@ -106,15 +107,22 @@ class HealthLog:
 
     def record(self, query: StreamingQuery) -> None:
         """Append the batches that ``query`` has finished since the last call."""
+        reports = (json.loads(update.json) for update in query.recentProgress)
+        finished = [
+            progress
+            for progress in reports
+            if "addBatch" in progress["durationMs"] and progress["batchId"] > self._last["batch_id"]
+        ]
+        if not finished:
+            return
+        sources = [progress["sources"][0] for progress in finished]
+        backlogs = self.topic.backlogs(self.spark, sources, self._last["total_records"])
         rows = []
-        for update in query.recentProgress:
-            progress = json.loads(update.json)
-            if "addBatch" in progress["durationMs"] and progress["batchId"] > self._last["batch_id"]:
-                self._last = self._row(progress)
-                rows.append(self._last)
-        if rows:
-            readings = pa.Table.from_pylist(rows, to_arrow_schema(HEALTH))
-            self.spark.createDataFrame(readings).coalesce(1).write.parquet(self.path, mode="append")
+        for progress, backlog in zip(finished, backlogs):
+            self._last = self._row(progress, backlog)
+            rows.append(self._last)
+        readings = pa.Table.from_pylist(rows, to_arrow_schema(HEALTH))
+        self.spark.createDataFrame(readings).coalesce(1).write.parquet(self.path, mode="append")
 
     def _note_alerts(self, alerts: DataFrame, batch_id: int) -> None:
         stored_at = time.time()
@@ -123,19 +131,18 @@ class HealthLog:
         if count:
             self._alerts[batch_id] = _StoredAlerts(count, first, mean, stored_at)
 
-    def _row(self, progress: dict) -> dict:
+    def _row(self, progress: dict, backlog: int) -> dict:
         source = progress["sources"][0]
         feed = progress.get("observedMetrics", {}).get("feed", {})
         windows = json.loads(feed.get("windows") or "[]")
-        total = self._last["total_records"] + source["numInputRows"]
         row = {
             "batch_id": progress["batchId"],
             "started_at": datetime.fromisoformat(progress["timestamp"]),
             "duration_ms": progress["durationMs"]["triggerExecution"],
             "records": source["numInputRows"],
             "records_per_second": source.get("processedRowsPerSecond"),
-            "total_records": total,
-            "backlog_records": self.topic.backlog(self.spark, source, total),
+            "total_records": self._last["total_records"] + source["numInputRows"],
+            "backlog_records": backlog,
             "requests": sum(window["count"] for window in windows),
             "late_requests": self._late_requests(windows),
             "open_windows": progress["stateOperators"][0]["numRowsTotal"],

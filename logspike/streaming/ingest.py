@@ -1,17 +1,16 @@
 """Land the live feed in a typed request table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from logspike.operators.parsing import parse_requests
 from logspike.sources.requests import EVENT_DATE, with_event_date
-from logspike.streaming.runner import into_folder
+from logspike.streaming.runner import StreamJob, into_folder
 
 
-def ingest_job(records: DataFrame, path: str) -> DataStreamWriter:
+def ingest_job(records: DataFrame, path: str) -> StreamJob:
     """The job that appends every request, however late or malformed, under its event day.
 
     It keeps no state and shuffles nothing. The table's own log makes each record land once.
     """
     requests = with_event_date(parse_requests(records, keep=["record_id"]))
-    return into_folder(requests, path).partitionBy(EVENT_DATE)
+    return into_folder(requests, path, EVENT_DATE)

@@ -51,7 +51,7 @@ class Replay:
 
     def stream(self, schema: StructType) -> DataFrame:
         """The Parquet rows in the inbox as a stream."""
-        return self.spark.readStream.schema(schema).parquet(self.inbox, recursiveFileLookup=True)
+        return files.stream_table(self.spark, schema, self.inbox)
 
     def deliver(self, delivery: str) -> None:
         """Deliver the rows of one named delivery, if it has any."""

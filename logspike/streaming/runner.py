@@ -1,48 +1,70 @@
 """Give streams a sink, and run them from a checkpoint."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from logspike.session import default_settings
 from logspike.sources.files import empty_table
 from logspike.workspace import cached
 
 TRIGGER_INTERVAL = "1 second"
 
 
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream with its sink, ready to run any number of times on one checkpoint."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+
+    def start(self, checkpoint: str, every: str = TRIGGER_INTERVAL) -> StreamingQuery:
+        """Start where the last run left off, and keep running."""
+        with default_settings(self.spark):
+            return self.writer.trigger(processingTime=every).start(checkpointLocation=checkpoint)
+
+    def drain(self, checkpoint: str) -> StreamingQuery:
+        """Take all that arrived since the last run as one backlog, and stop."""
+        with default_settings(self.spark):
+            query = self.writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+            query.awaitTermination()
+        return query
+
+
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
-) -> DataStreamWriter:
-    """A job that calls ``handle`` with each micro-batch that has rows, cached, and its id.
+) -> StreamJob:
+    """A job that calls ``handle`` with each micro-batch and its id.
 
     After a failure Spark delivers the last batch again, so ``handle`` must be idempotent.
     """
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return StreamJob(stream.sparkSession, writer)
+
+
+def each_result(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+) -> StreamJob:
+    """Like :func:`each_batch`, for a stream with state, whose batches must be computed only once.
+
+    ``handle`` gets a batch cached, and only if it has rows.
+    """
     # The batches of a stateful query belong to a session with adaptive execution off. A union
     # takes its left side's session, which gives the handler back its skew handling.
     nothing = empty_table(stream.sparkSession, stream.schema)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def compute_once(batch: DataFrame, batch_id: int) -> None:
         with cached(nothing.union(batch)) as rows:
             # Counting runs every partition, so all state is saved whatever the handler reads.
             if rows.count():
                 handle(rows, batch_id)
 
-    return stream.writeStream.outputMode(output_mode).foreachBatch(run)
+    return each_batch(stream, compute_once, output_mode)
 
 
-def into_folder(stream: DataFrame, path: str) -> DataStreamWriter:
+def into_folder(stream: DataFrame, path: str, *folders_by: str) -> StreamJob:
     """A job that appends each row of ``stream`` to a Parquet table exactly once."""
-    return stream.writeStream.outputMode("append").format("parquet").option("path", path)
-
-
-def start(job: DataStreamWriter, checkpoint: str, every: str = TRIGGER_INTERVAL) -> StreamingQuery:
-    """Start ``job`` where it left off, and leave it running."""
-    return job.trigger(processingTime=every).start(checkpointLocation=checkpoint)
-
-
-def drain(job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Run ``job`` on all that arrived since it left off, as one backlog, and let it stop."""
-    query = job.trigger(availableNow=True).start(checkpointLocation=checkpoint)
-    query.awaitTermination()
-    return query
+    writer = stream.writeStream.outputMode("append").format("parquet").option("path", path)
+    return StreamJob(stream.sparkSession, writer.partitionBy(*folders_by))

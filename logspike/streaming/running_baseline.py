@@ -1,7 +1,6 @@
 """Keep a baseline current as log files are delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
 from logspike.operators.baseline import extend_baseline
@@ -11,6 +10,7 @@ from logspike.schemas import BASELINE, BIGINT, DATE, schema
 from logspike.sources.baselines import in_slot_order
 from logspike.sources.logs import stream_log_files
 from logspike.sources.versions import VersionedTable
+from logspike.streaming.runner import StreamJob, each_batch
 
 _RUNNING_BASELINE = schema(*BASELINE, requests=BIGINT, active_days=BIGINT, dates=ArrayType(DATE))
 
@@ -22,7 +22,7 @@ def open_running_baseline(spark: SparkSession, path: str) -> VersionedTable:
 
 def running_baseline_job(
     pattern: str, baseline: VersionedTable, window_seconds: int = WINDOW_SECONDS
-) -> DataStreamWriter:
+) -> StreamJob:
     """The job that folds the files newly matching ``pattern`` into the baseline.
 
     The checkpoint records which files are done, so none is read twice, even if it is delivered
@@ -35,4 +35,4 @@ def running_baseline_job(
             extended = extend_baseline(baseline.read(), counts, window_seconds)
             baseline.publish(in_slot_order(extended), batch_id)
 
-    return stream_log_files(baseline.spark, pattern).writeStream.foreachBatch(fold_in)
+    return each_batch(stream_log_files(baseline.spark, pattern), fold_in)

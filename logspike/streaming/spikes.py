@@ -4,13 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from logspike.operators.alerts import as_alerts, baseline_slot, spiking_windows
 from logspike.operators.parsing import usable_requests
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.sources.alert_tables import AlertTable
-from logspike.streaming.runner import each_batch
+from logspike.streaming.runner import StreamJob, each_result
 from logspike.streaming.windows import closed_counts
 
 # About 20 MB of window counts. A batch with more suspects is joined by a shuffle.
@@ -19,7 +18,7 @@ MAX_BROADCAST_WINDOWS = 250_000
 
 def spike_alert_job(
     records: DataFrame, baseline: DataFrame, table: AlertTable, rule: AlertRule = STANDARD_RULE
-) -> DataStreamWriter:
+) -> StreamJob:
     """The job that turns a stream of topic records into stored alerts."""
     return judge_windows(closed_counts(usable_requests(records), rule), baseline, table, rule)
 
@@ -30,7 +29,7 @@ def judge_windows(
     table: AlertTable,
     rule: AlertRule = STANDARD_RULE,
     on_stored: Callable[[DataFrame, int], None] | None = None,
-) -> DataStreamWriter:
+) -> StreamJob:
     """The job that stores the alerts among a stream of closed window counts.
 
     The baseline is no part of the checkpoint, so a restart may bring a new one. ``on_stored`` is
@@ -46,7 +45,7 @@ def judge_windows(
             if on_stored:
                 on_stored(alerts, batch_id)
 
-    return each_batch(counts, store_alerts)
+    return each_result(counts, store_alerts)
 
 
 class SpikeScreen:

@@ -38,8 +38,8 @@ def closed_distinct_counts(requests: DataFrame, rule: AlertRule = STANDARD_RULE)
     exactly when the window closes, and an old line for an open window still counts. Unlike
     ``dropDuplicates``, an aggregation merges a flood of copies before the shuffle.
     """
-    lines = with_watermark(requests, rule).groupBy(event_window(rule.window_seconds), "cik", "value")
-    return _count(lines.count())
+    window = event_window(rule.window_seconds)
+    return _count(with_watermark(requests, rule).groupBy(window, "cik", "value").count())
 
 
 def _count(windowed: DataFrame) -> DataFrame:

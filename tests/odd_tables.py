@@ -18,7 +18,7 @@ SECONDS = [0, 0, 1, 29, 30, 31, 60, 61, 120, 150, 299]
 
 # Deliberately corrupted fields and lines.
 DIRT = {
-    "cik": ["", "n/a", " 101", "101.", "+101", "12.7", ".5", "1e2", "٣", "99999999999", "0000000101"],
+    "cik": ["", "n/a", " 101", "101.", "+101", "12.7", ".5", "1e2", "٣", "9" * 11, "0000000101"],
     "accession": ["", "000", "000000010", "unknown-filing", "0000000102-24-000009"],
     "date": ["", "2024-02-30", "2024-3-01", "03/05/2024", "0000-01-01", " 2024-03-01"],
     "time": ["", "24:00:00", "10:00:60", "10:00", "10:00:00.250", "1:00:00", "10:00:00Z"],
@@ -28,7 +28,8 @@ DIRT = {
     "idx": ["", "1.0", "1", "2.0"],
     "crawler": ["", "true", "1.0", "2.0", "-0", "0.0,desk"],
 }
-JUNK = [HEADER, " " + HEADER, HEADER.upper(), "ip", "", "   ", "\t", "# log rotated", ",,,,", "a,b,c,d"]
+HEADERS = [HEADER, " " + HEADER, HEADER.upper(), "ip"]
+JUNK = [*HEADERS, "", "   ", "\t", "# log rotated", ",,,,", "a,b,c,d"]
 
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
@@ -53,7 +54,10 @@ def _day_of_traffic(random: Random, day: datetime, bursts: int) -> list[tuple[da
 
     lines = []
     for when, cik in sorted(requests, key=lambda r: r[0] + timedelta(seconds=random.gauss(0, 30))):
-        fields = {"ip": random.choice(IPS), "accession": f"{cik:010d}-24-00000{random.randrange(5)}"}
+        fields = {
+            "ip": random.choice(IPS),
+            "accession": f"{cik:010d}-24-00000{random.randrange(5)}",
+        }
         for name in random.sample(list(DIRT), random.choice([0, 0, 0, 1, 2])):
             fields[name] = random.choice(DIRT[name])
         text = line(when, **{"cik": cik} | fields)
@@ -84,7 +88,8 @@ def _archive(random: Random) -> list[tuple]:
 def _topic(random: Random) -> list[tuple]:
     sent = []
     for offset in range(4):
-        sent += _day_of_traffic(random, at("2024-03-08 00:00:00") + timedelta(days=offset), bursts=9)
+        day = at("2024-03-08 00:00:00") + timedelta(days=offset)
+        sent += _day_of_traffic(random, day, bursts=9)
     end = at("2024-03-11 10:12:00")
     sent += [(end - timedelta(seconds=90), line(end - timedelta(seconds=90), 108))]
     sent += [(end, line(end + timedelta(hours=1), "n/a"))]
@@ -118,7 +123,8 @@ def _alerts(random: Random) -> list[tuple]:
         midnight = at("2023-12-20 00:00:00") + timedelta(days=offset)
         for group in random.sample([[101, 102], [102, 103], [104, 105, 106], [0], [-5], [107]], 3):
             first = random.randrange(-9, 3)
-            steps = [n for n in range(first, first + random.choice([1, 3, 15])) if random.random() < 0.8]
+            streak = range(first, first + random.choice([1, 3, 15]))
+            steps = [n for n in streak if random.random() < 0.8]
             off_grid = timedelta(seconds=random.choice([0] * 7 + [0.25, 100]))
             for cik in group:
                 rows += [
@@ -128,7 +134,8 @@ def _alerts(random: Random) -> list[tuple]:
     for start in ("2024-02-02 23:50:00", "2024-02-02 23:55:00"):
         rows += [alert(start, cik, random.choice([5, 6])) for cik in range(100, 170)]
     rows += random.sample(rows, 30)
-    rows += [alert(row[0], row[6], random.choice([5, 12]), 1.125) for row in random.sample(rows, 40)]
+    revised = random.sample(rows, 40)
+    rows += [alert(row[0], row[6], random.choice([5, 12]), 1.125) for row in revised]
     # The two copies of the key disagree in these rows.
     rows += [(*row[:2], 104, *row[3:]) for row in random.sample(rows, 10)]
     random.shuffle(rows)
