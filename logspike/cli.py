@@ -11,16 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 from logspike.jobs.alerts import backfill_alerts
 from logspike.jobs.baselines import build_baseline
 from logspike.jobs.chain import run_chain
+from logspike.jobs.publishing import publish_in_steps
 from logspike.operators.report import LATEST_BY, REPORT_ROWS, as_report, chart_series, top_alerts
 from logspike.plans import named_queries
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.schemas import COMPANIES
 from logspike.session import build_session
-from logspike.sources.alert_tables import AlertTable, DatabaseAlerts, ParquetAlerts
+from logspike.sources.alert_tables import DatabaseAlerts, ParquetAlerts
 from logspike.sources.baselines import read_baseline
 from logspike.sources.database import PASSWORD_VARIABLE, USER_VARIABLE, Database
 from logspike.sources.logs import read_log_files
 from logspike.sources.topics import open_topic
+from logspike.sources.versions import Versions
 from logspike.streaming.health import HealthLog
 from logspike.streaming.report import REFRESH_INTERVAL, open_shortlist, report_job
 from logspike.streaming.runner import TRIGGER_INTERVAL, StreamJob
@@ -43,7 +45,11 @@ def update_baseline(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the lines of log files to a topic, keyed by client address."""
-    open_topic(args.topic).publish(read_log_files(spark, args.logs))
+    lines, topic = read_log_files(spark, args.logs), open_topic(args.topic)
+    if args.in_steps:
+        publish_in_steps(lines, topic, args.rule)
+    else:
+        topic.publish(lines)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -65,8 +71,8 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Report the largest alerts of the latest slot, with ticker and company name."""
-    alerts, companies = _alert_table(spark, args).read(), _companies(spark, args)
-    _deliver_report(top_alerts(alerts, companies, args.latest, args.rows), args)
+    alerts = _alert_table(spark, args).read_latest(LATEST_BY[args.latest])
+    _deliver_report(top_alerts(alerts, _companies(spark, args), args.latest, args.rows), args)
 
 
 def follow_report(spark: SparkSession, args: Namespace) -> None:
@@ -85,6 +91,13 @@ def chain(spark: SparkSession, args: Namespace) -> None:
     _deliver_report(run_chain(lines, records, companies, args.store, args.rule, args.rows), args)
 
 
+def folders(spark: SparkSession, args: Namespace) -> None:
+    """Print the Parquet folders that make up a versioned table, for other tools to read."""
+    table = Versions(spark, args.table)
+    for folder in table.superseded() if args.superseded else table.folders():
+        print(folder)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of tables."""
     store = {"store": args.store} if "store" in args else {}
@@ -99,6 +112,7 @@ _OPTIONS = {
     "--alerts": dict(required=True, help="the alert table: a folder, or a name with --database"),
     "--companies": dict(required=True, help="the ticker list: Parquet, or a name with --database"),
     "--tables": dict(required=True, metavar="PATH", help="the folder of input tables"),
+    "--table": dict(required=True, metavar="PATH", help="a table that a job keeps in versions"),
     "--database": dict(
         metavar="URL", help=f"a JDBC URL; log in with ${USER_VARIABLE} and ${PASSWORD_VARIABLE}"
     ),
@@ -115,6 +129,8 @@ _OPTIONS = {
     ),
     "--trigger": dict(default=TRIGGER_INTERVAL, help="time between batches (%(default)s)"),
     "--drain": dict(action="store_true", help="take the present backlog and stop"),
+    "--in-steps": dict(action="store_true", help="keep to time order, for a job that is watching"),
+    "--superseded": dict(action="store_true", help="print the folders no longer in use instead"),
     "--health": dict(metavar="PATH", help="keep a table of the job's health there"),
     "--rows": dict(type=int, default=REPORT_ROWS, help="how many rows to report"),
     "--latest": dict(choices=list(LATEST_BY), default="clock", help="what makes a slot the latest"),
@@ -129,12 +145,13 @@ _REPORTING = ("--companies", "--rows", "--chart", "--output")
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     baseline: ("--logs", "--baseline", "--window-seconds"),
     update_baseline: ("--logs", "--store", "--window-seconds"),
-    publish: ("--logs", "--topic"),
+    publish: ("--logs", "--topic", "--in-steps", "--window-seconds", "--delay-seconds"),
     watch: ("--topic", *_ALERTING, "--checkpoint", *_STREAMING, "--health", *_RULE),
     backfill: ("--logs", *_ALERTING, "--window-seconds", "--factor"),
     report: ("--alerts", "--database", "--latest", *_REPORTING),
     follow_report: ("--alerts", "--store", "--latest", *_STREAMING, *_REPORTING),
     chain: ("--logs", "--topic", "--store", *_REPORTING, *_RULE),
+    folders: ("--table", "--superseded"),
     query: (),
 }
 
@@ -191,7 +208,7 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _alert_table(spark: SparkSession, args: Namespace) -> AlertTable:
+def _alert_table(spark: SparkSession, args: Namespace) -> DatabaseAlerts | ParquetAlerts:
     if args.database:
         return DatabaseAlerts(spark, Database.from_environment(args.database), args.alerts)
     return ParquetAlerts(spark, args.alerts)

@@ -7,12 +7,12 @@ from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-_AT_LAUNCH = {
+LAUNCH_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_EVERYWHERE = {
+COMMON_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, these timestamps carry statistics that let scans skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -23,12 +23,12 @@ _EVERYWHERE = {
 }
 
 # Streaming state on a cluster outgrows the executors' heaps.
-_ON_A_CLUSTER = {
+CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_ON_ONE_MACHINE = {
+LOCAL_DEFAULTS = {
     # On a local disk, the default manager starts several processes for each file that it renames.
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -45,7 +45,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session with the ``settings``, and with the defaults for all that is left unset."""
-    launch = _AT_LAUNCH | dict(settings or {})
+    launch = LAUNCH_DEFAULTS | dict(settings or {})
     spark = SparkSession.builder.appName(name).config(map=launch).getOrCreate()
     _fill_in_defaults(spark)
     return spark
@@ -65,9 +65,9 @@ def default_settings(spark: SparkSession) -> Iterator[None]:
 def _fill_in_defaults(spark: SparkSession) -> list[str]:
     if is_local(spark):
         cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        defaults = _EVERYWHERE | _ON_ONE_MACHINE | cores
+        defaults = COMMON_DEFAULTS | LOCAL_DEFAULTS | cores
     else:
-        defaults = _EVERYWHERE | _ON_A_CLUSTER
+        defaults = COMMON_DEFAULTS | CLUSTER_DEFAULTS
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

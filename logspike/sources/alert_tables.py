@@ -1,7 +1,7 @@
 """Append-only tables with one row per window and company, in Parquet or in a database.
 
 Appending skips keys that are stored already. That makes it safe to write a micro-batch again
-after a failure, and lets a backfill share its table with the live job.
+after a failure, and lets a backfill fill the live job's table while that job is stopped.
 """
 
 from dataclasses import dataclass, field
@@ -22,9 +22,6 @@ from logspike.workspace import cached
 class AlertTable(Protocol):
     """Where a job keeps its alerts."""
 
-    def read(self) -> DataFrame:
-        """All stored alerts."""
-
     def append_new(self, alerts: DataFrame) -> None:
         """Store the alerts whose window and company are not stored yet."""
 
@@ -43,8 +40,16 @@ class ParquetAlerts:
     layout: StructType = field(default_factory=lambda: ALERTS)
 
     def read(self) -> DataFrame:
+        """All stored alerts."""
         return self._read([self.path] if files.exists(self.spark, self.path) else [])
 
+    def read_latest(self, column: str) -> DataFrame:
+        """At least the alerts with the greatest ``column``; for a window bound, only one day."""
+        if column not in ("stream_start", "stream_end"):
+            return self.read()
+        days = files.list_names(self.spark, self.path)
+        return self._read([f"{self.path}/{day}" for day in days[-1:]])
+
     def stream(self) -> DataFrame:
         """The stored alerts, and then each new one."""
         files.make_folder(self.spark, self.path)
@@ -78,8 +83,13 @@ class DatabaseAlerts:
     layout: StructType = field(default_factory=lambda: ALERTS)
 
     def read(self) -> DataFrame:
+        """All stored alerts."""
         return self.database.read(self.spark, self.table, self.layout)
 
+    def read_latest(self, column: str) -> DataFrame:
+        """The alerts with the greatest ``column``. The others never leave the database."""
+        return self.database.read_greatest(self.spark, self.table, self.layout, column)
+
     def append_new(self, alerts: DataFrame) -> None:
         self.database.insert_missing(alerts.select(self.layout.names), self.table, ALERT_KEY)
 
@@ -92,8 +102,5 @@ class LabelledAlerts:
     column: str
     label: str
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def append_new(self, alerts: DataFrame) -> None:
         self.table.append_new(alerts.withColumn(self.column, F.lit(self.label)))

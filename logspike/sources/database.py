@@ -46,6 +46,15 @@ class Database:
         )
         return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
 
+    def read_greatest(
+        self, spark: SparkSession, table: str, schema: StructType, column: str
+    ) -> DataFrame:
+        """Read only the rows that hold the greatest value of ``column``."""
+        with self._connect(spark) as connection:
+            name = _quoted(connection, column)
+        rows = f"SELECT * FROM {table} WHERE {name} = (SELECT MAX({name}) FROM {table})"
+        return self.read(spark, f"({rows}) latest_rows", schema)
+
     def insert_missing(self, rows: DataFrame, table: str, key: Sequence[str]) -> None:
         """Insert the rows whose ``key`` is not in ``table`` yet, creating the table if need be.
 

@@ -4,6 +4,7 @@ Either streams records in the layout of :data:`logspike.schemas.TOPIC_RECORDS`.
 is a whole log line and its key is the line's first field, the client's address.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
@@ -22,6 +23,7 @@ KAFKA_SCHEME = "kafka://"
 _PRODUCER_OPTIONS = {"kafka.batch.size": "16384", "kafka.enable.idempotence": "true"}
 
 _PARTITION_BITS = 16
+_PUBLICATION = "records-from-"
 _PUBLISHED_RECORDS = schema(*TOPIC_RECORDS, file_name=STRING, line_id=BIGINT)
 
 
@@ -77,31 +79,40 @@ class FolderTopic:
         return spark.read.schema(_PUBLISHED_RECORDS).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, lines: DataFrame) -> None:
-        """Append to one folder per partition, in which ``record_id`` gives the records' order.
+        """Add one folder per partition, in which ``record_id`` gives the records' order.
 
-        Tasks take ranges of a partition rather than whole ones, so a hot key is shared out.
+        Tasks take ranges of a partition rather than whole ones, so a hot key is shared out. The
+        records appear all at once: a job that saw one partition first would close the windows of
+        the others.
         """
+        spark = lines.sparkSession
+        first_id = self._next_record_id(spark)
         order = ["partition_id", "file_name", "line_id"]
-        record_id = self._next_record_id(lines.sparkSession) + F.monotonically_increasing_id()
         records = (
             keyed_records(lines)
             .withColumn("partition_id", F.pmod(F.hash("key"), F.lit(self.partitions)))
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
-            .withColumn("record_id", record_id)
+            .withColumn("record_id", first_id + F.monotonically_increasing_id())
             .withColumn("arrived_at", F.current_timestamp())
             .withColumn("partition", F.col("partition_id"))
         )
-        records.write.mode("append").partitionBy("partition").parquet(self.path)
+        hidden = f"{self.path}/_{uuid.uuid4().hex}"
+        records.write.partitionBy("partition").parquet(hidden)
+        if files.list_names(spark, hidden):
+            files.rename(spark, hidden, f"{self.path}/{_PUBLICATION}{first_id:019d}")
 
     def backlogs(self, spark: SparkSession, batches: Sequence[dict], read_before: int) -> list[int]:
         waiting = self.read(spark).count() - read_before
         return [waiting - read for read in accumulate(batch["numInputRows"] for batch in batches)]
 
     def _next_record_id(self, spark: SparkSession) -> int:
-        if not files.exists(spark, self.path):
+        names = files.list_names(spark, self.path)
+        published = [name for name in names if name.startswith(_PUBLICATION)]
+        if not published:
             return 0
-        return self.read(spark).agg(F.zeroifnull(F.max("record_id") + 1)).first()[0]
+        latest = FolderTopic(f"{self.path}/{published[-1]}").read(spark)
+        return latest.agg(F.max("record_id")).first()[0] + 1
 
 
 @dataclass(frozen=True)

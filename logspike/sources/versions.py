@@ -51,6 +51,13 @@ class Versions:
         """The ordinary Parquet folders that make up ``version``, by default the newest."""
         return [f"{self.path}/{name}" for _, name in sorted(self._commit(version).folders.items())]
 
+    def superseded(self) -> list[str]:
+        """The folders that only earlier versions use. Their owner decides when they can go."""
+        newest = self.version
+        earlier = {folder for version in range(1, newest) for folder in self.folders(version)}
+        unused = earlier.difference(self.folders(newest))
+        return sorted(folder for folder in unused if files.exists(self.spark, folder))
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether that batch is in the table. Ids rise, so a table belongs with one checkpoint."""
         last = self._commit().batch_id

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logspike.session import default_settings
-from logspike.sources.files import empty_table
+from logspike.sources.files import empty_table, make_folder
 from logspike.workspace import cached
 
 TRIGGER_INTERVAL = "1 second"
@@ -66,5 +66,6 @@ def each_result(
 
 def into_folder(stream: DataFrame, path: str, *folders_by: str) -> StreamJob:
     """A job that appends each row of ``stream`` to a Parquet table exactly once."""
+    make_folder(stream.sparkSession, path)
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", path)
     return StreamJob(stream.sparkSession, writer.partitionBy(*folders_by))

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from logspike.session import is_local
 from logspike.sources import files
@@ -30,19 +30,25 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/logspike/{name}-{uuid.uuid4().hex}"
 
 
+def write_scratch(spark: SparkSession, writer: DataFrameWriter) -> str:
+    """Write Parquet to a new folder, which is removed when Spark exits; return that folder."""
+    folder = new_folder(spark, "scratch")
+    writer.mode("errorifexists").parquet(folder)
+    system, location = files.resolve(spark, folder)
+    system.deleteOnExit(location)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     For results that feed several branches of a plan, which would each parse the logs again, and
     for cutting lineage in loops. The table outlives any executor, and its true size guides
-    Spark's choice of joins. It lies in a new folder, which is removed when Spark exits.
+    Spark's choice of joins.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
     # With dictionaries, millions of rows can make a file small enough for Spark to broadcast it.
-    rows.write.option("parquet.enable.dictionary", False).mode("errorifexists").parquet(folder)
-    system, location = files.resolve(spark, folder)
-    system.deleteOnExit(location)
+    folder = write_scratch(spark, rows.write.option("parquet.enable.dictionary", False))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
