@@ -86,6 +86,28 @@ def measure_coverage(
     )
 
 
+def preview_swap(
+    counts: DataFrame, stored: DataFrame, rebuilt: DataFrame, rule: AlertRule = STANDARD_RULE
+) -> DataFrame:
+    """The windows that alert against either baseline, with both means.
+
+    ``change`` says whether swapping ``stored`` for ``rebuilt`` has the alert kept, lost or gained.
+    """
+    judged = counts.select("*", *baseline_slot(rule))
+    for name, baseline in (("stored_avg_cnt", stored), ("rebuilt_avg_cnt", rebuilt)):
+        means = baseline.select(*BASELINE_KEY, F.col("avg_cnt").alias(name))
+        judged = judged.join(means, BASELINE_KEY, "left")
+    before = F.col("stream_count") > rule.factor * F.col("stored_avg_cnt")
+    after = F.col("stream_count") > rule.factor * F.col("rebuilt_avg_cnt")
+    change = F.when(before & after, "kept").when(before, "lost").otherwise("gained")
+    return (
+        as_live(judged)
+        .where(before | after)
+        .select("stream_start", "cik", "stream_count", "stored_avg_cnt", "rebuilt_avg_cnt")
+        .withColumn("change", change)
+    )
+
+
 def as_live(counts: DataFrame) -> DataFrame:
     """Give window counts the names that alerts use for the live side."""
     return counts.withColumnsRenamed({"window_start": "stream_start", "cnt": "stream_count"})

@@ -82,6 +82,27 @@ def trace_to_filings(
     return as_live(spiking_windows(windows, baseline, rule).select(windows.columns))
 
 
+def count_newcomers(
+    requests: DataFrame, history: DataFrame, baseline: DataFrame, rule: AlertRule = STANDARD_RULE
+) -> DataFrame:
+    """Each alert's ``readers``, and the ``newcomers`` who never read its company in ``history``.
+
+    A spike among regulars is routine; one that draws newcomers means that word is spreading.
+    """
+    regulars = history.where(fields.is_reader()).select("cik", "ip").distinct()
+    windows = (
+        _visits(requests, rule)
+        .join(regulars.withColumn("regular", F.lit(True)), ["cik", "ip"], "left")
+        .groupBy("window_start", "cik")
+        .agg(
+            F.sum("cnt").alias("cnt"),
+            F.count("ip").alias("readers"),
+            (F.count("ip") - F.count("regular")).alias("newcomers"),
+        )
+    )
+    return as_live(spiking_windows(windows, baseline, rule).select(windows.columns))
+
+
 def traffic_near_alerts(
     counts: DataFrame,
     baseline: DataFrame,
@@ -117,9 +138,7 @@ def readers_before_onsets(
     An onset is an alert with no other of its company in those windows. So the lead-ups of a
     company never overlap, and a visit is matched by equality with at most one onset.
     """
-    start = clock.window_start("event_time", rule.window_seconds).alias("window_start")
-    reader = F.when(fields.is_reader(), F.col("ip")).alias("ip")
-    visits = materialize(requests.groupBy(start, "cik", reader).agg(F.count("*").alias("cnt")))
+    visits = materialize(_visits(requests, rule))
     counts = visits.groupBy("window_start", "cik").agg(F.sum("cnt").alias("cnt"))
 
     previous = F.lag("stream_start").over(Window.partitionBy("cik").orderBy("stream_start"))
@@ -145,3 +164,10 @@ def readers_before_onsets(
         )
         .where(F.col("onsets") > 0)
     )
+
+
+def _visits(requests: DataFrame, rule: AlertRule) -> DataFrame:
+    """Window counts per company and reader's ``ip``; all other clients count under a null one."""
+    start = clock.window_start("event_time", rule.window_seconds).alias("window_start")
+    reader = F.when(fields.is_reader(), F.col("ip")).alias("ip")
+    return requests.groupBy(start, "cik", reader).agg(F.count("*").alias("cnt"))

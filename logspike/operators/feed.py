@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logspike.functions import clock
 from logspike.operators.alerts import as_live, spiking_windows
-from logspike.operators.ordered import block_of, find_rank, max_before_in_time
+from logspike.operators.ordered import block_of, find_rank, max_before_in_time, with_session_start
 from logspike.operators.parsing import timed_requests
 from logspike.rule import STANDARD_RULE, WINDOW_SECONDS, AlertRule
 from logspike.workspace import materialize
@@ -35,7 +35,7 @@ def with_lateness(requests: DataFrame, window_seconds: int = WINDOW_SECONDS) ->
 
 def sweep_delays(requests: DataFrame, delays: Sequence[int]) -> DataFrame:
     """What each allowed delay would lose, for requests from :func:`with_lateness`."""
-    late = [F.count_if(F.col("overdue") >= delay) for delay in delays]
+    late = [F.count_if(_is_late(delay)) for delay in delays]
     windows = requests.groupBy("window_start", "cik").agg(
         F.count("*").alias("cnt"), F.array(*late).alias("late")
     )
@@ -54,7 +54,7 @@ def sweep_delays(requests: DataFrame, delays: Sequence[int]) -> DataFrame:
 
 def late_requests(requests: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
     """The requests from :func:`with_lateness` that came after their window had closed."""
-    return requests.where(F.col("overdue") >= rule.delay_seconds)
+    return requests.where(_is_late(rule.delay_seconds))
 
 
 def reconcile_alerts(
@@ -67,7 +67,7 @@ def reconcile_alerts(
     """
     counts = requests.groupBy("window_start", "cik").agg(
         F.count("*").alias("cnt"),
-        (F.count("*") - F.count_if(F.col("overdue") >= rule.delay_seconds)).alias("on_time_count"),
+        (F.count("*") - F.count_if(_is_late(rule.delay_seconds))).alias("on_time_count"),
     )
     action = (
         F.when(F.col("on_time_count") <= F.col("big_cnt"), "inserted")
@@ -139,3 +139,37 @@ def find_gaps(requests: DataFrame, window_seconds: int = WINDOW_SECONDS) -> Data
             (apart.cast("long") - 1).alias("empty_windows"),
         )
     )
+
+
+def find_stalls(requests: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
+    """Runs of windows in which one partition was late with most requests, and the rest were not.
+
+    The live job undercounts these windows without any sign, as the other partitions close them.
+    A lone straggler is no stall. ``requests`` come from :func:`with_lateness`.
+    """
+    window = Window.partitionBy("window_start")
+    others, others_late = (F.sum(name).over(window) - F.col(name) for name in ("cnt", "late"))
+    behind = (2 * F.col("late") > F.col("cnt")) & (2 * others_late < others)
+    stalled = (
+        requests.groupBy("partition_id", "window_start")
+        .agg(F.count("*").alias("cnt"), F.count_if(_is_late(rule.delay_seconds)).alias("late"))
+        .withColumn("behind", behind)
+        .where("behind")
+        .withColumn("first_time", F.col("window_start"))
+        .withColumn("last_time", clock.plus_seconds("window_start", rule.window_seconds))
+    )
+    return (
+        with_session_start(stalled, ["partition_id"], gap_seconds=0)
+        .groupBy("partition_id", F.col("session_start").alias("stall_start"))
+        .agg(
+            F.max("last_time").alias("stall_end"),
+            F.count("*").alias("windows"),
+            F.sum("cnt").alias("requests"),
+            F.sum("late").alias("late_requests"),
+        )
+        .where(F.col("late_requests") > 1)
+    )
+
+
+def _is_late(delay_seconds: int) -> Column:
+    return F.col("overdue") >= delay_seconds

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logspike.jobs import baselines as jobs
-from logspike.operators.alerts import measure_coverage
+from logspike.operators.alerts import measure_coverage, preview_swap
 from logspike.operators.baseline import learn_baseline, learn_spike_free_baseline, measure_drift
 from logspike.operators.counts import all_counts, company_counts
 from logspike.schemas import BASELINE_KEY
@@ -66,6 +66,13 @@ def baseline_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return measure_coverage(company_counts(tables.topic), tables.baseline)
 
 
+def baseline_swap_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Which live alerts would be kept, lost or gained by moving to the archive's baseline."""
+    tables = Tables(spark, folder)
+    rebuilt = learn_baseline(company_counts(tables.archive))
+    return preview_swap(company_counts(tables.topic), tables.baseline, rebuilt)
+
+
 def spike_free_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's baseline without the past spikes that would inflate it."""
     return learn_spike_free_baseline(company_counts(Tables(spark, folder).archive))

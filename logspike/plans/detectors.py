@@ -116,6 +116,14 @@ def fresh_filing_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return explain.trace_to_filings(live, history, tables.baseline)
 
 
+def alert_newcomers(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each alert's readers had never read about the company in the archive."""
+    tables = Tables(spark, folder)
+    live = usable_requests(tables.topic, "ip", "crawler")
+    history = usable_requests(tables.archive, "ip", "crawler")
+    return explain.count_newcomers(live, history, tables.baseline)
+
+
 def alert_context(spark: SparkSession, folder: str) -> DataFrame:
     """The traffic from half an hour before each alert to an hour after, beside the baseline."""
     tables = Tables(spark, folder)

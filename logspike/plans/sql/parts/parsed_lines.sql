@@ -1,9 +1,12 @@
 -- Every line of archive and topic with its typed fields. Lists count from 1.
 WITH lines AS (
-    SELECT 'archive' AS source, line_id AS id, file_name, value, NULL::TIMESTAMP AS arrived_at
+    SELECT
+        'archive' AS source, line_id AS id, file_name, value,
+        NULL::INTEGER AS partition_id, NULL::TIMESTAMP AS arrived_at
     FROM log_archive
     UNION ALL
-    SELECT 'topic', record_id, NULL, decode(value), make_timestamp(epoch_us(arrived_at))
+    SELECT
+        'topic', record_id, NULL, decode(value), partition_id, make_timestamp(epoch_us(arrived_at))
     FROM log_topic
 ), split AS (
     SELECT *, string_split(value, ',') AS f FROM lines
@@ -25,7 +28,7 @@ WITH lines AS (
     FROM split
 )
 SELECT
-    source, id, file_name, value, arrived_at, len(f) AS field_count,
+    source, id, file_name, value, partition_id, arrived_at, len(f) AS field_count,
     f[1] AS ip, f[2] AS "date", f[3] AS "time", event_time, f[5] AS raw_cik, f[6] AS accession,
     f[7] AS extention, n[3] AS code, n[4] AS size, n[5] AS idx, n[6] AS norefer, n[7] AS noagent,
     n[8] AS find, n[9] AS crawler, n[1]::BIGINT AS cik, n[2] AS accession_cik,
