@@ -1,4 +1,4 @@
-"""Compare DataFrames with expected rows and with DuckDB's results."""
+"""Compare results with expected rows and with DuckDB's."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -6,8 +6,12 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from logspike.plans import sql
 from logspike.sources.tables import TABLE_SCHEMAS
 
 _DUCKDB_TYPES = {
@@ -17,6 +21,11 @@ _DUCKDB_TYPES = {
 }
 
 
+def on_query(*names: str) -> pytest.MarkDecorator:
+    """Give a test the ``result`` of each of these named queries."""
+    return pytest.mark.parametrize("name", names)
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the tables in ``folder`` as views."""
     connection = duckdb.connect()
@@ -25,31 +34,37 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows in sorted order, with timestamps in UTC and without a zone."""
-    table = frame.select(*(columns or frame.columns)).toArrow()
+def fetch(folder: str, body: str) -> list[tuple]:
+    """The rows of a statement that may use the library's SQL parts."""
+    with connect(folder) as connection:
+        return connection.sql(sql.with_parts(body)).fetchall()
+
+
+def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows in a fixed order, with timestamps in UTC and without a zone."""
+    chosen = result.select(list(columns)) if columns else result
+    table = chosen if isinstance(chosen, pa.Table) else chosen.toArrow()
     values = ([_plain(value) for value in column.to_pylist()] for column in table.columns)
     return _in_order(zip(*values))
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
-    """Check that ``frame`` holds just these rows, in any order."""
-    found, wanted = rows_of(frame), _in_order(expected)
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
+    """Check that ``result`` holds just these rows, in any order."""
+    found, wanted = rows_of(result), _in_order(expected)
     for left, right in zip(found, wanted):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> int:
-    """Check names, types and rows against the statement's; return the number of rows."""
+def assert_matches_sql(result: pa.Table, folder: str, statement: str) -> None:
+    """Check names, types and rows against the statement's."""
     with connect(folder) as connection:
         expected = connection.sql(statement)
-        assert frame.columns == expected.columns
-        types = [_DUCKDB_TYPES.get(kind, kind.upper()) for _, kind in frame.dtypes]
+        assert result.column_names == expected.columns
+        kinds = (field.dataType.simpleString() for field in from_arrow_schema(result.schema))
+        types = [_DUCKDB_TYPES.get(kind, kind.upper()) for kind in kinds]
         assert types == [str(kind) for kind in expected.types]
-        rows = expected.fetchall()
-    assert_rows(frame, rows)
-    return len(rows)
+        assert_rows(result, expected.fetchall())
 
 
 def _plain(value: object) -> object:

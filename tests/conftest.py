@@ -1,12 +1,17 @@
-"""The session and the folders of tables that the tests share."""
+"""The session, the folders of tables and the query results that the tests share."""
 
 import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
-from logspike.session import build_session
-from tests.builders import write_tables
+from logspike.plans import named_queries
+from logspike.session import build_session, default_settings
+from logspike.sources.database import Database
+from tests.builders import Feed, write_tables
 from tests.odd_tables import odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -19,12 +24,14 @@ def spark(tmp_path_factory):
         "logspike tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             # Tiny inputs gain nothing from the optimising compiler, and it is slow to warm up.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
                 f"-Dderby.stream.error.file={scratch / 'derby.log'}"
             ),
+            "spark.checkpoint.dir": str(scratch / "shared"),
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -38,29 +45,75 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def folders(tmp_path_factory) -> dict[str, str]:
+    """Folders of the five input tables, by kind."""
+    return {
+        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=7)),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.fixture(scope="session")
-def odd_folder(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=7))
+@pytest.fixture(scope="session", autouse=True)
+def query_runs(request, spark, folders):
+    """Starts the named queries whose ``result`` a selected test will ask for.
 
+    They run side by side in a session of their own, as one small query leaves most cores idle.
+    """
+    queries, session = named_queries(), spark.newSession()
+    cases = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+
+    def run(name: str, tables: str) -> pa.Table:
+        return queries[name](session, folders[tables]).toArrow()
+
+    with default_settings(session):
+        if cases:
+            # PySpark sets up its callbacks with the first stream; threads must not race for that.
+            run("live_spike_alerts", "empty")
+        pool = ThreadPoolExecutor(max_workers=4)
+        wanted = dict.fromkeys((case["name"], case["tables"]) for case in cases)
+        yield {case: pool.submit(run, *case) for case in wanted}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(params=["odd", "sample"])
+def tables(request) -> str:
+    return request.param
+
+
+@pytest.fixture
+def folder(folders, tables) -> str:
+    return folders[tables]
 
-@pytest.fixture(scope="session")
-def empty_folder(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+
+@pytest.fixture
+def result(query_runs, name, tables) -> pa.Table:
+    """What the query ``name`` returns on the ``tables``."""
+    return query_runs[name, tables].result()
+
+
+@pytest.fixture
+def database() -> Database:
+    """An empty database inside Spark's own process. Derby comes with Spark and needs no server."""
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
 
 
 @pytest.fixture
-def settings(spark):
+def feed(spark, tmp_path) -> Feed:
+    return Feed(spark, tmp_path / "feed")
+
+
+@pytest.fixture
+def configure(spark):
     """Change session settings for one test."""
     before = {}
 
     def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        spark.conf.unset(key)
+        if value is not None:
+            spark.conf.set(key, value)

@@ -101,6 +101,11 @@ def _topic(random: Random) -> list[tuple]:
         value = random.choice([text.encode()] * 40 + [None])
         if when + timedelta(seconds=lag) <= end:
             rows.append((key, value, random.randrange(3), when + timedelta(seconds=lag)))
+    # Partition 5 stalls for a quarter of an hour, while partition 6 keeps up.
+    for minute in range(15):
+        when = at("2024-03-09 15:00:00") + timedelta(minutes=minute)
+        rows.append((b"slow", line(when, 102).encode(), 5, at("2024-03-09 15:20:00")))
+        rows.append((b"quick", line(when, 103).encode(), 6, when))
     rows.append((None, None, 7, end))
     record_ids = random.sample(range(-10_000, 10_000), len(rows))
     return [(record_id, *row) for record_id, row in zip(record_ids, rows)]

@@ -1,33 +1,27 @@
-"""Every named query against its brute-force SQL statement."""
+"""Every named query against its brute-force SQL statement, on odd, sample and empty tables."""
 
 import pytest
 
 from logspike.plans import named_queries, sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, on_query
 
-QUERIES = named_queries()
 STATED = sql.stated_queries()
 
 
 def test_every_statement_belongs_to_a_query():
-    assert set(STATED) <= set(QUERIES)
+    assert set(STATED) <= set(named_queries())
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables(spark, odd_folder, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_folder), odd_folder, sql.statement(name)) > 0
+@on_query(*STATED)
+def test_query_has_the_rows_of_its_statement(result, folder, name):
+    assert_matches_sql(result, folder, sql.statement(name))
+    assert result.num_rows > 0
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_folder, name):
-    result = QUERIES[name](spark, sample_folder)
-    assert assert_matches_sql(result, sample_folder, sql.statement(name)) > 0
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
+@on_query(*named_queries())
+@pytest.mark.parametrize("tables", ["empty"])
+def test_query_copes_without_input(result, folder, name):
     if name in STATED:
-        assert_matches_sql(result, empty_folder, sql.statement(name))
+        assert_matches_sql(result, folder, sql.statement(name))
     else:
-        assert result.count() == 0
+        assert result.num_rows == 0
