@@ -5,15 +5,14 @@ and new companies are judged sensibly. A window's deviations are all on the scal
 normal variable, and its score is their Euclidean length.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from logspike.functions import clock, fields
+from logspike.operators.sketches import estimate_distinct
 from logspike.rule import WINDOW_SECONDS
-from logspike.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema
+from logspike.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, schema
+from logspike.sources import files
 from logspike.workspace import materialize
 
 ANOMALY_SCORES = schema(
@@ -26,7 +25,7 @@ ANOMALY_SCORES = schema(
     crawler_requests=BIGINT,
     score=DOUBLE,
     oddest=STRING,
-    anomalous=BooleanType(),
+    anomalous=BOOLEAN,
 )
 
 _NORMS = ("volume", "volume_squared", "failures", "crawlers", "readers", "filing_mix")
@@ -38,12 +37,12 @@ _PRIOR_WEIGHT = 20
 _MIN_VOLUME_VARIANCE = 0.25
 
 
-def window_measures(distinct: Callable[[Column], Column]) -> list[Column]:
-    """The aggregates that describe a window, with ``distinct`` to count clients and filings."""
+def window_measures() -> list[Column]:
+    """The aggregates that describe a window, in the archive and on the stream alike."""
     return [
         F.count("*").alias("requests"),
-        distinct(fields.non_empty("ip")).alias("clients"),
-        distinct(fields.non_empty("accession")).alias("filings"),
+        estimate_distinct(fields.non_empty("ip")).alias("clients"),
+        estimate_distinct(fields.non_empty("accession")).alias("filings"),
         F.count_if(fields.is_failed()).alias("failed_requests"),
         F.count_if(fields.is_crawler()).alias("crawler_requests"),
     ]
@@ -66,10 +65,15 @@ class NormalWindows:
         window_seconds: int = WINDOW_SECONDS,
         normal_share: float = 0.995,
     ) -> "NormalWindows":
-        """Learn and store a model under which ``normal_share`` of these windows are normal."""
+        """Learn and store a model under which ``normal_share`` of these windows are normal.
+
+        A finished model at ``path`` is kept, so that a restarted job goes on scoring as before.
+        """
         spark = requests.sparkSession
+        if files.list_names(spark, f"{path}/site"):
+            return cls(spark, path)
         start = clock.window_start("event_time", window_seconds).alias("stream_start")
-        windows = materialize(requests.groupBy(start, "cik").agg(*window_measures(F.count_distinct)))
+        windows = materialize(requests.groupBy(start, "cik").agg(*window_measures()))
         site = windows.agg(*_norms(dict.fromkeys(_NORMS, 0.5), weight=2)).first().asDict()
         windows.groupBy("cik").agg(*_norms(site, _PRIOR_WEIGHT)).write.parquet(f"{path}/companies")
 
@@ -105,15 +109,17 @@ def _rates() -> dict[str, tuple[Column, Column]]:
 def _norms(prior: dict[str, float], weight: float) -> list[Column]:
     volume = F.log("requests")
     observed = {"volume": (volume, F.lit(1)), "volume_squared": (volume**2, F.lit(1)), **_rates()}
-    return [
-        ((F.zeroifnull(F.sum(hits)) + weight * prior[name]) / (F.zeroifnull(F.sum(tries)) + weight))
-        .alias(name)
-        for name, (hits, tries) in observed.items()
-    ]
+
+    def drawn_to_prior(name: str) -> Column:
+        hits, tries = (F.zeroifnull(F.sum(column)) for column in observed[name])
+        return ((hits + weight * prior[name]) / (tries + weight)).alias(name)
+
+    return [drawn_to_prior(name) for name in _NORMS]
 
 
 def _with_score(windows: DataFrame, companies: DataFrame, site: dict[str, float]) -> DataFrame:
-    variance = F.greatest(F.col("volume_squared") - F.col("volume") ** 2, F.lit(_MIN_VOLUME_VARIANCE))
+    spread = F.col("volume_squared") - F.col("volume") ** 2
+    variance = F.greatest(spread, F.lit(_MIN_VOLUME_VARIANCE))
     squares = {"volume": (F.log("requests") - F.col("volume")) ** 2 / variance}
     squares |= {name: _deviance(*counts, F.col(name)) for name, counts in _rates().items()}
     oddest = F.greatest(

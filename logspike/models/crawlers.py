@@ -22,11 +22,16 @@ def _habits() -> dict[str, Column]:
     }
 
 
+def _variety(number: Column) -> Column:
+    """Aggregate integers into how many of the 64 remainders occur, without an extra shuffle."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)))
+    return F.bit_count(F.bit_or(bit))
+
+
 def client_days(requests: DataFrame) -> DataFrame:
     """One example per client and day. No feature looks at the address or the crawler flag."""
     habits = _habits()
-    hour_bit = F.call_function("shiftleft", F.lit(1), clock.hour_of_day("event_time"))
-    requests_made, companies = F.count("*"), F.count_distinct("cik")
+    requests_made = F.count("*")
     span = F.unix_seconds(F.max("event_time")) - F.unix_seconds(F.min("event_time"))
 
     def log_odds(habit: Column) -> Column:
@@ -40,8 +45,8 @@ def client_days(requests: DataFrame) -> DataFrame:
             requests_made.alias("requests"),
             F.bool_or(fields.is_crawler()).alias("declared"),
             F.log(requests_made).alias("volume"),
-            F.log(companies).alias("breadth"),
-            F.log(F.bit_count(F.bit_or(hour_bit))).alias("active_hours"),
+            F.log(_variety(F.hash("cik"))).alias("breadth"),
+            F.log(_variety(clock.hour_of_day("event_time"))).alias("active_hours"),
             F.log1p(span / requests_made).alias("pause"),
             *(log_odds(habit).alias(name) for name, habit in habits.items()),
         )

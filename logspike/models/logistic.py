@@ -15,13 +15,15 @@ def train(examples: DataFrame, features: Sequence[str], label: str, path: str) -
     """Learn the boolean ``label`` and store the model. With no examples, it gives even odds.
 
     With few features, reweighted least squares needs far fewer passes over the examples than
-    gradient methods do.
+    gradient methods do. Examples that agree to one decimal pass as one, with their joint weight.
     """
     regression = GeneralizedLinearRegression(
-        family="binomial", regParam=1e-3, tol=1e-4, predictionCol="score"
+        family="binomial", regParam=1e-3, tol=1e-4, weightCol="count", predictionCol="score"
     )
     stages = [VectorAssembler(inputCols=list(features), outputCol="features"), regression]
-    with cached(examples.select(*features, F.col(label).cast("double").alias("label"))) as known:
+    rounded = (F.rint(F.col(name).cast("double") * 10) / 10 for name in [*features, label])
+    alike = examples.groupBy(*rounded).count().toDF(*features, "label", "count")
+    with cached(alike) as known:
         if known.count() == 0:
             stages = [SQLTransformer(statement="SELECT *, 0.5D AS score FROM __THIS__")]
         Pipeline(stages=stages).fit(known).save(path)

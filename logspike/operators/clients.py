@@ -84,28 +84,34 @@ def count_moves(requests: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Da
     A move is two consecutive requests of a reader, by time and then ``line_id``, for different
     companies and at most ``gap_seconds`` apart.
 
-    A reader's requests are sorted one period at a time. Those near a period's end are also lent
-    to the next, where they only serve as predecessors. A flood of copies of one line would still
-    fall in one period, so runs of repeats are first thinned out, a block of lines at a time.
+    Requests are first put in order within a block of one second's lines. Only the blocks are then
+    put in order, one period at a time, so that even a robot brings few rows to one task. Blocks
+    near a period's end are also lent to the next, where they only serve as predecessors.
     """
-    period_seconds = 6 * gap_seconds
-    second = F.col("second")
-    visits = requests.where(fields.is_reader()).select(
-        "ip", F.unix_seconds("event_time").alias("second"), "line_id", "cik"
+    second, opens_block = F.col("second"), F.col("src").isNull()
+    in_block = Window.partitionBy(second, "ip", "block").orderBy("line_id")
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    visits = (
+        requests.where(fields.is_reader())
+        .withColumns({"second": F.unix_seconds("event_time"), "block": block_of("line_id")})
+        .withColumns({"src": F.lag("cik").over(in_block), "last": F.last("cik").over(whole_block)})
+        .where(~F.col("src").eqNullSafe(F.col("cik")))
     )
-    in_block = Window.partitionBy(second, "ip", block_of("line_id")).orderBy("line_id")
-    thinned = visits.withColumn("repeat", F.lag("cik").over(in_block).eqNullSafe(F.col("cik")))
 
+    period_seconds = 6 * gap_seconds
     own_period = F.floor(second / period_seconds)
-    periods = F.sequence(own_period, F.floor((second + gap_seconds) / period_seconds))
+    lent_until = F.when(opens_block, second + gap_seconds).otherwise(second)
+    # A request whose predecessor is known already stays with its own block.
+    group = ["ip", "period", F.when(~opens_block, F.col("block"))]
     # Leading with a hash lets the sort compare numbers instead of addresses that start alike.
-    in_period = Window.partitionBy(F.hash("ip", "period"), "ip", "period").orderBy(second, "line_id")
+    in_period = Window.partitionBy(F.hash(*group), *group).orderBy(second, "block")
+    in_time = second - F.lag(second).over(in_period) <= gap_seconds
     return (
-        thinned.where(~F.col("repeat"))
-        .withColumn("period", F.explode(periods))
-        .withColumns({"src": F.lag("cik").over(in_period), "left_at": F.lag(second).over(in_period)})
-        .where((F.col("period") == own_period) & (second - F.col("left_at") <= gap_seconds))
-        .where(F.col("src") != F.col("cik"))
+        visits.withColumn(
+            "period", F.explode(F.sequence(own_period, F.floor(lent_until / period_seconds)))
+        )
+        .withColumn("src", F.coalesce("src", F.when(in_time, F.lag("last").over(in_period))))
+        .where((F.col("period") == own_period) & (F.col("src") != F.col("cik")))
         .groupBy("src", F.col("cik").alias("dst"))
         .agg(F.count("*").alias("weight"))
     )

@@ -3,6 +3,7 @@
 ``live`` and ``history`` are window counts (see :mod:`logspike.operators.counts`).
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -194,34 +195,20 @@ def sweep_thresholds(
 ) -> DataFrame:
     """How many alerts each window length and factor would raise; one row per combination.
 
-    The counts must be of a window that divides all ``lengths``. They are read once and added up
-    into the longer windows, and all factors are tried side by side as columns.
+    The counts must be of a window that divides all ``lengths``. They are read once, and all
+    factors are tried side by side as columns.
     """
-    for length in lengths:
-        check_window(length)
-    each_length = F.explode(F.lit(list(lengths))).alias("window_seconds")
-    both = live.withColumnRenamed("cnt", "live").unionByName(
-        history.withColumnRenamed("cnt", "past"), allowMissingColumns=True
-    )
-    start = clock.window_start("window_start", F.col("window_seconds")).alias("window_start")
-    windows = (
-        both.select("*", each_length)
-        .groupBy("window_seconds", start, "cik")
-        .agg(F.sum("live").alias("live"), F.sum("past").alias("past"))
-    )
-    usual = F.avg("past").over(Window.partitionBy("window_seconds", "slot", "cik"))
+    hits = (F.count_if(F.col("live") > factor * F.col("usual")) for factor in factors)
     per_company = (
-        with_slot(windows)
-        .withColumn("usual", usual)
-        .where(F.col("live").isNotNull())
+        _compare_at_lengths(live, history, lengths)
         .groupBy("window_seconds", "cik")
         .agg(
             F.count("*").alias("windows"),
             F.count("usual").alias("matched"),
-            F.array(*(F.count_if(F.col("live") > f * F.col("usual")) for f in factors)).alias("hits"),
+            F.array(*hits).alias("hits"),
         )
     )
-    settings = live.sparkSession.range(1).select(each_length)
+    settings = live.sparkSession.range(1).select(_each_length(lengths))
     tried = per_company.unionByName(settings, allowMissingColumns=True).select(
         "*", F.posexplode(F.lit(list(factors))).alias("index", "factor")
     )
@@ -234,6 +221,35 @@ def sweep_thresholds(
     )
 
 
+def _compare_at_lengths(live: DataFrame, history: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The ``live`` and the ``usual`` count of each live window of each length.
+
+    No slot crosses the border of a ``block`` of the day that all lengths divide. So one shuffle
+    by company and block serves every length, and blocks without live traffic are left out early.
+    """
+    for length in lengths:
+        check_window(length)
+    block = clock.second_of_day(clock.window_start("window_start", math.lcm(*lengths)))
+    both = live.withColumnRenamed("cnt", "live").unionByName(
+        history.withColumnRenamed("cnt", "past"), allowMissingColumns=True
+    )
+    start = clock.window_start("window_start", F.col("window_seconds")).alias("window_start")
+    windows = (
+        both.withColumn("block", block)
+        .withColumn("is_live", F.count("live").over(Window.partitionBy("cik", "block")) > 0)
+        .where("is_live")
+        .select("*", _each_length(lengths))
+        .groupBy("cik", "block", "window_seconds", start)
+        .agg(F.sum("live").alias("live"), F.sum("past").alias("past"))
+    )
+    usual = F.avg("past").over(Window.partitionBy("cik", "block", "window_seconds", "slot"))
+    return with_slot(windows).withColumn("usual", usual).where(F.col("live").isNotNull())
+
+
+def _each_length(lengths: Sequence[int]) -> Column:
+    return F.explode(F.lit(list(lengths))).alias("window_seconds")
+
+
 def _suspects(live: DataFrame, factor: float) -> DataFrame:
     """The few live windows that can pass ``factor`` times a yardstick of at least 1."""
     return with_slot(live.where(F.col("cnt") > factor))

@@ -112,13 +112,10 @@ def traffic_near_alerts(
 ) -> DataFrame:
     """For each alert and each ``step`` of one window from it, the count and the usual count."""
     counts = materialize(counts)
-    steps = F.explode(F.sequence(F.lit(-steps_before), F.lit(steps_after))).alias("step")
     nearby = (
         as_live(spiking_windows(counts, baseline, rule))
-        .select("stream_start", "cik", steps)
-        .withColumn(
-            "window_start", clock.plus_seconds("stream_start", F.col("step") * rule.window_seconds)
-        )
+        .select("stream_start", "cik", _each_step(-steps_before, steps_after))
+        .withColumn("window_start", _window_at_step(rule))
         .join(counts, ["window_start", "cik"], "left")
         .fillna({"cnt": 0})
     )
@@ -143,19 +140,18 @@ def readers_before_onsets(
 
     previous = F.lag("stream_start").over(Window.partitionBy("cik").orderBy("stream_start"))
     quiet_since = clock.plus_seconds("stream_start", -lead_windows * rule.window_seconds)
-    steps = F.explode(F.sequence(F.lit(-lead_windows), F.lit(-1))).alias("step")
     lead_ups = (
         as_live(spiking_windows(counts, baseline, rule))
         .withColumn("is_onset", F.coalesce(previous < quiet_since, F.lit(True)))
         .where("is_onset")
-        .select("cik", F.col("stream_start").alias("onset"), steps)
-        .withColumn("window_start", clock.plus_seconds("onset", F.col("step") * rule.window_seconds))
+        .select("cik", "stream_start", _each_step(-lead_windows, -1))
+        .withColumn("window_start", _window_at_step(rule))
     )
     return (
         visits.where(F.col("ip").isNotNull())
         .join(lead_ups, ["window_start", "cik"], "left")
         .groupBy("ip", "cik")
-        .agg(F.count_distinct("onset").alias("onsets"))
+        .agg(F.count_distinct("stream_start").alias("onsets"))
         .groupBy("ip")
         .agg(
             F.sum("onsets").alias("onsets"),
@@ -171,3 +167,11 @@ def _visits(requests: DataFrame, rule: AlertRule) -> DataFrame:
     start = clock.window_start("event_time", rule.window_seconds).alias("window_start")
     reader = F.when(fields.is_reader(), F.col("ip")).alias("ip")
     return requests.groupBy(start, "cik", reader).agg(F.count("*").alias("cnt"))
+
+
+def _each_step(first: int, last: int) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last))).alias("step")
+
+
+def _window_at_step(rule: AlertRule) -> Column:
+    return clock.plus_seconds("stream_start", F.col("step") * rule.window_seconds)

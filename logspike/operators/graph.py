@@ -59,8 +59,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether no node that has a lesser neighbour has any other."""
-    ends = _both_ways(links).groupBy("src").agg(F.count("*").alias("links"), F.min("dst").alias("dst"))
-    return ends.where((F.col("dst") < F.col("src")) & (F.col("links") > 1)).isEmpty()
+    unsettled = ((F.min("dst") < F.col("src")) & (F.count("*") > 1)).alias("unsettled")
+    return _both_ways(links).groupBy("src").agg(unsettled).where("unsettled").isEmpty()
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -156,7 +156,7 @@ def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     their connected pieces, which can only raise it further.
     """
     ties = materialize(undirected(edges))
-    nodes = materialize(ties.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree")))
+    nodes = materialize(ties.groupBy("src").sum("weight").toDF("node", "degree"))
     total = nodes.agg(F.sum("degree")).first()[0]
 
     # Keeping every tie leaves the graph's components, whose modularity is never negative.
@@ -177,8 +177,8 @@ def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
 
 
 def _judge_moves(ties: DataFrame, labels: DataFrame, total: int) -> DataFrame:
-    """The ``labels`` with each node's ``favourite`` community and its part of the ``modularity``."""
-    volumes = labels.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
+    """The ``labels`` with each node's ``favourite`` community and part of the ``modularity``."""
+    volumes = labels.groupBy("community").sum("degree").toDF("option", "volume")
     neighbours = labels.select(F.col("node").alias("dst"), F.col("community").alias("option"))
     pulls = (
         ties.join(neighbours, "dst")

@@ -20,6 +20,11 @@ def block_of(position: Column | str) -> Column:
     return F.shiftright(position, _BLOCK_BITS)
 
 
+def earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    """The window of a group's rows before the current one."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:
@@ -39,7 +44,7 @@ def max_before(rows: DataFrame, key: str, position: str, value: str, depth: int
     positions that one task has to scan for a key by 4,096.
     """
     if depth == 0:
-        return rows.withColumn("max_before", F.max(value).over(_earlier([key], [position])))
+        return rows.withColumn("max_before", F.max(value).over(earlier_rows([key], [position])))
     block = f"block_{depth}"
     blocked = rows.withColumn(block, block_of(position))
     peaks = blocked.groupBy(key, block).agg(F.max(value).alias(value))
@@ -66,7 +71,7 @@ def _continue_max(
     rows: DataFrame, carried: DataFrame, block: list[str], position: str, value: str
 ) -> DataFrame:
     return (
-        rows.withColumn("max_in_block", F.max(value).over(_earlier(block, [position])))
+        rows.withColumn("max_in_block", F.max(value).over(earlier_rows(block, [position])))
         .join(carried, block)
         .withColumn("max_before", F.greatest("max_before", "max_in_block"))
         .drop("max_in_block")
@@ -92,7 +97,7 @@ def find_rank(
             .groupBy(*known, *level)
             .agg(F.sum("weight").alias("weight"))
         )
-        skipped = F.sum("weight").over(_earlier(known, [F.desc(name) for name in level]))
+        skipped = F.sum("weight").over(earlier_rows(known, [F.desc(name) for name in level]))
         ranks = (
             blocks.join(ranks, known)
             .withColumn("rank", F.col("rank") - F.zeroifnull(skipped))
@@ -112,14 +117,6 @@ def with_session_start(spans: DataFrame, keys: Sequence[str], gap_seconds: int)
     in_order = Window.partitionBy(*keys).orderBy("first_time")
     deadline = clock.plus_seconds(F.lag("last_time").over(in_order), gap_seconds)
     opens = F.coalesce(F.col("first_time") > deadline, F.lit(True))
-    return spans.withColumn("session_start", F.when(opens, F.col("first_time"))).withColumn(
-        "session_start", F.max("session_start").over(_so_far(in_order))
-    )
-
-
-def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _so_far(in_order: WindowSpec) -> WindowSpec:
-    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    openings = spans.withColumn("session_start", F.when(opens, F.col("first_time")))
+    return openings.withColumn("session_start", F.max("session_start").over(so_far))

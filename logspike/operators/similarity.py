@@ -24,6 +24,8 @@ from logspike.workspace import materialize
 # and keeps the summary of even a huge set, which one task sorts, short.
 _SMALL_CROWD = 64
 
+_TIER = ["owner", "peak", "tie"]
+
 
 def similar_sets(
     members: DataFrame, threshold: Fraction, min_groups: int, min_size: int = 1
@@ -58,49 +60,49 @@ def _prefixes(members: DataFrame, threshold: Fraction, min_groups: int, min_size
     ``reach`` bounds the overlap of any pair that does so there. ``signs`` is true for the sets
     that search by signature.
     """
-    peak = F.max("crowd").over(Window.partitionBy("group"))
-    items = (
+    shared = members.join(_shared_items(members), "item")
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    whole_set = Window.partitionBy("owner")
+    from_here_on = whole_set.orderBy(F.desc("peak"), "tie")
+    items_left = F.sum("items").over(from_here_on) + F.max("widest").over(whole_set)
+    signatures, lookups = F.sum("items").over(whole_set) ** 2 / 2, F.sum("lookups").over(whole_set)
+    kept = (
+        _tiers(shared)
+        .join(sizes.where(F.col("size") >= min_size), "owner")
+        .withColumn("all_groups", F.sum("groups").over(whole_set))
+        .withColumn("groups_left", F.sum("groups").over(from_here_on))
+        .withColumn("reach", F.least(items_left, F.sum("items").over(whole_set)))
+        .where((F.col("all_groups") >= min_groups) & (F.col("groups_left") >= min_groups - 1))
+        .where(F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator)
+        .withColumn("signs", signatures < lookups)
+    )
+    return shared.join(kept, _TIER).select("owner", "size", "reach", "signs", "group", "item")
+
+
+def _shared_items(members: DataFrame) -> DataFrame:
+    """The items of several sets: their ``crowd``, and their group's place (``peak``, ``tie``)."""
+    return (
         members.groupBy("group", "item")
         .agg(F.count("*").alias("crowd"))
         .where(F.col("crowd") > 1)
-        .withColumn("peak", peak)
+        .withColumn("peak", F.max("crowd").over(Window.partitionBy("group")))
         .withColumn("tie", F.when(F.col("peak") > _SMALL_CROWD, F.xxhash64("group")).otherwise(0))
         .drop("group")
     )
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    shared = members.join(items, "item")
-    tier = ["owner", "peak", "tie"]
-    tiers = (
-        shared.groupBy(*tier, "group")
+
+
+def _tiers(shared: DataFrame) -> DataFrame:
+    """What each set holds at each place in the order."""
+    return (
+        shared.groupBy(*_TIER, "group")
         .agg(F.count("*").alias("items"), F.sum("crowd").alias("lookups"))
-        .groupBy(tier)
+        .groupBy(_TIER)
         .agg(
             F.count("*").alias("groups"),
             F.sum("items").alias("items"),
             F.max("items").alias("widest"),
             F.sum("lookups").alias("lookups"),
         )
-        .join(sizes.where(F.col("size") >= min_size), "owner")
-    )
-    whole_set = Window.partitionBy("owner")
-    from_here_on = whole_set.orderBy(F.desc("peak"), "tie")
-    kept = tiers.withColumns(
-        {
-            "all_groups": F.sum("groups").over(whole_set),
-            "groups_left": F.sum("groups").over(from_here_on),
-            "reach": F.least(
-                F.sum("items").over(from_here_on) + F.max("widest").over(whole_set),
-                F.sum("items").over(whole_set),
-            ),
-        }
-    ).where(
-        (F.col("all_groups") >= min_groups)
-        & (F.col("groups_left") >= min_groups - 1)
-        & (F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator)
-    )
-    signs = F.sum("items").over(whole_set) ** 2 / 2 < F.sum("lookups").over(whole_set)
-    return shared.join(kept.withColumn("signs", signs), tier).select(
-        "owner", "size", "reach", "signs", "group", "item"
     )
 
 

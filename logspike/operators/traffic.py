@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logspike.functions import clock, fields
-from logspike.operators.ordered import top_per_group
+from logspike.operators.ordered import earlier_rows, top_per_group
 from logspike.rule import WINDOW_SECONDS
 from logspike.workspace import materialize
 
@@ -69,27 +69,10 @@ def find_level_shifts(daily: DataFrame, min_run: int = 5) -> DataFrame:
     ``(nS - kT)^2 / (n k (n - k))`` of the squared deviation; ``explained`` is its share. Splits
     are compared by whole part and remainder, so that rounding cannot break a tie.
     """
-    daily = materialize(daily)
-    calendar = daily.agg(F.sort_array(F.collect_set("log_date"))).scalar()
-    exact = "decimal(18,0)"
-    series = daily.groupBy("cik").agg(
-        F.map_from_entries(F.collect_list(F.struct("log_date", "requests"))).alias("counts"),
-        F.sum("requests").alias("total"),
-        F.sum(F.col("requests").cast(exact) * F.col("requests").cast(exact)).alias("squares"),
-    )
     n, k, total, early = F.col("days"), F.col("early_days"), F.col("total"), F.col("early")
-    so_far = Window.partitionBy("cik").orderBy(k).rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
-        series.withColumn("calendar", calendar)
-        .withColumn("days", F.size("calendar"))
-        .select("*", F.posexplode("calendar").alias("early_days", "shift_date"))
-        .withColumn("requests", F.try_element_at("counts", "shift_date"))
-        .withColumn("early", F.zeroifnull(F.sum("requests").over(so_far)))
-        .where((k >= min_run) & (n - k >= min_run))
-    )
-    imbalance = (n * early - k * total).cast(exact)
-    removed, weight = imbalance * imbalance, k * (n - k)
-    spread = n * F.col("squares") - total.cast(exact) * total.cast(exact)
+    splits = _all_splits(materialize(daily)).where((k >= min_run) & (n - k >= min_run))
+    removed, weight = _exact_square(n * early - k * total), k * (n - k)
+    spread = n * F.col("squares") - _exact_square(total)
     explained = F.try_divide(removed.cast("double") / weight, spread.cast("double"))
     split = F.struct(
         ((removed - removed % weight) / weight).alias("whole_part"),
@@ -104,6 +87,29 @@ def find_level_shifts(daily: DataFrame, min_run: int = 5) -> DataFrame:
     return best.select("cik", "shift_date", "mean_before", "mean_after", "explained")
 
 
+def _all_splits(daily: DataFrame) -> DataFrame:
+    """Per company and ``shift_date``: its ``early_days`` before, and their ``early`` requests."""
+    calendar = daily.agg(F.sort_array(F.collect_set("log_date"))).scalar()
+    series = daily.groupBy("cik").agg(
+        F.map_from_entries(F.collect_list(F.struct("log_date", "requests"))).alias("counts"),
+        F.sum("requests").alias("total"),
+        F.sum(_exact_square(F.col("requests"))).alias("squares"),
+    )
+    early = F.sum("requests").over(earlier_rows(["cik"], ["early_days"]))
+    return (
+        series.withColumn("calendar", calendar)
+        .withColumn("days", F.size("calendar"))
+        .select("*", F.posexplode("calendar").alias("early_days", "shift_date"))
+        .withColumn("requests", F.try_element_at("counts", "shift_date"))
+        .withColumn("early", F.zeroifnull(early))
+    )
+
+
+def _exact_square(number: Column) -> Column:
+    exact = number.cast("decimal(18,0)")
+    return exact * exact
+
+
 def most_read_filings(requests: DataFrame, per_company: int = 3) -> DataFrame:
     """Each company's filings with the most distinct clients, and their first day's requests."""
     filing = ["cik", "accession"]

@@ -2,8 +2,9 @@
 
 Each takes a session and that folder (see :class:`logspike.sources.tables.Tables`) and returns a
 DataFrame. Those that keep results also take a ``store``, the folder for their tables, models and
-checkpoints. Passing the same one again resumes the job; by default a new one is made in the
-session's shared checkpoint folder.
+checkpoints; by default a new one is made in the session's shared checkpoint folder. Given the same
+store again, streams resume and maintained tables are brought up to date. A query that writes a
+table or model just once refuses to overwrite it.
 """
 
 import inspect

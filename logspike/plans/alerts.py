@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logspike.jobs.alerts import export_alerts
 from logspike.operators import alert_history
+from logspike.operators.cooldown import notifications
 from logspike.operators.graph import connected_components
 from logspike.schemas import ALERTS
 from logspike.sources.tables import Tables
@@ -43,7 +44,7 @@ def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_cooldown(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts worth a notification: at most one per company in any 30 minutes."""
-    return alert_history.notifications(_alerts(spark, folder))
+    return notifications(_alerts(spark, folder))
 
 
 def unlisted_alert_companies(spark: SparkSession, folder: str) -> DataFrame:

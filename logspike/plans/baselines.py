@@ -6,7 +6,6 @@ from logspike.jobs import baselines as jobs
 from logspike.operators.alerts import measure_coverage, preview_swap
 from logspike.operators.baseline import learn_baseline, learn_spike_free_baseline, measure_drift
 from logspike.operators.counts import all_counts, company_counts
-from logspike.schemas import BASELINE_KEY
 from logspike.sources.logs import read_log_files, write_log_files
 from logspike.sources.tables import Tables
 from logspike.sources.versions import VersionedTable
@@ -29,7 +28,7 @@ def baseline_incremental(spark: SparkSession, folder: str, deliveries: int = 3)
     baseline = open_running_baseline(spark, f"{store}/baseline")
     for _ in replay.deliveries(at_most=deliveries):
         running_baseline_job(f"{replay.inbox}/*", baseline).drain(f"{store}/checkpoint")
-    return baseline.read().select(*BASELINE_KEY, "requests", "active_days", "avg_cnt")
+    return baseline.read().drop("dates")
 
 
 def baseline_upsert(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

@@ -1,7 +1,10 @@
 """Run the streaming jobs over the topic table, and return what they stored."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logspike.functions import clock
 from logspike.jobs.baselines import build_baseline
@@ -20,18 +23,14 @@ from logspike.streaming.evidence import alert_evidence
 from logspike.streaming.health import HealthLog
 from logspike.streaming.ingest import ingest_job
 from logspike.streaming.replay import Replay
-from logspike.streaming.runner import into_folder
-from logspike.streaming.spikes import judge_windows, spike_alert_job
+from logspike.streaming.runner import StreamJob, into_folder
+from logspike.streaming.spikes import distinct_alert_job, sliding_alert_job, spike_alert_job
 from logspike.workspace import new_folder
 
 
 def live_spike_alerts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store an alert for each closed window with more than four times the usual requests."""
-    tables, store = Tables(spark, folder), store or new_folder(spark, "spikes")
-    alerts = ParquetAlerts(spark, f"{store}/alerts")
-    job = spike_alert_job(tables.stream("log_topic"), tables.baseline, alerts)
-    job.drain(f"{store}/checkpoint")
-    return alerts.read()
+    return _watch(spike_alert_job, Tables(spark, folder), store or new_folder(spark, "spikes"))
 
 
 def live_alerts_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,28 +95,20 @@ def live_job_health(spark: SparkSession, folder: str, runs: int = 3) -> DataFram
 
 def live_early_alerts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Alert on the request that crosses the threshold, without waiting for its window to close."""
-    tables, store = Tables(spark, folder), store or new_folder(spark, "early")
-    alerts = ParquetAlerts(spark, f"{store}/alerts", EARLY_ALERTS)
-    job = early_alert_job(tables.stream("log_topic"), tables.baseline, alerts)
-    job.drain(f"{store}/checkpoint")
-    return alerts.read()
+    store = store or new_folder(spark, "early")
+    return _watch(early_alert_job, Tables(spark, folder), store, EARLY_ALERTS)
 
 
 def live_sliding_alerts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Judge the last five minutes every minute, to catch spikes that straddle two fixed windows."""
-    tables = Tables(spark, folder)
-    requests = usable_requests(tables.stream("log_topic"))
-    counts = windows.closed_counts(requests, slide_seconds=clock.MINUTE)
-    alerts = _judge(counts, tables.baseline, store or new_folder(spark, "sliding"))
+    alerts = _watch(sliding_alert_job, Tables(spark, folder), store or new_folder(spark, "sliding"))
     return alerts.select("stream_start", "stream_end", "cik", "stream_count", "avg_cnt")
 
 
 def live_dedup_alerts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Alert on distinct lines only, so that a producer's retries cannot fake a spike."""
-    tables = Tables(spark, folder)
-    requests = usable_requests(tables.stream("log_topic"), keep=["value"])
-    counts = windows.closed_distinct_counts(requests)
-    alerts = _judge(counts, tables.baseline, store or new_folder(spark, "distinct"))
+    store = store or new_folder(spark, "distinct")
+    alerts = _watch(distinct_alert_job, Tables(spark, folder), store)
     return alerts.select("stream_start", "cik", "stream_count", "avg_cnt")
 
 
@@ -149,9 +140,11 @@ def live_approx_audience(spark: SparkSession, folder: str, store: str | None = N
     return _land(windows.closed_audiences(requests), store or new_folder(spark, "audience"))
 
 
-def _judge(counts: DataFrame, baseline: DataFrame, store: str) -> DataFrame:
-    alerts = ParquetAlerts(counts.sparkSession, f"{store}/alerts")
-    judge_windows(counts, baseline, alerts).drain(f"{store}/checkpoint")
+def _watch(
+    job: Callable[..., StreamJob], tables: Tables, store: str, layout: StructType = ALERTS
+) -> DataFrame:
+    alerts = ParquetAlerts(tables.spark, f"{store}/alerts", layout)
+    job(tables.stream("log_topic"), tables.baseline, alerts).drain(f"{store}/checkpoint")
     return alerts.read()
 
 

@@ -41,7 +41,8 @@ REQUESTS = schema(
 )
 
 BASELINE = schema(start_time=STRING, end_time=STRING, cik=BIGINT, avg_cnt=DOUBLE)
-BASELINE_KEY = ["start_time", "end_time", "cik"]
+# The company leads, as joins sort far quicker on a first column with many values.
+BASELINE_KEY = ["cik", "start_time", "end_time"]
 
 ALERTS = schema(
     stream_start=TIMESTAMP,

@@ -33,6 +33,9 @@ LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # Local files and tasks cost next to nothing to start, so even small tables use all cores.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Listing a local folder is quicker than starting a task to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from logspike.models.anomalies import NormalWindows, window_measures
 from logspike.operators.parsing import usable_requests
-from logspike.operators.sketches import estimate_distinct
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.sources.alert_tables import AlertTable
 from logspike.streaming.runner import StreamJob, each_result
@@ -19,7 +18,7 @@ def anomaly_job(
     windows = (
         with_watermark(usable_requests(records, *NormalWindows.FIELDS), rule)
         .groupBy(event_window(rule.window_seconds), "cik")
-        .agg(*window_measures(estimate_distinct))
+        .agg(*window_measures())
         .withColumn("stream_start", F.col("window.start"))
         .drop("window")
     )

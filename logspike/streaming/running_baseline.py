@@ -6,13 +6,21 @@ from pyspark.sql.types import ArrayType
 from logspike.operators.baseline import extend_baseline
 from logspike.operators.counts import all_counts
 from logspike.rule import WINDOW_SECONDS
-from logspike.schemas import BASELINE, BIGINT, DATE, schema
+from logspike.schemas import BIGINT, DATE, DOUBLE, STRING, schema
 from logspike.sources.baselines import in_slot_order
 from logspike.sources.logs import stream_log_files
 from logspike.sources.versions import VersionedTable
 from logspike.streaming.runner import StreamJob, each_batch
 
-_RUNNING_BASELINE = schema(*BASELINE, requests=BIGINT, active_days=BIGINT, dates=ArrayType(DATE))
+_RUNNING_BASELINE = schema(
+    start_time=STRING,
+    end_time=STRING,
+    cik=BIGINT,
+    requests=BIGINT,
+    active_days=BIGINT,
+    avg_cnt=DOUBLE,
+    dates=ArrayType(DATE),
+)
 
 
 def open_running_baseline(spark: SparkSession, path: str) -> VersionedTable:

@@ -10,7 +10,7 @@ from logspike.operators.parsing import usable_requests
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.sources.alert_tables import AlertTable
 from logspike.streaming.runner import StreamJob, each_result
-from logspike.streaming.windows import closed_counts
+from logspike.streaming.windows import closed_counts, closed_distinct_counts
 
 # About 20 MB of window counts. A batch with more suspects is joined by a shuffle.
 MAX_BROADCAST_WINDOWS = 250_000
@@ -23,6 +23,26 @@ def spike_alert_job(
     return judge_windows(closed_counts(usable_requests(records), rule), baseline, table, rule)
 
 
+def sliding_alert_job(
+    records: DataFrame,
+    baseline: DataFrame,
+    table: AlertTable,
+    rule: AlertRule = STANDARD_RULE,
+    slide_seconds: int = 60,
+) -> StreamJob:
+    """The alert job with a new window every ``slide_seconds``, judged by the slot of its middle."""
+    counts = closed_counts(usable_requests(records), rule, slide_seconds)
+    return judge_windows(counts, baseline, table, rule)
+
+
+def distinct_alert_job(
+    records: DataFrame, baseline: DataFrame, table: AlertTable, rule: AlertRule = STANDARD_RULE
+) -> StreamJob:
+    """The alert job in which records with the same value count once, whenever they come."""
+    counts = closed_distinct_counts(usable_requests(records, keep=["value"]), rule)
+    return judge_windows(counts, baseline, table, rule)
+
+
 def judge_windows(
     counts: DataFrame,
     baseline: DataFrame,

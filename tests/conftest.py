@@ -61,7 +61,8 @@ def query_runs(request, spark, folders):
     They run side by side in a session of their own, as one small query leaves most cores idle.
     """
     queries, session = named_queries(), spark.newSession()
-    cases = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+    asking = (item for item in request.session.items if "result" in item.fixturenames)
+    cases = [item.callspec.params for item in asking]
 
     def run(name: str, tables: str) -> pa.Table:
         return queries[name](session, folders[tables]).toArrow()

@@ -7,14 +7,16 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from logspike import schemas
-from logspike.cli import main, parse_arguments
+from logspike.cli import main
+from logspike.cli.arguments import parse_arguments
 from logspike.sources.alert_tables import DatabaseAlerts, ParquetAlerts
 from logspike.sources.baselines import write_baseline
 from tests import story
-from tests.builders import as_archive, frame, line, lose_last_commit, write_tables
+from tests.builders import Feed, as_archive, frame, line, lose_last_commit, write_tables
 from tests.compare import assert_rows, rows_of
 
-WATCH = "watch --topic {0}/topic --baseline {0}/usual --checkpoint {0}/checkpoint --drain"
+STREAM = "--topic {0}/topic --checkpoint {0}/checkpoint --drain"
+WATCH = "watch --baseline {0}/usual " + STREAM
 
 
 @pytest.fixture
@@ -55,6 +57,13 @@ def test_a_window_that_does_not_divide_a_day_is_a_usage_error(capsys):
     assert "divide a day" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("words", ["", "watch", "query", "query approx_heavy_hitters"])
+def test_help_can_be_shown(capsys, words):
+    with pytest.raises(SystemExit, match="0"):
+        parse_arguments([*words.split(), "--help"])
+    assert "usage: logspike" in capsys.readouterr().out
+
+
 def test_update_baseline_prints_a_folder_that_others_can_read(spark, run, tmp_path, capsys):
     run("update-baseline --logs {0}/history-*.csv --store {0}/running")
     first = capsys.readouterr().out.strip()
@@ -105,6 +114,24 @@ def test_watch_takes_a_factor_and_a_delay(run, stored):
     assert rows_of(stored("alerts"), "cik", "big_cnt") == [(102, 4.5), (104, 4.5)]
 
 
+@pytest.mark.parametrize(
+    "command, column, expected",
+    [
+        ("watch-sliding --baseline {0}/usual --slide-seconds 100 --alerts", "cik", [102] * 3),
+        ("watch-distinct --baseline {0}/usual --alerts", "stream_count", [5]),
+        ("watch-early --baseline {0}/usual --alerts", "record_id", [5]),
+        ("watch-adaptive --levels {0}/levels --alerts", "level", [1.0]),
+        ("evidence --baseline {0}/usual --table", "record_id", range(1, 7)),
+        ("ingest --table", "record_id", range(8)),
+    ],
+)
+def test_the_other_streaming_commands(spark, run, stored, tmp_path, command, column, expected):
+    spike = [line(f"10:02:0{second}", 102) for second in (0, 1, 2, 3, 4, 4)]
+    Feed(spark, tmp_path / "topic").send(line("09:00:00", 102), *spike, line("11:00:00"))
+    run(command, "{0}/result", STREAM)
+    assert_rows(stored("result").select(column), zip(expected))
+
+
 def test_backfill_stores_each_alert_once(spark, run, tmp_path):
     for _ in range(2):
         run("backfill --logs {0}/live.csv --baseline {0}/usual --alerts {0}/alerts")

@@ -36,7 +36,8 @@ def test_a_day_has_24_hours_across_a_change_of_clocks(spark):
 
 
 @pytest.mark.parametrize(
-    "setting", [{"window_seconds": 420}, {"window_seconds": 0}, {"factor": 0}, {"delay_seconds": -1}]
+    "setting",
+    [{"window_seconds": 420}, {"window_seconds": 0}, {"factor": 0}, {"delay_seconds": -1}],
 )
 def test_an_unworkable_rule_is_rejected(setting):
     with pytest.raises(ValueError):

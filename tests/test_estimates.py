@@ -16,7 +16,9 @@ SELECT log_date, cik, count(*), (
 FROM visits v GROUP BY log_date, cik
 """
 HOURLY_AUDIENCE = """-- uses: topic_requests
-WITH visits AS (SELECT *, date_trunc('hour', event_time) AS opens FROM topic_requests WHERE ip <> '')
+WITH visits AS (
+    SELECT *, date_trunc('hour', event_time) AS opens FROM topic_requests WHERE ip <> ''
+)
 SELECT opens, cik, count(*), count(DISTINCT ip) FROM visits
 WHERE opens + INTERVAL 3630 SECOND <= (SELECT max(event_time) FROM visits)
 GROUP BY opens, cik
@@ -71,7 +73,7 @@ def test_heavy_hitters_miss_nothing_heavy_and_report_nothing_light(result, folde
 
 
 def test_a_barely_heavy_value_is_found_among_more_values_than_a_sketch_holds(spark):
-    requests = spark.range(0, 200_000, numPartitions=2).selectExpr("if(id % 500 = 0, -1, id) AS cik")
+    requests = spark.range(200_000, numPartitions=2).selectExpr("if(id % 500 = 0, -1, id) AS cik")
     [(_, item, count, total)] = rows_of(heavy_hitters(requests, ["cik"]))
     assert (item, total) == ("-1", 200_000)
     assert count == pytest.approx(400, abs=100)

@@ -41,7 +41,8 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     edges = [*pairwise(nodes[:200]), *((nodes[200], leaf) for leaf in nodes[200:290])]
     least = least_connected(nodes, edges)
     sizes = Counter(least.values())
-    found = graph.connected_components(frame(spark, zip(nodes), "node long"), edge_frame(spark, edges))
+    node_frame = frame(spark, zip(nodes), "node long")
+    found = graph.connected_components(node_frame, edge_frame(spark, edges))
     expected = [(node, least[node], sizes[least[node]]) for node in nodes]
     assert_rows(found.select("node", "component", "size"), expected)
 

@@ -12,7 +12,17 @@ from logspike.jobs.publishing import publish_in_steps
 from logspike.operators.counts import all_counts
 from logspike.plans.traffic import company_daily_traffic
 from logspike.sources.versions import VersionedTable, Versions
-from tests.builders import HEADER, alert, as_archive, at, frame, line, lines_frame, slot, write_tables
+from tests.builders import (
+    HEADER,
+    alert,
+    as_archive,
+    at,
+    frame,
+    line,
+    lines_frame,
+    slot,
+    write_tables,
+)
 from tests.compare import assert_rows, rows_of
 
 

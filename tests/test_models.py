@@ -27,7 +27,8 @@ FROM (SELECT *, max(stream_start) OVER () AS newest FROM distinct_alerts) a
 WHERE stream_start < newest AND stream_start > newest - INTERVAL 14 DAY
 """
 FORECAST_DAYS = """-- uses: archive_requests, topic_requests
-SELECT cik, day, (SELECT count(*) FROM topic_requests t WHERE t.cik = a.cik AND log_date = day), naive
+SELECT
+    cik, day, (SELECT count(*) FROM topic_requests t WHERE t.cik = a.cik AND log_date = day), naive
 FROM (
     SELECT
         cik, (SELECT max(log_date) FROM archive_requests) + unnest([1, 2, 3, 4, 5]) AS day,
@@ -36,7 +37,8 @@ FROM (
 ) a
 """
 HOURLY_REQUESTS = """-- uses: requests
-SELECT cik, h, count(*) FILTER (hit AND source = 'archive'), count(*) FILTER (hit AND source = 'topic')
+SELECT
+    cik, h, count(*) FILTER (hit AND source = 'archive'), count(*) FILTER (hit AND source = 'topic')
 FROM (
     SELECT *, hour(event_time) = h AS hit, min(source) OVER (PARTITION BY cik) AS first_source
     FROM (SELECT *, unnest(range(24)) AS h FROM requests)
@@ -109,8 +111,8 @@ def test_the_forecast_beats_the_daily_mean(result, folder, tables):
     days = as_pandas(result)
     assert days.predicted.between(0, np.inf, inclusive="left").all()
     if tables == "sample":
-        error, naive_error = ((days[name] - days.actual).abs().sum() for name in ("predicted", "naive"))
-        assert error <= 0.92 * naive_error
+        errors = days[["predicted", "naive"]].sub(days.actual, axis=0).abs().sum()
+        assert errors.predicted <= 0.92 * errors.naive
 
 
 @on_query("smoothed_hour_profile")
@@ -121,7 +123,7 @@ def test_smoothed_profiles_beat_the_sites_profile(result, folder, tables):
     if tables == "sample":
         site = hours.groupby("hour_of_day").archive_requests.transform("sum")
         pooled = (site + 1) / (hours.archive_requests.sum() + 24)
-        loss, pooled_loss = (-np.log(share) @ hours.topic_requests for share in (hours.share, pooled))
+        loss, pooled_loss = -np.log([hours.share, pooled]) @ hours.topic_requests
         assert loss <= 0.98 * pooled_loss
 
 
@@ -146,7 +148,7 @@ def test_companies_lie_nearest_their_own_stored_centre(spark, folder, tmp_path):
 @on_query("live_anomaly_scores")
 def test_every_closed_window_gets_an_anomaly_score(result, folder):
     expected = fetch(folder, CLOSED_WINDOWS)
-    assert_rows(result.select("stream_start", "cik", "requests"), expected)
+    assert_rows(result.select(["stream_start", "cik", "requests"]), expected)
     windows = as_pandas(result)
     assert np.isfinite(windows.score).all() and windows.anomalous.mean() < 0.1
 
@@ -163,6 +165,8 @@ def test_windows_of_the_usual_size_stand_out_for_what_they_hold(spark, tmp_path)
         log_archive=as_archive(text for day in days for text in window(day)),
         log_topic=[(n, None, text.encode(), 0, at("15:00:00")) for n, text in enumerate(live)],
     )
-    usual, *odd = rows_of(models.live_anomaly_scores(spark, folder), "stream_start", "anomalous", "oddest")
+    for _ in range(2):
+        scores = models.live_anomaly_scores(spark, folder, store=f"{tmp_path}/store")
+    usual, *odd = rows_of(scores, "stream_start", "anomalous", "oddest")
     assert not usual[1]
     assert [row[1:] for row in odd] == [(True, "failures"), (True, "crawlers"), (True, "readers")]

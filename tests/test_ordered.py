@@ -31,7 +31,8 @@ def test_find_rank_counts_weights_down_from_the_greatest(spark):
     descending = [value for value in sorted(weights, reverse=True) for _ in range(weights[value])]
     ranks = range(1, len(descending) + 2)
     copies = [(rank, *entry) for rank in ranks for entry in weights.items()]
-    rows = frame(spark, copies, "key long, value long, cnt long").withColumn("block", block_of("value"))
+    counted = frame(spark, copies, "key long, value long, cnt long")
+    rows = counted.withColumn("block", block_of("value"))
     wanted = frame(spark, zip(ranks, ranks), "key long, rank long")
     found = find_rank(rows, wanted, ["key"], [["block"], ["value"]], F.col("cnt"))
     assert_rows(found.select("key", "value"), enumerate(descending, 1))

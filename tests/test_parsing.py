@@ -27,8 +27,8 @@ def parsed(request, spark, configure):
 
 def test_each_column_comes_from_its_own_field(spark):
     text = "1.2.3.x,2024-01-04,10:00:07,9,55.0,acc,a.htm,404.0,8.0,1.0,2.0,3.0,4.0,5.0,ignored"
-    expected = ("1.2.3.x", "2024-01-04", "10:00:07", at("10:00:07"), "acc", "a.htm")
-    assert_rows(parse_requests(lines_frame(spark, [text])), [(*expected, 404, 8, 1, 2, 3, 4, 5, 55)])
+    start = ("1.2.3.x", "2024-01-04", "10:00:07", at("10:00:07"), "acc", "a.htm")
+    assert_rows(parse_requests(lines_frame(spark, [text])), [(*start, 404, 8, 1, 2, 3, 4, 5, 55)])
 
 
 def test_only_an_overlong_cik_is_taken_from_the_accession(parsed):

@@ -31,11 +31,11 @@ def test_no_similar_pair_is_lost(spark, threshold, group_width, min_groups, min_
     sets = sets_with_crowds(seed=group_width)
     expected = []
     for (a, left), (b, right) in combinations(sets.items(), 2):
-        shared, either = left & right, len(left | right)
-        groups = len({item // group_width for item in shared})
+        shared, either = len(left & right), len(left | right)
+        groups = len({item // group_width for item in left & right})
         large_enough = groups >= min_groups and min(len(left), len(right)) >= min_size
-        if large_enough and len(shared) >= threshold * either:
-            expected.append((a, b, len(left), len(right), len(shared), groups, len(shared) / either))
+        if large_enough and shared >= threshold * either:
+            expected.append((a, b, len(left), len(right), shared, groups, shared / either))
     rows = [(owner, item, item // group_width) for owner, items in sets.items() for item in items]
     members = frame(spark, rows, "owner long, item long, group long")
 

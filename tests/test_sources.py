@@ -68,8 +68,8 @@ def test_kafka_rows_become_topic_records(spark, monkeypatch):
         return frame(spark, rows, layout)
 
     monkeypatch.setattr(DataStreamReader, "load", load)
-    records = KafkaTopic("broker:9092", "logs").stream(spark)
-    assert asked == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "logs"}
+    records = KafkaTopic("host:9092", "logs").stream(spark)
+    assert asked == {"format": "kafka", "kafka.bootstrap.servers": "host:9092", "subscribe": "logs"}
     assert records.schema.simpleString() == TOPIC_RECORDS.simpleString()
     assert len(set(rows_of(records, "record_id"))) == len(rows)
 
@@ -111,7 +111,8 @@ def test_only_the_days_touched_are_replaced_cleared_or_expired(spark, tmp_path):
     table.replace_days(frame(spark, [(day, 1, 1) for day in (MONDAY, TUESDAY, FRIDAY)], DAILY))
     table.replace_days(frame(spark, [(TUESDAY, 2, 2)], DAILY), clear=[FRIDAY])
     assert_rows(table.read(), [(MONDAY, 1, 1), (TUESDAY, 2, 2)])
-    assert [Path(folder).name for folder in table.superseded()] == [f"day={TUESDAY}", f"day={FRIDAY}"]
+    superseded = [Path(folder).name for folder in table.superseded()]
+    assert superseded == [f"day={TUESDAY}", f"day={FRIDAY}"]
     table.expire_before(TUESDAY)
     assert table.days() == [TUESDAY]
 

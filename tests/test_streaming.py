@@ -117,7 +117,8 @@ def test_a_started_job_alerts_as_records_arrive(spark, feed, baseline, tmp_path)
 
 
 def test_resent_lines_count_once_across_batches_and_are_then_forgotten(feed, drain, landed):
-    job, table = landed(windows.closed_distinct_counts(usable_requests(feed.records, keep=["value"])))
+    requests = usable_requests(feed.records, keep=["value"])
+    job, table = landed(windows.closed_distinct_counts(requests))
     feed.send(line("10:00:00"), line("10:00:00"), line("10:04:00"))
     drain(job)
     feed.send(line("10:00:00"), line("10:00:01"), line("10:05:30"))
@@ -201,8 +202,8 @@ def test_health_counts_late_requests_and_alerts_across_restarts(spark, feed, bas
         job = health.alert_job(feed.records, baseline, table)
         health.record(job.drain(f"{tmp_path}/checkpoint"))
 
-    figures = ["batch_id", "total_records", "backlog_records", "requests", "late_requests", "alerts"]
-    assert rows_of(health.read(), *figures) == [
+    figures = ["total_records", "backlog_records", "requests", "late_requests", "alerts"]
+    assert rows_of(health.read(), "batch_id", *figures) == [
         (0, 7, 0, 6, 0, 0),
         (1, 7, 0, 0, 0, 1),
         (2, 10, 0, 3, 3, 0),
@@ -226,12 +227,12 @@ def test_a_running_baseline_counts_no_file_and_no_day_twice(spark, drain, tmp_pa
     (tmp_path / "a.csv").write_text(line("2024-01-01 10:00:00"))
     drain(job, replay_last_batch=True)
     (tmp_path / "a.csv").write_text(line("2024-01-01 10:00:00"))
-    (tmp_path / "b.csv").write_text(line("2024-01-01 10:01:00") + "\n" + line("2024-01-02 10:01:00"))
+    (tmp_path / "b.csv").write_text("\n".join(line(f"2024-01-0{day} 10:01:00") for day in (1, 2)))
     drain(job)
     assert rows_of(table.read(), "requests", "active_days", "avg_cnt") == [(3, 2, 1.5)]
 
 
-def test_the_alert_store_keeps_the_greatest_count_whenever_it_comes(spark, alert_feed, drain, tmp_path):
+def test_the_alert_store_keeps_each_keys_greatest_count(spark, alert_feed, drain, tmp_path):
     alerts, send = alert_feed
     store = alert_store.open_alert_store(spark, f"{tmp_path}/store")
     send(alert("10:00:00", 1, 5), alert("10:00:00", 2, 9))
@@ -255,7 +256,7 @@ def test_late_alerts_revise_their_days_leaders(spark, alert_feed, drain, tmp_pat
     assert rows_of(leaders.read(), "ticker", "alerts") == [("A", 1), ("B", 2)]
 
 
-def test_a_followed_report_moves_on_even_for_an_unlisted_company(spark, alert_feed, drain, tmp_path):
+def test_a_followed_report_moves_on_for_an_unlisted_company(spark, alert_feed, drain, tmp_path):
     alerts, send = alert_feed
     companies = frame(spark, [(1, "A", None), (2, "B", None)], schemas.COMPANIES)
     table = open_shortlist(spark, f"{tmp_path}/report")
