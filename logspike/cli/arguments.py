@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import fields
 
 from logspike.cli import commands
+from logspike.operators.cooldown import PAUSE_SECONDS
 from logspike.operators.report import LATEST_BY, REPORT_ROWS
 from logspike.plans import named_queries
 from logspike.rule import STANDARD_RULE, AlertRule
@@ -48,6 +49,7 @@ _OPTIONS = {
     "--window-seconds": _default(STANDARD_RULE.window_seconds, "window length; must divide a day"),
     "--delay-seconds": _default(STANDARD_RULE.delay_seconds, "how long an ended window waits"),
     "--factor": _default(STANDARD_RULE.factor, "alert above this multiple of the usual count"),
+    "--pause-seconds": _default(PAUSE_SECONDS, "the least time between a company's notifications"),
     "--forget-after": _default("3 days", "ignore requests for windows older than this"),
     "--trigger": _default(TRIGGER_INTERVAL, "time between batches"),
     "--refresh": _default(REFRESH_INTERVAL, "time between refreshes") | {"dest": "trigger"},
@@ -73,6 +75,7 @@ _COMMANDS = {
     commands.watch_distinct: ("--baseline", *_ALERTS, *_STREAM, *_RULE),
     commands.watch_early: ("--baseline", *_ALERTS, *_STREAM, *_THRESHOLD, "--forget-after"),
     commands.watch_adaptive: ("--levels", *_ALERTS, *_STREAM, *_RULE),
+    commands.notify: ("--baseline", "--table", *_STREAM, *_RULE, "--pause-seconds"),
     commands.ingest: ("--table", *_STREAM),
     commands.evidence: ("--baseline", "--table", *_STREAM, *_RULE),
     commands.backfill: ("--logs", "--baseline", *_ALERTS, *_THRESHOLD),

@@ -24,6 +24,7 @@ from logspike.streaming.early import EARLY_ALERTS, early_alert_job
 from logspike.streaming.evidence import alert_evidence
 from logspike.streaming.health import HealthLog
 from logspike.streaming.ingest import ingest_job
+from logspike.streaming.notifications import NOTIFICATIONS, Notifier
 from logspike.streaming.report import open_shortlist, report_job
 from logspike.streaming.runner import StreamJob, into_folder
 from logspike.streaming.running_baseline import open_running_baseline, running_baseline_job
@@ -82,6 +83,13 @@ def watch_adaptive(spark: SparkSession, args: Namespace) -> None:
     _run(adaptive_alert_job(_records(spark, args), args.levels, table, args.rule), args)
 
 
+def notify(spark: SparkSession, args: Namespace) -> None:
+    """Watch a topic, but store only the alerts that come a full pause after a company's last."""
+    notifier = Notifier(ParquetAlerts(spark, args.table, NOTIFICATIONS), args.pause_seconds)
+    usual = read_baseline(spark, args.baseline)
+    _run(spike_alert_job(_records(spark, args), usual, notifier, args.rule), args)
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Land a topic's requests in a typed table with one folder per day."""
     _run(ingest_job(_records(spark, args), args.table), args)

@@ -25,8 +25,9 @@ def flag(text: Column) -> Column:
 def event_time(date: Column, time: Column) -> Column:
     """The UTC moment that the two fields spell as exactly ``yyyy-MM-dd`` and ``HH:mm:ss``."""
     text = F.concat(date, F.lit(" "), time)
-    since_epoch = text.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.when(text.rlike(_DATE_AND_TIME), F.timestamp_seconds(since_epoch.cast("long")))
+    # A timestamp without a zone counts its seconds as UTC does, whatever the session's zone.
+    seconds = F.unix_timestamp(text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_DATE_AND_TIME), F.timestamp_seconds(seconds))
 
 
 def is_overlong(raw_cik: Column) -> Column:

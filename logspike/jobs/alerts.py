@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from logspike.operators.alerts import as_alerts, spiking_windows
 from logspike.operators.companies import with_companies, without_company
 from logspike.operators.counts import company_counts
-from logspike.operators.feed import as_first_raised, late_requests, reconcile_alerts, with_lateness
+from logspike.operators.lateness import as_first_raised, reconcile_alerts, with_lateness
 from logspike.operators.parsing import usable_requests
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.schemas import ALERT_KEY
@@ -47,14 +47,14 @@ def correct_late_alerts(
     The late requests go to a side output. A second run leaves the alert table unchanged.
     """
     arrivals = usable_requests(records, keep=["record_id", "partition_id", "arrived_at"])
-    requests = with_lateness(arrivals, rule.window_seconds)
+    requests = with_lateness(arrivals, rule)
     final = materialize(with_alert_date(reconcile_alerts(requests, baseline, rule)))
 
     table = VersionedDays(records.sparkSession, f"{folder}/alerts", final.schema, "alert_date")
     table.upsert(as_first_raised(final), ALERT_KEY, update=False)
     table.upsert(final, ALERT_KEY)
 
-    late = late_requests(requests, rule)
+    late = requests.where("late").drop("late")
     side_output = VersionedTable(records.sparkSession, f"{folder}/late_requests", late.schema)
     side_output.publish(late)
     return Corrected(table, side_output.read())

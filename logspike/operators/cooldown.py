@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from logspike.functions import clock
 from logspike.operators.ordered import earlier_rows
 
+PAUSE_SECONDS = 30 * clock.MINUTE
+
 
 @dataclass(frozen=True)
 class _Pause:
@@ -36,7 +38,7 @@ class _Pause:
         return F.when(due, F.array_append(notified, time)).otherwise(notified)
 
 
-def notifications(alerts: DataFrame, pause_seconds: int = 30 * clock.MINUTE) -> DataFrame:
+def notifications(alerts: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
     """The distinct alerts that come a full pause after their company's last notification.
 
     ``suppressed`` counts the alerts held back by a notification. They do not prolong its pause.

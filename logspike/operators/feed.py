@@ -1,91 +1,15 @@
-"""How well the feed delivers: lateness, lag and gaps."""
+"""How well the feed delivers: load, lag and gaps."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logspike.functions import clock
-from logspike.operators.alerts import as_live, spiking_windows
-from logspike.operators.ordered import block_of, find_rank, max_before_in_time, with_session_start
+from logspike.operators.ordered import block_of, find_rank, max_before_in_time
 from logspike.operators.parsing import timed_requests
-from logspike.rule import STANDARD_RULE, WINDOW_SECONDS, AlertRule
+from logspike.rule import WINDOW_SECONDS
 from logspike.workspace import materialize
 
 
-def with_lateness(requests: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Add ``window_start``, and ``overdue``: how far the feed was past the window's end.
-
-    The feed's position is the greatest ``event_time`` that arrived in an earlier whole second,
-    as a job with a one-second trigger would see it. A request is late for any delay up to its
-    ``overdue`` seconds. The first second's requests have none.
-    """
-    second = clock.window_start("arrived_at", 1)
-    requests = materialize(requests).withColumn("arrival_second", second)
-    newest = requests.groupBy("arrival_second").agg(F.max("event_time").alias("newest"))
-    horizons = max_before_in_time(newest, "arrival_second", "newest").drop("newest")
-    overdue = F.unix_seconds("max_before") - F.unix_seconds("window_start") - window_seconds
-    return (
-        requests.join(horizons, "arrival_second")
-        .withColumn("window_start", clock.window_start("event_time", window_seconds))
-        .withColumn("overdue", overdue)
-        .drop("arrival_second", "max_before")
-    )
-
-
-def sweep_delays(requests: DataFrame, delays: Sequence[int]) -> DataFrame:
-    """What each allowed delay would lose, for requests from :func:`with_lateness`."""
-    late = [F.count_if(_is_late(delay)) for delay in delays]
-    windows = requests.groupBy("window_start", "cik").agg(
-        F.count("*").alias("cnt"), F.array(*late).alias("late")
-    )
-    outcomes = [
-        F.struct(
-            F.lit(delay).alias("delay_seconds"),
-            F.zeroifnull(F.sum("cnt")).alias("requests"),
-            F.zeroifnull(F.sum(F.get("late", index))).alias("late_requests"),
-            F.count_if(F.get("late", index) > 0).alias("affected_windows"),
-            F.count_if(F.get("late", index) == F.col("cnt")).alias("lost_windows"),
-        )
-        for index, delay in enumerate(delays)
-    ]
-    return windows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
-
-
-def late_requests(requests: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
-    """The requests from :func:`with_lateness` that came after their window had closed."""
-    return requests.where(_is_late(rule.delay_seconds))
-
-
-def reconcile_alerts(
-    requests: DataFrame, baseline: DataFrame, rule: AlertRule = STANDARD_RULE
-) -> DataFrame:
-    """The alerts of the complete log, for requests from :func:`with_lateness`.
-
-    ``action`` relates each to what the live job saw in time: it missed the alert (inserted), had
-    too low a count (corrected), or had it right (confirmed).
-    """
-    counts = requests.groupBy("window_start", "cik").agg(
-        F.count("*").alias("cnt"),
-        (F.count("*") - F.count_if(_is_late(rule.delay_seconds))).alias("on_time_count"),
-    )
-    action = (
-        F.when(F.col("on_time_count") <= F.col("big_cnt"), "inserted")
-        .when(F.col("on_time_count") == F.col("stream_count"), "confirmed")
-        .otherwise("corrected")
-    )
-    return as_live(spiking_windows(counts, baseline, rule)).select(
-        "stream_start", "cik", "stream_count", "on_time_count", "big_cnt", action.alias("action")
-    )
-
-
-def as_first_raised(reconciled: DataFrame) -> DataFrame:
-    """Reconciled alerts as they stood before any late request was counted."""
-    return reconciled.where(F.col("action") != "inserted").withColumns(
-        {"stream_count": F.col("on_time_count"), "action": F.lit("confirmed")}
-    )
-
-
 def partition_load(records: DataFrame) -> DataFrame:
     """Per topic partition and hour of arrival: volume, the top key's share, and delivery lag.
 
@@ -139,37 +63,3 @@ def find_gaps(requests: DataFrame, window_seconds: int = WINDOW_SECONDS) -> Data
             (apart.cast("long") - 1).alias("empty_windows"),
         )
     )
-
-
-def find_stalls(requests: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
-    """Runs of windows in which one partition was late with most requests, and the rest were not.
-
-    The live job undercounts these windows without any sign, as the other partitions close them.
-    A lone straggler is no stall. ``requests`` come from :func:`with_lateness`.
-    """
-    window = Window.partitionBy("window_start")
-    others, others_late = (F.sum(name).over(window) - F.col(name) for name in ("cnt", "late"))
-    behind = (2 * F.col("late") > F.col("cnt")) & (2 * others_late < others)
-    stalled = (
-        requests.groupBy("partition_id", "window_start")
-        .agg(F.count("*").alias("cnt"), F.count_if(_is_late(rule.delay_seconds)).alias("late"))
-        .withColumn("behind", behind)
-        .where("behind")
-        .withColumn("first_time", F.col("window_start"))
-        .withColumn("last_time", clock.plus_seconds("window_start", rule.window_seconds))
-    )
-    return (
-        with_session_start(stalled, ["partition_id"], gap_seconds=0)
-        .groupBy("partition_id", F.col("session_start").alias("stall_start"))
-        .agg(
-            F.max("last_time").alias("stall_end"),
-            F.count("*").alias("windows"),
-            F.sum("cnt").alias("requests"),
-            F.sum("late").alias("late_requests"),
-        )
-        .where(F.col("late_requests") > 1)
-    )
-
-
-def _is_late(delay_seconds: int) -> Column:
-    return F.col("overdue") >= delay_seconds

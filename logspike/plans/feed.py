@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logspike.jobs.alerts import correct_late_alerts
-from logspike.operators import feed
+from logspike.operators.feed import find_gaps, partition_load
+from logspike.operators.lateness import find_stalls, sweep_delays, with_lateness
 from logspike.operators.parsing import timed_requests, usable_requests
 from logspike.sources.tables import Tables
 from logspike.workspace import new_folder
@@ -14,7 +15,7 @@ DELAYS_TRIED = (0, 30, 120, 600, 3600, 21600)
 def watermark_delay_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The requests and windows that the live job would lose under several allowed delays."""
     requests = usable_requests(Tables(spark, folder).topic, keep=["arrived_at"])
-    return feed.sweep_delays(feed.with_lateness(requests), DELAYS_TRIED)
+    return sweep_delays(requests, DELAYS_TRIED)
 
 
 def late_alert_correction(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -26,16 +27,16 @@ def late_alert_correction(spark: SparkSession, folder: str, store: str | None =
 
 def topic_partition_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly load, key skew and delivery lag of each topic partition."""
-    return feed.partition_load(Tables(spark, folder).topic)
+    return partition_load(Tables(spark, folder).topic)
 
 
 def partition_stalls(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches in which one topic partition fell behind, so that the live job undercounted."""
     requests = usable_requests(Tables(spark, folder).topic, keep=["partition_id", "arrived_at"])
-    return feed.find_stalls(feed.with_lateness(requests))
+    return find_stalls(with_lateness(requests))
 
 
 def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of over five minutes in which neither archive nor topic logged anything."""
     tables = Tables(spark, folder)
-    return feed.find_gaps(timed_requests(tables.archive).union(timed_requests(tables.topic)))
+    return find_gaps(timed_requests(tables.archive).union(timed_requests(tables.topic)))

@@ -22,6 +22,7 @@ from logspike.streaming.early import EARLY_ALERTS, early_alert_job
 from logspike.streaming.evidence import alert_evidence
 from logspike.streaming.health import HealthLog
 from logspike.streaming.ingest import ingest_job
+from logspike.streaming.notifications import NOTIFICATIONS, Notifier
 from logspike.streaming.replay import Replay
 from logspike.streaming.runner import StreamJob, into_folder
 from logspike.streaming.spikes import distinct_alert_job, sliding_alert_job, spike_alert_job
@@ -121,6 +122,15 @@ def live_adaptive_alerts(spark: SparkSession, folder: str, store: str | None = N
     return alerts.read()
 
 
+def live_notifications(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Notify of live alerts as they are raised, at most once per company in any 30 minutes."""
+    tables, store = Tables(spark, folder), store or new_folder(spark, "notifications")
+    sent = ParquetAlerts(spark, f"{store}/notifications", NOTIFICATIONS)
+    job = spike_alert_job(tables.stream("log_topic"), tables.baseline, Notifier(sent))
+    job.drain(f"{store}/checkpoint")
+    return sent.read()
+
+
 def live_company_bursts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Bursts of requests for a company from their true start to their end."""
     requests = usable_requests(Tables(spark, folder).stream("log_topic"), "crawler")

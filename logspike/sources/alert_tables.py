@@ -4,7 +4,9 @@ Appending skips keys that are stored already. That makes it safe to write a micr
 after a failure, and lets a backfill fill the live job's table while that job is stopped.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,11 @@ class ParquetAlerts:
         """All stored alerts."""
         return self._read([self.path] if files.exists(self.spark, self.path) else [])
 
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The alerts of some days. The other days' files are not even listed."""
+        folders = (f"{self.path}/alert_date={day}" for day in days)
+        return self._read([folder for folder in folders if files.exists(self.spark, folder)])
+
     def read_latest(self, column: str) -> DataFrame:
         """At least the alerts with the greatest ``column``; for a window bound, only one day."""
         if column not in ("stream_start", "stream_end"):
@@ -61,10 +68,9 @@ class ParquetAlerts:
             self._append(fresh)
             return
         with cached(fresh):
-            folders = [f"{self.path}/alert_date={day}" for day in days_covered(fresh, "alert_date")]
-            if folders:
-                stored = self._read([path for path in folders if files.exists(self.spark, path)])
-                self._append(fresh.join(stored, ALERT_KEY, "left_anti").select(fresh.columns))
+            if days := days_covered(fresh, "alert_date"):
+                unseen = fresh.join(self.read_days(days), ALERT_KEY, "left_anti")
+                self._append(unseen.select(fresh.columns))
 
     def _append(self, dated: DataFrame) -> None:
         by_day(dated, "alert_date").mode("append").parquet(self.path)

@@ -2,56 +2,47 @@
 
 import os
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 USER_VARIABLE = "LOGSPIKE_DB_USER"
 PASSWORD_VARIABLE = "LOGSPIKE_DB_PASSWORD"
-
-_JDBC_OPTIONS = "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions"
+CLASS_VARIABLE = "LOGSPIKE_DB_CLASS"
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC ``url``, its credentials, and how many ``connections`` a job may open at once."""
+    """A JDBC ``url``, its ``properties``, and how many ``connections`` a job may open at once."""
 
     url: str
-    credentials: dict[str, str] = field(default_factory=dict, repr=False)
+    properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
     @classmethod
     def from_environment(cls, url: str) -> "Database":
         """The database at ``url``. Credentials stay off the command line and out of logs."""
-        variables = {"user": USER_VARIABLE, "password": PASSWORD_VARIABLE}
+        variables = {"user": USER_VARIABLE, "password": PASSWORD_VARIABLE, "driver": CLASS_VARIABLE}
         found = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
         return cls(url, found)
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         """Read ``table`` in parallel ranges of its ``cik``. Filters run in the database."""
-        with self._connect(spark) as connection:
-            cik = _quoted(connection, "cik")
-            bounds = connection.createStatement().executeQuery(
-                f"SELECT MIN({cik}), MAX({cik}) FROM {table}"
-            )
-            bounds.next()
-            lowest, highest = bounds.getLong(1), bounds.getLong(2)
-        rows = spark.read.jdbc(
-            self.url, table, "cik", lowest, highest, self.connections, properties=self.credentials
-        )
+        [cik] = self._spelled(spark, table, ["cik"])
+        bounds = f"(SELECT MIN({cik}) AS lowest, MAX({cik}) AS highest FROM {table}) bounds"
+        lowest, highest = (int(bound or 0) for bound in self._scan(spark, bounds).first())
+        rows = self._scan(spark, table, "cik", lowest, highest, self.connections)
         return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
 
     def read_greatest(
         self, spark: SparkSession, table: str, schema: StructType, column: str
     ) -> DataFrame:
         """Read only the rows that hold the greatest value of ``column``."""
-        with self._connect(spark) as connection:
-            name = _quoted(connection, column)
+        [name] = self._spelled(spark, table, [column])
         rows = f"SELECT * FROM {table} WHERE {name} = (SELECT MAX({name}) FROM {table})"
         return self.read(spark, f"({rows}) latest_rows", schema)
 
@@ -61,23 +52,24 @@ class Database:
         A task that is retried after its commit writes its rows twice. So executors fill a staging
         table of this call's own, and one statement moves its distinct rows over.
         """
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
         self._append(rows.limit(0), table)
         self._append(rows.limit(0), staging)
-        with self._connect(rows.sparkSession) as connection:
-            columns = ", ".join(_quoted(connection, name) for name in rows.columns)
-            keys = [_quoted(connection, name) for name in key]
-            same_key = " AND ".join(f"kept.{name} = fresh.{name}" for name in keys)
-            statement = connection.createStatement()
-            try:
-                self._append(rows, staging)
-                statement.executeUpdate(
-                    f"INSERT INTO {table} ({columns}) "
-                    f"SELECT DISTINCT {columns} FROM {staging} fresh "
-                    f"WHERE NOT EXISTS (SELECT 1 FROM {table} kept WHERE {same_key})"
-                )
-            finally:
-                statement.executeUpdate(f"DROP TABLE {staging}")
+        kept = dict(zip(rows.columns, self._spelled(spark, table, rows.columns)))
+        same_key = " AND ".join(f"kept.{kept[name]} = fresh.{self._quoted(name)}" for name in key)
+        try:
+            self._append(rows, staging)
+            self._execute(
+                spark,
+                f"INSERT INTO {table} ({', '.join(kept.values())}) "
+                f"SELECT DISTINCT * FROM {staging} fresh "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {table} kept WHERE {same_key})",
+            )
+        finally:
+            self._execute(spark, f"DROP TABLE {staging}")
+
+    def _scan(self, spark: SparkSession, table: str, *ranges: str | int) -> DataFrame:
+        return spark.read.jdbc(self.url, table, *ranges, properties=self.properties)
 
     def _append(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.option("numPartitions", self.connections)
@@ -85,19 +77,20 @@ class Database:
         texts = [f"{f.name} VARCHAR(1024)" for f in rows.schema if f.dataType == StringType()]
         if texts:
             writer = writer.option("createTableColumnTypes", ", ".join(texts))
-        writer.jdbc(self.url, table, "append", self.credentials)
-
-    @contextmanager
-    def _connect(self, spark: SparkSession) -> Iterator[JavaObject]:
-        """A connection made as Spark makes its own, so jars given with ``--jars`` are found."""
-        jvm = spark._jvm
-        settings = jvm.PythonUtils.toScalaMap(self.credentials)
-        options = getattr(jvm, _JDBC_OPTIONS)(self.url, "none", settings)
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
-            yield connection
-
-
-def _quoted(connection: JavaObject, name: str) -> str:
-    quote = connection.getMetaData().getIdentifierQuoteString()
-    return f"{quote}{name}{quote}"
+        writer.jdbc(self.url, table, "append", self.properties)
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        java = spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self.properties)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
+    def _spelled(self, spark: SparkSession, table: str, columns: Sequence[str]) -> list[str]:
+        """The ``columns`` as SQL, in the upper or lower case in which ``table`` has them."""
+        stored = {name.lower(): name for name in self._scan(spark, table).columns}
+        return [self._quoted(stored[name]) for name in columns]
+
+    def _quoted(self, name: str) -> str:
+        quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        return f"{quote}{name}{quote}"

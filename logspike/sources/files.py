@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # By default a file stream skips any file that is a week older than the newest it has seen.
@@ -70,8 +69,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """What a table reads as before anything is stored in it. Spark prunes it from any plan."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*columns).limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def read_folders(

@@ -8,38 +8,40 @@ from logspike.operators.parsing import usable_requests
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.streaming.windows import event_window, with_watermark
 
+# As many as a long has bits, since one records which of them a window's requests use.
+_SALTS = 64
+
 
 def alert_evidence(
-    records: DataFrame, baseline: DataFrame, rule: AlertRule = STANDARD_RULE, salts: int = 16
+    records: DataFrame, baseline: DataFrame, rule: AlertRule = STANDARD_RULE
 ) -> DataFrame:
     """A stream of the requests of each alerting window, emitted when the window closes.
 
     Requests wait in the state of a stream-stream join until the watermark passes their window;
-    then they meet its alert or are let go. A window's requests are spread over ``salts`` join
-    keys, so that a hot company's do not all wait in one state partition.
+    then they meet its alert or are let go. The join key is salted, so that a hot company's requests
+    do not all wait in one state partition. An alert is sent only to the salts that are in use.
     """
     requests = usable_requests(records, "ip", "accession", keep=["record_id"])
     # A join allows one event-time column per side, so the request's own time crosses as a number.
     windowed = with_watermark(requests, rule).select(
         event_window(rule.window_seconds),
         "cik",
-        F.pmod(F.hash("record_id"), F.lit(salts)).alias("salt"),
+        F.pmod(F.hash("record_id"), F.lit(_SALTS)).alias("salt"),
         "record_id",
         F.unix_seconds("event_time").alias("event_second"),
         "ip",
         "accession",
     )
+    salt_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("salt"))
     counts = (
         windowed.groupBy("window", "cik")
-        .agg(F.count("*").alias("cnt"))
+        .agg(F.count("*").alias("cnt"), F.bit_or(salt_bit).alias("salts"))
         .withColumn("window_start", F.col("window.start"))
     )
+    all_salts = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    in_use = F.filter(all_salts, lambda salt: F.getbit("salts", salt) == 1)
     alerts = as_live(spiking_windows(counts, baseline, rule)).select(
-        "window",
-        "cik",
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-        "stream_start",
-        "stream_count",
+        "window", "cik", F.explode(in_use).alias("salt"), "stream_start", "stream_count"
     )
     return windowed.join(alerts, ["window", "cik", "salt"]).select(
         "record_id",

@@ -11,9 +11,7 @@ from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.sources.alert_tables import AlertTable
 from logspike.streaming.runner import StreamJob, each_result
 from logspike.streaming.windows import closed_counts, closed_distinct_counts
-
-# About 20 MB of window counts. A batch with more suspects is joined by a shuffle.
-MAX_BROADCAST_WINDOWS = 250_000
+from logspike.workspace import broadcast_if_few
 
 
 def spike_alert_job(
@@ -88,7 +86,5 @@ class SpikeScreen:
         rows, first, last = suspects.agg(F.count("*"), F.min(start_time), F.max(start_time)).first()
         if rows == 0:
             return None
-        if rows <= MAX_BROADCAST_WINDOWS:
-            suspects = F.broadcast(suspects)
         in_slots = self._baseline.where(F.col("start_time").between(first, last))
-        return spiking_windows(suspects, in_slots, self._rule)
+        return spiking_windows(broadcast_if_few(suspects, rows), in_slots, self._rule)

@@ -121,6 +121,7 @@ def test_watch_takes_a_factor_and_a_delay(run, stored):
         ("watch-distinct --baseline {0}/usual --alerts", "stream_count", [5]),
         ("watch-early --baseline {0}/usual --alerts", "record_id", [5]),
         ("watch-adaptive --levels {0}/levels --alerts", "level", [1.0]),
+        ("notify --baseline {0}/usual --table", "stream_count", [6]),
         ("evidence --baseline {0}/usual --table", "record_id", range(1, 7)),
         ("ingest --table", "record_id", range(8)),
     ],

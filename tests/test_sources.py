@@ -146,12 +146,24 @@ def test_parallel_database_reads_keep_null_and_extreme_keys(spark, database):
     assert_rows(database.read(spark, "companies", COMPANIES), rows)
 
 
+def test_a_database_table_may_spell_its_columns_in_upper_case(spark, database):
+    stored, fresh = alert("10:00:00", 1), alert("10:05:00", 1)
+    upper_case = frame(spark, [stored], ALERTS).toDF(*(name.upper() for name in ALERTS.names))
+    texts = {"createTableColumnTypes": "START_TIME CHAR(8), END_TIME CHAR(8)"}
+    upper_case.write.jdbc(database.url, "alerts", properties=texts)
+
+    table = DatabaseAlerts(spark, database, "alerts")
+    table.append_new(frame(spark, [stored, fresh, fresh], ALERTS))
+    assert_rows(table.read(), [stored, fresh])
+    assert_rows(table.read_latest("end_time"), [fresh])
+
+
 def test_credentials_come_from_the_environment_and_are_not_shown(monkeypatch):
     # Both are made up for this test.
     monkeypatch.setenv(USER_VARIABLE, "someone")
     monkeypatch.setenv(PASSWORD_VARIABLE, "not-a-password")
     database = Database.from_environment("jdbc:mysql://db/traffic")
-    assert database.credentials == {"user": "someone", "password": "not-a-password"}
+    assert database.properties == {"user": "someone", "password": "not-a-password"}
     assert "not-a-password" not in repr(database)
 
 

@@ -15,6 +15,7 @@ from logspike.streaming.early import EARLY_ALERTS, early_alert_job
 from logspike.streaming.evidence import alert_evidence
 from logspike.streaming.health import HealthLog
 from logspike.streaming.ingest import ingest_job
+from logspike.streaming.notifications import NOTIFICATIONS, Notifier
 from logspike.streaming.report import open_shortlist, report_job
 from logspike.streaming.runner import into_folder
 from logspike.streaming.running_baseline import open_running_baseline, running_baseline_job
@@ -182,6 +183,16 @@ def test_adaptive_levels_carry_over_and_move_once_per_window(spark, feed, drain,
     assert_rows(table.read(), [(at("10:05:00"), 101, 10, 2.0), (at("11:00:00"), 101, 17, 4.0)])
 
 
+def test_a_notifications_pause_lasts_across_batches_and_midnight(spark, tmp_path):
+    notifier = Notifier(ParquetAlerts(spark, f"{tmp_path}/sent", NOTIFICATIONS))
+    evening = [alert("2024-01-03 23:50:00", 1), alert("2024-01-03 23:55:00", 1)]
+    night = [alert("00:15:00", 1), alert("00:15:00", 2), alert("00:20:00", 1)]
+    for batch in (evening, [], night, night):
+        notifier.append_new(frame(spark, batch, schemas.ALERTS))
+    expected = [("2024-01-03 23:50:00", 1), ("00:15:00", 2), ("00:20:00", 1)]
+    assert_rows(notifier.sent.read(), [(at(time), cik, 5) for time, cik in expected])
+
+
 def test_ingest_lands_each_record_once_with_or_without_a_time(spark, feed, drain, tmp_path):
     job = ingest_job(feed.records, f"{tmp_path}/requests")
     feed.send(line("10:00:00"), HEADER, "broken")
