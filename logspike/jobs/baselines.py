@@ -35,9 +35,9 @@ def publish_merged(table: VersionedTable, stored: DataFrame, rebuilt: DataFrame)
 
 def check_unique_slots(baseline: DataFrame) -> None:
     """Raise if a company has a slot twice, which would repeat its alerts."""
-    repeated = baseline.groupBy(BASELINE_KEY).count().where(F.col("count") > 1).first()
-    if repeated:
-        raise ValueError(f"the baseline repeats a key: {repeated.asDict()}")
+    commonest = baseline.groupBy(BASELINE_KEY).count().orderBy(F.desc("count")).first()
+    if commonest and commonest["count"] > 1:
+        raise ValueError(f"the baseline repeats a key: {commonest.asDict()}")
 
 
 def open_history(spark: SparkSession, path: str) -> VersionedDays:

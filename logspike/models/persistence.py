@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logspike.functions import clock
 from logspike.models import logistic
+from logspike.operators.joins import join_summary
 from logspike.rule import WINDOW_SECONDS
 from logspike.schemas import ALERT_KEY
 from logspike.workspace import materialize
@@ -29,7 +30,7 @@ def describe(alerts: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFra
         return F.log1p(F.greatest(value, F.lit(0)))
 
     seen_from = clock.plus_seconds("stream_start", F.col("age") * window_seconds)
-    return (
+    examples = (
         distinct.withColumn("age", F.explode(F.lit([-1, 0, 1, 2])))
         .groupBy(seen_from.alias("stream_start"), "cik")
         .agg(
@@ -42,8 +43,8 @@ def describe(alerts: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFra
             F.nvl2(aged(1), damped(aged(0)) - damped(aged(1)), F.lit(0.0)).alias("growth"),
         )
         .where(F.col("stream_count").isNotNull())
-        .join(crowds, "stream_start")
     )
+    return join_summary(examples, crowds, "stream_start")
 
 
 def score_recent(

@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logspike.operators.joins import join_summary
+
 
 def _tidy(name: str) -> Column:
     return F.nullif(F.trim(name), F.lit(""))
@@ -31,8 +33,10 @@ def clean_companies(raw: DataFrame) -> DataFrame:
         .groupBy("cik", "ticker")
         .agg(F.min("name").alias("name"), F.count("*").alias("source_rows"))
     )
-    owners = entries.groupBy("ticker").agg((F.count("*") > 1).alias("shared"))
-    return entries.join(owners, "ticker").select(*entries.columns, "shared")
+    # Matching the sole owners by company as well keeps a much-used ticker out of any one task.
+    owners = entries.groupBy("ticker").agg(F.min("cik").alias("cik"), F.count("*").alias("owners"))
+    shared = (~F.col("owners").eqNullSafe(1)).alias("shared")
+    return entries.join(owners, ["cik", "ticker"], "left").select(*entries.columns, shared)
 
 
 def with_companies(alerts: DataFrame, companies: DataFrame) -> DataFrame:
@@ -42,4 +46,5 @@ def with_companies(alerts: DataFrame, companies: DataFrame) -> DataFrame:
 
 def without_company(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """The rows whose ``cik`` has no entry at all."""
-    return rows.join(companies.select("cik").distinct(), "cik", "left_anti").select(rows.columns)
+    listed = companies.select("cik").distinct()
+    return join_summary(rows, listed, "cik", "left_anti").select(rows.columns)

@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logspike.operators.joins import join_summary
 from logspike.workspace import materialize
 
 # Steps chained into one plan before the result is stored and tested for convergence.
@@ -41,20 +42,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "node")
     )
     leaves = links.groupBy(F.col("dst").alias("component")).agg(F.count("*").alias("size"))
-    return labelled.join(leaves, "component", "left").withColumn("size", F.zeroifnull("size") + 1)
+    sized = join_summary(labelled, leaves, "component", "left")
+    return sized.withColumn("size", F.zeroifnull("size") + 1)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link at the least neighbour of its lesser end."""
     least = links.groupBy("src").agg(F.min("dst")).toDF("dst", "least")
-    return links.join(least, "dst", "left").select("src", F.coalesce("least", "dst").alias("dst"))
+    target = F.coalesce("least", "dst").alias("dst")
+    return join_summary(links, least, "dst", "left").select("src", target)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
     least = links.groupBy("src").agg(F.min("dst").alias("least"))
     member = F.when(F.col("dst") == F.col("least"), F.col("src")).otherwise(F.col("dst"))
-    return links.join(least, "src").select(member, "least").toDF("src", "dst").distinct()
+    return join_summary(links, least, "src").select(member, "least").toDF("src", "dst").distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -85,7 +88,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
 
     def step(scores: DataFrame, jump: float) -> DataFrame:
         return (
-            links.join(scores.select(F.col("node").alias("src"), "score"), "src")
+            join_summary(links, scores.select(F.col("node").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(
                 (jump + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
@@ -195,7 +198,7 @@ def _judge_moves(ties: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     choice = F.struct(surplus(others), stays, "option")
     return (
-        pulls.join(volumes, "option")
+        join_summary(pulls, volumes, "option")
         .join(labels, "node")
         .groupBy("node", "degree", "community")
         .agg(

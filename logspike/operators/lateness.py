@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from logspike.functions import clock
 from logspike.operators.alerts import as_live, spiking_windows
+from logspike.operators.joins import broadcast_if_few
 from logspike.operators.ordered import max_before, with_session_start
 from logspike.rule import STANDARD_RULE, WINDOW_SECONDS, AlertRule
-from logspike.workspace import broadcast_if_few, materialize
+from logspike.workspace import materialize
 
 
 def with_lateness(requests: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:

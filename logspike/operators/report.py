@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logspike.functions import clock
 from logspike.functions.fields import non_empty
+from logspike.operators.joins import join_summary
 from logspike.operators.ordered import top_per_group
 
 REPORT_ROWS = 50
@@ -73,7 +74,7 @@ def top_alerts_per_window(
         F.min("name").alias("name"),
     )
     order = [F.desc("stream_count"), "cik"]
-    return top_per_group(alerts.join(listed, "cik"), ["stream_start"], order, rows).select(
+    return top_per_group(join_summary(alerts, listed, "cik"), ["stream_start"], order, rows).select(
         "stream_start", "position", "cik", "stream_count", "tickers", "name"
     )
 

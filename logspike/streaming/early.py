@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logspike.functions import clock
 from logspike.operators.alerts import as_live
+from logspike.operators.joins import broadcast_if_few
 from logspike.operators.ordered import block_of, find_rank
 from logspike.operators.parsing import usable_requests
 from logspike.rule import STANDARD_RULE, AlertRule
@@ -58,8 +59,8 @@ def early_alert_job(
         spiking = screen.spiking(changed)
         if spiking is not None:
             with cached(spiking):
-                if spiking.count():
-                    table.append_new(crossings(spiking, arrived))
+                if windows := spiking.count():
+                    table.append_new(crossings(broadcast_if_few(spiking, windows), arrived))
 
     both = totals.unionByName(arrivals, allowMissingColumns=True)
     return each_result(both, store_alerts, output_mode="update")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logspike.operators.alerts import as_alerts, baseline_slot, spiking_windows
+from logspike.operators.joins import broadcast_if_few
 from logspike.operators.parsing import usable_requests
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.sources.alert_tables import AlertTable
 from logspike.streaming.runner import StreamJob, each_result
 from logspike.streaming.windows import closed_counts, closed_distinct_counts
-from logspike.workspace import broadcast_if_few
 
 
 def spike_alert_job(

@@ -1,4 +1,4 @@
-"""Intermediate results: scratch tables on shared storage, caches and checked broadcasts."""
+"""Intermediate results: caches, and scratch tables on storage that every executor can reach."""
 
 import tempfile
 import uuid
@@ -6,16 +6,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from logspike.session import is_local
 from logspike.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# A few tens of megabytes, for rows of a few numbers.
-MAX_BROADCAST_ROWS = 250_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one."""
@@ -64,8 +60,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Have narrow ``rows`` broadcast if their ``count`` allows it. Otherwise a join shuffles."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows

@@ -4,11 +4,11 @@ import pytest
 
 from logspike.operators.baseline import learn_baseline
 from logspike.operators.counts import all_counts, company_counts
+from logspike.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, join_summary
 from logspike.plans import named_queries
 from logspike.rule import STANDARD_RULE
 from logspike.sources.tables import Tables
 from logspike.streaming.spikes import SpikeScreen
-from logspike.workspace import MAX_BROADCAST_ROWS, broadcast_if_few
 from tests.builders import line, lines_frame
 
 FORBIDDEN = ("CartesianProduct", "NestedLoop", "Python", "Pandas")
@@ -73,3 +73,17 @@ def test_a_micro_batch_reads_only_its_slots_of_the_baseline(spark, inputs, plan_
 def test_too_many_rows_are_not_broadcast(inputs, plan_of):
     joined = inputs.alerts.join(broadcast_if_few(inputs.companies, MAX_BROADCAST_ROWS + 1), "cik")
     assert "Broadcast" not in plan_of(joined)
+
+
+def test_a_hot_key_is_split_in_a_join_with_its_summary(spark, inputs, configure, plan_of):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = spark.range(20_000, numPartitions=4).selectExpr("if(id < 100, id, 0) AS key", "id")
+    summary = rows.groupBy("key").count()
+
+    def is_split(joined) -> bool:
+        assert joined.toArrow().num_rows == 20_000
+        return "skew=true" in plan_of(joined)
+
+    assert not is_split(rows.join(summary, "key"))
+    assert is_split(join_summary(rows, summary, "key"))
