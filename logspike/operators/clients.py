@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logspike.functions import clock, fields
-from logspike.operators.graph import undirected
+from logspike.graphs.edges import undirected
 from logspike.operators.ordered import block_of, top_per_group, with_session_start
 from logspike.operators.similarity import similar_sets
 from logspike.workspace import materialize

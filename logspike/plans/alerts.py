@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logspike.graphs.components import connected_components
 from logspike.jobs.alerts import export_alerts
 from logspike.operators import alert_history
 from logspike.operators.cooldown import notifications
-from logspike.operators.graph import connected_components
 from logspike.schemas import ALERTS
 from logspike.sources.tables import Tables
 from logspike.streaming.alert_store import open_alert_store, upsert_job

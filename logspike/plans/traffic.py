@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logspike.operators import clients, graph, sketches, traffic
+from logspike.graphs.communities import find_communities
+from logspike.graphs.paths import nearest_sources
+from logspike.graphs.rank import page_rank
+from logspike.operators import clients, sketches, traffic
 from logspike.operators.counts import company_counts, count_days
 from logspike.operators.parsing import usable_requests
 from logspike.operators.report import top_alerts
+from logspike.session import default_settings
 from logspike.sources.tables import Tables
 from logspike.sources.versions import replace_days
 from logspike.workspace import new_folder
@@ -73,7 +77,8 @@ def co_viewed_peers(spark: SparkSession, folder: str) -> DataFrame:
 
 def attention_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Companies ranked by where attention flows as readers move from one to the next."""
-    ranks = graph.page_rank(_moves(spark, folder))
+    with default_settings(spark):
+        ranks = page_rank(_moves(spark, folder))
     names = {"node": "cik", "weight_in": "moves_in", "weight_out": "moves_out"}
     return ranks.withColumnsRenamed(names)
 
@@ -83,13 +88,15 @@ def alert_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     sources = top_alerts(tables.alerts, tables.companies, by="timestamp").select("stream_cik")
     links = co_viewed_peers(spark, folder).select("cik", "peer_cik")
-    reached = graph.nearest_sources(sources.toDF("node"), links.toDF("src", "dst"))
+    with default_settings(spark):
+        reached = nearest_sources(sources.toDF("node"), links.toDF("src", "dst"))
     return reached.select("node", "hops", "source").toDF("cik", "hops", "source_cik")
 
 
 def peer_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Communities of companies that readers browse together, as stand-ins for sectors."""
-    found = graph.find_communities(_moves(spark, folder))
+    with default_settings(spark):
+        found = find_communities(_moves(spark, folder))
     members = found.select("node", "degree", "component", "size")
     return members.toDF("cik", "moves", "community_cik", "community_size")
 

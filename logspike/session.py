@@ -10,6 +10,7 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 LAUNCH_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 COMMON_DEFAULTS = {
@@ -18,6 +19,8 @@ COMMON_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even when that costs the following aggregation another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let equal stages, such as the steps of a loop, share code that is already compiled.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Merge a hot company's requests into bursts before they are shuffled to its one partition.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

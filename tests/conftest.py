@@ -31,7 +31,6 @@ def spark(tmp_path_factory):
                 f"-Dderby.stream.error.file={scratch / 'derby.log'}"
             ),
             "spark.checkpoint.dir": str(scratch / "shared"),
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

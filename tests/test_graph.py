@@ -7,7 +7,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from logspike.operators import graph
+from logspike.graphs.communities import find_communities
+from logspike.graphs.components import connected_components
+from logspike.graphs.paths import nearest_sources
+from logspike.graphs.rank import page_rank
 from tests.builders import frame
 from tests.compare import assert_rows, fetch, on_query, rows_of
 
@@ -42,7 +45,7 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     least = least_connected(nodes, edges)
     sizes = Counter(least.values())
     node_frame = frame(spark, zip(nodes), "node long")
-    found = graph.connected_components(node_frame, edge_frame(spark, edges))
+    found = connected_components(node_frame, edge_frame(spark, edges))
     expected = [(node, least[node], sizes[least[node]]) for node in nodes]
     assert_rows(found.select("node", "component", "size"), expected)
 
@@ -51,19 +54,27 @@ def test_nearest_sources_follow_long_paths_and_prefer_the_least(spark):
     edges = [*pairwise(range(1, 21)), (20, 5), (50, 2), (60, 1)]
     sources = frame(spark, zip([1, 50, 50, 99]), "node long")
     expected = [*((node, node - 1, 1) for node in range(1, 21)), (50, 0, 50), (99, 0, 99)]
-    assert_rows(graph.nearest_sources(sources, edge_frame(spark, edges)), expected)
+    assert_rows(nearest_sources(sources, edge_frame(spark, edges)), expected)
 
 
-def test_page_rank_with_a_dead_end_and_a_trap(spark):
-    edges = [(1, 2, 3), (1, 3, 1), (2, 1, 1), (4, 1, 2), (2, 5, 1), (5, 6, 1), (6, 5, 1)]
-    scores = dict(rows_of(graph.page_rank(edge_frame(spark, edges)), "node", "score"))
-    assert scores == pytest.approx(solved_ranks(edges), abs=1e-8)
+@pytest.mark.parametrize(
+    "edges",
+    [
+        [(1, 2, 3), (1, 3, 1), (2, 1, 1), (4, 1, 2), (2, 5, 1), (5, 6, 1), (6, 5, 1)],
+        [(1, 2, 1), (2, 1, 5)],
+        [*((leaf, 0, 1) for leaf in range(1, 200)), (0, 1, 1)],
+    ],
+    ids=["dead end and trap", "balanced", "hub"],
+)
+def test_page_rank_solves_the_walk(spark, edges):
+    scores = dict(rows_of(page_rank(edge_frame(spark, edges)), "node", "score"))
+    assert scores == pytest.approx(solved_ranks(edges), rel=1e-8)
 
 
 @on_query("attention_rank")
 def test_attention_rank_solves_the_readers_walk(result, folder):
     moves, ranked = fetch(folder, MOVES), rows_of(result)
-    assert {row[0]: row[3] for row in ranked} == pytest.approx(solved_ranks(moves), abs=1e-8)
+    assert {row[0]: row[3] for row in ranked} == pytest.approx(solved_ranks(moves), rel=2e-8)
     for cik, moves_in, moves_out, _ in ranked:
         assert moves_in == sum(weight for _, dst, weight in moves if dst == cik)
         assert moves_out == sum(weight for src, _, weight in moves if src == cik)
@@ -72,7 +83,7 @@ def test_attention_rank_solves_the_readers_walk(result, folder):
 def test_cliques_joined_by_single_ties_are_communities(spark):
     cliques = [range(first, first + 6) for first in (0, 10, 20)]
     edges = [*(pair for clique in cliques for pair in combinations(clique, 2)), (1, 11), (12, 22)]
-    found = graph.find_communities(edge_frame(spark, edges)).select("node", "component", "size")
+    found = find_communities(edge_frame(spark, edges)).select("node", "component", "size")
     assert_rows(found, [(node, clique[0], 6) for clique in cliques for node in clique])
 
 

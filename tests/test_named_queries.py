@@ -1,5 +1,7 @@
 """Every named query against its brute-force SQL statement, on odd, sample and empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from logspike.plans import named_queries, sql
@@ -25,3 +27,8 @@ def test_query_copes_without_input(result, folder, name):
         assert_matches_sql(result, folder, sql.statement(name))
     else:
         assert result.num_rows == 0
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"`{name}`" not in listing] == []
