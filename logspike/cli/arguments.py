@@ -19,8 +19,8 @@ def _required(metavar: str, text: str) -> dict:
     return {"required": True, "metavar": metavar, "help": text}
 
 
-def _optional(metavar: str, text: str) -> dict:
-    return {"metavar": metavar, "help": text}
+def _optional(metavar: str, text: str, kind: type = str) -> dict:
+    return {"type": kind, "metavar": metavar, "help": text}
 
 
 def _default(value: object, text: str) -> dict:
@@ -45,6 +45,7 @@ _OPTIONS = {
     "--database": _optional("URL", f"a JDBC URL; log in by ${USER_VARIABLE}, ${PASSWORD_VARIABLE}"),
     "--health": _optional("PATH", "keep a table of the job's health there"),
     "--output": _optional("PATH", "write the result there as Parquet instead of showing it"),
+    "--max-lead-seconds": _optional("N", "drop lines dated this far past their arrival", int),
     "--slide-seconds": _default(60, "start a window this often"),
     "--window-seconds": _default(STANDARD_RULE.window_seconds, "window length; must divide a day"),
     "--delay-seconds": _default(STANDARD_RULE.delay_seconds, "how long an ended window waits"),
@@ -63,7 +64,8 @@ _OPTIONS = {
 _THRESHOLD = ("--window-seconds", "--factor")
 _RULE = (*_THRESHOLD, "--delay-seconds")
 _ALERTS = ("--alerts", "--database")
-_STREAM = ("--topic", "--checkpoint", "--trigger", "--drain")
+_TOPIC = ("--topic", "--max-lead-seconds")
+_STREAM = (*_TOPIC, "--checkpoint", "--trigger", "--drain")
 _REPORT = ("--companies", "--rows", "--chart", "--output")
 
 _COMMANDS = {
@@ -81,7 +83,7 @@ _COMMANDS = {
     commands.backfill: ("--logs", "--baseline", *_ALERTS, *_THRESHOLD),
     commands.report: (*_ALERTS, "--latest", *_REPORT),
     commands.follow_report: ("--alerts", "--store", "--latest", "--refresh", "--drain", *_REPORT),
-    commands.chain: ("--logs", "--topic", "--store", *_REPORT, *_RULE),
+    commands.chain: ("--logs", *_TOPIC, "--store", *_REPORT, *_RULE),
     commands.folders: ("--table", "--superseded"),
     commands.query: (),
 }

@@ -29,6 +29,7 @@ from logspike.streaming.report import open_shortlist, report_job
 from logspike.streaming.runner import StreamJob, into_folder
 from logspike.streaming.running_baseline import open_running_baseline, running_baseline_job
 from logspike.streaming.spikes import distinct_alert_job, sliding_alert_job, spike_alert_job
+from logspike.streaming.windows import without_future_lines
 
 
 def baseline(spark: SparkSession, args: Namespace) -> None:
@@ -143,7 +144,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
-    return open_topic(args.topic).stream(spark)
+    records = open_topic(args.topic).stream(spark)
+    if args.max_lead_seconds is None:
+        return records
+    return without_future_lines(records, args.max_lead_seconds)
 
 
 def _alert_table(

@@ -7,12 +7,20 @@ its state is released. Requests for a closed window are dropped; old requests fo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logspike.functions.clock import HOUR
+from logspike.functions.clock import HOUR, plus_seconds
 from logspike.functions.fields import is_crawler
+from logspike.operators.parsing import parse_lines
 from logspike.operators.sketches import estimate_distinct
 from logspike.rule import STANDARD_RULE, AlertRule
 
 
+def without_future_lines(records: DataFrame, max_lead_seconds: int) -> DataFrame:
+    """Drop records dated further ahead of their arrival. One of them would close every window."""
+    timed = parse_lines(records, ["event_time"], keep=records.columns)
+    too_early = F.col("event_time") > plus_seconds("arrived_at", max_lead_seconds)
+    return timed.where(~too_early.eqNullSafe(True)).drop("event_time")
+
+
 def with_watermark(requests: DataFrame, rule: AlertRule) -> DataFrame:
     """Let the requests' ``event_time`` close windows after the rule's delay."""
     return requests.withWatermark("event_time", f"{rule.delay_seconds} seconds")

@@ -133,6 +133,14 @@ def test_the_other_streaming_commands(spark, run, stored, tmp_path, command, col
     assert_rows(stored("result").select(column), zip(expected))
 
 
+def test_a_line_from_the_future_can_be_kept_from_closing_windows(spark, run, stored, tmp_path):
+    feed = Feed(spark, tmp_path / "topic")
+    for lines in ([line("2099-01-01 00:00:00")], [*[line("10:00:00", 102)] * 5, line("11:00:00")]):
+        feed.send(*lines)
+        run(WATCH, "--alerts {0}/alerts --max-lead-seconds 300")
+    assert rows_of(stored("alerts"), "cik", "stream_count") == [(102, 5)]
+
+
 def test_backfill_stores_each_alert_once(spark, run, tmp_path):
     for _ in range(2):
         run("backfill --logs {0}/live.csv --baseline {0}/usual --alerts {0}/alerts")
