@@ -34,10 +34,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     links = materialize(_links(edges, nodes))
     scores, change = nodes.select("node", F.lit(1.0).alias("score")), float("inf")
     while change > tolerance:
-        trail = scores.select("node", *(F.col("score").alias(name) for name in _TRAIL))
-        for _ in range(_STEPS_PER_PLAN):
-            trail = _step(links, trail, damping)
-        scores, total, change = _extrapolate(materialize(trail))
+        scores, total, change = _extrapolate(materialize(_walk(links, scores, damping)))
     return nodes.join(scores, "node").withColumn("score", F.col("score") / F.lit(total))
 
 
@@ -48,12 +45,15 @@ def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return outgoing.union(nodes.select("node", "node", F.lit(0.0)))
 
 
-def _step(links: DataFrame, trail: DataFrame, damping: float) -> DataFrame:
-    """Pass the scores along the edges. A node's link to itself carries its earlier scores."""
+def _walk(links: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
+    """The trail of a few steps from ``scores``. A node's link to itself carries earlier scores."""
     score = 1 - damping + damping * F.sum(F.col("share") * F.col(_TRAIL[0]))
-    earlier = (F.max(F.when(F.col("share") == 0, F.col(name))) for name in _TRAIL[:-1])
-    sent = join_summary(links, trail.withColumnRenamed("node", "src"), "src")
-    return sent.groupBy("dst").agg(score, *earlier).toDF("node", *_TRAIL)
+    earlier = [F.expr(f"max(if(share = 0, {name}, NULL))") for name in _TRAIL[:-1]]
+    trail = scores.select("node", *["score"] * len(_TRAIL))
+    for _ in range(_STEPS_PER_PLAN):
+        sent = join_summary(links, trail.toDF("src", *_TRAIL), "src")
+        trail = sent.groupBy("dst").agg(score, *earlier)
+    return trail.toDF("node", *_TRAIL)
 
 
 def _extrapolate(trail: DataFrame) -> tuple[DataFrame, float, float]:
@@ -83,5 +83,5 @@ def _least_changing_blend(trail: DataFrame) -> list[float]:
     return (weights / weights.sum()).tolist()
 
 
-def _blend(expressions: Sequence[str], weights: Sequence[float]) -> Column:
-    return sum(weight * F.expr(expression) for expression, weight in zip(expressions, weights))
+def _blend(terms: Sequence[str], weights: Sequence[float]) -> Column:
+    return F.expr(" + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms)))

@@ -126,7 +126,7 @@ def _closings(requests: DataFrame, delays: Sequence[int], window_seconds: int) -
     own = clock.window_start("event_time", window_seconds)
     marks = F.stack(F.lit(2), reached, F.unix_seconds("arrived_at"), own, F.lit(None))
     # Negated, the first arrival among later windows is a maximum over earlier positions.
-    mirrored = materialize(
+    mirrored = (
         seconds.withColumn("delay", F.explode(F.lit(list(delays))))
         .select("delay", marks.alias("window_start", "arrival"))
         .groupBy("delay", "window_start")
