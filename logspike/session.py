@@ -1,4 +1,4 @@
-"""Spark settings that suit these jobs. They affect speed only, and the user's own always win."""
+"""Spark settings that suit these jobs. No result depends on them."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+# These are needed before Spark starts, so only the arguments of `build_session` override them.
 LAUNCH_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

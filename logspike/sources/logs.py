@@ -9,6 +9,8 @@ from logspike.sources.files import ANY_FILE_AGE
 _ROW_IN_TASK = (1 << 33) - 1
 _IDS_PER_BYTE = 1 << 16
 
+_MAX_NAME_LENGTH = 60
+
 
 def read_log_files(spark: SparkSession, pattern: str) -> DataFrame:
     """``line_id``, ``file_name`` and ``value`` of every line in the files that match ``pattern``.
@@ -33,5 +35,8 @@ def write_log_files(lines: DataFrame, folder: str) -> str:
 
     Each task writes its own part of a file, so nothing is shuffled and no file is one task's job.
     """
-    lines.select("file_name", "value").write.partitionBy("file_name").text(folder)
+    # Once escaped, a long name might be too long for a folder, so its digest stands in for it.
+    too_long = F.length("file_name") > _MAX_NAME_LENGTH
+    name = F.when(too_long, F.sha1("file_name")).otherwise(F.col("file_name"))
+    lines.select(name.alias("file_name"), "value").write.partitionBy("file_name").text(folder)
     return f"{folder}/*"

@@ -72,6 +72,7 @@ class FolderTopic:
     partitions: int = 8
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        files.make_folder(spark, self.path)
         return files.stream_table(spark, TOPIC_RECORDS, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:

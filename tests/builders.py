@@ -83,7 +83,6 @@ class Feed:
     """A folder topic to which a test sends one file at a time."""
 
     def __init__(self, spark: SparkSession, folder: Path) -> None:
-        folder.mkdir()
         self.topic = FolderTopic(str(folder))
         self.records = self.topic.stream(spark)
         self._folder = folder

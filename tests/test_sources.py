@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from logspike import workspace
-from logspike.schemas import ALERTS, BIGINT, COMPANIES, DATE, TOPIC_RECORDS, schema
+from logspike.schemas import ALERTS, BIGINT, COMPANIES, DATE, LOG_LINES, TOPIC_RECORDS, schema
 from logspike.session import default_settings
 from logspike.sources.alert_tables import DatabaseAlerts, ParquetAlerts
 from logspike.sources.database import PASSWORD_VARIABLE, USER_VARIABLE, Database
-from logspike.sources.logs import read_log_files
+from logspike.sources.logs import read_log_files, write_log_files
 from logspike.sources.topics import FolderTopic, KafkaTopic, open_topic
 from logspike.sources.versions import VersionedDays, VersionedTable
 from tests.builders import HEADER, alert, at, frame, lines_frame
@@ -36,6 +36,14 @@ def test_line_ids_follow_the_file_across_its_splits(spark, configure, tmp_path):
     assert [value for _, _, value in in_order] == texts * 2
 
 
+def test_lines_come_back_from_text_files_whatever_the_files_are_called(spark, tmp_path):
+    names = ["", "_hidden", "a/b *{c}[d]", "é" * 200]
+    lines = frame(spark, [(n, name, f"line {n}") for n, name in enumerate(names)], LOG_LINES)
+    read_back = read_log_files(spark, write_log_files(lines, f"{tmp_path}/logs"))
+    assert rows_of(read_back, "value") == rows_of(lines, "value")
+    assert len(set(rows_of(read_back, "file_name"))) == len(names)
+
+
 def test_a_folder_topic_keeps_each_key_in_one_partition_and_in_order(spark, tmp_path):
     texts = [HEADER, "", "no comma", *(f"é{number % 7},{number}" for number in range(90))]
     topic = FolderTopic(str(tmp_path), partitions=4)

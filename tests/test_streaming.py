@@ -3,6 +3,7 @@
 import pytest
 
 from logspike import schemas
+from logspike.jobs.publishing import publish_in_steps
 from logspike.operators.parsing import usable_requests
 from logspike.operators.report import as_report
 from logspike.session import CLUSTER_DEFAULTS
@@ -20,7 +21,8 @@ from logspike.streaming.report import open_shortlist, report_job
 from logspike.streaming.runner import into_folder
 from logspike.streaming.running_baseline import open_running_baseline, running_baseline_job
 from logspike.streaming.spikes import spike_alert_job
-from tests.builders import HEADER, alert, at, frame, line, lose_last_commit, slot
+from tests import story
+from tests.builders import HEADER, alert, at, frame, line, lines_frame, lose_last_commit, slot
 from tests.compare import assert_rows, fetch, on_query, rows_of
 
 FEED_TOTALS = """-- uses: topic_requests
@@ -117,6 +119,18 @@ def test_a_started_job_alerts_as_records_arrive(spark, feed, baseline, tmp_path)
     assert_rows(table.read(), [alert("10:00:00", 101, 5), alert("10:05:00", 101, 5)])
 
 
+def test_a_running_job_loses_no_line_that_is_published_in_steps(spark, feed, tmp_path):
+    table = ParquetAlerts(spark, f"{tmp_path}/alerts")
+    usual = frame(spark, story.BASELINE_ROWS, schemas.BASELINE)
+    query = spike_alert_job(feed.records, usual, table).start(f"{tmp_path}/checkpoint", "0 seconds")
+    try:
+        publish_in_steps(lines_frame(spark, story.LIVE), feed.topic)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(table.read(), story.ALERT_ROWS)
+
+
 def test_resent_lines_count_once_across_batches_and_are_then_forgotten(feed, drain, landed):
     requests = usable_requests(feed.records, keep=["value"])
     job, table = landed(windows.closed_distinct_counts(requests))
