@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from logspike.llm.columns import spare_names, whole_text
+from logspike.llm.columns import whole_text
 from logspike.llm.piece_model import PieceModel
 
 _BYTES_AT_ONCE = 1 << 20
@@ -49,7 +49,6 @@ def encode_pieces(
     added = StructType.fromDDL(
         "ids array<int>, starts array<int>, ends array<int>" + ", decoded string" * round_trip
     )
-    [source] = spare_names(docs, "source")
 
     def spans(model: PieceModel, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, bounds = model.encode(text)
@@ -60,17 +59,18 @@ def encode_pieces(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, decoder = PieceModel(shared.value), SentencePieceProcessor(model_proto=shared.value)
         for batch in batches:
-            for rows in _slices(batch, source):
-                ids, starts, ends = zip(*(spans(model, text.as_py()) for text in rows[source]))
+            for rows in _slices(batch, "source"):
+                ids, starts, ends = zip(*(spans(model, text.as_py()) for text in rows["source"]))
                 columns = [pa.array(part, pa.list_(pa.int32())) for part in (ids, starts, ends)]
                 if round_trip:
                     columns.append(pa.array([_decode(decoder, row.tolist()) for row in ids]))
-                kept = rows.drop_columns(source)
-                yield pa.record_batch(kept.columns + columns, kept.schema.names + added.names)
+                yield pa.record_batch([rows["others"], *columns], ["others", *added.names])
 
-    others = docs.drop(*added.names)
-    sourced = others.withColumn(source, whole_text("text").cast("binary"))
-    return sourced.mapInArrow(encode, StructType(others.schema.fields + added.fields))
+    sourced = docs.drop(*added.names).select(
+        F.struct("*").alias("others"), whole_text("text").cast("binary").alias("source")
+    )
+    encoded = sourced.mapInArrow(encode, StructType([sourced.schema["others"], *added]))
+    return encoded.select("others.*", *added.names)
 
 
 def decode_pieces(rows: DataFrame, model_path: str | Path) -> DataFrame:
