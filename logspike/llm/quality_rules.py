@@ -53,7 +53,7 @@ class QualityRules:
         "©",
     )
     short_line_chars: int = 200
-    menu_item_chars: int = 40
+    menu_item_chars: int = 25
     max_noise_share: float = 0.1
     min_words: int = 50
     max_repeat_percent: int = 50
