@@ -9,8 +9,8 @@ bits (Qin and Xiao, 2018). That is used twice:
   segments make a bucket's key. For three bits there are 24 probes, with keys of 32 bits.
 - Inside a bucket, the longer chains prune the candidates before their full distance is counted.
 
-A bucket too crowded for one task is not cut short. Its members agree on the key, so the principle
-holds again for their other bits, and it is split by the probes of those.
+A bucket too crowded for one task is not cut short. The principle holds again for the bits in
+which its members vary, and it is split by the probes of those. Each such step halves those bits.
 """
 
 import json
@@ -64,34 +64,48 @@ def near_links(fingerprints: DataFrame, max_distance: int, max_bucket: int = 512
     if max_distance < 0 or max_bucket < 2**max_distance:
         raise ValueError("need max_distance >= 0 and max_bucket >= 2**max_distance")
     links = fingerprints.select("fingerprint", "fingerprint").toDF("src", "dst").limit(0)
-    members, parents = fingerprints.select("fingerprint", F.lit(0).alias("probe")), {0: Probe()}
+    members, parents = fingerprints.select("fingerprint", F.lit(0).alias("parent")), [Probe()]
     while parents and max_distance:
         keyed, probes = _rekey(members, parents, max_distance)
-        crowded = materialize(keyed.groupBy(*_BUCKET).count().where(F.col("count") > max_bucket))
-        # There is at most one row per probe, and only the parameters decide how many those are.
-        crowds = dict(crowded.groupBy("probe").count().collect())
-        parents = {number: probes[number] for number in sorted(crowds)}
-        if parents:
-            crowded = broadcast_if_few(crowded, sum(crowds.values()))
-            members = materialize(keyed.join(crowded, _BUCKET, "semi"))
-            keyed = keyed.join(crowded, _BUCKET, "anti")
+        keyed, members, parents = _without_crowds(keyed, max_bucket)
         links = links.union(_bucket_links(keyed, probes, max_distance))
     return links
 
 
+def _without_crowds(keyed: DataFrame, max_bucket: int) -> tuple[DataFrame, DataFrame, list[Probe]]:
+    """The members of small buckets, and those of crowded ones, each with its ``parent``.
+
+    That is a number in the list of probes, whose keys are all the bits that such buckets agree on.
+    """
+    agreed = F.bitwise_not(F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")))
+    buckets = keyed.groupBy(*_BUCKET).agg(F.count("*").alias("size"), agreed.alias("agreed"))
+    crowded = materialize(buckets.where(F.col("size") > max_bucket))
+    # There is at most one row per probe, and the parameters bound how many those are.
+    crowds = crowded.groupBy("probe").agg(F.count("*"), F.bit_and("agreed")).collect()
+    if not crowds:
+        return keyed, keyed.limit(0), []
+    crowded = broadcast_if_few(crowded, sum(count for _, count, _ in crowds))
+    masks = sorted({mask for _, _, mask in crowds})
+    numbers = json.dumps({probe: masks.index(mask) for probe, _, mask in crowds})
+    parent = F.from_json(F.lit(numbers), "map<string, int>")[F.col("probe").cast("string")]
+    members = keyed.join(crowded, _BUCKET, "semi").select("fingerprint", parent.alias("parent"))
+    parents = [Probe(mask % 2**_BITS) for mask in masks]
+    return keyed.join(crowded, _BUCKET, "anti"), materialize(members.distinct()), parents
+
+
 def _rekey(
-    members: DataFrame, parents: dict[int, Probe], max_distance: int
+    members: DataFrame, parents: Sequence[Probe], max_distance: int
 ) -> tuple[DataFrame, list[Probe]]:
-    """Give each member a ``key`` under every refinement of its ``probe``; list those by number."""
+    """Give each member a ``key`` under every ``probe`` that refines its parent, and list those."""
     probes: list[Probe] = []
-    children: list[list[dict]] = [[] for _ in range(max(parents) + 1)]
-    for number, parent in parents.items():
+    children: list[list[dict]] = [[] for _ in parents]
+    for own, parent in zip(children, parents):
         for probe in parent.refinements(max_distance):
             signed = np.uint64(probe.key_bits).view(np.int64).item()
-            children[number].append({"probe": len(probes), "bits": signed})
+            own.append({"probe": len(probes), "bits": signed})
             probes.append(probe)
     table = F.from_json(F.lit(json.dumps(children)), "array<array<struct<probe: int, bits: long>>>")
-    probed = members.select("fingerprint", F.inline(table[F.col("probe")]))
+    probed = members.select("fingerprint", F.inline(table[F.col("parent")]))
     key = F.col("fingerprint").bitwiseAND(F.col("bits"))
     return probed.select("fingerprint", "probe", key.alias("key")), probes
 
