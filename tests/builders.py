@@ -1,5 +1,6 @@
 """Small inputs for tests. All addresses, companies and filings are made up."""
 
+import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from itertools import count
@@ -71,8 +72,12 @@ def lines_frame(spark: SparkSession, values: Iterable[str]) -> DataFrame:
     return frame(spark, as_archive(values), LOG_LINES)
 
 
+def sample_folder(scale: str = "sf0.01") -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """Write all five tables; those not given are empty."""
+    """Write all input tables; those not given are empty."""
     folder.mkdir(exist_ok=True)
     for name, schema in TABLE_SCHEMAS.items():
         pq.write_table(arrow_table(tables.get(name, ()), schema), folder / f"{name}.parquet")

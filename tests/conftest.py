@@ -1,9 +1,8 @@
 """The session, the folders of tables and the query results that the tests share."""
 
-import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -11,7 +10,7 @@ import pytest
 from logspike.plans import named_queries
 from logspike.session import build_session, default_settings
 from logspike.sources.database import Database
-from tests.builders import Feed, write_tables
+from tests.builders import Feed, sample_folder, write_tables
 from tests.odd_tables import odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -44,13 +43,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory) -> dict[str, str]:
-    """Folders of the five input tables, by kind."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+def folders(tmp_path_factory) -> Callable[[str], str]:
+    """Gives the folder of input tables of a kind. Only "sample" needs ``$TEST_DATA_DIR``."""
+    made = {
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=7)),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
+    return lambda kind: sample_folder() if kind == "sample" else made[kind]
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -64,7 +63,7 @@ def query_runs(request, spark, folders):
     cases = [item.callspec.params for item in asking]
 
     def run(name: str, tables: str) -> pa.Table:
-        return queries[name](session, folders[tables]).toArrow()
+        return queries[name](session, folders(tables)).toArrow()
 
     with default_settings(session):
         if cases:
@@ -83,7 +82,7 @@ def tables(request) -> str:
 
 @pytest.fixture
 def folder(folders, tables) -> str:
-    return folders[tables]
+    return folders(tables)
 
 
 @pytest.fixture

@@ -19,7 +19,7 @@ def inputs(spark, configure, folders) -> Tables:
     """Tables that Spark plans as if they were too large to broadcast."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.maxMetadataStringLength", 1000)
-    return Tables(spark, folders["odd"])
+    return Tables(spark, folders("odd"))
 
 
 @pytest.fixture
