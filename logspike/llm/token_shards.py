@@ -8,6 +8,7 @@ Folders may be on any file system that ``pyarrow.fs`` can open.
 import hashlib
 import json
 import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
@@ -101,4 +102,6 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
+    if ":/" not in folder:
+        return fs.LocalFileSystem(), os.path.abspath(folder)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))

@@ -27,11 +27,14 @@ from logspike.llm.feistel import permute
 from logspike.llm.token_shards import Layout, publish_file, shard_name
 from logspike.llm.totals import block_offsets
 from logspike.operators.ordered import earlier_rows
-from logspike.sources.files import empty_table
+from logspike.sources.files import empty_table, resolve
 from logspike.workspace import materialize, write_scratch
 
-# How the byte-level BPE vocabularies split a text into words before merging.
-BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level BPE vocabularies split a text into words before merging. White space is taken
+# 100,000 characters at a time, since the matcher's stack overflows on a run of a million.
+BYTE_BPE_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,100000}(?!\S)|\s+"
+)
 
 # The stream is made of this many blocks, whose offsets are broadcast.
 _BLOCK_BITS = 14
@@ -81,6 +84,7 @@ def write_training_order(
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     end_id = max(ranks.values()) + 1
     dtype = np.dtype("<u2" if end_id < 1 << 16 else "<u4")
+    folder = _qualified(spark, folder)
     token_shards.create_folder(folder)
 
     with _releasing_shuffles(spark):
@@ -96,6 +100,12 @@ def write_training_order(
     return TrainingOrder(layout, shards, placed.select("doc_id", "n_tokens", "slots", "offset"))
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The folder's full URI. A bare path means Spark's default file system, not a task's disk."""
+    system, location = resolve(spark, folder)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def _encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str, end: np.ndarray) -> DataFrame:
     """Each ``doc_id`` with its ``n_tokens``, and its ``ids`` as they will be stored."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
