@@ -15,7 +15,7 @@ def is_held_out(folds: int, fold: int) -> Column:
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """A random sample of at most ``limit`` distinct texts: ``doc_id``, ``text``, ``label``, ``lot``.
+    """At most ``limit`` distinct texts, drawn at random: ``doc_id``, ``text``, ``label``, ``lot``.
 
     ``lot`` is a hash of the text, which gives the examples a random order. Labels other than 0 and
     1, null ids and ids with contradicting labels are left out. A null text is an empty one. An id

@@ -1,9 +1,9 @@
 """A SentencePiece model that knows where in the source each piece comes from.
 
 The model file holds a character map, compiled into a double-array trie. Normalising replaces the
-longest mapped prefix of the remaining text again and again, and here it also notes the source offset
-of every byte that it makes. The sentencepiece library cuts the normalised text into pieces, and the
-noted offsets project their bounds back onto the source.
+longest mapped prefix of the remaining text again and again, and here it also notes the source
+offset of every byte that it makes. The sentencepiece library cuts the normalised text into pieces,
+and the noted offsets project their bounds back onto the source.
 """
 
 import re

@@ -59,7 +59,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, max_bucket: int = 512
     """Links (``src``, ``dst``) among the distinct, non-null longs in the column ``fingerprint``.
 
     Every link spans at most ``max_distance`` bits, and any two fingerprints that near are joined by
-    a path of links. ``max_bucket`` bounds what one task compares at once; it changes no path's ends.
+    a path of links. ``max_bucket`` only bounds what one task compares at once.
     """
     if max_distance < 0 or max_bucket < 2**max_distance:
         raise ValueError("need max_distance >= 0 and max_bucket >= 2**max_distance")

@@ -225,6 +225,7 @@ def _records(entries: DataFrame) -> DataFrame:
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
     )
     messages = F.col("messages")
+    record = F.concat(F.lit('{"messages":['), F.concat_ws(",", messages.json), F.lit("]}"))
     return gathered.select(
         *_PART,
         "overflow",
@@ -233,5 +234,5 @@ def _records(entries: DataFrame) -> DataFrame:
         F.size(F.filter(messages, lambda message: message.place.rank > 0)).alias("n_linked"),
         (F.size("problems") == 0).alias("valid"),
         "problems",
-        F.concat(F.lit('{"messages":['), F.concat_ws(",", messages.json), F.lit("]}")).alias("json"),
+        record.alias("json"),
     )
