@@ -10,37 +10,69 @@ from logspike.graphs.edges import undirected
 from logspike.operators.joins import join_summary
 from logspike.workspace import materialize
 
+# Moves made at once can undo each other, so one poor sweep does not end the search.
+_PATIENCE = 2
 
-def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+
+def find_communities(edges: DataFrame, tolerance: float = 0.03) -> DataFrame:
     """Each ``node`` with its ``degree``, its community's least node ``component``, and ``size``.
 
-    Runs the local moves of the Louvain method (Blondel et al., 2008) for many nodes at once,
-    until a sweep raises modularity by less than ``min_gain``. Communities are then split into
-    their connected pieces, which can only raise it further.
+    This is the Louvain method (Blondel et al., 2008), with many nodes moving at once. Nodes move
+    until that stops raising modularity; then each community becomes a node, and those move in turn.
+    A gain counts if it is more than ``tolerance`` times all that was gained before. Being relative,
+    that holds for a dense graph too, whose first gains are tiny. At last, communities are split
+    into their connected pieces, which can only raise modularity further.
     """
     ties = materialize(undirected(edges))
     nodes = materialize(ties.groupBy("src").sum("weight").toDF("node", "degree"))
     total = nodes.agg(F.sum("degree")).first()[0]
 
-    # Keeping every tie leaves the graph's components, whose modularity is never negative.
-    inner_ties, best = ties, 0.0
-    labels, previous = nodes.withColumn("community", F.col("node")), float("-inf")
-    for sweep in count() if total else ():
-        judged = materialize(_judge_moves(ties, labels, total))
-        modularity = judged.agg(F.sum("modularity")).first()[0]
-        if modularity > best:
-            inner_ties, best = _ties_within(ties, judged), modularity
-        if modularity - previous < min_gain:
+    members, gained = nodes.select("node", F.col("node").alias("community")), 0.0
+    merged_ties, merged_nodes = ties, nodes
+    while total:
+        labels, gain = _move_nodes(merged_ties, merged_nodes, total, gained, tolerance)
+        moved = labels.select("node", "community").toDF("community", "joined")
+        members = members.join(moved, "community").select("node", "joined").toDF(*members.columns)
+        if gain <= tolerance * gained:
             break
+        gained += gain
+        between = _with_communities(merged_ties, labels).where(F.col("from") != F.col("to"))
+        merged_ties = materialize(between.groupBy("from", "to").sum("weight").toDF(*ties.columns))
+        merged_nodes = materialize(labels.groupBy("community").sum("degree").toDF(*nodes.columns))
+    inner_ties = _with_communities(ties, members).where(F.col("from") == F.col("to"))
+    return connected_components(nodes, inner_ties if _is_modular(ties, members, total) else ties)
+
+
+def _move_nodes(
+    ties: DataFrame, nodes: DataFrame, total: int, gained: float, tolerance: float
+) -> tuple[DataFrame, float]:
+    """Each node's best ``community`` found from single nodes, and the modularity that this adds."""
+    labels = nodes.withColumn("community", F.col("node"))
+    best, gain, start, poor_sweeps = labels, 0.0, None, 0
+    for sweep in count():
+        judged = materialize(_judge_moves(ties, labels, total))
         # Neighbours that all moved at once would trade places for ever, so some sit a sweep out.
-        takes_turn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(3)) > 0
+        lot = F.xxhash64("node", F.lit(sweep))
+        modularity, promised, first = judged.agg(
+            F.sum("modularity"), F.sum("promise"), F.min(F.when(F.col("promise") > 0, lot))
+        ).first()
+        start = modularity if start is None else start
+        worthwhile = tolerance * (gained + gain)
+        poor_sweeps = poor_sweeps + 1 if sweep and modularity - start - gain <= worthwhile else 0
+        if modularity - start > gain:
+            best, gain = judged, modularity - start
+        if promised <= (worthwhile if sweep else 0) or poor_sweeps == _PATIENCE:
+            return best, gain
+        takes_turn = (F.pmod(lot, F.lit(3)) > poor_sweeps) | (lot == first)
         community = F.when(takes_turn, F.col("favourite")).otherwise(F.col("community"))
-        labels, previous = judged.select("node", "degree", community.alias("community")), modularity
-    return connected_components(nodes, inner_ties)
+        labels = judged.select("node", "degree", community.alias("community"))
 
 
 def _judge_moves(ties: DataFrame, labels: DataFrame, total: int) -> DataFrame:
-    """The ``labels`` with each node's ``favourite`` community and part of the ``modularity``."""
+    """The ``labels`` with each node's part of the ``modularity`` and its ``favourite`` community.
+
+    ``promise`` is what modularity would gain if the node alone moved there.
+    """
     volumes = labels.groupBy("community").sum("degree").toDF("option", "volume")
     neighbours = labels.select(F.col("node").alias("dst"), F.col("community").alias("option"))
     pulls = (
@@ -53,23 +85,30 @@ def _judge_moves(ties: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     stays = F.col("option") == F.col("community")
 
     def surplus(volume: Column) -> Column:
-        return F.col("pull") - F.col("degree") * (volume / total)
+        return (F.col("pull") - F.col("degree") * (volume / total)) / total
 
-    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    choice = F.struct(surplus(others), stays, "option")
+    worth = surplus(F.col("volume") - F.when(stays, F.col("degree")).otherwise(0))
     return (
         join_summary(pulls, volumes, "option")
         .join(labels, "node")
         .groupBy("node", "degree", "community")
         .agg(
-            F.max(choice).option.alias("favourite"),
-            F.sum(F.when(stays, surplus(F.col("volume")) / total)).alias("modularity"),
+            F.max(F.struct(worth, stays, "option")).option.alias("favourite"),
+            (2 * (F.max(worth) - F.max(F.when(stays, worth)))).alias("promise"),
+            F.sum(F.when(stays, surplus(F.col("volume")))).alias("modularity"),
         )
     )
 
 
-def _ties_within(ties: DataFrame, labels: DataFrame) -> DataFrame:
+def _with_communities(ties: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the communities that each tie leads ``from`` and ``to``."""
     members = labels.select("node", "community")
-    return ties.join(members.toDF("src", "community"), "src").join(
-        members.toDF("dst", "community"), ["dst", "community"]
-    )
+    return ties.join(members.toDF("src", "from"), "src").join(members.toDF("dst", "to"), "dst")
+
+
+def _is_modular(ties: DataFrame, members: DataFrame, total: int | None) -> bool:
+    """Whether modularity is positive. Otherwise the graph's components are no worse a division."""
+    inside = F.zeroifnull(F.sum(F.when(F.col("from") == F.col("to"), F.col("weight"))))
+    part = (inside / F.lit(total) - (F.sum("weight") / F.lit(total)) ** 2).alias("part")
+    parts = _with_communities(ties, members).groupBy("from").agg(part)
+    return bool(parts.agg(F.sum("part") > 0).first()[0])

@@ -39,6 +39,15 @@ def least_connected(nodes, edges) -> dict[int, int]:
     return least
 
 
+def modularity(edges, community: dict[int, int]) -> float:
+    volumes, inside = Counter(), 0
+    for src, dst, weight in edges:
+        volumes[community[src]] += weight
+        volumes[community[dst]] += weight
+        inside += 2 * weight * (community[src] == community[dst])
+    return (inside - sum(v**2 for v in volumes.values()) / volumes.total()) / volumes.total()
+
+
 def test_components_of_a_long_chain_a_hub_and_loners(spark):
     nodes = Random(3).sample(range(-200, 200), 300)
     edges = [*pairwise(nodes[:200]), *((nodes[200], leaf) for leaf in nodes[200:290])]
@@ -87,6 +96,23 @@ def test_cliques_joined_by_single_ties_are_communities(spark):
     assert_rows(found, [(node, clique[0], 6) for clique in cliques for node in clique])
 
 
+def test_dense_groups_are_found_although_the_first_moves_gain_next_to_nothing(spark):
+    groups = [range(first, first + 300) for first in range(0, 1200, 300)]
+    pairs = [pair for group in groups for pair in combinations(group, 2)]
+    weights = np.random.default_rng(0).poisson(3, len(pairs)).tolist()
+    edges = [(*pair, weight) for pair, weight in zip(pairs, weights) if weight]
+    edges += [(node, node + 300, 1) for node in range(0, 900, 7)]
+    community = dict(rows_of(find_communities(edge_frame(spark, edges)), "node", "component"))
+    planted = modularity(edges, {node: node // 300 for node in range(1200)})
+    assert modularity(edges, community) >= 0.98 * planted > 0.73
+
+
+@pytest.mark.parametrize("leaves", [1, 2, 40])
+def test_a_star_is_one_community(spark, leaves):
+    found = find_communities(edge_frame(spark, [(0, leaf + 1) for leaf in range(leaves)]))
+    assert rows_of(found, "component") == [(0,)] * (leaves + 1)
+
+
 @on_query("peer_communities")
 @pytest.mark.parametrize("tables, least_modularity", [("odd", 0), ("sample", 0.2)])
 def test_peer_communities_are_connected_and_modular(result, folder, least_modularity):
@@ -95,11 +121,8 @@ def test_peer_communities_are_connected_and_modular(result, folder, least_modula
     inside = [move for move in moves if community[move[0]] == community[move[1]]]
     assert community == least_connected(community, [move[:2] for move in inside])
 
-    sizes, volumes = Counter(community.values()), Counter()
+    sizes = Counter(community.values())
     for cik, degree, label, size in members:
         assert degree == sum(weight for *ends, weight in moves if cik in ends)
         assert size == sizes[label]
-        volumes[label] += degree
-    expected_inside = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
-    modularity = 2 * sum(move[2] for move in inside) / volumes.total() - expected_inside
-    assert modularity >= least_modularity
+    assert modularity(moves, community) >= least_modularity
