@@ -8,6 +8,7 @@ the walk goes on from the blend of them that changes least (reduced rank extrapo
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise, product
 
 import numpy as np
@@ -15,12 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logspike.graphs.edges import degrees
-from logspike.operators.joins import join_summary
 from logspike.workspace import materialize
 
-# Steps chained into one plan. The trail holds a node's score after each, the newest first.
-_STEPS_PER_PLAN = 8
-_TRAIL = [f"score_{age}" for age in range(_STEPS_PER_PLAN + 1)]
+# The trail holds a node's score before and after each of these steps, the newest first.
+_STEPS_PER_BLEND = 8
+_TRAIL = [f"score_{age}" for age in range(_STEPS_PER_BLEND + 1)]
 _CHANGES = [f"({after} - {before})" for after, before in pairwise(_TRAIL)]
 
 
@@ -46,14 +46,19 @@ def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _walk(links: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
-    """The trail of a few steps from ``scores``. A node's link to itself carries earlier scores."""
-    score = 1 - damping + damping * F.sum(F.col("share") * F.col(_TRAIL[0]))
-    earlier = [F.expr(f"max(if(share = 0, {name}, NULL))") for name in _TRAIL[:-1]]
-    trail = scores.select("node", *["score"] * len(_TRAIL))
-    for _ in range(_STEPS_PER_PLAN):
-        sent = join_summary(links, trail.toDF("src", *_TRAIL), "src")
-        trail = sent.groupBy("dst").agg(score, *earlier)
-    return trail.toDF("node", *_TRAIL)
+    """The trail of a few steps from ``scores``.
+
+    Only the newest score travels along the links. Each step is stored as one number per node, and
+    the steps are put side by side at the end.
+    """
+    score = 1 - damping + damping * F.sum(F.col("share") * F.col("score"))
+    steps = [scores]
+    for _ in range(_STEPS_PER_BLEND):
+        sent = links.join(steps[0].toDF("src", "score"), "src")
+        steps.insert(0, materialize(sent.groupBy("dst").agg(score).toDF("node", "score")))
+    aged = (step.withColumn("age", F.lit(name)) for step, name in zip(steps, _TRAIL))
+    columns = (F.max(F.when(F.col("age") == name, F.col("score"))).alias(name) for name in _TRAIL)
+    return reduce(DataFrame.union, aged).groupBy("node").agg(*columns)
 
 
 def _extrapolate(trail: DataFrame) -> tuple[DataFrame, float, float]:
@@ -76,10 +81,10 @@ def _extrapolate(trail: DataFrame) -> tuple[DataFrame, float, float]:
 def _least_changing_blend(trail: DataFrame) -> list[float]:
     """Weights with a sum of 1 under which the steps' changes have the least sum of squares."""
     sums = (f"zeroifnull(sum({a} * {b}))" for a, b in product(_CHANGES, repeat=2))
-    products = np.reshape(trail.selectExpr(*sums).first(), (_STEPS_PER_PLAN, _STEPS_PER_PLAN))
+    products = np.reshape(trail.selectExpr(*sums).first(), (_STEPS_PER_BLEND, _STEPS_PER_BLEND))
     # A trace of the identity keeps the system solvable when the changes are alike or zero.
-    system = products / (products.trace() or 1) + 1e-15 * np.eye(_STEPS_PER_PLAN)
-    weights = np.linalg.solve(system, np.ones(_STEPS_PER_PLAN))
+    system = products / (products.trace() or 1) + 1e-15 * np.eye(_STEPS_PER_BLEND)
+    weights = np.linalg.solve(system, np.ones(_STEPS_PER_BLEND))
     return (weights / weights.sum()).tolist()
 
 
