@@ -1,16 +1,21 @@
-"""An exact Jaccard similarity join that never lists all pairs of a crowded item.
-
-Joining sets on a shared item costs the square of that item's crowd: one site-wide window, or one
-robot, would pair every company with every other. Three steps avoid that, and lose no pair.
-
-1. *Prefixes* (Chaudhuri, Ganti and Kaushik, 2006). Order the items from rare to crowded. A
-   similar pair shares so much that it must meet twice before either set's crowded tail, so the
-   tails take no part in the search.
-2. *Size-aware search* (Deng, Tao and Li, 2018). A set finds those that it meets twice either by
-   looking up its items one by one, or through signatures made of two items, which few others
-   share. Each set takes the cheaper way. As crowds grow, sets switch to signatures, whose number
-   depends on the set alone; so the work grows with the number of sets, not with its square.
-3. *Verification.* The few candidates are compared on their whole sets, tails included.
+"""An exact Jaccard similarity join in which crowded items do not pair every set with every other.
+
+Joining sets on a shared item costs the square of that item's crowd: a site-wide window, or a robot,
+is shared by all companies. So candidates come from two searches, which together lose no pair.
+
+1. *Lookups.* Sets meet at their uncrowded items, which costs a bounded amount per item. A pair is a
+   candidate if what it shares there, with all the crowded items that it might share, is enough.
+2. *Signatures.* Any other pair must qualify on crowded items alone. Order these from rare to
+   common. The pair's first two shared items make a signature, and their places bound its overlap
+   (Xiao et al., 2008). Sets of the same signature, size and bound form a class. Classes are
+   compared, and only those that pass are expanded into pairs.
+
+A set so large that its signatures would cost more than its lookups looks up its crowded items too
+(Deng, Tao and Li, 2018). Every join on a key that can be hot is cut into blocks. Candidates are
+compared on their whole sets, so every item counts.
+
+No exact filter separates sets that overlap by chance almost as much as the threshold asks. Where
+many crowded items are each held by a large random part of the sets, many candidates fail.
 """
 
 from fractions import Fraction
@@ -18,13 +23,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logspike.operators.joins import join_summary
 from logspike.workspace import materialize
 
-# Groups whose crowd is no greater are not told apart in the order. That costs a little pruning,
-# and keeps the summary of even a huge set, which one task sorts, short.
-_SMALL_CROWD = 64
+# An item of more sets than this is crowded.
+SMALL_CROWD = 64
 
-_TIER = ["owner", "peak", "tie"]
+_BLOCK_ROWS = 512
+_CLASS_BLOCKS = 64
+_PAIR = ["owner_a", "owner_b", "size_a", "size_b"]
 
 
 def similar_sets(
@@ -33,144 +40,173 @@ def similar_sets(
     """Every pair of sets with a Jaccard similarity of at least ``threshold``.
 
     ``members`` has one row per ``owner`` and ``item``. Each item belongs to one ``group``, which
-    may be the item itself; a group has a bounded number of items. A pair must share items of at
-    least ``min_groups`` groups, and both sets must have at least ``min_size`` items.
+    may be the item itself. A pair must share items of at least ``min_groups`` groups, and both
+    sets must have at least ``min_size`` items.
 
     Returns ``owner_a`` < ``owner_b``, ``size_a``, ``size_b``, ``shared_items``,
     ``shared_groups`` and ``similarity``.
     """
-    if min_groups < 2:
-        raise ValueError("the search relies on pairs sharing at least two groups")
-    members = materialize(members)
-    prefixes = materialize(_prefixes(members, threshold, min_groups, min_size))
-    candidates = _by_lookup(prefixes, threshold).union(_by_signature(prefixes, threshold))
+    entries = shared_entries(members, min_size)
     shared = F.col("shared_items")
-    union_size = F.col("size_a") + F.col("size_b") - shared
     return (
-        _compare(candidates, members)
-        .where(F.col("shared_groups") >= min_groups)
-        .where(shared * threshold.denominator >= union_size * threshold.numerator)
-        .withColumn("similarity", shared / union_size)
+        _compare(candidate_pairs(entries, threshold, min_groups), entries)
+        .where((F.col("shared_groups") >= min_groups) & _is_enough(shared, threshold))
+        .withColumn("similarity", shared / (F.col("size_a") + F.col("size_b") - shared))
     )
 
 
-def _prefixes(members: DataFrame, threshold: Fraction, min_groups: int, min_size: int) -> DataFrame:
-    """The members at which a set can meet a similar one for the first or second time.
+def shared_entries(members: DataFrame, min_size: int = 1) -> DataFrame:
+    """The members whose item has a ``crowd`` of several sets, each with figures of its own set.
 
-    ``reach`` bounds the overlap of any pair that does so there. ``signs`` is true for the sets
-    that search by signature.
+    These are its ``size``, its number of ``crowded`` items, and whether it ``signs`` those.
     """
-    shared = members.join(_shared_items(members), "item")
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    whole_set = Window.partitionBy("owner")
-    from_here_on = whole_set.orderBy(F.desc("peak"), "tie")
-    items_left = F.sum("items").over(from_here_on) + F.max("widest").over(whole_set)
-    signatures, lookups = F.sum("items").over(whole_set) ** 2 / 2, F.sum("lookups").over(whole_set)
-    kept = (
-        _tiers(shared)
-        .join(sizes.where(F.col("size") >= min_size), "owner")
-        .withColumn("all_groups", F.sum("groups").over(whole_set))
-        .withColumn("groups_left", F.sum("groups").over(from_here_on))
-        .withColumn("reach", F.least(items_left, F.sum("items").over(whole_set)))
-        .where((F.col("all_groups") >= min_groups) & (F.col("groups_left") >= min_groups - 1))
-        .where(F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator)
-        .withColumn("signs", signatures < lookups)
+    members = materialize(members)
+    crowds = members.groupBy("item").agg(F.count("*").alias("crowd"))
+    counted = join_summary(members, crowds, "item")
+    crowded, lookups = F.count_if(_is_crowded()), F.sum(F.when(_is_crowded(), F.col("crowd")))
+    sets = counted.groupBy("owner").agg(
+        F.count("*").alias("size"),
+        crowded.alias("crowded"),
+        (crowded**2 / 2 <= F.zeroifnull(lookups)).alias("signs"),
     )
-    return shared.join(kept, _TIER).select("owner", "size", "reach", "signs", "group", "item")
+    large_enough = sets.where(F.col("size") >= min_size)
+    return materialize(join_summary(counted.where(F.col("crowd") > 1), large_enough, "owner"))
 
 
-def _shared_items(members: DataFrame) -> DataFrame:
-    """The items of several sets: their ``crowd``, and their group's place (``peak``, ``tie``)."""
-    return (
-        members.groupBy("group", "item")
-        .agg(F.count("*").alias("crowd"))
-        .where(F.col("crowd") > 1)
-        .withColumn("peak", F.max("crowd").over(Window.partitionBy("group")))
-        .withColumn("tie", F.when(F.col("peak") > _SMALL_CROWD, F.xxhash64("group")).otherwise(0))
-        .drop("group")
-    )
+def candidate_pairs(entries: DataFrame, threshold: Fraction, min_groups: int) -> DataFrame:
+    """The owners and sizes of the pairs that no bound rules out, from :func:`shared_entries`."""
+    if min_groups < 2:
+        raise ValueError("the search relies on pairs sharing at least two groups")
+    signatures = _signatures(entries, threshold, min_groups)
+    by_signature = _by_signature(materialize(signatures), threshold)
+    return _by_lookup(entries, threshold, min_groups).union(by_signature).distinct()
 
 
-def _tiers(shared: DataFrame) -> DataFrame:
-    """What each set holds at each place in the order."""
-    return (
-        shared.groupBy(*_TIER, "group")
-        .agg(F.count("*").alias("items"), F.sum("crowd").alias("lookups"))
-        .groupBy(_TIER)
-        .agg(
-            F.count("*").alias("groups"),
-            F.sum("items").alias("items"),
-            F.max("items").alias("widest"),
-            F.sum("lookups").alias("lookups"),
-        )
-    )
+def _is_crowded(crowd: str = "crowd") -> Column:
+    return F.col(crowd) > SMALL_CROWD
+
+
+def _is_enough(overlap: Column, threshold: Fraction) -> Column:
+    """Whether sets of ``size_a`` and ``size_b`` are similar if they have that overlap."""
+    union_size = F.col("size_a") + F.col("size_b") - overlap
+    return overlap * threshold.denominator >= union_size * threshold.numerator
 
 
-def _could_match(threshold: Fraction) -> Column:
-    """Whether the rows ``a`` and ``b`` leave room for the overlap that their sizes call for."""
-    room = F.least("a.reach", "b.reach") * (threshold.numerator + threshold.denominator)
-    return room >= (F.col("a.size") + F.col("b.size")) * threshold.numerator
+def _block(of: str, among: str) -> Column:
+    """The ``block`` of a row, when the ``among`` rows of its key are dealt by the column ``of``."""
+    return F.pmod(F.xxhash64(of), F.ceil(F.col(among) / _BLOCK_ROWS)).alias("block")
 
 
-def _pair() -> list[Column]:
-    """The sets of the rows ``a`` and ``b``, the lesser owner first."""
+def _each_block(among: str) -> Column:
+    """Repeats a row for every ``block`` of a key with ``among`` rows."""
+    return F.explode(F.sequence(F.lit(0), F.ceil(F.col(among) / _BLOCK_ROWS) - 1)).alias("block")
+
+
+def _by_lookup(entries: DataFrame, threshold: Fraction, min_groups: int) -> DataFrame:
+    """The candidates that share an uncrowded item, or of which a set does not sign."""
+    searching = entries.where(~_is_crowded() | ~F.col("signs")).select("*", _each_block("crowd"))
+    found = entries.select("*", _block("owner", "crowd")).hint("shuffle_merge")
     in_order = F.col("a.owner") < F.col("b.owner")
-    return [
+    once = in_order | (_is_crowded("b.crowd") & F.col("b.signs"))
+    pair = [
         F.when(in_order, F.col(f"{side}.{name}"))
         .otherwise(F.col(f"{other}.{name}"))
         .alias(f"{name}_{side}")
         for name in ("owner", "size")
         for side, other in ("ab", "ba")
     ]
-
-
-def _by_lookup(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidates of which at least one set searches item by item."""
-    searching = prefixes.where(~F.col("signs")).alias("a")
-    once = F.col("b.signs") | (F.col("a.owner") < F.col("b.owner"))
-    meets = (F.col("a.item") == F.col("b.item")) & once & _could_match(threshold)
+    unseen = F.when(F.col("a.signs") & F.col("b.signs"), F.least("a.crowded", "b.crowded"))
     return (
-        searching.join(prefixes.hint("shuffle_merge").alias("b"), meets)
-        .groupBy(_pair())
-        .agg((F.count_distinct("a.group") > 1).alias("met_twice"))
-        .where("met_twice")
-        .drop("met_twice")
+        searching.alias("a")
+        .join(found.alias("b"), ["item", "block"])
+        .where(once)
+        .select(*pair, "a.group", F.zeroifnull(unseen).alias("unseen"))
+        .where(_is_enough(F.least("size_a", "size_b"), threshold))
+        .groupBy(*_PAIR, "unseen")
+        .agg(F.count("*").alias("items"), (F.min("group") < F.max("group")).alias("spread"))
+        .where(_is_enough(F.col("items") + F.col("unseen"), threshold))
+        .where(F.when(F.col("spread"), F.col("items")).otherwise(1) + F.col("unseen") >= min_groups)
+        .select(_PAIR)
     )
 
 
-def _by_signature(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidates of which both sets search by signature.
+def _signatures(entries: DataFrame, threshold: Fraction, min_groups: int) -> DataFrame:
+    """The two crowded items of different groups at which a set might first meet a similar one.
 
-    A set signs only if that is cheaper than its lookups, so its prefix is shorter than the square
-    root of twice the number of members.
+    ``reach`` bounds the overlap of a pair that does so there. A set signs only if that is cheaper
+    than its lookups, so it has fewer crowded items than the root of twice the number of members.
     """
-    signing = prefixes.where("signs")
-    two_groups = (F.col("a.owner") == F.col("b.owner")) & (F.col("a.group") < F.col("b.group"))
-    signatures = (
-        signing.alias("a")
-        .join(signing.alias("b"), two_groups)
+    backwards = [F.desc("crowd"), F.desc("item")]
+    in_set = Window.partitionBy("owner").orderBy(*backwards)
+    in_group = Window.partitionBy("owner", "group").orderBy(*backwards)
+
+    def suffices(overlap: str) -> Column:
+        return F.col(overlap) * threshold.denominator >= F.col("size") * threshold.numerator
+
+    placed = (
+        entries.where(_is_crowded() & F.col("signs") & suffices("crowded"))
+        .withColumn("left_in_group", F.row_number().over(in_group))
+        .withColumn("items_left", F.row_number().over(in_set))
+        .withColumn("groups_left", F.count_if(F.col("left_in_group") == 1).over(in_set))
+        .where(F.col("groups_left") >= min_groups - 1)
+    )
+    firsts = placed.where(suffices("items_left") & (F.col("groups_left") >= min_groups))
+    follows = F.col("b.items_left") < F.col("a.items_left")
+    reach = F.least("a.items_left", F.col("a.left_in_group") + F.col("b.items_left"))
+
+    def in_blocks(rows: DataFrame, block: Column, name: str) -> DataFrame:
+        return rows.select("*", block).repartition("owner", "block").alias(name)
+
+    return (
+        in_blocks(firsts, _block("item", "crowded"), "a")
+        .join(in_blocks(placed, _each_block("crowded"), "b"), ["owner", "block"])
+        .where(follows & (F.col("a.group") != F.col("b.group")))
         .select(
-            "a.owner",
-            "a.size",
-            F.least("a.reach", "b.reach").alias("reach"),
             F.xxhash64("a.item", "b.item").alias("signature"),
+            "owner",
+            "a.size",
+            reach.alias("reach"),
+            F.pmod(F.xxhash64("owner"), _CLASS_BLOCKS).alias("block"),
         )
+        .where(suffices("reach"))
+    )
+
+
+def _by_signature(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates that might qualify on crowded items alone."""
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumnsRenamed({column: f"{column}_{name}" for column in rows.columns[1:]})
+
+    classes = signatures.groupBy("signature", "size", "reach").agg(
+        F.collect_set("block").alias("blocks"),
+        F.min("owner").alias("least"),
+        F.max("owner").alias("greatest"),
+    )
+    pairs = (
+        side(classes, "a")
+        .join(side(classes, "b"), "signature")
+        .where(F.col("least_a") < F.col("greatest_b"))
+        .where(_is_enough(F.least("reach_a", "reach_b"), threshold))
     )
-    meets = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.owner") < F.col("b.owner"))
-    matches = signatures.alias("a").join(signatures.alias("b"), meets & _could_match(threshold))
-    return matches.select(_pair()).distinct()
+    for name in "ab":
+        key = ["signature", f"size_{name}", f"reach_{name}", f"block_{name}"]
+        blocks = pairs.withColumn(f"block_{name}", F.explode(f"blocks_{name}"))
+        pairs = blocks.join(side(signatures, name).hint("shuffle_merge"), key)
+    return pairs.where(F.col("owner_a") < F.col("owner_b")).select(_PAIR)
 
 
-def _compare(candidates: DataFrame, members: DataFrame) -> DataFrame:
+def _compare(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     """Count what each pair shares, by looking up the smaller set's items in the larger."""
     a_is_smaller = F.col("size_a") <= F.col("size_b")
     smaller = F.when(a_is_smaller, F.col("owner_a")).otherwise(F.col("owner_b"))
     larger = F.when(a_is_smaller, F.col("owner_b")).otherwise(F.col("owner_a"))
     return (
-        candidates.withColumn("owner", smaller)
-        .join(members, "owner")
+        candidates.withColumns({"owner": smaller, "size": F.least("size_a", "size_b")})
+        .select("*", _each_block("size"))
+        .join(entries.select("owner", "item", "group", _block("item", "size")), ["owner", "block"])
         .withColumn("owner", larger)
-        .join(members, ["owner", "item"], "left_semi")
-        .groupBy(candidates.columns)
+        .join(entries, ["owner", "item"], "left_semi")
+        .groupBy(_PAIR)
         .agg(F.count("*").alias("shared_items"), F.count_distinct("group").alias("shared_groups"))
     )

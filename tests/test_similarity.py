@@ -1,14 +1,15 @@
 """The similarity join against comparing every pair."""
 
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, count
 from random import Random
 
 import pytest
 
-from logspike.operators.similarity import similar_sets
+from logspike.operators import similarity
+from logspike.operators.similarity import candidate_pairs, shared_entries, similar_sets
 from tests.builders import frame
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 
 def sets_with_crowds(seed: int) -> dict[int, set[int]]:
@@ -23,21 +24,70 @@ def sets_with_crowds(seed: int) -> dict[int, set[int]]:
     }
 
 
+def site_wide_windows(companies: int, crowded: list[int]) -> dict[int, set[int]]:
+    """Each company alerts in a few streaks of five windows, and in all the ``crowded`` ones."""
+    random = Random(companies)
+    starts = (random.sample(range(90 * 288), random.choice([6, 8, 12])) for _ in range(companies))
+    streaks = ({start + step for start in own for step in range(5)} for own in starts)
+    return {owner: windows | set(crowded) for owner, windows in enumerate(streaks)}
+
+
+def robots_that_read_everything(companies: int) -> dict[int, set[int]]:
+    random = Random(companies)
+    readers = (random.sample(range(4 * companies), random.choice([6, 8, 9])) for _ in count())
+    return {owner: {-1, -2, -3, -4, *next(readers)} for owner in range(companies)}
+
+
+def members_of(spark, sets: dict[int, set[int]], group_width: int):
+    rows = [(owner, item, item // group_width) for owner, items in sets.items() for item in items]
+    return frame(spark, rows, "owner long, item long, group long")
+
+
+def similar_pairs(sets, threshold, group_width, min_groups, min_size=1) -> list[tuple]:
+    expected = []
+    for (a, left), (b, right) in combinations(sets.items(), 2):
+        shared = len(common := left & right)
+        either = len(left) + len(right) - shared
+        if shared * threshold.denominator >= either * threshold.numerator:
+            groups = len({item // group_width for item in common})
+            if groups >= min_groups and min(len(left), len(right)) >= min_size:
+                expected.append((a, b, len(left), len(right), shared, groups, shared / either))
+    return expected
+
+
 @pytest.mark.parametrize(
     "threshold, group_width, min_groups, min_size",
     [(Fraction(3, 10), 1, 3, 5), (Fraction(1, 20), 4, 3, 1), (Fraction(1, 2), 8, 2, 1)],
 )
 def test_no_similar_pair_is_lost(spark, threshold, group_width, min_groups, min_size):
     sets = sets_with_crowds(seed=group_width)
-    expected = []
-    for (a, left), (b, right) in combinations(sets.items(), 2):
-        shared, either = len(left & right), len(left | right)
-        groups = len({item // group_width for item in left & right})
-        large_enough = groups >= min_groups and min(len(left), len(right)) >= min_size
-        if large_enough and shared >= threshold * either:
-            expected.append((a, b, len(left), len(right), shared, groups, shared / either))
-    rows = [(owner, item, item // group_width) for owner, items in sets.items() for item in items]
-    members = frame(spark, rows, "owner long, item long, group long")
-
+    expected = similar_pairs(sets, threshold, group_width, min_groups, min_size)
     assert expected
+    members = members_of(spark, sets, group_width)
     assert_rows(similar_sets(members, threshold, min_groups, min_size), expected)
+
+
+def test_no_pair_is_lost_when_most_items_are_crowded_and_keys_are_cut_up(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SMALL_CROWD", 3)
+    monkeypatch.setattr(similarity, "_BLOCK_ROWS", 8)
+    large = {owner: set(Random(owner).sample(range(400), 150)) for owner in range(-9, -5)}
+    sets = dict(sorted((sets_with_crowds(seed=5) | large | {500: large[-9]}).items()))
+    found = similar_sets(members_of(spark, sets, 4), Fraction(1, 10), min_groups=3)
+    assert_rows(found, similar_pairs(sets, Fraction(1, 10), 4, 3))
+
+
+@pytest.mark.parametrize(
+    "sets, threshold, group_width",
+    [
+        (site_wide_windows(1000, [5, 9000, 20_000]), Fraction(1, 20), 288),
+        (site_wide_windows(1000, [*range(5, 9), *range(9000, 9004)]), Fraction(1, 20), 288),
+        (robots_that_read_everything(1000), Fraction(3, 10), 1),
+    ],
+    ids=["three site-wide windows", "eight on too few days", "four robots"],
+)
+def test_items_of_every_set_leave_few_candidates(spark, sets, threshold, group_width):
+    members = members_of(spark, sets, group_width)
+    expected = similar_pairs(sets, threshold, group_width, min_groups=3)
+    candidates = rows_of(candidate_pairs(shared_entries(members), threshold, min_groups=3))
+    assert set(candidates) >= {pair[:4] for pair in expected}
+    assert len(candidates) <= members.count() + len(expected) < len(sets) ** 2 / 10
