@@ -5,6 +5,8 @@ and new companies are judged sensibly. A window's deviations are all on the scal
 normal variable, and its score is their Euclidean length.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,21 +69,24 @@ class NormalWindows:
     ) -> "NormalWindows":
         """Learn and store a model under which ``normal_share`` of these windows are normal.
 
-        A finished model at ``path`` is kept, so that a restarted job goes on scoring as before.
+        The model appears at ``path`` whole or not at all. One that is there already is kept, so
+        that a restarted job goes on scoring as before.
         """
         spark = requests.sparkSession
-        if files.list_names(spark, f"{path}/site"):
+        if files.exists(spark, path):
             return cls(spark, path)
+        draft = f"{path}.draft-{uuid.uuid4().hex}"
         start = clock.window_start("event_time", window_seconds).alias("stream_start")
         windows = materialize(requests.groupBy(start, "cik").agg(*window_measures()))
         site = windows.agg(*_norms(dict.fromkeys(_NORMS, 0.5), weight=2)).first().asDict()
-        windows.groupBy("cik").agg(*_norms(site, _PRIOR_WEIGHT)).write.parquet(f"{path}/companies")
+        windows.groupBy("cik").agg(*_norms(site, _PRIOR_WEIGHT)).write.parquet(f"{draft}/companies")
 
-        companies = spark.read.schema(_COMPANY_NORMS).parquet(f"{path}/companies")
+        companies = spark.read.schema(_COMPANY_NORMS).parquet(f"{draft}/companies")
         cutoff = F.percentile_approx("score", normal_share).alias("cutoff")
         constants = {name: F.lit(value) for name, value in site.items()}
         summary = _with_score(windows, companies, site).agg(cutoff).withColumns(constants)
-        summary.write.parquet(f"{path}/site")
+        summary.write.parquet(f"{draft}/site")
+        files.rename(spark, draft, path)
         return cls(spark, path)
 
     def score(self, windows: DataFrame) -> DataFrame:

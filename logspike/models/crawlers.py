@@ -22,9 +22,9 @@ def _habits() -> dict[str, Column]:
     }
 
 
-def _variety(number: Column) -> Column:
-    """Aggregate integers into how many of the 64 remainders occur, without an extra shuffle."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)))
+def _active_hours() -> Column:
+    """The distinct hours of a day's requests, counted as bits to spare a second distinct count."""
+    bit = F.call_function("shiftleft", F.lit(1), clock.hour_of_day("event_time"))
     return F.bit_count(F.bit_or(bit))
 
 
@@ -45,8 +45,8 @@ def client_days(requests: DataFrame) -> DataFrame:
             requests_made.alias("requests"),
             F.bool_or(fields.is_crawler()).alias("declared"),
             F.log(requests_made).alias("volume"),
-            F.log(_variety(F.hash("cik"))).alias("breadth"),
-            F.log(_variety(clock.hour_of_day("event_time"))).alias("active_hours"),
+            F.log(F.count_distinct("cik")).alias("breadth"),
+            F.log(_active_hours()).alias("active_hours"),
             F.log1p(span / requests_made).alias("pause"),
             *(log_odds(habit).alias(name) for name, habit in habits.items()),
         )

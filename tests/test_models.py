@@ -7,10 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from logspike.models import crawlers
+from logspike.models import anomalies, crawlers, logistic
 from logspike.operators.parsing import usable_requests
 from logspike.plans import models
-from tests.builders import as_archive, at, line, lines_frame, write_tables
+from tests.builders import as_archive, at, frame, line, lines_frame, write_tables
 from tests.compare import assert_rows, fetch, on_query, rows_of
 from tests.odd_tables import odd_tables
 
@@ -99,7 +99,7 @@ def test_later_alerts_do_not_change_a_persistence_score(spark, folders, tmp_path
     thinned = [row for row in history if not cut < row[0] < newest]
     full, partial = (
         as_pandas(models.alert_persistence_model(spark, folder))
-        for folder in (folders["odd"], write_tables(tmp_path, alert_history=thinned))
+        for folder in (folders("odd"), write_tables(tmp_path, alert_history=thinned))
     )
     assert len(partial) > 20
     assert list(partial.score) == pytest.approx(list(full.score[full.stream_start <= cut]))
@@ -170,3 +170,26 @@ def test_windows_of_the_usual_size_stand_out_for_what_they_hold(spark, tmp_path)
     usual, *odd = rows_of(scores, "stream_start", "anomalous", "oddest")
     assert not usual[1]
     assert [row[1:] for row in odd] == [(True, "failures"), (True, "crawlers"), (True, "readers")]
+
+
+def test_a_clients_breadth_counts_every_company(spark):
+    lines = [line("10:00:00", cik, ip=f"reads.{n}") for n in (3, 500, 5000) for cik in range(n)]
+    examples = crawlers.client_days(usable_requests(lines_frame(spark, lines), *crawlers.FIELDS))
+    assert np.exp(rows_of(examples, "breadth")).ravel() == pytest.approx([3, 500, 5000])
+
+
+def test_a_classifier_learns_from_differences_in_the_third_decimal(spark, tmp_path):
+    examples = frame(spark, [(n / 1000, n > 20) for n in range(41)], "x double, y boolean")
+    logistic.train(examples, ["x"], "y", f"{tmp_path}/model")
+    scored = rows_of(logistic.score(examples, f"{tmp_path}/model"), "y", "score")
+    assert max(score for y, score in scored if not y) < min(score for y, score in scored if y)
+
+
+def test_an_anomaly_model_that_was_cut_short_is_learned_again(spark, monkeypatch, tmp_path):
+    requests = usable_requests(lines_frame(spark, [line("10:00")]), *anomalies.NormalWindows.FIELDS)
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(anomalies, "_with_score", None)
+        anomalies.NormalWindows.learn(requests, f"{tmp_path}/model")
+    assert not (tmp_path / "model").exists()
+    anomalies.NormalWindows.learn(requests, f"{tmp_path}/model")
+    assert {part.name for part in (tmp_path / "model").iterdir()} == {"companies", "site"}
