@@ -110,8 +110,10 @@ def _is_late(delay: int) -> Column:
 
 
 def _with_closings(requests: DataFrame, delays: Sequence[int], window_seconds: int) -> DataFrame:
-    """Put each window's closings to its requests. With one row per window, they rarely shuffle."""
-    requests = materialize(requests)
+    """Put each window's closings to its requests. With one row per window, they rarely shuffle.
+
+    The requests are read twice rather than stored, as the first pass keeps only a row per second.
+    """
     closings = materialize(_closings(requests, delays, window_seconds))
     windowed = requests.withColumn("window_start", clock.window_start("event_time", window_seconds))
     return windowed.join(broadcast_if_few(closings, closings.count()), "window_start")

@@ -55,16 +55,10 @@ def max_before(rows: DataFrame, key: str, position: str, value: str, depth: int
 def max_before_in_time(rows: DataFrame, time: str, value: str) -> DataFrame:
     """Add ``max_before``, the greatest ``value`` of all rows with an earlier ``time``.
 
-    ``rows`` has at most one row per second. Days are scanned in parallel, and only their peaks,
-    one per day, meet in one place.
+    ``rows`` has at most one row per second, so the seconds serve as positions.
     """
-    dated = rows.withColumn("day", clock.utc_date(time))
-    peaks = dated.groupBy("day").agg(F.max(value).alias("peak"))
-    calendar = peaks.agg(F.sort_array(F.collect_list(F.struct("day", "peak"))).alias("days"))
-    carried = calendar.select(
-        F.col("days.peak").alias("peaks"), F.posexplode("days.day").alias("earlier_days", "day")
-    ).select("day", F.array_max(F.slice("peaks", 1, "earlier_days")).alias("max_before"))
-    return _continue_max(dated, carried, ["day"], time, value).drop("day")
+    placed = rows.withColumns({"timeline": F.isnull(time), "second": F.unix_seconds(time)})
+    return max_before(placed, "timeline", "second", value, depth=1).drop("timeline", "second")
 
 
 def _continue_max(

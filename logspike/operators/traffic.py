@@ -113,7 +113,7 @@ def _exact_square(number: Column) -> Column:
 def most_read_filings(requests: DataFrame, per_company: int = 3) -> DataFrame:
     """Each company's filings with the most distinct clients, and their first day's requests."""
     filing = ["cik", "accession"]
-    reads = materialize(requests.where(F.col("accession") != ""))
+    reads = requests.where(F.col("accession") != "")
     filings = reads.groupBy(filing).agg(
         F.count_distinct(fields.non_empty("ip")).alias("clients"),
         F.count("*").alias("requests"),
