@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from logspike.functions import clock
 from logspike.operators.baseline import label_slots, learn_baseline, merge_baselines, slot_means
 from logspike.operators.counts import all_counts
+from logspike.operators.joins import broadcast_if_few
+from logspike.operators.parsing import timed_requests
 from logspike.rule import WINDOW_SECONDS
 from logspike.schemas import BASELINE, BASELINE_KEY, BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, schema
 from logspike.sources.baselines import in_slot_order, read_baseline, write_baseline
 from logspike.sources.daily import days_covered
 from logspike.sources.versions import VersionedDays, VersionedTable
-from logspike.workspace import cached
+from logspike.workspace import cached, materialize
 
 MERGED_BASELINE = schema(*BASELINE, previous_avg_cnt=DOUBLE, action=STRING)
 ROLLING_BASELINE = schema(
     start_time=STRING, end_time=STRING, cik=BIGINT, active_days=BIGINT, avg_cnt=DOUBLE
 )
-_HISTORY = schema(window_start=TIMESTAMP, cik=BIGINT, cnt=BIGINT, log_date=DATE)
+_HISTORY = schema(window_start=TIMESTAMP, cik=BIGINT, delivery=BIGINT, cnt=BIGINT, log_date=DATE)
 
 
 def build_baseline(lines: DataFrame, path: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -45,16 +47,29 @@ def open_history(spark: SparkSession, path: str) -> VersionedDays:
     return VersionedDays(spark, path, _HISTORY, "log_date")
 
 
-def add_traffic(history: VersionedDays, counts: DataFrame, period: int) -> None:
-    """Add one period's window counts to the history. Periods rise, and each is added once."""
-    if history.has_batch(period):
+def add_traffic(
+    history: VersionedDays, lines: DataFrame, window_seconds: int = WINDOW_SECONDS
+) -> None:
+    """Add the window counts of the files behind ``lines`` that the history does not hold yet.
+
+    A file is known by a digest of its rows, which its counts carry as ``delivery``. So it counts
+    once, under whatever path it comes again, and its digest expires with its days.
+    """
+    filed = lines.withColumn("file", F.input_file_name())
+    digest = F.xxhash64(F.sum(F.xxhash64(*lines.columns).cast("decimal(20, 0)"))).alias("delivery")
+    known = history.read().select("delivery").distinct()
+    fresh = materialize(filed.groupBy("file").agg(digest).join(known, "delivery", "left_anti"))
+    if not (new_files := fresh.count()):
         return
-    with cached(counts.withColumn("log_date", clock.utc_date("window_start"))) as dated:
-        known_days = set(history.days()).intersection(days_covered(dated, "log_date"))
-        if known_days:
-            both = history.read(known_days).unionByName(dated)
-            dated = both.groupBy("log_date", "window_start", "cik").agg(F.sum("cnt").alias("cnt"))
-        history.replace_days(dated, period)
+    requests = timed_requests(filed, "cik", keep=["file"])
+    counts = (
+        requests.join(broadcast_if_few(fresh, new_files), "file")
+        .withColumn("window_start", clock.window_start("event_time", window_seconds))
+        .groupBy("window_start", "cik", "delivery")
+        .agg(F.count("*").alias("cnt"), clock.utc_date("window_start").alias("log_date"))
+    )
+    with cached(counts):
+        history.replace_days(history.read(days_covered(counts, "log_date")).unionByName(counts))
 
 
 def roll_forward(
@@ -70,4 +85,5 @@ def roll_forward(
     if stored_days := history.days():
         history.expire_before(stored_days[-1] - timedelta(days))
     complete = history.read(history.days()[:-1])
-    baseline.publish(in_slot_order(label_slots(slot_means(complete, "cik"), window_seconds)))
+    counts = complete.groupBy("window_start", "cik").agg(F.sum("cnt").alias("cnt"))
+    baseline.publish(in_slot_order(label_slots(slot_means(counts, "cik"), window_seconds)))

@@ -47,8 +47,8 @@ def baseline_roll_forward(spark: SparkSession, folder: str, store: str | None =
     store = store or new_folder(spark, "roll-forward")
     history = jobs.open_history(spark, f"{store}/history")
     baseline = VersionedTable(spark, f"{store}/baseline", jobs.ROLLING_BASELINE)
-    for period, lines in enumerate([tables.archive, tables.topic]):
-        jobs.add_traffic(history, all_counts(lines), period)
+    for lines in (tables.archive, tables.topic):
+        jobs.add_traffic(history, lines)
     jobs.roll_forward(history, baseline)
     return baseline.read()
 
