@@ -6,8 +6,9 @@ from logspike.schemas import BASELINE
 
 
 def in_slot_order(baseline: DataFrame) -> DataFrame:
-    """Sort each file by slot, so that the live job can skip all but the slots it is closing."""
-    return baseline.sortWithinPartitions("start_time")
+    """Give each file a range of slots, so that the live job skips all but those it is closing."""
+    order = ["start_time", "cik"]
+    return baseline.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def write_baseline(baseline: DataFrame, path: str) -> None:

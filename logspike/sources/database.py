@@ -34,17 +34,25 @@ class Database:
         """Read ``table`` in parallel ranges of its ``cik``. Filters run in the database."""
         [cik] = self._spelled(spark, table, ["cik"])
         bounds = f"(SELECT MIN({cik}) AS lowest, MAX({cik}) AS highest FROM {table}) bounds"
-        lowest, highest = (int(bound or 0) for bound in self._scan(spark, bounds).first())
-        rows = self._scan(spark, table, "cik", lowest, highest, self.connections)
-        return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
+        return _typed(self._in_ranges(spark, table, *self._scan(spark, bounds).first()), schema)
 
     def read_greatest(
         self, spark: SparkSession, table: str, schema: StructType, column: str
     ) -> DataFrame:
-        """Read only the rows that hold the greatest value of ``column``."""
-        [name] = self._spelled(spark, table, [column])
-        rows = f"SELECT * FROM {table} WHERE {name} = (SELECT MAX({name}) FROM {table})"
-        return self.read(spark, f"({rows}) latest_rows", schema)
+        """Read only the rows that hold what is now the greatest value of ``column``.
+
+        That value is fetched once, so all ranges and scans agree even while newer rows are written.
+        """
+        name, cik = self._spelled(spark, table, [column, "cik"])
+        summary = self._scan(
+            spark,
+            f"(SELECT MAX({name}) AS newest, MIN({cik}) AS lowest, MAX({cik}) AS highest "
+            f"FROM {table} WHERE {name} = (SELECT MAX({name}) FROM {table})) latest_rows",
+        )
+        summary = summary.withColumn("newest", F.col("newest").cast(schema[column].dataType))
+        greatest, *bounds = summary.toArrow().to_pylist()[0].values()
+        rows = self._in_ranges(spark, table, *bounds)
+        return _typed(rows.where(F.col(column) == F.lit(greatest)), schema)
 
     def insert_missing(self, rows: DataFrame, table: str, key: Sequence[str]) -> None:
         """Insert the rows whose ``key`` is not in ``table`` yet, creating the table if need be.
@@ -68,6 +76,10 @@ class Database:
         finally:
             self._execute(spark, f"DROP TABLE {staging}")
 
+    def _in_ranges(self, spark: SparkSession, table: str, *bounds: int | None) -> DataFrame:
+        lowest, highest = (int(bound or 0) for bound in bounds)
+        return self._scan(spark, table, "cik", lowest, highest, self.connections)
+
     def _scan(self, spark: SparkSession, table: str, *ranges: str | int) -> DataFrame:
         return spark.read.jdbc(self.url, table, *ranges, properties=self.properties)
 
@@ -94,3 +106,7 @@ class Database:
     def _quoted(self, name: str) -> str:
         quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         return f"{quote}{name}{quote}"
+
+
+def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
