@@ -11,7 +11,7 @@ from logspike.operators.report import LATEST_BY, REPORT_ROWS
 from logspike.plans import named_queries
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.sources.database import PASSWORD_VARIABLE, USER_VARIABLE
-from logspike.streaming.report import REFRESH_INTERVAL
+from logspike.streaming.report import REFRESH_SECONDS
 from logspike.streaming.runner import TRIGGER_INTERVAL
 
 
@@ -51,9 +51,9 @@ _OPTIONS = {
     "--delay-seconds": _default(STANDARD_RULE.delay_seconds, "how long an ended window waits"),
     "--factor": _default(STANDARD_RULE.factor, "alert above this multiple of the usual count"),
     "--pause-seconds": _default(PAUSE_SECONDS, "the least time between a company's notifications"),
-    "--forget-after": _default("3 days", "ignore requests for windows older than this"),
+    "--forget-after": _optional("AGE", "drop requests for older windows, such as '3 days'"),
     "--trigger": _default(TRIGGER_INTERVAL, "time between batches"),
-    "--refresh": _default(REFRESH_INTERVAL, "time between refreshes") | {"dest": "trigger"},
+    "--refresh-seconds": _default(REFRESH_SECONDS, "time between refreshes"),
     "--rows": _default(REPORT_ROWS, "how many rows to report"),
     "--latest": _default("clock", "what makes a slot the latest") | {"choices": list(LATEST_BY)},
     "--drain": _switch("take the present backlog and stop"),
@@ -66,6 +66,7 @@ _RULE = (*_THRESHOLD, "--delay-seconds")
 _ALERTS = ("--alerts", "--database")
 _TOPIC = ("--topic", "--max-lead-seconds")
 _STREAM = (*_TOPIC, "--checkpoint", "--trigger", "--drain")
+_REFRESH = ("--refresh-seconds", "--drain")
 _REPORT = ("--companies", "--rows", "--chart", "--output")
 
 _COMMANDS = {
@@ -80,13 +81,20 @@ _COMMANDS = {
     commands.notify: ("--baseline", "--table", *_STREAM, *_RULE, "--pause-seconds"),
     commands.ingest: ("--table", *_STREAM),
     commands.evidence: ("--baseline", "--table", *_STREAM, *_RULE),
+    commands.quarantine: ("--table", *_STREAM),
+    commands.replay: ("--logs", "--topic", "--baseline", *_ALERTS, "--checkpoint", *_RULE),
     commands.backfill: ("--logs", "--baseline", *_ALERTS, *_THRESHOLD),
     commands.report: (*_ALERTS, "--latest", *_REPORT),
-    commands.follow_report: ("--alerts", "--store", "--latest", "--refresh", "--drain", *_REPORT),
+    commands.follow_report: ("--alerts", "--store", "--latest", *_REFRESH, *_REPORT),
     commands.chain: ("--logs", *_TOPIC, "--store", *_REPORT, *_RULE),
     commands.folders: ("--table", "--superseded"),
     commands.query: (),
 }
+# Where a command needs more of an option than the others do.
+_STRICTER = {
+    (commands.quarantine, "--max-lead-seconds"): _required("N", "keep lines dated this far ahead"),
+    (commands.replay, "--topic"): _required("PATH", "the folder that stands in for the topic"),
+}
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
@@ -111,7 +119,8 @@ def _build_parser() -> ArgumentParser:
         subparser = subparsers.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
         for option in options:
-            subparser.add_argument(option, **_OPTIONS[option])
+            settings = _OPTIONS[option] | _STRICTER.get((command, option), {})
+            subparser.add_argument(option, **settings)
     _add_named_queries(subparsers.choices["query"])
     return parser
 

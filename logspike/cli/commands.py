@@ -1,6 +1,7 @@
 """What each command does. A function's docstring is its command's help."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,26 +11,27 @@ from logspike.jobs.alerts import backfill_alerts
 from logspike.jobs.baselines import build_baseline
 from logspike.jobs.chain import run_chain
 from logspike.jobs.publishing import publish_in_steps
-from logspike.operators.report import LATEST_BY, REPORT_ROWS, as_report, chart_series, top_alerts
+from logspike.jobs.replaying import REPLAYED_ALERTS, replay_files
+from logspike.operators.report import LATEST_BY, REPORT_ROWS, chart_series, top_alerts
 from logspike.plans import named_queries
 from logspike.schemas import ALERTS, COMPANIES
 from logspike.sources.alert_tables import DatabaseAlerts, ParquetAlerts
 from logspike.sources.baselines import read_baseline
 from logspike.sources.database import Database
 from logspike.sources.logs import read_log_files
-from logspike.sources.topics import open_topic
+from logspike.sources.topics import FolderTopic, open_topic
 from logspike.sources.versions import Versions
 from logspike.streaming.adaptive import ADAPTIVE_ALERTS, adaptive_alert_job
 from logspike.streaming.early import EARLY_ALERTS, early_alert_job
-from logspike.streaming.evidence import alert_evidence
+from logspike.streaming.evidence import evidence_job, open_evidence
+from logspike.streaming.future_lines import future_requests, without_future_lines
 from logspike.streaming.health import HealthLog
 from logspike.streaming.ingest import ingest_job
 from logspike.streaming.notifications import NOTIFICATIONS, Notifier
-from logspike.streaming.report import open_shortlist, report_job
+from logspike.streaming.report import FollowedReport
 from logspike.streaming.runner import StreamJob, into_folder
 from logspike.streaming.running_baseline import open_running_baseline, running_baseline_job
 from logspike.streaming.spikes import distinct_alert_job, sliding_alert_job, spike_alert_job
-from logspike.streaming.windows import without_future_lines
 
 
 def baseline(spark: SparkSession, args: Namespace) -> None:
@@ -58,7 +60,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     """Watch a topic, and store an alert for each window that spikes."""
     if args.health:
         health = HealthLog(spark, args.health, open_topic(args.topic), args.rule)
-        health.follow(_start(health.alert_job(*_watched(spark, args)), args.checkpoint, args))
+        health.follow(_start(health.alert_job(*_watched(spark, args)), args))
     else:
         _run(spike_alert_job(*_watched(spark, args), args.rule), args)
 
@@ -98,8 +100,21 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def evidence(spark: SparkSession, args: Namespace) -> None:
     """Keep the requests behind each alert in a table."""
-    requests = alert_evidence(_records(spark, args), read_baseline(spark, args.baseline), args.rule)
-    _run(into_folder(requests, args.table), args)
+    usual, table = read_baseline(spark, args.baseline), open_evidence(spark, args.table)
+    _run(evidence_job(_records(spark, args), usual, table, args.rule), args)
+
+
+def quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Keep the records that the other jobs drop under the same --max-lead-seconds."""
+    future = future_requests(open_topic(args.topic).stream(spark), args.max_lead_seconds)
+    _run(into_folder(future, args.table), args)
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish log files one by one to a folder topic, and store the alerts that each raises."""
+    lines, usual = read_log_files(spark, args.logs), read_baseline(spark, args.baseline)
+    table = _alert_table(spark, args, REPLAYED_ALERTS)
+    replay_files(lines, FolderTopic(args.topic), usual, table, args.checkpoint, args.rule)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -115,12 +130,14 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def follow_report(spark: SparkSession, args: Namespace) -> None:
-    """Keep a stored report current as alerts are added to a Parquet alert table."""
-    table = open_shortlist(spark, f"{args.store}/report")
-    alerts = ParquetAlerts(spark, args.alerts).stream()
-    job = report_job(alerts, _companies(spark, args), table, args.latest, args.rows)
-    _start(job, f"{args.store}/checkpoint", args).awaitTermination()
-    _deliver_report(as_report(table.read()), args)
+    """Keep a stored report and chart current as alerts arrive and the ticker list changes."""
+    companies = partial(_companies, spark, args)
+    followed = FollowedReport(spark, args.store, companies, args.latest, args.rows)
+    job = followed.job(ParquetAlerts(spark, args.alerts).stream())
+    checkpoint, every = f"{args.store}/checkpoint", args.refresh_seconds
+    running = job.drain(checkpoint) if args.drain else job.start(checkpoint, f"{every} seconds")
+    followed.follow(running, every)
+    _deliver_report(followed.report.read(), args)
 
 
 def chain(spark: SparkSession, args: Namespace) -> None:
@@ -170,12 +187,12 @@ def _companies(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(COMPANIES).parquet(args.companies)
 
 
-def _start(job: StreamJob, checkpoint: str, args: Namespace) -> StreamingQuery:
-    return job.drain(checkpoint) if args.drain else job.start(checkpoint, args.trigger)
+def _start(job: StreamJob, args: Namespace) -> StreamingQuery:
+    return job.drain(args.checkpoint) if args.drain else job.start(args.checkpoint, args.trigger)
 
 
 def _run(job: StreamJob, args: Namespace) -> None:
-    _start(job, args.checkpoint, args).awaitTermination()
+    _start(job, args).awaitTermination()
 
 
 def _deliver_report(top: DataFrame, args: Namespace) -> None:

@@ -12,8 +12,8 @@ from logspike.operators.parsing import usable_requests
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.schemas import ALERT_KEY
 from logspike.sources.alert_tables import AlertTable, with_alert_date
-from logspike.sources.daily import days_covered
-from logspike.sources.versions import VersionedDays, VersionedTable, replace_days
+from logspike.sources.daily import days_covered, replace_days
+from logspike.sources.versions import VersionedDays, VersionedTable
 from logspike.workspace import materialize
 
 
@@ -61,7 +61,7 @@ def correct_late_alerts(
 
 
 def export_alerts(alerts: DataFrame, companies: DataFrame, folder: str) -> Exported:
-    """Export alerts with their tickers and names into one folder per day.
+    """Export alerts with their tickers and names as plain Parquet, with one folder per day.
 
     Alerts without a company go to a side output. A rerun replaces the days of ``alerts`` in both,
     so nothing stale is left when a company has joined or left the list.

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from logspike.functions import clock, fields
 from logspike.graphs.edges import undirected
+from logspike.operators.counts import count_windows
 from logspike.operators.ordered import block_of, top_per_group, with_session_start
 from logspike.operators.similarity import similar_sets
+from logspike.rule import WINDOW_SECONDS
 from logspike.workspace import materialize
 
 VISIT_GAP_SECONDS = 30 * clock.MINUTE
@@ -78,6 +80,37 @@ def find_robots(
     )
 
 
+def find_polls(requests: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """The clients that ask for a company in the same slot on more than half of all days.
+
+    ``slot_share`` is their part of the company's requests in that slot, and so of its baseline.
+    Even a client that never rests is first reduced to one row per company and window.
+    """
+    slot, day = clock.second_of_day("window_start").alias("slot"), clock.utc_date("window_start")
+    counts = materialize(count_windows(requests, window_seconds))
+    totals = counts.groupBy("cik", slot).agg(F.sum("cnt").alias("slot_requests"))
+    polls = (
+        requests.where(F.col("ip") != "")
+        .withColumn("window_start", clock.window_start("event_time", window_seconds))
+        .groupBy("ip", "cik", slot)
+        .agg(
+            F.count_distinct("window_start").alias("poll_days"),
+            F.max(day).alias("last_date"),
+            F.count("*").alias("requests"),
+        )
+        .where(2 * F.col("poll_days") > counts.agg(F.count_distinct(day)).scalar())
+    )
+    return polls.join(totals, ["cik", "slot"]).select(
+        "ip",
+        "cik",
+        clock.clock_text(F.col("slot")).alias("start_time"),
+        "poll_days",
+        "last_date",
+        "requests",
+        (F.col("requests") / F.col("slot_requests")).alias("slot_share"),
+    )
+
+
 def count_moves(requests: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
     """The graph of readers' moves: ``src``, ``dst`` and their number as ``weight``.
 

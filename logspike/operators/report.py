@@ -35,34 +35,26 @@ def top_alerts(
     The latest slot is chosen before unlisted companies drop out, so the report can be empty.
     Repeated rows on either side multiply.
     """
-    return as_report(shortlist(alerts, companies, by, rows))
+    return rank_contenders(contenders(alerts, by, rows), companies, by, rows)
 
 
-def shortlist(alerts: DataFrame, companies: DataFrame, by: str, rows: int) -> DataFrame:
-    """The report with all alert columns, filled up with alerts that are not ``listed``.
+def contenders(alerts: DataFrame, by: str, rows: int) -> DataFrame:
+    """The alerts that some ticker list could get into the report: a few for each company."""
+    return top_per_group(_latest(alerts, by), ["cik"], _ranking(), rows).drop("position")
 
-    Those keep the latest slot on record even if no listed company alerted in it. Only a company's
-    first ``rows`` alerts and entries can get in, so both sides are cut before they are paired.
-    """
-    largest = top_per_group(_latest(alerts, by), ["cik"], _ranking(), rows).drop("position")
-    entries = top_per_group(companies, ["cik"], _ENTRY, rows).select("cik", *_ENTRY)
-    pairs = largest.join(entries.withColumn("listed", F.lit(True)), "cik", "left")
-    return _leading(pairs.fillna({"listed": False}), by, rows)
-
-
-def merge_shortlists(first: DataFrame, second: DataFrame, by: str, rows: int) -> DataFrame:
-    """The shortlist of two sets of alerts together, from the shortlist of each."""
-    return _leading(_latest(first.unionByName(second), by), by, rows)
 
-
-def as_report(shortlisted: DataFrame) -> DataFrame:
-    """The report within a shortlist."""
-    return shortlisted.where("listed").select("position", *REPORT_COLUMNS)
+def rank_contenders(largest: DataFrame, companies: DataFrame, by: str, rows: int) -> DataFrame:
+    """The report of the :func:`contenders`. A company's entries are cut before they are paired."""
+    entries = top_per_group(companies, ["cik"], _ENTRY, rows).select("cik", *_ENTRY)
+    order = _ranking(*_ENTRY)
+    leading = largest.join(entries, "cik").orderBy(*order).limit(rows)
+    return top_per_group(leading, [LATEST_BY[by]], order, rows).select("position", *REPORT_COLUMNS)
 
 
-def chart_series(report: DataFrame) -> DataFrame:
-    """Two bars for each report row: its live count and its usual count."""
-    return report.unpivot(["position", "ticker"], ["stream_count", "avg_cnt"], "series", "value")
+def chart_series(report: DataFrame, *labels: str) -> DataFrame:
+    """Two bars for each report row, its live and its usual count, with any further ``labels``."""
+    bars = ["stream_count", "avg_cnt"]
+    return report.unpivot(["position", "ticker", *labels], bars, "series", "value")
 
 
 def top_alerts_per_window(
@@ -95,11 +87,6 @@ def _latest(alerts: DataFrame, by: str) -> DataFrame:
     return alerts.where(F.col(LATEST_BY[by]) == alerts.agg(F.max(LATEST_BY[by])).scalar())
 
 
-def _leading(pairs: DataFrame, by: str, rows: int) -> DataFrame:
-    order = [F.desc("listed"), *_ranking(*_ENTRY)]
-    return top_per_group(pairs.orderBy(*order).limit(rows), [LATEST_BY[by]], order, rows)
-
-
 def _ranking(*entry: str) -> list[Column | str]:
     """Largest first. The other columns only make the order the same in every run."""
     rest = ["start_time", "end_time", "avg_cnt", "big_cnt"]

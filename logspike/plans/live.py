@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from logspike.functions import clock
 from logspike.jobs.baselines import build_baseline
+from logspike.jobs.replaying import REPLAYED_ALERTS, replay_files
 from logspike.operators.counts import with_window_end
 from logspike.operators.parsing import timed_requests, usable_requests
 from logspike.schemas import ALERTS, STRING, TOPIC_RECORDS, schema
@@ -19,7 +20,8 @@ from logspike.sources.topics import FolderTopic
 from logspike.streaming import windows
 from logspike.streaming.adaptive import ADAPTIVE_ALERTS, adaptive_alert_job
 from logspike.streaming.early import EARLY_ALERTS, early_alert_job
-from logspike.streaming.evidence import alert_evidence
+from logspike.streaming.evidence import evidence_job, open_evidence
+from logspike.streaming.future_lines import future_requests, without_future_lines
 from logspike.streaming.health import HealthLog
 from logspike.streaming.ingest import ingest_job
 from logspike.streaming.notifications import NOTIFICATIONS, Notifier
@@ -62,6 +64,38 @@ def live_alerts_baseline_swap(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.read()
 
 
+def archive_replay(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Publish the archive file by file to a watching alert job, and return the alerts it raises."""
+    tables, store = Tables(spark, folder), store or new_folder(spark, "replay")
+    alerts = ParquetAlerts(spark, f"{store}/alerts", REPLAYED_ALERTS)
+    topic = FolderTopic(f"{store}/topic")
+    replay_files(tables.archive, topic, tables.baseline, alerts, f"{store}/checkpoint")
+    return alerts.read()
+
+
+def live_future_lines(spark: SparkSession, folder: str, max_lead_seconds: int = 30) -> DataFrame:
+    """The requests set aside as dated after their arrival, and the alerts raised without them."""
+    tables, store = Tables(spark, folder), new_folder(spark, "guard")
+    replay = _replay_by_day(tables.read("unsynced_topic"), f"{store}/topic")
+    records, alerts = replay.stream(TOPIC_RECORDS), ParquetAlerts(spark, f"{store}/alerts")
+    future = future_requests(records, max_lead_seconds)
+    quarantine = into_folder(future, f"{store}/quarantine")
+    sound = without_future_lines(records, max_lead_seconds)
+    watch = spike_alert_job(sound, tables.baseline, alerts)
+    with (
+        quarantine.stepping(f"{store}/checkpoints/quarantine") as set_aside,
+        watch.stepping(f"{store}/checkpoints/watch") as judge,
+    ):
+        for _ in replay.deliveries():
+            set_aside()
+            judge()
+    held = read_like(future, f"{store}/quarantine").withColumn("kind", F.lit("future"))
+    raised = alerts.read().withColumn("kind", F.lit("alert"))
+    return held.unionByName(raised, allowMissingColumns=True).select(
+        "kind", "record_id", "arrived_at", "event_time", "stream_start", "cik", "stream_count"
+    )
+
+
 def live_request_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Land each of the feed's requests exactly once in a typed table organised by day."""
     store = store or new_folder(spark, "ingest")
@@ -139,9 +173,10 @@ def live_company_bursts(spark: SparkSession, folder: str, store: str | None = No
 
 def live_alert_evidence(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The requests behind each live alert, kept for later inspection."""
-    tables = Tables(spark, folder)
-    evidence = alert_evidence(tables.stream("log_topic"), tables.baseline)
-    return _land(evidence, store or new_folder(spark, "evidence"))
+    tables, store = Tables(spark, folder), store or new_folder(spark, "evidence")
+    evidence = open_evidence(spark, f"{store}/evidence")
+    evidence_job(tables.stream("log_topic"), tables.baseline, evidence).drain(f"{store}/checkpoint")
+    return evidence.read()
 
 
 def live_approx_audience(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

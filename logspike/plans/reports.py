@@ -1,14 +1,20 @@
 """The tables behind the dashboard."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logspike.functions import clock
 from logspike.jobs.chain import run_chain
 from logspike.jobs.loading import load_companies
 from logspike.operators.alert_history import distinct_alerts
-from logspike.operators.report import as_report, chart_series, top_alerts, top_alerts_per_window
+from logspike.operators.companies import clean_companies
+from logspike.operators.report import chart_series, top_alerts, top_alerts_per_window
+from logspike.schemas import ALERTS, COMPANIES
 from logspike.sources.tables import Tables
+from logspike.sources.versions import VersionedTable
 from logspike.streaming.alert_store import daily_leaders_job, open_alert_store, open_leaders
-from logspike.streaming.report import open_shortlist, report_job
+from logspike.streaming.replay import Replay
+from logspike.streaming.report import FollowedReport
 from logspike.workspace import new_folder
 
 
@@ -32,10 +38,35 @@ def report_chart_series(spark: SparkSession, folder: str) -> DataFrame:
 def live_latest_report(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The report of the latest slot by the clock, kept current from the stream of alerts."""
     tables, store = Tables(spark, folder), store or new_folder(spark, "report")
-    shortlist = open_shortlist(spark, f"{store}/report")
-    job = report_job(tables.stream("alert_history"), tables.companies, shortlist)
-    job.drain(f"{store}/checkpoint")
-    return as_report(shortlist.read())
+    followed = FollowedReport(spark, store, lambda: tables.companies)
+    followed.job(tables.stream("alert_history")).drain(f"{store}/checkpoint")
+    return followed.report.read()
+
+
+def live_report_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """The chart that one running job holds after each month's alerts, as the ticker list changes.
+
+    The list is empty for the first month, raw for the second, and cleaned from then on.
+    """
+    tables, store = Tables(spark, folder), new_folder(spark, "chart")
+    month = F.trunc(clock.utc_date("stream_start"), "month")
+    replay = Replay.of_rows(tables.alerts, month, f"{store}/alerts")
+    tickers = VersionedTable(spark, f"{store}/tickers", COMPANIES)
+    later_lists = [tables.companies, clean_companies(tables.companies)]
+    followed = FollowedReport(spark, store, tickers.read)
+
+    def chart_of(month_start: str | None) -> DataFrame:
+        label = F.lit(month_start).cast("date").alias("month_start")
+        return followed.chart.read().select(label, "*")
+
+    charts = chart_of(None)
+    with followed.job(replay.stream(ALERTS)).stepping(f"{store}/checkpoint") as catch_up:
+        for [part] in replay.deliveries():
+            catch_up()
+            charts = charts.union(chart_of(part.partition("=")[2]))
+            if later_lists:
+                tickers.publish(later_lists.pop(0))
+    return charts
 
 
 def logs_to_report(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

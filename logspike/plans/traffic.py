@@ -10,8 +10,8 @@ from logspike.operators.counts import company_counts, count_days
 from logspike.operators.parsing import usable_requests
 from logspike.operators.report import top_alerts
 from logspike.session import default_settings
+from logspike.sources.daily import replace_days
 from logspike.sources.tables import Tables
-from logspike.sources.versions import replace_days
 from logspike.workspace import new_folder
 
 
@@ -65,6 +65,11 @@ def robot_clients(spark: SparkSession, folder: str) -> DataFrame:
     return clients.find_robots(_requests(spark, folder, "ip", "crawler"))
 
 
+def scheduled_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """The clients that ask for a company at the same time day after day, and their share of it."""
+    return clients.find_polls(_requests(spark, folder, "ip"))
+
+
 def similar_audiences(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of companies that are read by largely the same clients."""
     return clients.overlapping_audiences(_requests(spark, folder, "ip", "crawler"))

@@ -40,6 +40,7 @@ class ParquetAlerts:
     spark: SparkSession
     path: str
     layout: StructType = field(default_factory=lambda: ALERTS)
+    key: tuple[str, ...] = tuple(ALERT_KEY)
 
     def read(self) -> DataFrame:
         """All stored alerts."""
@@ -69,7 +70,7 @@ class ParquetAlerts:
             return
         with cached(fresh):
             if days := days_covered(fresh, "alert_date"):
-                unseen = fresh.join(self.read_days(days), ALERT_KEY, "left_anti")
+                unseen = fresh.join(self.read_days(days), list(self.key), "left_anti")
                 self._append(unseen.select(fresh.columns))
 
     def _append(self, dated: DataFrame) -> None:
@@ -100,13 +101,13 @@ class DatabaseAlerts:
         self.database.insert_missing(alerts.select(self.layout.names), self.table, ALERT_KEY)
 
 
-@dataclass(frozen=True)
+@dataclass
 class LabelledAlerts:
-    """Writes to ``table`` with a constant ``label`` in ``column``, such as the baseline's name."""
+    """Writes to ``table`` with the present ``label`` in ``column``, such as a baseline's name."""
 
     table: AlertTable
     column: str
-    label: str
+    label: str | None
 
     def append_new(self, alerts: DataFrame) -> None:
-        self.table.append_new(alerts.withColumn(self.column, F.lit(self.label)))
+        self.table.append_new(alerts.withColumn(self.column, F.lit(self.label).cast("string")))

@@ -1,10 +1,17 @@
 """Helpers for Parquet tables with one folder per day."""
 
+import uuid
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from logspike.sources import files
+
+# Parquet readers skip folders whose names start with an underscore.
+SUPERSEDED = "_superseded"
+
 
 def by_day(rows: DataFrame, day: str) -> DataFrameWriter:
     """A writer of one folder per ``day``. Spark splits a heavy day and packs light ones."""
@@ -14,3 +21,23 @@ def by_day(rows: DataFrame, day: str) -> DataFrameWriter:
 def days_covered(rows: DataFrame, day: Column | str) -> list[date]:
     """The distinct dates in ``rows``, which say what folders of a table they touch."""
     return sorted(rows.agg(F.collect_set(day)).first()[0])
+
+
+def replace_days(rows: DataFrame, day: str, path: str, clear: Iterable[date] = ()) -> DataFrame:
+    """Replace the days that ``rows`` cover in a plain Parquet table; return the whole table.
+
+    Days in ``clear`` are emptied even without rows. Each day is written out of sight and then moved
+    into place, so any reader of ``path`` finds a day once and whole. Its predecessor is kept below
+    ``_superseded``. If a run stops among the moves, running it again completes the table.
+    """
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    staged, retired = f"{path}/_staged/{run}", f"{path}/{SUPERSEDED}/{run}"
+    by_day(rows, day).parquet(staged)
+    written, stored = (set(files.list_names(spark, folder)) for folder in (staged, path))
+    for name in sorted(written | {f"{day}={cleared}" for cleared in clear}):
+        if name in stored:
+            files.make_folder(spark, retired)
+            files.rename(spark, f"{path}/{name}", f"{retired}/{name}")
+        if name in written:
+            files.rename(spark, f"{staged}/{name}", f"{path}/{name}")
+    return files.read_like(rows, path)

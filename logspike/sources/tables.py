@@ -10,6 +10,7 @@ from logspike.sources.files import stream_table
 TABLE_SCHEMAS = {
     "log_archive": schemas.LOG_LINES,
     "log_topic": schemas.TOPIC_RECORDS,
+    "unsynced_topic": schemas.TOPIC_RECORDS,
     "stored_baseline": schemas.BASELINE,
     "alert_history": schemas.ALERTS,
     "companies": schemas.COMPANIES,

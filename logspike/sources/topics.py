@@ -5,9 +5,9 @@ is a whole log line and its key is the line's first field, the client's address.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from itertools import accumulate
+from functools import partial
 from typing import Protocol
 from urllib.parse import parse_qsl
 
@@ -36,8 +36,8 @@ class Topic(Protocol):
     def publish(self, lines: DataFrame) -> None:
         """Send every line. A key keeps to one partition, and its lines to their file's order."""
 
-    def backlogs(self, spark: SparkSession, batches: Sequence[dict], read_before: int) -> list[int]:
-        """The records left after each batch, given as its source's part of a progress report."""
+    def backlog(self, spark: SparkSession, source: dict, read: int) -> int:
+        """The records left for a job that has ``read`` so many, and reports this ``source``."""
 
 
 def open_topic(address: str) -> Topic:
@@ -64,13 +64,17 @@ def keyed_records(lines: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
+@dataclass
 class FolderTopic:
     """Records in the Parquet files at or below ``path``. New files are new records."""
 
     path: str
     partitions: int = 8
 
+    def __post_init__(self) -> None:
+        self._counted_files: set[str] = set()
+        self._counted_records = 0
+
     def stream(self, spark: SparkSession) -> DataFrame:
         files.make_folder(spark, self.path)
         return files.stream_table(spark, TOPIC_RECORDS, self.path)
@@ -88,32 +92,64 @@ class FolderTopic:
         """
         spark = lines.sparkSession
         first_id = self._next_record_id(spark)
-        order = ["partition_id", "file_name", "line_id"]
-        records = (
+        records = self._numbered(lines, first_id, ["partition_id", "file_name", "line_id"])
+        hidden = f"{self.path}/_{uuid.uuid4().hex}"
+        records.withColumn("partition", records.partition_id).write.parquet(
+            hidden, partitionBy="partition"
+        )
+        if files.list_names(spark, hidden):
+            self._reveal(spark, hidden, first_id)
+
+    def stage_files(self, lines: DataFrame) -> list[tuple[str, Callable[[], None]]]:
+        """Write all records out of sight; list each ``file_name`` with the call that publishes it.
+
+        The calls are to be made in this order, which is that of the names. Each takes one move.
+        """
+        spark = lines.sparkSession
+        first_id, hidden = self._next_record_id(spark), f"{self.path}/_{uuid.uuid4().hex}/files"
+        records = self._numbered(lines, first_id, ["file_name", "partition_id", "line_id"])
+        filed = records.withColumn("file", F.sha1("file_name"))
+        filed.write.parquet(hidden, partitionBy="file")
+        staged = files.read_like(filed, hidden).groupBy("file", "file_name").agg(F.min("record_id"))
+        return [
+            (name, partial(self._reveal, spark, f"{hidden}/file={file}", first))
+            for file, name, first in sorted(staged.collect(), key=lambda row: row[-1])
+        ]
+
+    def last_file(self, spark: SparkSession) -> str | None:
+        """The last ``file_name`` of the latest publication, if there has been one."""
+        return self._last_published(spark, "file_name")
+
+    def backlog(self, spark: SparkSession, source: dict, read: int) -> int:
+        """Each file is counted once, when it is first seen."""
+        if new := set(self.read(spark).inputFiles()) - self._counted_files:
+            self._counted_records += spark.read.schema(TOPIC_RECORDS).parquet(*new).count()
+            self._counted_files |= new
+        return self._counted_records - read
+
+    def _numbered(self, lines: DataFrame, first_id: int, order: list[str]) -> DataFrame:
+        return (
             keyed_records(lines)
             .withColumn("partition_id", F.pmod(F.hash("key"), F.lit(self.partitions)))
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .withColumn("record_id", first_id + F.monotonically_increasing_id())
             .withColumn("arrived_at", F.current_timestamp())
-            .withColumn("partition", F.col("partition_id"))
         )
-        hidden = f"{self.path}/_{uuid.uuid4().hex}"
-        records.write.partitionBy("partition").parquet(hidden)
-        if files.list_names(spark, hidden):
-            files.rename(spark, hidden, f"{self.path}/{_PUBLICATION}{first_id:019d}")
 
-    def backlogs(self, spark: SparkSession, batches: Sequence[dict], read_before: int) -> list[int]:
-        waiting = self.read(spark).count() - read_before
-        return [waiting - read for read in accumulate(batch["numInputRows"] for batch in batches)]
+    def _reveal(self, spark: SparkSession, hidden: str, first_id: int) -> None:
+        files.rename(spark, hidden, f"{self.path}/{_PUBLICATION}{first_id:019d}")
 
     def _next_record_id(self, spark: SparkSession) -> int:
+        last = self._last_published(spark, "record_id")
+        return 0 if last is None else last + 1
+
+    def _last_published(self, spark: SparkSession, column: str) -> int | str | None:
         names = files.list_names(spark, self.path)
         published = [name for name in names if name.startswith(_PUBLICATION)]
         if not published:
-            return 0
-        latest = FolderTopic(f"{self.path}/{published[-1]}").read(spark)
-        return latest.agg(F.max("record_id")).first()[0] + 1
+            return None
+        return FolderTopic(f"{self.path}/{published[-1]}").read(spark).agg(F.max(column)).first()[0]
 
 
 @dataclass(frozen=True)
@@ -138,15 +174,12 @@ class KafkaTopic:
         messages = ordered.sortWithinPartitions("file_name", "line_id").select("key", "value")
         messages.write.save(format="kafka", mode="append", **options | self.options)
 
-    def backlogs(self, spark: SparkSession, batches: Sequence[dict], read_before: int) -> list[int]:
+    def backlog(self, spark: SparkSession, source: dict, read: int) -> int:
         def total(offsets: dict) -> int:
             return sum(offsets[self.name].values())
 
         # A batch that is run again after a restart has not asked the brokers for their offsets.
-        return [
-            total(batch.get("latestOffset") or batch["endOffset"]) - total(batch["endOffset"])
-            for batch in batches
-        ]
+        return total(source.get("latestOffset") or source["endOffset"]) - total(source["endOffset"])
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:

@@ -170,13 +170,6 @@ class VersionedDays(Versions):
             self._append_commit(base, _without(base.folders, expired), None)
 
 
-def replace_days(rows: DataFrame, day: str, path: str, clear: Iterable[date] = ()) -> DataFrame:
-    """Replace the days that ``rows`` cover in the table at ``path``; return the whole table."""
-    table = VersionedDays(rows.sparkSession, path, rows.schema, day)
-    table.replace_days(rows, clear=clear)
-    return table.read()
-
-
 def _without(folders: dict[str, str], days: Iterable[date]) -> dict[str, str]:
     dropped = {day.isoformat() for day in days}
     return {day: name for day, name in folders.items() if day not in dropped}

@@ -1,9 +1,9 @@
 """Alert on the very request that takes a window over its threshold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logspike.functions import clock
+from logspike.functions import clock, fields
 from logspike.operators.alerts import as_live
 from logspike.operators.joins import broadcast_if_few
 from logspike.operators.ordered import block_of, find_rank
@@ -14,7 +14,7 @@ from logspike.sources.alert_tables import AlertTable
 from logspike.streaming.runner import StreamJob, each_result
 from logspike.streaming.spikes import SpikeScreen
 from logspike.streaming.windows import event_window
-from logspike.workspace import cached
+from logspike.workspace import cached, materialize
 
 EARLY_ALERTS = schema(
     stream_start=TIMESTAMP,
@@ -37,15 +37,16 @@ def early_alert_job(
 ) -> StreamJob:
     """The job that stores an alert in the batch in which a running count crosses its threshold.
 
-    Spark's state store holds one counter per window and company. Each micro-batch brings the sink
-    the counters that it changed together with its own requests, which is enough to name the
-    request that crossed. No request is late, so counters are kept for good; ``forget_after``,
-    such as ``"3 days"``, bounds the state by ignoring older windows.
+    Spark's state store holds a counter for each window and company that has a baseline; the others
+    can never alert. Each micro-batch brings the sink the counters that it changed together with
+    its own requests, which is enough to name the request that crossed. No request is late, so
+    counters are kept for good, unless ``forget_after``, such as ``"3 days"``, ignores old windows.
     """
     requests = usable_requests(records, keep=["record_id", "arrived_at"])
     counted = requests.withWatermark("event_time", forget_after) if forget_after else requests
     totals = (
-        counted.groupBy(event_window(rule.window_seconds), "cik")
+        _with_a_baseline(counted, baseline, rule)
+        .groupBy(event_window(rule.window_seconds), "cik")
         .agg(F.count("*").alias("cnt"))
         .select(F.col("window.start").alias("window_start"), "cik", "cnt")
     )
@@ -85,3 +86,21 @@ def crossings(spiking: DataFrame, arrivals: DataFrame) -> DataFrame:
     levels = [["second"], ["arrived_at", "block"], ["record_id"]]
     found = find_rank(ordered, wanted, _WINDOW_KEY, levels, weight=F.lit(1))
     return as_live(found).select(EARLY_ALERTS.names)
+
+
+def _with_a_baseline(requests: DataFrame, baseline: DataFrame, rule: AlertRule) -> DataFrame:
+    """The requests whose slot has a baseline. Each batch reads a bit per slot, not the baseline."""
+
+    def word_and_bit(second_of_day: Column) -> list[Column]:
+        slot = (second_of_day / rule.window_seconds).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot % 64)
+        return [F.shiftright(slot, 6).alias("word"), bit.alias("bit")]
+
+    start = fields.event_time(F.lit("1970-01-01"), F.col("start_time"))
+    slots = baseline.select("cik", *word_and_bit(clock.second_of_day(start)))
+    covered = materialize(slots.groupBy("cik", "word").agg(F.bit_or("bit").alias("bits")))
+    return (
+        requests.select("*", *word_and_bit(clock.second_of_day("event_time")))
+        .join(broadcast_if_few(covered, covered.count()), ["cik", "word"])
+        .where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+    )

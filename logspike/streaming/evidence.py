@@ -1,25 +1,62 @@
 """Keep the requests behind each alert."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspike.operators.alerts import as_live, spiking_windows
+from logspike.operators.alerts import as_live
+from logspike.operators.joins import join_summary
 from logspike.operators.parsing import usable_requests
 from logspike.rule import STANDARD_RULE, AlertRule
+from logspike.schemas import BIGINT, STRING, TIMESTAMP, schema
+from logspike.sources.alert_tables import AlertTable, ParquetAlerts
+from logspike.streaming.runner import StreamJob, each_result
+from logspike.streaming.spikes import SpikeScreen
 from logspike.streaming.windows import event_window, with_watermark
 
+EVIDENCE = schema(
+    record_id=BIGINT,
+    stream_start=TIMESTAMP,
+    cik=BIGINT,
+    stream_count=BIGINT,
+    event_time=TIMESTAMP,
+    ip=STRING,
+    accession=STRING,
+)
+
 # As many as a long has bits, since one records which of them a window's requests use.
 _SALTS = 64
 
 
-def alert_evidence(
-    records: DataFrame, baseline: DataFrame, rule: AlertRule = STANDARD_RULE
-) -> DataFrame:
-    """A stream of the requests of each alerting window, emitted when the window closes.
+def open_evidence(spark: SparkSession, path: str) -> ParquetAlerts:
+    """The table of evidence, with one folder per day and no request twice."""
+    return ParquetAlerts(spark, path, EVIDENCE, key=("record_id",))
+
+
+def evidence_job(
+    records: DataFrame, baseline: DataFrame, table: AlertTable, rule: AlertRule = STANDARD_RULE
+) -> StreamJob:
+    """The job that stores the requests of each alerting window when the window closes.
+
+    The stream itself never reads the baseline. A batch that closes windows reads just their slots.
+    """
+    screen = SpikeScreen(baseline, rule)
+    count = F.struct("window_start", "cik", "cnt").alias("count")
+
+    def store_evidence(requests: DataFrame, _: int) -> None:
+        spiking = screen.spiking(requests.select("window_start", "cik", "cnt").distinct())
+        if spiking is not None:
+            behind = join_summary(requests.select("*", count), spiking.select(count), "count")
+            table.append_new(as_live(behind))
+
+    return each_result(_suspect_requests(records, screen, rule), store_evidence)
+
+
+def _suspect_requests(records: DataFrame, screen: SpikeScreen, rule: AlertRule) -> DataFrame:
+    """A stream of the requests of each closed window whose count ``cnt`` might raise an alert.
 
     Requests wait in the state of a stream-stream join until the watermark passes their window;
-    then they meet its alert or are let go. The join key is salted, so that a hot company's requests
-    do not all wait in one state partition. An alert is sent only to the salts that are in use.
+    then they meet its count or are let go. The join key is salted, so that a hot company's requests
+    do not all wait in one state partition. A count is sent only to the salts that are in use.
     """
     requests = usable_requests(records, "ip", "accession", keep=["record_id"])
     # A join allows one event-time column per side, so the request's own time crosses as a number.
@@ -33,21 +70,17 @@ def alert_evidence(
         "accession",
     )
     salt_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("salt"))
-    counts = (
-        windowed.groupBy("window", "cik")
-        .agg(F.count("*").alias("cnt"), F.bit_or(salt_bit).alias("salts"))
-        .withColumn("window_start", F.col("window.start"))
+    counts = windowed.groupBy("window", "cik").agg(
+        F.count("*").alias("cnt"), F.bit_or(salt_bit).alias("salts")
     )
     all_salts = F.sequence(F.lit(0), F.lit(_SALTS - 1))
     in_use = F.filter(all_salts, lambda salt: F.getbit("salts", salt) == 1)
-    alerts = as_live(spiking_windows(counts, baseline, rule)).select(
-        "window", "cik", F.explode(in_use).alias("salt"), "stream_start", "stream_count"
-    )
-    return windowed.join(alerts, ["window", "cik", "salt"]).select(
+    suspects = screen.suspects(counts).withColumn("salt", F.explode(in_use)).drop("salts")
+    return windowed.join(suspects, ["window", "cik", "salt"]).select(
         "record_id",
-        "stream_start",
+        F.col("window.start").alias("window_start"),
         "cik",
-        "stream_count",
+        "cnt",
         F.timestamp_seconds("event_second").alias("event_time"),
         "ip",
         "accession",

@@ -1,29 +1,32 @@
 """A table of how the live alert job is doing, with one row per micro-batch.
 
-The figures ride along with the job as observed metrics, so the feed is not read a second time.
+Spark's own figure for late rows counts windows, as it drops them after combining them. So here each
+record also sends a narrow row past the job's state to its sink, where the tasks count them exactly.
 """
 
 import json
 import time
-from dataclasses import dataclass
 from datetime import datetime, timezone
+from threading import RLock
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
 from logspike.functions import clock
-from logspike.operators.parsing import usable_requests
+from logspike.operators.alerts import as_alerts
+from logspike.operators.parsing import is_usable, parse_lines, usable_requests
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.schemas import BIGINT, DOUBLE, TIMESTAMP, schema
 from logspike.sources import files
 from logspike.sources.alert_tables import AlertTable
 from logspike.sources.topics import Topic
-from logspike.streaming.runner import StreamJob
-from logspike.streaming.spikes import judge_windows
+from logspike.streaming.runner import StreamJob, each_batch, in_session
+from logspike.streaming.spikes import SpikeScreen
 from logspike.streaming.windows import closed_counts
+from logspike.workspace import cached
 
 HEALTH = schema(
     batch_id=BIGINT,
@@ -43,23 +46,16 @@ HEALTH = schema(
     max_alert_delay_seconds=DOUBLE,
 )
 
-# Requests per window are exact for a batch that spans no more windows than this: about a year.
-_WINDOWS_TRACKED = 100_000
-
-
-@dataclass(frozen=True)
-class _StoredAlerts:
-    """One batch's alerts. Times are epoch seconds."""
-
-    count: int
-    first_close: float
-    mean_close: float
-    stored_at: float
+# The property by which Spark tells a sink which query it runs in.
+_QUERY_ID = "sql.streaming.queryId"
 
 
 class HealthLog:
     """Builds the alert job with its gauges, and writes their readings to the table at ``path``.
 
+    A batch's row is written before the next batch is handled, so none is lost however long the job
+    runs. :meth:`record` or :meth:`follow` adds the last.
+
     An alert's delay runs from its window's close (the end plus the allowed delay) to the arrival
     of the newest record read, plus the time that the batch took to store it. Using the feed's own
     clock keeps the figure meaningful when an old feed is replayed.
@@ -72,7 +68,8 @@ class HealthLog:
         self.path = path
         self.topic = topic
         self.rule = rule
-        self._alerts: dict[int, _StoredAlerts] = {}
+        self._gauges: dict[int, dict] = {}
+        self._recording = RLock()
         newest = self.read().orderBy(F.desc("batch_id")).limit(1).toArrow().to_pylist()
         self._last = newest[0] if newest else {"batch_id": -1, "total_records": 0}
 
@@ -82,23 +79,28 @@ class HealthLog:
             return files.empty_table(self.spark, HEALTH)
         return self.spark.read.schema(HEALTH).parquet(self.path)
 
-    def alert_job(
-        self, records: DataFrame, baseline: DataFrame, table: AlertTable
-    ) -> StreamJob:
-        """The standard alert job, observed. It can resume from that job's checkpoint."""
-        window = F.unix_seconds(clock.window_start("event_time", self.rule.window_seconds))
-        tracked = F.lit(_WINDOWS_TRACKED)
-        # Spark's own figure for late rows counts windows, as it drops them after combining them.
-        requests = usable_requests(records, keep=["arrived_at"]).observe(
-            "feed",
-            F.max(F.unix_millis("arrived_at")).alias("newest_arrival_ms"),
-            F.to_json(F.call_function("approx_top_k", window, tracked, tracked)).alias("windows"),
+    def alert_job(self, records: DataFrame, baseline: DataFrame, table: AlertTable) -> StreamJob:
+        """The standard alert job with gauges. It needs a checkpoint of its own."""
+        counts = closed_counts(usable_requests(records), self.rule)
+        start = clock.window_start("event_time", self.rule.window_seconds)
+        arrivals = parse_lines(records, ["is_header", "event_time", "cik"], ["arrived_at"]).select(
+            "arrived_at", F.when(~F.col("is_header") & is_usable(), start).alias("window_start")
         )
-        counts = closed_counts(requests, self.rule)
-        return judge_windows(counts, baseline, table, self.rule, on_stored=self._note_alerts)
+        both = counts.unionByName(arrivals, allowMissingColumns=True)
+        screen = SpikeScreen(baseline, self.rule)
 
-    def follow(self, query: StreamingQuery, every_seconds: float = 30) -> None:
-        """Keep the table current until ``query`` ends."""
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self.record(self.spark.streams.get(self.spark.sparkContext.getLocalProperty(_QUERY_ID)))
+            feed = Observation()
+            observed = self._observe(in_session(self.spark, batch), feed)
+            with cached(observed.where(F.isnotnull("cnt")).select(counts.columns)) as closed:
+                spiking = screen.spiking(closed) if closed.count() else None
+                self._gauges[batch_id] = feed.get | self._store(spiking, table)
+
+        return each_batch(both, handle)
+
+    def follow(self, query: StreamingQuery, every_seconds: float = 5) -> None:
+        """Keep the table current until ``query`` ends, also while no further batch comes."""
         try:
             while not query.awaitTermination(every_seconds):
                 self.record(query)
@@ -106,70 +108,63 @@ class HealthLog:
             self.record(query)
 
     def record(self, query: StreamingQuery) -> None:
-        """Append the batches that ``query`` has finished since the last call."""
-        reports = (json.loads(update.json) for update in query.recentProgress)
-        finished = [
-            progress
-            for progress in reports
-            if "addBatch" in progress["durationMs"] and progress["batchId"] > self._last["batch_id"]
-        ]
-        if not finished:
-            return
-        sources = [progress["sources"][0] for progress in finished]
-        backlogs = self.topic.backlogs(self.spark, sources, self._last["total_records"])
-        rows = []
-        for progress, backlog in zip(finished, backlogs):
-            self._last = self._row(progress, backlog)
-            rows.append(self._last)
-        readings = pa.Table.from_pylist(rows, to_arrow_schema(HEALTH))
-        self.spark.createDataFrame(readings).coalesce(1).write.parquet(self.path, mode="append")
-
-    def _note_alerts(self, alerts: DataFrame, batch_id: int) -> None:
-        stored_at = time.time()
+        """Append the batch that ``query`` has finished since the last call, if there is one."""
+        with self._recording:
+            for update in query.recentProgress if self._gauges else ():
+                if "addBatch" in update.durationMs and update.batchId in self._gauges:
+                    gauges = self._gauges.pop(update.batchId)
+                    if update.batchId > self._last["batch_id"]:
+                        self._append(self._row(json.loads(update.json), gauges))
+
+    def _observe(self, batch: DataFrame, feed: Observation) -> DataFrame:
+        """A request is late if the batch before had closed its window already."""
+        arrival = F.isnull("cnt")
+        watermark = self._last.get("watermark")
+        closed_until = watermark.timestamp() if watermark else 0
+        window_end = F.unix_seconds("window_start") + self.rule.window_seconds
+        return batch.observe(
+            feed,
+            F.count_if(arrival).alias("records"),
+            F.count_if(arrival & F.isnotnull("window_start")).alias("requests"),
+            F.count_if(arrival & (window_end <= closed_until)).alias("late_requests"),
+            (F.max(F.unix_millis("arrived_at")) / 1000).alias("arrival"),
+        )
+
+    def _store(self, spiking: DataFrame | None, table: AlertTable) -> dict:
+        """Store the alerts; return their number and, in epoch seconds, their times."""
+        if spiking is None:
+            return {"alerts": 0}
         close = F.unix_seconds("stream_end") + self.rule.delay_seconds
-        count, first, mean = alerts.agg(F.count("*"), F.min(close), F.avg(close)).first()
-        if count:
-            self._alerts[batch_id] = _StoredAlerts(count, first, mean, stored_at)
-
-    def _row(self, progress: dict, backlog: int) -> dict:
-        source = progress["sources"][0]
-        feed = progress.get("observedMetrics", {}).get("feed", {})
-        windows = json.loads(feed.get("windows") or "[]")
+        with cached(as_alerts(spiking, self.rule)) as alerts:
+            count, first, mean = alerts.agg(F.count("*"), F.min(close), F.avg(close)).first()
+            table.append_new(alerts)
+        return {"alerts": count, "first_close": first, "mean_close": mean, "stored_at": time.time()}
+
+    def _row(self, progress: dict, gauges: dict) -> dict:
+        read = self._last["total_records"] + gauges["records"]
+        duration = progress["durationMs"]["triggerExecution"]
         row = {
+            **{name: gauges[name] for name in ("records", "requests", "late_requests", "alerts")},
             "batch_id": progress["batchId"],
             "started_at": datetime.fromisoformat(progress["timestamp"]),
-            "duration_ms": progress["durationMs"]["triggerExecution"],
-            "records": source["numInputRows"],
-            "records_per_second": source.get("processedRowsPerSecond"),
-            "total_records": self._last["total_records"] + source["numInputRows"],
-            "backlog_records": backlog,
-            "requests": sum(window["count"] for window in windows),
-            "late_requests": self._late_requests(windows),
+            "duration_ms": duration,
+            "records_per_second": 1000 * gauges["records"] / max(duration, 1),
+            "total_records": read,
+            "backlog_records": self.topic.backlog(self.spark, progress["sources"][0], read),
             "open_windows": progress["stateOperators"][0]["numRowsTotal"],
             "watermark": datetime.fromisoformat(progress["eventTime"]["watermark"]),
             "newest_arrival": self._last.get("newest_arrival"),
         }
-        if windows:
-            arrival = feed["newest_arrival_ms"] / 1000
-            row["newest_arrival"] = datetime.fromtimestamp(arrival, timezone.utc)
-        return row | self._alert_figures(row)
-
-    def _late_requests(self, windows: list[dict]) -> int:
-        """Requests for the windows that the batch before had closed already."""
-        watermark = self._last.get("watermark")
-        if watermark is None:
-            return 0
-        last_closed = watermark.timestamp() - self.rule.window_seconds
-        return sum(window["count"] for window in windows if window["item"] <= last_closed)
-
-    def _alert_figures(self, row: dict) -> dict:
-        alerts = self._alerts.pop(row["batch_id"], None)
-        if alerts is None:
-            return {"alerts": 0}
-        feed_time = (row["newest_arrival"] or row["started_at"]).timestamp()
-        stored_at = feed_time + alerts.stored_at - row["started_at"].timestamp()
-        return {
-            "alerts": alerts.count,
-            "mean_alert_delay_seconds": stored_at - alerts.mean_close,
-            "max_alert_delay_seconds": stored_at - alerts.first_close,
-        }
+        if gauges["arrival"] is not None:
+            row["newest_arrival"] = datetime.fromtimestamp(gauges["arrival"], timezone.utc)
+        if gauges["alerts"]:
+            feed_time = (row["newest_arrival"] or row["started_at"]).timestamp()
+            stored_at = feed_time + gauges["stored_at"] - row["started_at"].timestamp()
+            row["mean_alert_delay_seconds"] = stored_at - gauges["mean_close"]
+            row["max_alert_delay_seconds"] = stored_at - gauges["first_close"]
+        return row
+
+    def _append(self, row: dict) -> None:
+        reading = pa.Table.from_pylist([row], to_arrow_schema(HEALTH))
+        self.spark.createDataFrame(reading).coalesce(1).write.parquet(self.path, mode="append")
+        self._last = row

@@ -1,37 +1,73 @@
-"""Keep the report current as alerts arrive, without reading the alert table again."""
+"""Keep the report and its chart current as alerts arrive, without reading the alert table again."""
+
+from collections.abc import Callable
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from logspike.operators.report import REPORT_ROWS, merge_shortlists, shortlist
-from logspike.schemas import ALERTS, BOOLEAN, INT, STRING, schema
+from logspike.operators.report import REPORT_ROWS, chart_series, contenders, rank_contenders
+from logspike.schemas import ALERTS, COMPANIES
+from logspike.sources.files import empty_table
 from logspike.sources.versions import VersionedTable
 from logspike.streaming.runner import StreamJob, each_batch
 
-REFRESH_INTERVAL = "5 seconds"
+REFRESH_SECONDS = 5
+
 
-_SHORTLIST = schema(*ALERTS, ticker=STRING, name=STRING, listed=BOOLEAN, position=INT)
+class FollowedReport:
+    """The tables ``report`` and ``chart`` in ``folder``, and the job that keeps them current.
 
+    ``read_companies`` is called at every refresh. The job keeps each company's largest alerts of
+    the latest slot, listed or not, so a changed ticker list applies to earlier alerts too.
+    """
 
-def open_shortlist(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored shortlist. Its ``listed`` rows are the report."""
-    return VersionedTable(spark, path, _SHORTLIST)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        read_companies: Callable[[], DataFrame],
+        by: str = "clock",
+        rows: int = REPORT_ROWS,
+    ) -> None:
+        self._read_companies, self._by, self._rows = read_companies, by, rows
+        self._contenders = VersionedTable(spark, f"{folder}/contenders", ALERTS)
+        self._writing = RLock()
+        blank = self._ranked(empty_table(spark, COMPANIES))
+        self.report = VersionedTable(spark, f"{folder}/report", blank.schema)
+        self.chart = VersionedTable(spark, f"{folder}/chart", _series(blank).schema)
 
+    def job(self, alerts: DataFrame) -> StreamJob:
+        """The job that stores a new report and chart after each batch of ``alerts``.
 
-def report_job(
-    alerts: DataFrame,
-    companies: DataFrame,
-    table: VersionedTable,
-    by: str = "clock",
-    rows: int = REPORT_ROWS,
-) -> StreamJob:
-    """The job that merges each batch of ``alerts`` into the stored shortlist.
+        The chart is drawn from the stored report, so the two never rest on different alerts.
+        """
 
-    A refresh costs as much as the new alerts do, however long the alert table has grown.
-    """
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            with self._writing:
+                if not self._contenders.has_batch(batch_id):
+                    rivals = self._contenders.read().unionByName(batch)
+                    self._contenders.publish(contenders(rivals, self._by, self._rows), batch_id)
+                self.report.publish(self._ranked(self._read_companies()))
+                self.chart.publish(_series(self.report.read()))
+
+        return each_batch(alerts, merge)
+
+    def refresh(self) -> None:
+        """Apply the present ticker list. If that changes nothing, nothing is written."""
+        with self._writing:
+            self.report.publish_if_changed(self._ranked(self._read_companies()))
+            self.chart.publish_if_changed(_series(self.report.read()))
+
+    def follow(self, query: StreamingQuery, every_seconds: float = REFRESH_SECONDS) -> None:
+        """Refresh until ``query`` ends, so that a new list is seen even while no alert arrives."""
+        while not query.awaitTermination(every_seconds):
+            self.refresh()
+        self.refresh()
+
+    def _ranked(self, companies: DataFrame) -> DataFrame:
+        return rank_contenders(self._contenders.read(), companies, self._by, self._rows)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_batch(batch_id):
-            newcomers = shortlist(batch, companies, by, rows)
-            table.publish(merge_shortlists(newcomers, table.read(), by, rows), batch_id)
 
-    return each_batch(alerts, refresh)
+def _series(report: DataFrame) -> DataFrame:
+    return chart_series(report, "stream_cik")

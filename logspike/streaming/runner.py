@@ -1,6 +1,7 @@
 """Give streams a sink, and run them from a checkpoint."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,21 @@ class StreamJob:
             query.awaitTermination()
         return query
 
+    @contextmanager
+    def stepping(self, checkpoint: str) -> Iterator[Callable[[], None]]:
+        """Keep running inside the block. What it yields waits until all arrivals are handled."""
+        query = self.start(checkpoint, "0 seconds")
+
+        def catch_up() -> None:
+            # The first wait can end on a look at the source that began before the last arrival.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
+        try:
+            yield catch_up
+        finally:
+            query.stop()
+
 
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
@@ -51,12 +67,9 @@ def each_result(
 
     ``handle`` gets a batch cached, and only if it has rows.
     """
-    # The batches of a stateful query belong to a session with adaptive execution off. A union
-    # takes its left side's session, which gives the handler back its skew handling.
-    nothing = empty_table(stream.sparkSession, stream.schema)
 
     def compute_once(batch: DataFrame, batch_id: int) -> None:
-        with cached(nothing.union(batch)) as rows:
+        with cached(in_session(stream.sparkSession, batch)) as rows:
             # Counting runs every partition, so all state is saved whatever the handler reads.
             if rows.count():
                 handle(rows, batch_id)
@@ -64,6 +77,15 @@ def each_result(
     return each_batch(stream, compute_once, output_mode)
 
 
+def in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Give a micro-batch back the skew handling of the session that started its stream.
+
+    The batches of a stateful query belong to a session with adaptive execution off, and a union
+    takes its left side's session.
+    """
+    return empty_table(spark, batch.schema).union(batch)
+
+
 def into_folder(stream: DataFrame, path: str, *folders_by: str) -> StreamJob:
     """A job that appends each row of ``stream`` to a Parquet table exactly once."""
     make_folder(stream.sparkSession, path)

@@ -1,7 +1,5 @@
 """The live alert job: judge each window against the baseline as it closes."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,26 +40,18 @@ def distinct_alert_job(
 
 
 def judge_windows(
-    counts: DataFrame,
-    baseline: DataFrame,
-    table: AlertTable,
-    rule: AlertRule = STANDARD_RULE,
-    on_stored: Callable[[DataFrame, int], None] | None = None,
+    counts: DataFrame, baseline: DataFrame, table: AlertTable, rule: AlertRule = STANDARD_RULE
 ) -> StreamJob:
     """The job that stores the alerts among a stream of closed window counts.
 
-    The baseline is no part of the checkpoint, so a restart may bring a new one. ``on_stored`` is
-    told of each batch's alerts once they are in the table.
+    The baseline is no part of the checkpoint, so a restart may bring a new one.
     """
     screen = SpikeScreen(baseline, rule)
 
-    def store_alerts(closed: DataFrame, batch_id: int) -> None:
+    def store_alerts(closed: DataFrame, _: int) -> None:
         spiking = screen.spiking(closed)
         if spiking is not None:
-            alerts = as_alerts(spiking, rule)
-            table.append_new(alerts)
-            if on_stored:
-                on_stored(alerts, batch_id)
+            table.append_new(as_alerts(spiking, rule))
 
     return each_result(counts, store_alerts)
 
@@ -77,11 +67,16 @@ class SpikeScreen:
     def __init__(self, baseline: DataFrame, rule: AlertRule) -> None:
         self._baseline = baseline
         self._rule = rule
-        self._lowest_threshold = baseline.agg(F.min("avg_cnt") * rule.factor).first()[0]
+        lowest = F.coalesce(F.min("avg_cnt") * rule.factor, F.lit(float("inf")))
+        self._lowest_threshold = baseline.agg(lowest).first()[0]
+
+    def suspects(self, counts: DataFrame) -> DataFrame:
+        """The ``counts``, of a batch or a stream, that are above the lowest threshold of all."""
+        return counts.where(F.col("cnt") > self._lowest_threshold)
 
     def spiking(self, counts: DataFrame) -> DataFrame | None:
         """The spiking windows among ``counts``; ``None`` if plainly there are none."""
-        suspects = counts.where(F.col("cnt") > F.lit(self._lowest_threshold))
+        suspects = self.suspects(counts)
         start_time, _ = baseline_slot(self._rule)
         rows, first, last = suspects.agg(F.count("*"), F.min(start_time), F.max(start_time)).first()
         if rows == 0:

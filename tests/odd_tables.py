@@ -40,6 +40,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "stored_baseline": _baseline(random),
         "alert_history": _alerts(random),
         "companies": _companies(),
+        "unsynced_topic": _unsynced_topic(random),
     }
 
 
@@ -68,8 +69,8 @@ def _day_of_traffic(random: Random, day: datetime, bursts: int) -> list[tuple[da
 
 
 def _archive(random: Random) -> list[tuple]:
-    rows, line_id = [], -50_000
-    for offset in sorted(set(range(36)) - {3, 17, 18}):
+    rows, line_id, days = [], -50_000, sorted(set(range(36)) - {3, 17, 18})
+    for offset in days:
         day = at("2024-02-02 00:00:00") + timedelta(days=offset)
         texts = [text for _, text in _day_of_traffic(random, day, bursts=offset % 2)]
         if offset == 9:
@@ -82,7 +83,13 @@ def _archive(random: Random) -> list[tuple]:
             rows.append((line_id, f"access {filed:%m/%d}*.csv", text))
     rows.append((2**62, "", "ip"))
     random.shuffle(rows)
-    return rows
+    # Of the 33 days, one client polls on just over half and one on just under; a third has no name.
+    polls = [
+        line(at("2024-02-02 09:30:00") + timedelta(days=offset), 108, ip=ip)
+        for ip, polled in (("10.8.8.a", 17), ("10.8.8.b", 16), ("", 20))
+        for offset in days[:polled]
+    ]
+    return rows + [(2**61 + n, "access 03/08*.csv", text) for n, text in enumerate(polls)]
 
 
 def _topic(random: Random) -> list[tuple]:
@@ -111,6 +118,18 @@ def _topic(random: Random) -> list[tuple]:
     return [(record_id, *row) for record_id, row in zip(record_ids, rows)]
 
 
+def _unsynced_topic(random: Random) -> list[tuple]:
+    """A topic with lines dated ahead of their arrival, by decades or by about the allowed lead."""
+    noon = at("2024-03-08 12:00:00")
+    leads = [30, 29.999, 30.001, 3600, 86_400, 10**9]
+    ahead = [(line(noon, cik), noon - timedelta(seconds=30.001)) for cik in (101, "n/a")]
+    for lead in leads:
+        dated = noon + timedelta(seconds=int(lead))
+        ahead += [(line(dated, ip=ip), dated - timedelta(seconds=lead)) for ip in (ROBOT, "ip")]
+    rows = [(20_000 + n, None, text.encode(), 0, when) for n, (text, when) in enumerate(ahead)]
+    return _topic(random) + rows
+
+
 def _baseline(random: Random) -> list[tuple]:
     means = [1.0, 1.0, 1.0, 1.25, 2.0, 4 / 3, 0.0]
     rows = [

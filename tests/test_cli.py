@@ -140,6 +140,25 @@ def test_a_line_from_the_future_can_be_kept_from_closing_windows(spark, run, sto
         run(WATCH, "--alerts {0}/alerts --max-lead-seconds 300")
     assert rows_of(stored("alerts"), "cik", "stream_count") == [(102, 5)]
 
+    keep = "quarantine --topic {0}/topic --table {0}/held --checkpoint {0}/holding --drain"
+    run(keep, "--max-lead-seconds 300")
+    lose_last_commit(tmp_path / "holding")
+    run(keep, "--max-lead-seconds 300")
+    assert rows_of(stored("held"), "value") == [(line("2099-01-01 00:00:00").encode(),)]
+
+
+def test_early_alerts_forget_nothing_unless_asked():
+    words = "watch-early --baseline a --alerts b --topic c --checkpoint d".split()
+    assert parse_arguments(words).forget_after is None
+    assert parse_arguments([*words, "--forget-after", "3 days"]).forget_after == "3 days"
+
+
+def test_replay_takes_log_files_through_a_topic_to_alerts(run, stored):
+    paths = "--topic {0}/topic --alerts {0}/alerts --checkpoint {0}/checkpoint"
+    run("replay --logs {0}/*.csv --baseline {0}/usual", paths)
+    assert_rows(stored("alerts").select(schemas.ALERTS.names), story.ALERT_ROWS)
+    assert all(name.endswith("live.csv") for (name,) in rows_of(stored("alerts"), "file_name"))
+
 
 def test_backfill_stores_each_alert_once(spark, run, tmp_path):
     for _ in range(2):

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from logspike import schemas
@@ -9,7 +10,7 @@ from logspike.jobs import baselines
 from logspike.jobs.alerts import correct_late_alerts, export_alerts
 from logspike.jobs.loading import load_archive, load_companies
 from logspike.jobs.publishing import publish_in_steps
-from logspike.operators.counts import all_counts
+from logspike.plans.baselines import baseline_roll_forward
 from logspike.plans.traffic import company_daily_traffic
 from logspike.sources.versions import VersionedTable, Versions
 from tests.builders import (
@@ -63,6 +64,16 @@ def test_an_export_replaces_its_days_on_both_sides_and_keeps_the_others(spark, t
     assert again.unlisted.isEmpty()
 
 
+def test_a_plain_reader_of_an_export_never_sees_an_earlier_run(spark, tmp_path):
+    alerts = frame(spark, [alert(f"2024-01-0{n} 10:00:00", n) for n in (1, 2, 3)], schemas.ALERTS)
+    for listed in ({1}, {1}, {1, 2}, {3}):
+        companies = frame(spark, [(cik, "T", "Name") for cik in listed], schemas.COMPANIES)
+        export_alerts(alerts, companies, str(tmp_path))
+        for name, ciks in (("listed", listed), ("unlisted", {1, 2, 3} - listed)):
+            assert_rows(spark.read.parquet(f"{tmp_path}/{name}").select("cik"), zip(ciks))
+            assert sorted(pq.read_table(tmp_path / name)["cik"].to_pylist()) == sorted(ciks)
+
+
 def test_late_requests_insert_and_correct_alerts_once(spark, tmp_path):
     on_time = [1] * 5 + [2] * 5 + [3] * 4
     sent = [(line("10:00:00", cik), "10:00:01") for cik in on_time]
@@ -95,20 +106,32 @@ def test_a_merged_baseline_with_a_repeated_key_is_not_published(spark, tmp_path)
 def test_rolling_forward_adds_each_period_once_and_expires_old_days(spark, tmp_path):
     history = baselines.open_history(spark, f"{tmp_path}/history")
     baseline = VersionedTable(spark, f"{tmp_path}/baseline", baselines.ROLLING_BASELINE)
-    for period, days in [(0, [1, 2, 3]), (1, [3, 3, 4]), (1, [3, 3, 4])]:
+    for days in [[1, 2, 3], [3, 3, 4], [3, 3, 4]]:
         lines = lines_frame(spark, [line(f"2024-01-0{day} 10:00:00") for day in days])
-        baselines.add_traffic(history, all_counts(lines), period)
+        baselines.add_traffic(history, lines)
     baselines.roll_forward(history, baseline, days=2)
     assert [day.day for day in history.days()] == [2, 3, 4]
     assert rows_of(baseline.read(), "active_days", "avg_cnt") == [(2, 2.0)]
 
 
+def test_the_rolling_baseline_takes_each_new_topic_once(spark, tmp_path):
+    archive = as_archive(line(f"2024-01-0{day} 10:00:00") for day in (1, 2))
+    topics = [["01-03"], ["01-04", "01-05"], ["01-04", "01-05"], ["01-31", "02-01"]]
+    for run, (days, active_days) in enumerate(zip(topics, [2, 4, 4, 3])):
+        times = [at(f"2024-{day} 10:00:00") for day in days]
+        topic = [(n, None, line(time).encode(), 0, time) for n, time in enumerate(times)]
+        tables = write_tables(tmp_path / f"run{run}", log_archive=archive, log_topic=topic)
+        rolled = baseline_roll_forward(spark, tables, store=f"{tmp_path}/store")
+        assert rows_of(rolled, "active_days", "avg_cnt") == [(active_days, 1.0)]
+
+
 def test_daily_traffic_replaces_only_the_days_of_a_rerun(spark, tmp_path):
     for run, days in enumerate([[1, 2], [2, 2, 3]]):
         archive = as_archive(line(f"2024-01-0{day} 10:00:00") for day in days)
         tables = write_tables(tmp_path / f"run{run}", log_archive=archive)
         daily = company_daily_traffic(spark, tables, store=f"{tmp_path}/store")
     assert [requests for _, requests in rows_of(daily, "log_date", "requests")] == [1, 2, 1]
+    assert spark.read.parquet(f"{tmp_path}/store/traffic").count() == 3
 
 
 def test_publishing_steps_begin_with_the_lines_that_close_a_window(spark):

@@ -11,14 +11,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from logspike import workspace
-from logspike.schemas import ALERTS, BIGINT, COMPANIES, DATE, LOG_LINES, TOPIC_RECORDS, schema
+from logspike.schemas import (
+    ALERTS,
+    BASELINE,
+    BIGINT,
+    COMPANIES,
+    DATE,
+    LOG_LINES,
+    TOPIC_RECORDS,
+    schema,
+)
 from logspike.session import default_settings
 from logspike.sources.alert_tables import DatabaseAlerts, ParquetAlerts
+from logspike.sources.baselines import write_baseline
 from logspike.sources.database import PASSWORD_VARIABLE, USER_VARIABLE, Database
 from logspike.sources.logs import read_log_files, write_log_files
 from logspike.sources.topics import FolderTopic, KafkaTopic, open_topic
 from logspike.sources.versions import VersionedDays, VersionedTable
-from tests.builders import HEADER, alert, at, frame, lines_frame
+from tests.builders import HEADER, alert, at, frame, lines_frame, slot
 from tests.compare import assert_rows, rows_of
 
 DAILY = schema(day=DATE, cik=BIGINT, cnt=BIGINT)
@@ -100,7 +110,37 @@ def test_kafka_is_sent_binary_records_in_line_order(spark, monkeypatch, tmp_path
 def test_kafka_backlog_is_the_distance_to_the_newest_offsets(spark):
     read = {"endOffset": {"logs": {"0": 5, "1": 7}}}
     batches = [read | {"latestOffset": {"logs": {"0": 6, "1": 17}}}, read]
-    assert KafkaTopic("broker:9092", "logs").backlogs(spark, batches, 0) == [11, 0]
+    topic = KafkaTopic("broker:9092", "logs")
+    assert [topic.backlog(spark, batch, 0) for batch in batches] == [11, 0]
+
+
+def test_a_folder_topics_backlog_counts_each_file_once(spark, feed):
+    feed.send("a", "b", "c")
+    assert feed.topic.backlog(spark, {}, read=1) == 2
+    (Path(feed.topic.path) / "0.parquet").write_text("spoilt on purpose, and not opened again")
+    feed.send("d")
+    assert feed.topic.backlog(spark, {}, read=1) == 3
+
+
+def test_the_latest_rows_of_a_database_stay_put_while_newer_ones_arrive(spark, configure, database):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    table = DatabaseAlerts(spark, database, "alerts")
+    present = [alert("10:00:00", cik) for cik in (1, 50, 99)]
+    table.append_new(frame(spark, [alert("09:00:00", 1), *present], ALERTS))
+    latest = [table.read_latest(column) for column in ("end_time", "stream_end")]
+    table.append_new(frame(spark, [alert("10:05:00", 1)], ALERTS))
+    for rows in latest:
+        assert_rows(rows, present)
+        assert "EqualTo(" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_baselines_files_hold_separate_ranges_of_slots(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [slot(f"{hour:02d}:00:00", cik, 1.0) for cik in range(20) for hour in range(24)]
+    write_baseline(frame(spark, rows, BASELINE).repartition("cik"), f"{tmp_path}/baseline")
+    stored = spark.read.parquet(f"{tmp_path}/baseline")
+    homes = stored.select("start_time", "_metadata.file_name").distinct()
+    assert len(stored.inputFiles()) == 3 and homes.count() <= 24 + 2
 
 
 def test_earlier_versions_stay_readable_and_equal_rows_make_no_new_one(spark, tmp_path):

@@ -1,11 +1,13 @@
 """Streaming jobs across batches, restarts and failures."""
 
+from functools import partial
+
 import pytest
 
 from logspike import schemas
 from logspike.jobs.publishing import publish_in_steps
+from logspike.jobs.replaying import REPLAYED_ALERTS, replay_files
 from logspike.operators.parsing import usable_requests
-from logspike.operators.report import as_report
 from logspike.session import CLUSTER_DEFAULTS
 from logspike.sources.alert_tables import ParquetAlerts
 from logspike.sources.files import read_like, stream_table
@@ -13,16 +15,27 @@ from logspike.sources.requests import read_requests
 from logspike.streaming import alert_store, windows
 from logspike.streaming.adaptive import ADAPTIVE_ALERTS, adaptive_alert_job
 from logspike.streaming.early import EARLY_ALERTS, early_alert_job
-from logspike.streaming.evidence import alert_evidence
+from logspike.streaming.evidence import evidence_job, open_evidence
 from logspike.streaming.health import HealthLog
 from logspike.streaming.ingest import ingest_job
 from logspike.streaming.notifications import NOTIFICATIONS, Notifier
-from logspike.streaming.report import open_shortlist, report_job
+from logspike.streaming.report import FollowedReport
 from logspike.streaming.runner import into_folder
 from logspike.streaming.running_baseline import open_running_baseline, running_baseline_job
 from logspike.streaming.spikes import spike_alert_job
 from tests import story
-from tests.builders import HEADER, alert, at, frame, line, lines_frame, lose_last_commit, slot
+from tests.builders import (
+    HEADER,
+    WINDOW,
+    alert,
+    as_archive,
+    at,
+    frame,
+    line,
+    lines_frame,
+    lose_last_commit,
+    slot,
+)
 from tests.compare import assert_rows, fetch, on_query, rows_of
 
 FEED_TOTALS = """-- uses: topic_requests
@@ -153,8 +166,9 @@ def test_a_burst_grows_across_batches_and_closes_after_gap_and_delay(feed, drain
     assert_rows(table(), [(101, at("10:00:00"), at("10:01:00"), 2, 1)])
 
 
-def test_evidence_is_stored_once_and_other_requests_are_let_go(feed, baseline, drain, landed):
-    job, table = landed(alert_evidence(feed.records, baseline))
+def test_evidence_is_stored_once_and_the_rest_is_let_go(spark, feed, baseline, drain, tmp_path):
+    evidence = open_evidence(spark, f"{tmp_path}/evidence")
+    job, table = evidence_job(feed.records, baseline, evidence), evidence.read
     feed.send(*[line("10:00:00")] * 3, *[line("10:00:00", 7)] * 20)
     assert drain(job) >= 23
     feed.send(*[line("10:04:00")] * 2, line("10:05:30"))
@@ -165,6 +179,34 @@ def test_evidence_is_stored_once_and_other_requests_are_let_go(feed, baseline, d
     assert_rows(table().select("record_id"), zip([0, 1, 2, *range(23, 30)]))
 
 
+def test_evidence_reads_only_the_slots_that_close(spark, configure, feed, baseline, tmp_path):
+    class Plans(list):
+        def append_new(self, rows):
+            self.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    baseline.write.parquet(f"{tmp_path}/usual")
+    feed.send(*[line("10:00:00")] * 5, line("10:05:30"))
+    job = evidence_job(feed.records, read_like(baseline, f"{tmp_path}/usual"), plans := Plans())
+    query = job.drain(f"{tmp_path}/checkpoint")
+    assert "avg_cnt" not in query._jsq.explainInternal(False)
+    [plan] = plans
+    assert "GreaterThanOrEqual(start_time,10:00:00), LessThanOrEqual(start_time,10:00:00)" in plan
+
+
+def test_only_windows_with_a_baseline_hold_state_and_they_wait_for_good(
+    spark, feed, baseline, drain, tmp_path
+):
+    table = ParquetAlerts(spark, f"{tmp_path}/alerts", EARLY_ALERTS)
+    job = early_alert_job(feed.records, baseline, table)
+    uncovered = [line("10:00:00", 7), line("10:10:00"), line("15:20:00"), line("2024-02-09 09:00")]
+    feed.send(*[line("10:00:00")] * 4, *uncovered * 9)
+    assert drain(job) == 1
+    feed.send(line("10:04:59"), arrived_at="2024-02-10 00:00:00")
+    assert drain(job) == 1
+    assert rows_of(table.read(), "stream_start", "record_id") == [(at("10:00:00"), 40)]
+
+
 def test_an_early_alert_comes_in_the_crossing_batch_only(spark, feed, baseline, drain, tmp_path):
     table = ParquetAlerts(spark, f"{tmp_path}/alerts", EARLY_ALERTS)
     job = early_alert_job(feed.records, baseline, table)
@@ -182,7 +224,7 @@ def test_an_early_alert_comes_in_the_crossing_batch_only(spark, feed, baseline,
 
 def test_early_alerts_can_forget_old_windows(spark, feed, baseline, drain, tmp_path):
     table = ParquetAlerts(spark, f"{tmp_path}/alerts", EARLY_ALERTS)
-    feed.send(*[line("10:00:00")] * 5, line("12:00:00"))
+    feed.send(*[line("10:00:00")] * 5, line("2024-01-05 10:00:00"))
     assert drain(early_alert_job(feed.records, baseline, table, forget_after="1 hour")) == 1
     assert rows_of(table.read(), "record_id") == [(4,)]
 
@@ -237,6 +279,50 @@ def test_health_counts_late_requests_and_alerts_across_restarts(spark, feed, bas
     assert 10 < delay < 300
 
 
+def test_health_is_exact_over_any_number_of_windows(spark, feed, baseline, tmp_path):
+    lines = [line(at("00:00:00") + n * WINDOW, 7) for n in range(110_000)]
+    health = HealthLog(spark, f"{tmp_path}/health", feed.topic)
+    job = health.alert_job(feed.records, baseline, ParquetAlerts(spark, f"{tmp_path}/alerts"))
+    for delivery in (lines[-1:], lines):
+        feed.send(*delivery)
+        health.record(job.drain(f"{tmp_path}/checkpoint"))
+    assert max(rows_of(health.read(), "requests", "late_requests")) == (110_000, 109_998)
+
+
+def test_health_keeps_more_batches_than_spark_remembers(spark, configure, feed, baseline, tmp_path):
+    configure("spark.sql.streaming.numRecentProgressUpdates", 3)
+    for _ in range(6):
+        feed.send(line("10:00:00"))
+    reader = spark.readStream.schema(schemas.TOPIC_RECORDS).option("maxFilesPerTrigger", 1)
+    health = HealthLog(spark, f"{tmp_path}/health", feed.topic)
+    table = ParquetAlerts(spark, f"{tmp_path}/alerts")
+    job = health.alert_job(reader.parquet(feed.topic.path), baseline, table)
+    health.record(job.drain(f"{tmp_path}/checkpoint"))
+    figures = rows_of(health.read(), "total_records", "backlog_records")
+    assert figures == [(read, 6 - read) for read in range(1, 7)]
+
+
+def test_a_replay_that_stops_goes_on_without_counting_a_file_twice(spark, feed, baseline, tmp_path):
+    class Unreachable:
+        def append_new(self, alerts):
+            raise OSError("the table is unreachable")
+
+    logs = {
+        "B": [line("10:00:00")] * 3,
+        "a": [line("10:05:30", 7), *[line("10:01:00")] * 2, *[line("10:05:00")] * 4],
+        "é": [line("10:02:00"), line("10:06:00"), line("11:00:00")],
+    }
+    rows = [row for name, values in logs.items() for row in as_archive(values, name)]
+    replay = partial(replay_files, frame(spark, rows, schemas.LOG_LINES), feed.topic, baseline)
+    with pytest.raises(Exception, match="unreachable"):
+        replay(Unreachable(), f"{tmp_path}/checkpoint")
+    table = ParquetAlerts(spark, f"{tmp_path}/alerts", REPLAYED_ALERTS)
+    for _ in range(2):
+        replay(table, f"{tmp_path}/checkpoint")
+    assert_rows(table.read(), [(*alert("10:00:00", 101), "a"), (*alert("10:05:00", 101), "é")])
+    assert feed.topic.read(spark).select("record_id").distinct().count() == len(rows)
+
+
 @on_query("live_job_health")
 def test_the_health_table_accounts_for_every_record(result, folder):
     health = result.to_pandas().sort_values("batch_id")
@@ -284,8 +370,8 @@ def test_late_alerts_revise_their_days_leaders(spark, alert_feed, drain, tmp_pat
 def test_a_followed_report_moves_on_for_an_unlisted_company(spark, alert_feed, drain, tmp_path):
     alerts, send = alert_feed
     companies = frame(spark, [(1, "A", None), (2, "B", None)], schemas.COMPANIES)
-    table = open_shortlist(spark, f"{tmp_path}/report")
-    job = report_job(alerts, companies, table, by="timestamp")
+    followed = FollowedReport(spark, str(tmp_path), lambda: companies, by="timestamp")
+    job = followed.job(alerts)
     for arriving, expected in [
         (alert("10:00:00", 1, 5), [(1, "A")]),
         (alert("10:00:00", 2, 6), [(1, "B"), (2, "A")]),
@@ -294,4 +380,26 @@ def test_a_followed_report_moves_on_for_an_unlisted_company(spark, alert_feed, d
     ]:
         send(arriving)
         drain(job, replay_last_batch=len(expected) == 2)
-        assert rows_of(as_report(table.read()), "position", "ticker") == expected
+        assert rows_of(followed.report.read(), "position", "ticker") == expected
+
+
+def test_a_running_report_stores_its_chart_and_sees_a_new_ticker_list(spark, alert_feed, tmp_path):
+    (alerts, send), listed = alert_feed, [(1, "A", None)]
+    followed = FollowedReport(spark, str(tmp_path), lambda: frame(spark, listed, schemas.COMPANIES))
+
+    def bars() -> list[tuple]:
+        return rows_of(followed.chart.read().where("series = 'stream_count'"), "ticker", "value")
+
+    with followed.job(alerts).stepping(f"{tmp_path}/checkpoint") as catch_up:
+        send(alert("10:00:00", 1, 5), alert("10:00:00", 2, 6))
+        catch_up()
+        assert bars() == [("A", 5)]
+        listed.append((2, "B", None))
+        send(alert("09:00:00", 1, 7))
+        catch_up()
+        assert bars() == [("A", 5), ("B", 6)]
+        del listed[0]
+        versions = followed.chart.version
+        followed.refresh()
+        followed.refresh()
+        assert bars() == [("B", 6)] and followed.chart.version == versions + 1
