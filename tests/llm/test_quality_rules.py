@@ -3,13 +3,14 @@
 from collections import Counter
 from random import Random
 
+import duckdb
 import pytest
 
-from logspike.llm import queries
+from logspike.llm import queries, statements
 from logspike.llm.columns import WORD
 from logspike.llm.quality_rules import RULES, QualityRules, clean_documents, judge_documents
 from tests.builders import sample_folder
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import by_id, documents, odd_documents, prose, records, words_of
 
@@ -98,6 +99,15 @@ def test_the_plan_splits_each_text_once_and_neither_shuffles_nor_runs_python(spa
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_the_verdicts_on_the_sample_are_those_of_their_statement(spark):
+    verdicts = queries.quality_verdicts(spark, sample_folder())
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_folder()}/documents.parquet").create_view("documents")
+        expected = connection.sql(statements.QUALITY_VERDICTS)
+        assert verdicts.columns == expected.columns
+        assert_rows(verdicts, expected.fetchall())
+
+
 def test_the_rules_agree_with_the_sample_labels(spark):
     folder = sample_folder()
     labels = queries.read_table(spark, folder, "labels")
