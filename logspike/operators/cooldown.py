@@ -8,7 +8,7 @@ and only these short summaries are chained to find how each day truly opens.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logspike.functions import clock
@@ -82,9 +82,17 @@ def _with_outcomes(days: DataFrame, pause: _Pause) -> DataFrame:
 
 
 def _with_carried(days: DataFrame, pause: _Pause) -> DataFrame:
-    """Add ``carried``, the time of the company's last notification before the day."""
-    before = earlier_rows(["cik"], ["midnight"])
-    never = F.lit(None).cast("timestamp")
-    return days.withColumn("earlier", F.collect_list("outcomes").over(before)).withColumn(
-        "carried", F.aggregate("earlier", never, pause.last_after_day)
+    """Add ``carried``, the time of the company's last notification before the day, if it matters.
+
+    After a full pause without alerts it does not. So a day looks back only over the spell of days
+    whose alerts run on through midnight.
+    """
+    by_day = Window.partitionBy("cik").orderBy("midnight")
+    rested = pause.is_over(F.lag(F.element_at("times", -1)).over(by_day), F.get("times", 0))
+    in_spell, never = earlier_rows(["cik", "spell"], ["midnight"]), F.lit(None).cast("timestamp")
+    return (
+        days.withColumn("rested", rested)
+        .withColumn("spell", F.count_if("rested").over(by_day))
+        .withColumn("earlier", F.collect_list("outcomes").over(in_spell))
+        .withColumn("carried", F.aggregate("earlier", never, pause.last_after_day))
     )
