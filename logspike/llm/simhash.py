@@ -71,7 +71,9 @@ class SimHash:
         Among rows of the same id, a hash of their content decides.
         """
         firsts = self._with_first(docs).where(F.col("row") == F.col("first")).select("row")
-        rows = docs.select(_row_key().alias("row"), F.struct("*").alias("original"))
+        # With the very type of the stored key, the join reuses the shuffle that finds the repeats.
+        key = _row_key().cast(firsts.schema["row"].dataType)
+        rows = docs.select(F.struct("*").alias("original"), F.explode(F.array(key)).alias("row"))
         content = F.xxhash64(F.to_json(F.col("original").dropFields("text")))
         once = top_per_group(rows, ["row"], [content], 1)
         return once.join(firsts.distinct(), "row").select("original.*")

@@ -100,5 +100,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert all(list(row.values())[5:] == ["mine"] * 6 for row in kept)
 
 
+def test_deduplicating_shuffles_the_texts_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = corpus.plan(SimHash().deduplicate(odd_documents(spark)))
+    # The other shuffle by this key is that of the keys which stay.
+    assert plan.count("Exchange hashpartitioning(row#") == 2 and "partitioning(cast" not in plan
+
+
 def test_no_documents_make_no_groups(spark):
     assert SimHash().deduplicate(odd_documents(spark).limit(0)).isEmpty()
