@@ -21,8 +21,6 @@ from logspike.operators.joins import broadcast_if_few
 from logspike.workspace import materialize
 
 _DOCUMENT = ["doc_id", "source"]
-_DOCUMENTS_PER_BLOCK = 64
-_MAX_BLOCKS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -133,8 +131,11 @@ def _source_targets(
 
 
 def _with_finish_times(documents: DataFrame, max_epochs: int, seed: int) -> DataFrame:
-    """Queue each document once per epoch. Random blocks, each in random order, make the shuffle."""
-    blocks = F.least(F.ceil(F.col("source_documents") / _DOCUMENTS_PER_BLOCK), F.lit(_MAX_BLOCKS))
+    """Queue each document once per epoch. Random blocks, each in random order, make the shuffle.
+
+    A source has as many blocks as a block has documents, so no task sums more than that root.
+    """
+    blocks = F.ceil(F.sqrt("source_documents"))
     shuffled = (
         documents.where((F.col("size") > 0) & (F.col("target") > 0))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
