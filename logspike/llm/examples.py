@@ -31,11 +31,10 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, limit: int
     available = agreed.count()
     # Thinning first keeps the one task that applies the limit from reading all labels.
     thinned = agreed.where(F.col("draw") * available <= 2 * limit + 100)
-    sample = broadcast_if_few(thinned.orderBy("draw", "doc_id").limit(limit), min(available, limit))
-    texts = docs.select("doc_id", whole_text("text").alias("text"))
-    texts = texts.withColumn("lot", F.xxhash64("text"))
-
-    per_id = texts.join(sample, "doc_id").groupBy("doc_id", "label").agg(F.min("lot").alias("lot"))
-    chosen = broadcast_if_few(materialize(per_id), min(available, limit))
-    distinct = top_per_group(texts.join(chosen, ["doc_id", "lot"]), ["lot"], ["doc_id"], 1)
-    return materialize(distinct.select("doc_id", "text", "label", "lot"))
+    size = min(available, limit)
+    sample = broadcast_if_few(thinned.orderBy("draw", "doc_id").limit(limit).drop("draw"), size)
+    texts = docs.select("doc_id", "text").join(sample, "doc_id")
+    texts = texts.withColumn("text", whole_text("text")).withColumn("lot", F.xxhash64("text"))
+    stored = materialize(top_per_group(texts, ["doc_id"], ["lot"], 1).drop("position"))
+    firsts = materialize(stored.groupBy("lot").agg(F.min("doc_id").alias("doc_id")).drop("lot"))
+    return stored.join(broadcast_if_few(firsts, size), "doc_id", "semi")
