@@ -51,7 +51,7 @@ def format_conversations(
     callers = _with_ordered_calls(rows.where(calling))
     calls = materialize(_checked_calls(callers, tools))
     results = rows.where(~calling & answering).withColumn("call_id", F.col("tool_call_id"))
-    links = materialize(_links(calls, results))
+    links = materialize(_links(calls, results)).hint("shuffle_hash")
 
     parts = (
         _message_entries(rows.where(~calling & ~answering)),

@@ -164,6 +164,13 @@ def test_an_endless_conversation_and_an_endless_turn_are_cut_into_records(spark)
     assert max(record["n_messages"] for record in found) <= 40
 
 
+def test_calls_and_results_meet_in_hash_joins(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = frame(spark, [asks(1, 0, call("a", "b")), answers(1, 1, "a")], MESSAGES)
+    steps = plan(format_conversations(rows, TOOLS))
+    assert "ShuffledHashJoin" in steps and "SortMergeJoin" not in steps
+
+
 def test_tool_columns_are_optional_and_others_are_ignored(spark):
     rows = frame(spark, [says(1, 0)], MESSAGES).drop("tool_calls", "tool_call_id")
     rows = rows.withColumns({name: F.lit("mine") for name in ("own", "part", "json", "call_id")})
