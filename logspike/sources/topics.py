@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Protocol
-from urllib.parse import parse_qsl
+from urllib.parse import parse_qsl, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,7 +122,7 @@ class FolderTopic:
 
     def backlog(self, spark: SparkSession, source: dict, read: int) -> int:
         """Each file is counted once, when it is first seen."""
-        if new := set(self.read(spark).inputFiles()) - self._counted_files:
+        if new := set(map(unquote, self.read(spark).inputFiles())) - self._counted_files:
             self._counted_records += spark.read.schema(TOPIC_RECORDS).parquet(*new).count()
             self._counted_files |= new
         return self._counted_records - read

@@ -28,7 +28,7 @@ from logspike.sources.database import PASSWORD_VARIABLE, USER_VARIABLE, Database
 from logspike.sources.logs import read_log_files, write_log_files
 from logspike.sources.topics import FolderTopic, KafkaTopic, open_topic
 from logspike.sources.versions import VersionedDays, VersionedTable
-from tests.builders import HEADER, alert, at, frame, lines_frame, slot
+from tests.builders import HEADER, Feed, alert, at, frame, lines_frame, slot
 from tests.compare import assert_rows, rows_of
 
 DAILY = schema(day=DATE, cik=BIGINT, cnt=BIGINT)
@@ -114,7 +114,8 @@ def test_kafka_backlog_is_the_distance_to_the_newest_offsets(spark):
     assert [topic.backlog(spark, batch, 0) for batch in batches] == [11, 0]
 
 
-def test_a_folder_topics_backlog_counts_each_file_once(spark, feed):
+def test_a_folder_topics_backlog_counts_each_file_once(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "a topic")
     feed.send("a", "b", "c")
     assert feed.topic.backlog(spark, {}, read=1) == 2
     (Path(feed.topic.path) / "0.parquet").write_text("spoilt on purpose, and not opened again")
