@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logspike.graphs.edges import degrees
+from logspike.operators.joins import join_summary
 from logspike.workspace import materialize
 
 # The trail holds a node's score before and after each of these steps, the newest first.
@@ -48,14 +49,15 @@ def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def _walk(links: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
     """The trail of a few steps from ``scores``.
 
-    Only the newest score travels along the links. Each step is stored as one number per node, and
-    the steps are put side by side at the end.
+    Only the newest score travels along the links. The steps are put side by side at the end, for
+    which Spark reuses their shuffles.
     """
     score = 1 - damping + damping * F.sum(F.col("share") * F.col("score"))
-    steps = [scores]
+    # Spark would infer this filter for all steps but the last, and unequal steps are not reused.
+    links, steps = links.where(F.isnotnull("dst")), [scores]
     for _ in range(_STEPS_PER_BLEND):
-        sent = links.join(steps[0].toDF("src", "score"), "src")
-        steps.insert(0, materialize(sent.groupBy("dst").agg(score).toDF("node", "score")))
+        sent = join_summary(links, steps[0].toDF("src", "score"), "src")
+        steps.insert(0, sent.groupBy("dst").agg(score).toDF("node", "score"))
     aged = (step.withColumn("age", F.lit(name)) for step, name in zip(steps, _TRAIL))
     columns = (F.max(F.when(F.col("age") == name, F.col("score"))).alias(name) for name in _TRAIL)
     return reduce(DataFrame.union, aged).groupBy("node").agg(*columns)

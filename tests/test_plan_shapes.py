@@ -2,6 +2,7 @@
 
 import pytest
 
+from logspike.graphs import rank
 from logspike.operators.baseline import learn_baseline
 from logspike.operators.counts import all_counts, company_counts
 from logspike.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, join_summary
@@ -9,6 +10,7 @@ from logspike.plans import named_queries
 from logspike.rule import STANDARD_RULE
 from logspike.sources.tables import Tables
 from logspike.streaming.spikes import SpikeScreen
+from logspike.workspace import materialize
 from tests.builders import line, lines_frame
 
 FORBIDDEN = ("CartesianProduct", "NestedLoop", "Python", "Pandas")
@@ -70,6 +72,15 @@ def test_a_micro_batch_reads_only_its_slots_of_the_baseline(spark, inputs, plan_
     assert "BroadcastHashJoin" in plan and "BuildLeft" in plan
 
 
+def test_page_rank_takes_each_step_once_and_sends_one_score(spark, inputs, plan_of):
+    links = spark.range(99).selectExpr("id AS src", "id * 7 % 99 AS dst", "1D AS share")
+    scores = spark.range(99).selectExpr("id AS node", "1D AS score")
+    trail = rank._walk(materialize(links), materialize(scores), damping=0.85)
+    assert trail.toArrow().num_rows == 99
+    plan = plan_of(trail).partition("Initial Plan")[0]
+    assert plan.count("functions=[partial_sum(") == 8 and plan.count("[partial_max(") == 1
+
+
 def test_too_many_rows_are_not_broadcast(inputs, plan_of):
     joined = inputs.alerts.join(broadcast_if_few(inputs.companies, MAX_BROADCAST_ROWS + 1), "cik")
     assert "Broadcast" not in plan_of(joined)
