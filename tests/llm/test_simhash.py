@@ -103,8 +103,8 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 def test_deduplicating_shuffles_the_texts_once(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = corpus.plan(SimHash().deduplicate(odd_documents(spark)))
-    # The other shuffle by this key is that of the keys which stay.
-    assert plan.count("Exchange hashpartitioning(row#") == 2 and "partitioning(cast" not in plan
+    above_the_texts, _, scan = plan.partition("Scan")
+    assert "text#" in scan.splitlines()[0] and above_the_texts.count("Exchange") == 1
 
 
 def test_no_documents_make_no_groups(spark):
