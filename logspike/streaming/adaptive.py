@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logspike.functions import clock
 from logspike.operators.parsing import usable_requests
 from logspike.rule import STANDARD_RULE, TOLERANCE, AlertRule
 from logspike.schemas import BIGINT, DOUBLE, TIMESTAMP, schema
@@ -10,7 +11,6 @@ from logspike.sources.alert_tables import AlertTable
 from logspike.sources.versions import VersionedTable
 from logspike.streaming.runner import StreamJob, each_result
 from logspike.streaming.windows import closed_counts
-from logspike.workspace import cached
 
 ADAPTIVE_ALERTS = schema(stream_start=TIMESTAMP, cik=BIGINT, stream_count=BIGINT, level=DOUBLE)
 LEVELS = schema(cik=BIGINT, level=DOUBLE)
@@ -35,35 +35,61 @@ def adaptive_alert_job(
     def store_alerts(closed: DataFrame, batch_id: int) -> None:
         if levels.has_batch(batch_id):
             return
-        with cached(follow_levels(closed, levels.read(), rule, smoothing)) as followed:
-            table.append_new(followed.select("cik", F.inline("alerts")))
-            levels.publish(followed, batch_id)
+        moved, alerts = follow_levels(closed, levels.read(), rule, smoothing)
+        table.append_new(alerts)
+        levels.publish(moved, batch_id)
 
     return each_result(closed_counts(usable_requests(records), rule), store_alerts)
 
 
 def follow_levels(
     counts: DataFrame, levels: DataFrame, rule: AlertRule, smoothing: float
-) -> DataFrame:
-    """Each company's ``level`` after ``counts``, and the ``alerts`` raised on the way.
+) -> tuple[DataFrame, DataFrame]:
+    """Each company's level after ``counts``, and the alerts raised on the way.
 
     The first count sets the level. Each later one is judged, and then moves the level toward
-    itself by the share ``smoothing``. A company has one count per closed window whatever its
-    traffic: one per batch in steady running, and 288 per day of backlog.
+    itself by the share ``smoothing``. That step is linear, so a whole day moves any level by one
+    ``decay`` and one ``gain``. Only those are chained per company, which gives every day its
+    opening level. However long the backlog, no row holds more than one day's windows.
     """
 
-    def step(state: Column, window: Column) -> Column:
+    def moved(level: Column, window: Column) -> Column:
+        return F.coalesce((1 - smoothing) * level + smoothing * window.cnt, window.cnt)
+
+    def judged(state: Column, window: Column) -> Column:
         alert = F.struct(window.window_start, window.cnt, state.level)
         alerts = F.when(
             window.cnt - rule.factor * state.level > TOLERANCE,
             F.concat(state.alerts, F.array(alert).cast(_ALERT_LIST)),
         ).otherwise(state.alerts)
-        level = F.coalesce((1 - smoothing) * state.level + smoothing * window.cnt, window.cnt)
-        return F.struct(level.alias("level"), alerts.alias("alerts"))
+        return F.struct(moved(state.level, window).alias("level"), alerts.alias("alerts"))
 
-    series = counts.groupBy("cik").agg(
+    days = counts.groupBy("cik", clock.utc_date("window_start").alias("day")).agg(
         F.sort_array(F.collect_list(F.struct("window_start", "cnt"))).alias("windows")
     )
-    before = F.struct("level", F.array().cast(_ALERT_LIST).alias("alerts"))
-    after = F.coalesce(F.aggregate("windows", before, step), before)
-    return series.join(levels, "cik", "full").withColumn("after", after).select("cik", "after.*")
+    effect = F.struct(
+        "day",
+        F.col("windows")[0].cnt.alias("first_count"),
+        F.pow(1 - smoothing, F.size("windows")).alias("decay"),
+        F.aggregate("windows", F.lit(0.0), moved).alias("gain"),
+    )
+    trails = _level_trails(days.select("cik", effect.alias("effect")), levels)
+    openings = trails.select("cik", F.inline(F.arrays_zip("day", "level")))
+    opening = F.struct("level", F.array().cast(_ALERT_LIST).alias("alerts"))
+    raised = F.aggregate("windows", opening, judged).alerts
+    return (
+        trails.select("cik", F.element_at("level", -1).alias("level")),
+        days.join(openings, ["cik", "day"]).select("cik", F.inline(raised)),
+    )
+
+
+def _level_trails(effects: DataFrame, levels: DataFrame) -> DataFrame:
+    """Per company, lists of each ``day``, and of the ``level`` before each and after the last."""
+
+    def extended(trail: Column, effect: Column) -> Column:
+        before = F.coalesce(F.element_at(trail, -1), effect.first_count)
+        return F.array_append(trail, before * effect.decay + effect.gain)
+
+    chains = effects.groupBy("cik").agg(F.sort_array(F.collect_list("effect")).alias("effects"))
+    trail = F.aggregate(F.coalesce("effects", F.array()), F.array("level"), extended)
+    return chains.join(levels, "cik", "full").select("cik", "effects.day", trail.alias("level"))
