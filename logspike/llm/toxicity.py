@@ -43,6 +43,7 @@ class ToxicitySettings:
 
     A term is telling if it is ``min_lift`` times as common in toxic examples as in others, with a
     test statistic of ``min_keyness`` (10.83 is p = 0.001). With both at 0, every term is.
+    ``doubt`` is how many more votes are against a text that holds one such term, once.
 
     The model is fitted on a random sample of the labelled documents, of at most ``max_examples``
     texts with ``max_postings`` vector entries between them. ``calibration_examples`` of these are
@@ -50,6 +51,7 @@ class ToxicitySettings:
     """
 
     neighbours: int = 15
+    doubt: float = 8.0
     min_lift: float = 8.0
     min_keyness: float = 10.83
     max_terms: int = 50_000
@@ -66,22 +68,23 @@ class Voters:
     index: BlockMaxIndex
     doc_ids: np.ndarray
     labels: np.ndarray
-    neighbours: int
+    settings: ToxicitySettings
 
     def poll(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """The toxic share of the votes on a text, its nearest examples, and their cosines.
 
         A neighbour's vote weighs its squared cosine. One full vote is always against, so that a few
-        distant examples decide nothing.
+        distant examples decide nothing. A cosine cannot tell one stray term from a pile of insults,
+        so the ``doubt`` is against too, divided by the square of the text's damped term count.
         """
         weights = _tf_idf(counts, self.idf[terms])
         used = weights > 0
         if not used.any():
             return 0.0, np.empty(0, np.int64), np.empty(0)
         unit = weights[used] / np.linalg.norm(weights)
-        rows, cosines = nearest_rows(self.index, terms[used], unit, self.neighbours)
-        votes = cosines**2
-        return float(votes @ self.labels[rows] / (votes.sum() + 1)), rows, cosines
+        rows, cosines = nearest_rows(self.index, terms[used], unit, self.settings.neighbours)
+        votes, against = cosines**2, 1 + self.settings.doubt / _damped(counts[used]).sum() ** 2
+        return float(votes @ self.labels[rows] / (votes.sum() + against)), rows, cosines
 
 
 @dataclass(frozen=True)
@@ -153,7 +156,7 @@ def train_toxicity_model(
     def voters(without_fold: int) -> Voters:
         chosen = pc.list_element(vocabulary["telling"], without_fold).to_numpy()
         idf = vocabulary["idf"].to_numpy() * chosen
-        return matrix.voters(matrix.folds != without_fold, idf, settings.neighbours)
+        return matrix.voters(matrix.folds != without_fold, idf, settings)
 
     trials = np.arange(min(len(sample), settings.calibration_examples))
     shares = np.zeros(len(trials))
@@ -191,7 +194,7 @@ class _TermMatrix:
         start, end = np.searchsorted(self.rows, [row, row + 1])
         return self.terms[start:end], self.counts[start:end]
 
-    def voters(self, included: np.ndarray, idf: np.ndarray, neighbours: int) -> Voters:
+    def voters(self, included: np.ndarray, idf: np.ndarray, settings: ToxicitySettings) -> Voters:
         used = included[self.rows] & (idf[self.terms] > 0)
         rows, terms = self.rows[used], self.terms[used]
         weights = _tf_idf(self.counts[used], idf[terms])
@@ -204,7 +207,7 @@ class _TermMatrix:
         places = np.zeros(len(included), np.int64)
         places[members] = np.arange(len(members))
         index = build_index(places[rows], terms, weights, len(idf))
-        return Voters(idf, index, self.doc_ids[members], self.labels[members], neighbours)
+        return Voters(idf, index, self.doc_ids[members], self.labels[members], settings)
 
 
 def _terms() -> Column:
@@ -282,8 +285,12 @@ def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> Iterator[tuple[np.nda
         yield np.unique(own[own >= 0], return_counts=True)
 
 
+def _damped(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.log(counts)
+
+
 def _tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    return (1 + np.log(counts)) * idf
+    return _damped(counts) * idf
 
 
 def _platt_line(shares: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

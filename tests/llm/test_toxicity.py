@@ -85,6 +85,21 @@ def test_unseen_insults_are_found_with_evidence_even_at_the_end_of_a_long_text(s
             assert set(row["terms"]) & set(INSULTS) and row["neighbours"][0]["label"] == 1
 
 
+def test_one_stray_term_does_not_pass_for_a_pile_of_rare_insults(spark):
+    # Made-up insults, so many that two toxic texts seldom share more than one.
+    rare = [f"{insult}{number}" for insult in INSULTS for number in range(15)]
+    added = [3 if n % 8 == 0 else int(n % 32 == 1) for n in range(2000)]
+    random = Random("insults")
+    texts = [" ".join([prose(n, 20), *random.sample(rare, k)]) for n, k in enumerate(added)]
+    docs = documents(spark, texts)
+    labels = frame(spark, [(n, int(added[n] == 3)) for n in range(1400)], LABELS)
+    unseen = train_toxicity_model(docs, labels).score(docs).where("doc_id >= 1400")
+    scores = rows_of(unseen, "doc_id", "score")
+    strays, piles = (np.array([score for n, score in scores if added[n] == k]) for k in (1, 3))
+    assert (piles[:, None] > strays).mean() >= 0.9
+    assert np.median(strays) < 0.5 and (piles >= 0.5).mean() >= 0.9
+
+
 def test_odd_rows_are_harmless_and_their_columns_pass_through(spark, model):
     docs = odd_documents(spark, "score", "terms", "_verdict", "label")
     rows = records(model.score(docs))
@@ -112,5 +127,5 @@ def test_held_out_sample_documents_get_accurate_and_calibrated_scores(spark):
     held_out = queries.toxicity_scores(spark, folder).where("held_out")
     labels = queries.read_table(spark, folder, "labels")
     toxic, scores = np.array(rows_of(held_out.join(labels, "doc_id"), "toxic", "score")).T
-    assert toxic[scores >= 0.5].mean() >= 0.85 and (scores[toxic == 1] >= 0.5).mean() >= 0.75
+    assert toxic[scores >= 0.5].mean() >= 0.95 and (scores[toxic == 1] >= 0.5).mean() >= 0.87
     assert scores.mean() == pytest.approx(toxic.mean(), abs=0.02)
