@@ -3,8 +3,10 @@
 Joining sets on a shared item costs the square of that item's crowd: a site-wide window, or a robot,
 is shared by all companies. So candidates come from two searches, which together lose no pair.
 
-1. *Lookups.* Sets meet at their uncrowded items, which costs a bounded amount per item. A pair is a
-   candidate if what it shares there, with all the crowded items that it might share, is enough.
+1. *Lookups.* Sets meet at their uncrowded items. A pair is a candidate if what it shares there,
+   with all the crowded items that it might share, is enough. Where sets grow in number and items
+   don't, as with windows, meetings far outnumber members. They are then counted inside tasks
+   instead of being shuffled (see :mod:`logspike.operators.tiles`).
 2. *Signatures.* Any other pair must qualify on crowded items alone. Order these from rare to
    common. The pair's first two shared items make a signature, and their places bound its overlap
    (Xiao et al., 2008). Sets of the same signature, size and bound form a class. Classes are
@@ -24,10 +26,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logspike.operators.joins import join_summary
+from logspike.operators.tiles import count_bands, tiled_pairs
 from logspike.workspace import materialize
 
-# An item of more sets than this is crowded.
+# An item of more sets than this is crowded. The limit rises in step with the mean crowd once that
+# is above the usual one, so that ordinary items never count as crowded.
 SMALL_CROWD = 64
+_USUAL_CROWD = 8
 
 _BLOCK_ROWS = 512
 _CLASS_BLOCKS = 64
@@ -59,11 +64,14 @@ def shared_entries(members: DataFrame, min_size: int = 1) -> DataFrame:
     """The members whose item has a ``crowd`` of several sets, each with figures of its own set.
 
     These are its ``size``, its number of ``crowded`` items, and whether it ``signs`` those.
+    ``is_crowded`` says whether the member's own item is one of them.
     """
     members = materialize(members)
     crowds = members.groupBy("item").agg(F.count("*").alias("crowd"))
-    counted = join_summary(members, crowds, "item")
-    crowded, lookups = F.count_if(_is_crowded()), F.sum(F.when(_is_crowded(), F.col("crowd")))
+    mean_crowd = crowds.agg(F.zeroifnull(F.avg("crowd"))).first()[0]
+    is_crowded = F.col("crowd") > SMALL_CROWD * max(1, mean_crowd / _USUAL_CROWD)
+    counted = join_summary(members, crowds, "item").withColumn("is_crowded", is_crowded)
+    crowded, lookups = F.count_if(is_crowded), F.sum(F.when(is_crowded, F.col("crowd")))
     sets = counted.groupBy("owner").agg(
         F.count("*").alias("size"),
         crowded.alias("crowded"),
@@ -82,8 +90,9 @@ def candidate_pairs(entries: DataFrame, threshold: Fraction, min_groups: int) ->
     return _by_lookup(entries, threshold, min_groups).union(by_signature).distinct()
 
 
-def _is_crowded(crowd: str = "crowd") -> Column:
-    return F.col(crowd) > SMALL_CROWD
+def _searches() -> Column:
+    """Whether a set looks up the other holders of this item."""
+    return ~F.col("is_crowded") | ~F.col("signs")
 
 
 def _is_enough(overlap: Column, threshold: Fraction) -> Column:
@@ -104,10 +113,22 @@ def _each_block(among: str) -> Column:
 
 def _by_lookup(entries: DataFrame, threshold: Fraction, min_groups: int) -> DataFrame:
     """The candidates that share an uncrowded item, or of which a set does not sign."""
-    searching = entries.where(~_is_crowded() | ~F.col("signs")).select("*", _each_block("crowd"))
+    met = F.zeroifnull(F.sum(F.when(_searches(), (F.col("crowd") - 1) / 2)))
+    members, meetings = entries.agg(F.count("*"), met).first()
+    bands = count_bands(members)
+    if meetings <= members * bands:
+        return _joined_pairs(entries, threshold, min_groups)
+    unseen = F.when(F.col("signs"), F.col("crowded")).otherwise(0)
+    marked = entries.withColumns({"searches": _searches(), "unseen": unseen})
+    return tiled_pairs(marked, bands, threshold, min_groups)
+
+
+def _joined_pairs(entries: DataFrame, threshold: Fraction, min_groups: int) -> DataFrame:
+    """The lookups as a join, which shuffles up to one row for each meeting."""
+    searching = entries.where(_searches()).select("*", _each_block("crowd"))
     found = entries.select("*", _block("owner", "crowd")).hint("shuffle_merge")
     in_order = F.col("a.owner") < F.col("b.owner")
-    once = in_order | (_is_crowded("b.crowd") & F.col("b.signs"))
+    once = in_order | (F.col("b.is_crowded") & F.col("b.signs"))
     pair = [
         F.when(in_order, F.col(f"{side}.{name}"))
         .otherwise(F.col(f"{other}.{name}"))
@@ -144,7 +165,7 @@ def _signatures(entries: DataFrame, threshold: Fraction, min_groups: int) -> Dat
         return F.col(overlap) * threshold.denominator >= F.col("size") * threshold.numerator
 
     placed = (
-        entries.where(_is_crowded() & F.col("signs") & suffices("crowded"))
+        entries.where(F.col("is_crowded") & F.col("signs") & suffices("crowded"))
         .withColumn("left_in_group", F.row_number().over(in_group))
         .withColumn("items_left", F.row_number().over(in_set))
         .withColumn("groups_left", F.count_if(F.col("left_in_group") == 1).over(in_set))

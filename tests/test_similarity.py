@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from logspike.operators import similarity
+from logspike.operators import similarity, tiles
 from logspike.operators.similarity import candidate_pairs, shared_entries, similar_sets
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
@@ -91,3 +91,25 @@ def test_items_of_every_set_leave_few_candidates(spark, sets, threshold, group_w
     candidates = rows_of(candidate_pairs(shared_entries(members), threshold, min_groups=3))
     assert set(candidates) >= {pair[:4] for pair in expected}
     assert len(candidates) <= members.count() + len(expected) < len(sets) ** 2 / 10
+
+
+@pytest.mark.parametrize("crowded_above", [3, 64])
+def test_no_pair_is_lost_when_meetings_are_counted_in_tiles(spark, monkeypatch, crowded_above):
+    monkeypatch.setattr(similarity, "SMALL_CROWD", crowded_above)
+    monkeypatch.setattr(tiles, "_MIN_BANDS", 2)
+    monkeypatch.setattr(tiles, "_BATCH_MEETINGS", 50)
+    monkeypatch.delattr(similarity, "_joined_pairs")
+    large = {owner: set(Random(-owner).sample(range(400), 150)) for owner in range(-25, -5)}
+    sets = dict(sorted((sets_with_crowds(seed=5) | large | {500: large[-9]}).items()))
+    texts = ("owner", "string(item) AS item", "string(group) AS group")
+    members = members_of(spark, sets, 4).selectExpr(*texts)
+    found = similar_sets(members, Fraction(1, 10), min_groups=3)
+    assert_rows(found, similar_pairs(sets, Fraction(1, 10), 4, 3))
+
+
+def test_many_sets_of_few_items_leave_only_similar_pairs_to_compare(spark):
+    random = Random(1)
+    sets = {owner: set(random.sample(range(100), 8)) for owner in range(1000)}
+    expected = [pair[:4] for pair in similar_pairs(sets, Fraction(1, 20), 10, min_groups=3)]
+    entries = shared_entries(members_of(spark, sets, 10))
+    assert_rows(candidate_pairs(entries, Fraction(1, 20), min_groups=3), expected)
