@@ -17,6 +17,9 @@ from logspike.workspace import materialize
 
 _ALERT = ("stream_start", "cik", "stream_count")
 
+# The windows, of all lengths together, that one task of a sweep sorts and sums in memory.
+_WINDOWS_PER_TASK = 1_000_000
+
 
 def above_slot_mean(
     live: DataFrame,
@@ -191,16 +194,24 @@ def backtest(
 
 
 def sweep_thresholds(
-    live: DataFrame, history: DataFrame, lengths: Sequence[int], factors: Sequence[int]
+    live: DataFrame,
+    history: DataFrame,
+    lengths: Sequence[int],
+    factors: Sequence[int],
+    rows: int | None = None,
 ) -> DataFrame:
     """How many alerts each window length and factor would raise; one row per combination.
 
     The counts must be of a window that divides all ``lengths``. They are read once, and all
-    factors are tried side by side as columns.
+    factors are tried side by side as columns. ``rows`` is about how many counts there are, and
+    sets the number of tasks. Without it, they are read once more to count them.
     """
+    rows = live.count() + history.count() if rows is None else rows
+    cores = live.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(rows * len(lengths) / _WINDOWS_PER_TASK))
     hits = (F.count_if(F.col("live") > factor * F.col("usual")) for factor in factors)
     per_company = (
-        _compare_at_lengths(live, history, lengths)
+        _compare_at_lengths(live, history, lengths, tasks)
         .groupBy("window_seconds", "cik")
         .agg(
             F.count("*").alias("windows"),
@@ -221,11 +232,14 @@ def sweep_thresholds(
     )
 
 
-def _compare_at_lengths(live: DataFrame, history: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def _compare_at_lengths(
+    live: DataFrame, history: DataFrame, lengths: Sequence[int], tasks: int
+) -> DataFrame:
     """The ``live`` and the ``usual`` count of each live window of each length.
 
     No slot crosses the border of a ``block`` of the day that all lengths divide. So one shuffle
     by company and block serves every length, and blocks without live traffic are left out early.
+    Spark would size its ``tasks`` by the packed counts, a small part of what they take in memory.
     """
     for length in lengths:
         check_window(length)
@@ -236,6 +250,7 @@ def _compare_at_lengths(live: DataFrame, history: DataFrame, lengths: Sequence[i
     start = clock.window_start("window_start", F.col("window_seconds")).alias("window_start")
     windows = (
         both.withColumn("block", block)
+        .repartition(tasks, "cik", "block")
         .withColumn("is_live", F.count("live").over(Window.partitionBy("cik", "block")) > 0)
         .where("is_live")
         .select("*", _each_length(lengths))

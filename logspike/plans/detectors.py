@@ -40,7 +40,8 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How many alerts each of several window lengths and factors would raise."""
     tables, finest = Tables(spark, folder), min(WINDOWS_TRIED)
     live, history = company_counts(tables.topic, finest), company_counts(tables.archive, finest)
-    return detectors.sweep_thresholds(live, history, WINDOWS_TRIED, FACTORS_TRIED)
+    lines = tables.topic.count() + tables.archive.count()
+    return detectors.sweep_thresholds(live, history, WINDOWS_TRIED, FACTORS_TRIED, rows=lines)
 
 
 def weekday_alerts(spark: SparkSession, folder: str) -> DataFrame:
