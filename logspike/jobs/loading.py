@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logspike.operators.companies import clean_companies, rejected_companies
 from logspike.operators.quality import triage_lines
-from logspike.sources.files import read_like
+from logspike.sources.files import read_like, write_folders
 from logspike.sources.versions import VersionedTable
 
 
@@ -25,7 +25,7 @@ def load_archive(lines: DataFrame, folder: str) -> Loaded:
     Raises unless the three add up to the input; those counts come from Parquet's footers.
     """
     triaged = triage_lines(lines)
-    triaged.write.partitionBy("verdict").parquet(folder)
+    write_folders(triaged, "verdict", folder)
     stored = read_like(triaged, folder)
 
     written, read = dict(stored.groupBy("verdict").count().collect()), lines.count()
