@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logspike.functions import clock
 from logspike.schemas import BIGINT, DATE, REQUESTS, schema
+from logspike.sources.files import write_folders
 
 EVENT_DATE = "event_date"
 
@@ -15,7 +16,7 @@ def with_event_date(requests: DataFrame) -> DataFrame:
 
 def write_requests(requests: DataFrame, path: str) -> None:
     """Store requests as a new table. Logs come in rough time order, so nothing is shuffled."""
-    with_event_date(requests).write.partitionBy(EVENT_DATE).parquet(path)
+    write_folders(with_event_date(requests), EVENT_DATE, path)
 
 
 def read_requests(spark: SparkSession, path: str, id_column: str) -> DataFrame:

@@ -1,9 +1,14 @@
 """Parsed lines go straight to their folders, instead of piling up in a task's memory."""
 
+from datetime import timedelta
+
 import pytest
 
 from logspike.jobs.loading import load_archive
-from tests.builders import HEADER, line, lines_frame
+from logspike.operators.parsing import parse_requests
+from logspike.sources.requests import EVENT_DATE, read_requests, write_requests
+from tests.builders import HEADER, at, line, lines_frame
+from tests.compare import assert_rows
 
 
 @pytest.fixture
@@ -28,3 +33,13 @@ def test_lines_are_quarantined_without_a_sort(spark, tmp_path, write_plan):
     assert "Sort" not in write_plan(f"{tmp_path}/lines")
     assert (loaded.clean.count(), loaded.quarantine.count()) == (20, 20)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+@pytest.mark.parametrize("days", [3, 70])
+def test_requests_are_filed_by_day_without_a_planned_sort(spark, tmp_path, write_plan, days):
+    times = [at("10:00:00") + timedelta(days=day) for day in range(days)] * 2
+    lines, path = lines_frame(spark, [*map(line, times), ""]).coalesce(1), f"{tmp_path}/requests"
+    write_requests(parse_requests(lines, keep=["line_id"]), path)
+    assert "Sort" not in write_plan(path)
+    filed = read_requests(spark, path, "line_id").select("line_id", EVENT_DATE)
+    assert_rows(filed, list(enumerate([*(time.date() for time in times), None])))
