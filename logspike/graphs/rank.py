@@ -5,6 +5,9 @@ that score drain away, and the result is scaled to a sum of 1 at the end.
 
 Plain steps converge slowly wherever a few nodes only lead to each other. After every few steps,
 the walk goes on from the blend of them that changes least (reduced rank extrapolation).
+
+Every join is told to shuffle. Spark would broadcast any scores that are just small enough, and so
+send all of them through the driver again at each step.
 """
 
 from collections.abc import Sequence
@@ -36,13 +39,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     scores, change = nodes.select("node", F.lit(1.0).alias("score")), float("inf")
     while change > tolerance:
         scores, total, change = _extrapolate(materialize(_walk(links, scores, damping)))
-    return nodes.join(scores, "node").withColumn("score", F.col("score") / F.lit(total))
+    scored = nodes.hint("shuffle_merge").join(scores, "node")
+    return scored.withColumn("score", F.col("score") / F.lit(total))
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each edge's ``share`` of its source's score, and a link of each node to itself with none."""
     share = (F.col("weight") / F.col("weight_out")).alias("share")
-    outgoing = edges.join(nodes.withColumnRenamed("node", "src"), "src").select("src", "dst", share)
+    sources = nodes.withColumnRenamed("node", "src").hint("shuffle_merge")
+    outgoing = edges.join(sources, "src").select("src", "dst", share)
     return outgoing.union(nodes.select("node", "node", F.lit(0.0)))
 
 
@@ -56,7 +61,7 @@ def _walk(links: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
     # Spark would infer this filter for all steps but the last, and unequal steps are not reused.
     links, steps = links.where(F.isnotnull("dst")), [scores]
     for _ in range(_STEPS_PER_BLEND):
-        sent = join_summary(links, steps[0].toDF("src", "score"), "src")
+        sent = join_summary(links.hint("shuffle_merge"), steps[0].toDF("src", "score"), "src")
         steps.insert(0, sent.groupBy("dst").agg(score).toDF("node", "score"))
     aged = (step.withColumn("age", F.lit(name)) for step, name in zip(steps, _TRAIL))
     columns = (F.max(F.when(F.col("age") == name, F.col("score"))).alias(name) for name in _TRAIL)

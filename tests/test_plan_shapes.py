@@ -81,6 +81,14 @@ def test_page_rank_takes_each_step_once_and_sends_one_score(spark, inputs, plan_
     assert plan.count("functions=[partial_sum(") == 8 and plan.count("[partial_max(") == 1
 
 
+def test_page_rank_sends_no_scores_through_the_driver(spark, plan_of):
+    links = spark.range(99).selectExpr("id AS src", "id * 7 % 99 AS dst", "1D AS share")
+    scores = spark.range(99).selectExpr("id AS node", "1D AS score")
+    trail = rank._walk(materialize(links), materialize(scores), damping=0.85)
+    assert trail.toArrow().num_rows == 99
+    assert "Broadcast" not in plan_of(trail)
+
+
 def test_too_many_rows_are_not_broadcast(inputs, plan_of):
     joined = inputs.alerts.join(broadcast_if_few(inputs.companies, MAX_BROADCAST_ROWS + 1), "cik")
     assert "Broadcast" not in plan_of(joined)
