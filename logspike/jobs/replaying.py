@@ -1,6 +1,9 @@
 """Run archived log files through the topic and the live alert job, as a rehearsal or a rebuild."""
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.schemas import ALERTS, STRING, schema
@@ -10,6 +13,8 @@ from logspike.streaming.spikes import spike_alert_job
 
 REPLAYED_ALERTS = schema(*ALERTS, file_name=STRING)
 
+_LINES_PER_TASK = 1_000_000
+
 
 def replay_files(
     lines: DataFrame,
@@ -28,9 +33,21 @@ def replay_files(
     records, last_file = topic.stream(spark), topic.last_file(spark)
     labelled = LabelledAlerts(table, "file_name", last_file)
     waiting = lines if last_file is None else lines.where(lines.file_name > last_file)
-    with spike_alert_job(records, baseline, labelled, rule).stepping(checkpoint) as catch_up:
+    job = spike_alert_job(records, baseline, labelled, rule)
+    with job.stepping(checkpoint, _tasks_per_file(lines)) as catch_up:
         catch_up()
         for file_name, publish in topic.stage_files(waiting):
             labelled.label = file_name
             publish()
             catch_up()
+
+
+def _tasks_per_file(lines: DataFrame) -> int:
+    """Enough tasks for all cores and for the largest file.
+
+    The session's partitions suit a whole archive. Each would cost several tasks for every single
+    file, and each task reports to the driver, however little it had to do.
+    """
+    largest = lines.groupBy("file_name").count().agg(F.zeroifnull(F.max("count"))).first()[0]
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(largest / _LINES_PER_TASK))

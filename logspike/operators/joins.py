@@ -1,6 +1,6 @@
 """Help for joins in which one key may hold much of the data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A few tens of megabytes, for rows of a few numbers.
@@ -12,6 +12,19 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
+def likely_matches(rows: DataFrame, others: DataFrame, key: list[Column], words: int) -> DataFrame:
+    """The ``rows`` whose ``key`` is among those of the ``others``, and some more by chance.
+
+    However many the others are, only a bitmap of their hashes is broadcast, in 64-bit ``words``.
+    """
+    hashed = F.xxhash64(*key)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(words)), hashed.bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = others.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    is_set = (word == F.col("word")) & (F.getbit("bits", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``summary`` that was aggregated by ``key``, splitting any hot key.
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logspike.session import default_settings
+from logspike.session import default_settings, partitions_at_most
 from logspike.sources.files import empty_table, make_folder
 from logspike.workspace import cached
 
@@ -34,9 +34,13 @@ class StreamJob:
         return query
 
     @contextmanager
-    def stepping(self, checkpoint: str) -> Iterator[Callable[[], None]]:
-        """Keep running inside the block. What it yields waits until all arrivals are handled."""
-        query = self.start(checkpoint, "0 seconds")
+    def stepping(self, checkpoint: str, tasks: int | None = None) -> Iterator[Callable[[], None]]:
+        """Keep running inside the block. What it yields waits until all arrivals are handled.
+
+        A new checkpoint deals its state to no more than ``tasks`` partitions.
+        """
+        with default_settings(self.spark), partitions_at_most(self.spark, tasks):
+            query = self.start(checkpoint, "0 seconds")
 
         def catch_up() -> None:
             # The first wait can end on a look at the source that began before the last arrival.

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logspike.operators.alerts import as_alerts, baseline_slot, spiking_windows
-from logspike.operators.joins import broadcast_if_few
+from logspike.operators.joins import likely_matches
 from logspike.operators.parsing import usable_requests
 from logspike.rule import STANDARD_RULE, AlertRule
 from logspike.sources.alert_tables import AlertTable
 from logspike.streaming.runner import StreamJob, each_result
 from logspike.streaming.windows import closed_counts, closed_distinct_counts
 
+# Every micro-batch sends its own broadcast through the driver, so each must stay small.
+_BROADCAST_ROWS = 16_384
+
 
 def spike_alert_job(
     records: DataFrame, baseline: DataFrame, table: AlertTable, rule: AlertRule = STANDARD_RULE
@@ -61,7 +64,8 @@ class SpikeScreen:
 
     A stream-static join would scan and shuffle the baseline on every trigger. Here, counts too
     low for even the lowest threshold go first. Most batches then need no baseline at all, and the
-    others read only their own slots of it.
+    others read only their own slots of it. A batch too large to broadcast is shuffled, with just
+    the baseline's rows that are likely to match it.
     """
 
     def __init__(self, baseline: DataFrame, rule: AlertRule) -> None:
@@ -82,4 +86,8 @@ class SpikeScreen:
         if rows == 0:
             return None
         in_slots = self._baseline.where(F.col("start_time").between(first, last))
-        return spiking_windows(broadcast_if_few(suspects, rows), in_slots, self._rule)
+        if rows <= _BROADCAST_ROWS:
+            return spiking_windows(F.broadcast(suspects), in_slots, self._rule)
+        key = [F.col("start_time"), F.col("cik").cast("long")]
+        likely = likely_matches(in_slots, suspects.select(start_time, "cik"), key, _BROADCAST_ROWS)
+        return spiking_windows(suspects.hint("shuffle_merge"), likely, self._rule)
