@@ -6,7 +6,8 @@ is shared by all companies. So candidates come from two searches, which together
 1. *Lookups.* Sets meet at their uncrowded items. A pair is a candidate if what it shares there,
    with all the crowded items that it might share, is enough. Where sets grow in number and items
    don't, as with windows, meetings far outnumber members. They are then counted inside tasks
-   instead of being shuffled (see :mod:`logspike.operators.tiles`).
+   instead of being shuffled, and the same tasks finish the pairs that they find (see
+   :mod:`logspike.operators.tiles`).
 2. *Signatures.* Any other pair must qualify on crowded items alone. Order these from rare to
    common. The pair's first two shared items make a signature, and their places bound its overlap
    (Xiao et al., 2008). Sets of the same signature, size and bound form a class. Classes are
@@ -54,7 +55,7 @@ def similar_sets(
     entries = shared_entries(members, min_size)
     shared = F.col("shared_items")
     return (
-        _compare(candidate_pairs(entries, threshold, min_groups), entries)
+        _overlaps(entries, threshold, min_groups)
         .where((F.col("shared_groups") >= min_groups) & _is_enough(shared, threshold))
         .withColumn("similarity", shared / (F.col("size_a") + F.col("size_b") - shared))
     )
@@ -83,13 +84,20 @@ def shared_entries(members: DataFrame, min_size: int = 1) -> DataFrame:
 
 def candidate_pairs(entries: DataFrame, threshold: Fraction, min_groups: int) -> DataFrame:
     """The owners and sizes of the pairs that no bound rules out, from :func:`shared_entries`."""
-    if min_groups < 2:
-        raise ValueError("the search relies on pairs sharing at least two groups")
-    signatures = _signatures(entries, threshold, min_groups)
-    by_signature = _by_signature(materialize(signatures), threshold)
+    by_signature = _by_signature(entries, threshold, min_groups)
     return _by_lookup(entries, threshold, min_groups).union(by_signature).distinct()
 
 
+def _overlaps(entries: DataFrame, threshold: Fraction, min_groups: int) -> DataFrame:
+    """Each candidate once, with its ``shared_items`` and ``shared_groups``."""
+    if bands := _tile_bands(entries):
+        signed = _compare(_by_signature(entries, threshold, min_groups).distinct(), entries)
+        # Sets that share an uncrowded item meet in a tile, which gives out their pair itself.
+        unmet = signed.where("all_crowded").drop("all_crowded")
+        return _tiled_pairs(entries, bands, threshold, min_groups).unionByName(unmet)
+    return _compare(candidate_pairs(entries, threshold, min_groups), entries).drop("all_crowded")
+
+
 def _searches() -> Column:
     """Whether a set looks up the other holders of this item."""
     return ~F.col("is_crowded") | ~F.col("signs")
@@ -113,11 +121,21 @@ def _each_block(among: str) -> Column:
 
 def _by_lookup(entries: DataFrame, threshold: Fraction, min_groups: int) -> DataFrame:
     """The candidates that share an uncrowded item, or of which a set does not sign."""
+    if bands := _tile_bands(entries):
+        return _tiled_pairs(entries, bands, threshold, min_groups).select(_PAIR)
+    return _joined_pairs(entries, threshold, min_groups)
+
+
+def _tile_bands(entries: DataFrame) -> int | None:
+    """The number of bands for tiles, if their copies are fewer than the meetings of a join."""
     met = F.zeroifnull(F.sum(F.when(_searches(), (F.col("crowd") - 1) / 2)))
     members, meetings = entries.agg(F.count("*"), met).first()
     bands = count_bands(members)
-    if meetings <= members * bands:
-        return _joined_pairs(entries, threshold, min_groups)
+    return bands if meetings > members * bands else None
+
+
+def _tiled_pairs(entries: DataFrame, bands: int, threshold: Fraction, min_groups: int) -> DataFrame:
+    """The lookups in tiles, which also count all that each pair shares."""
     unseen = F.when(F.col("signs"), F.col("crowded")).otherwise(0)
     marked = entries.withColumns({"searches": _searches(), "unseen": unseen})
     return tiled_pairs(marked, bands, threshold, min_groups)
@@ -193,8 +211,11 @@ def _signatures(entries: DataFrame, threshold: Fraction, min_groups: int) -> Dat
     )
 
 
-def _by_signature(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+def _by_signature(entries: DataFrame, threshold: Fraction, min_groups: int) -> DataFrame:
     """The candidates that might qualify on crowded items alone."""
+    if min_groups < 2:
+        raise ValueError("the search relies on pairs sharing at least two groups")
+    signatures = materialize(_signatures(entries, threshold, min_groups))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumnsRenamed({column: f"{column}_{name}" for column in rows.columns[1:]})
@@ -218,16 +239,24 @@ def _by_signature(signatures: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _compare(candidates: DataFrame, entries: DataFrame) -> DataFrame:
-    """Count what each pair shares, by looking up the smaller set's items in the larger."""
+    """Count what each pair shares, by looking up the smaller set's items in the larger.
+
+    ``all_crowded`` says that the pair shares no other items than crowded ones.
+    """
     a_is_smaller = F.col("size_a") <= F.col("size_b")
     smaller = F.when(a_is_smaller, F.col("owner_a")).otherwise(F.col("owner_b"))
     larger = F.when(a_is_smaller, F.col("owner_b")).otherwise(F.col("owner_a"))
+    items = entries.select("owner", "item", "group", "is_crowded", _block("item", "size"))
     return (
         candidates.withColumns({"owner": smaller, "size": F.least("size_a", "size_b")})
         .select("*", _each_block("size"))
-        .join(entries.select("owner", "item", "group", _block("item", "size")), ["owner", "block"])
+        .join(items, ["owner", "block"])
         .withColumn("owner", larger)
         .join(entries, ["owner", "item"], "left_semi")
         .groupBy(_PAIR)
-        .agg(F.count("*").alias("shared_items"), F.count_distinct("group").alias("shared_groups"))
+        .agg(
+            F.count("*").alias("shared_items"),
+            F.count_distinct("group").alias("shared_groups"),
+            F.every("is_crowded").alias("all_crowded"),
+        )
     )

@@ -2,7 +2,7 @@
 
 The sets are dealt into bands, and every two bands make a tile, which is one task. A member is
 shuffled once per band, however many sets hold its item. A task counts a batch of meetings at a
-time, and gives out only the pairs that can still be similar.
+time. It holds its sets whole, so it gives out finished pairs, which need no further shuffle.
 """
 
 import math
@@ -19,6 +19,8 @@ _BAND_ROWS = 2_000_000
 _BATCH_MEETINGS = 1 << 17
 _ROW_BITS = 32
 
+_Arrays = tuple[np.ndarray, ...]
+
 
 def count_bands(members: int) -> int:
     """Enough bands to keep many cores busy, and to let any two fit in one task's memory."""
@@ -26,10 +28,13 @@ def count_bands(members: int) -> int:
 
 
 def tiled_pairs(members: DataFrame, bands: int, threshold: Fraction, min_groups: int) -> DataFrame:
-    """``owner_a`` < ``owner_b``, ``size_a`` and ``size_b`` of the sets that meet often enough.
+    """The similar pairs among the sets that meet, with exact counts of what they share.
 
     ``members`` has an ``owner``, ``item`` and ``group``. Two sets meet at an item of both for which
     either ``searches``. Of a set's ``size``, ``unseen`` items may be shared without a meeting.
+
+    Returns ``owner_a`` < ``owner_b``, ``size_a``, ``size_b``, ``shared_items`` and
+    ``shared_groups``.
     """
     band, other = F.pmod(F.xxhash64("owner"), F.lit(bands)), F.col("other")
     low, high = F.least(band, other), F.greatest(band, other)
@@ -39,16 +44,29 @@ def tiled_pairs(members: DataFrame, bands: int, threshold: Fraction, min_groups:
         (band == low).alias("left"),
         (band == high).alias("right"),
     )
-    layout = members.select(*(F.col(c).alias(f"{c}_{s}") for c in ("owner", "size") for s in "ab"))
+    counts = ("shared_items", "shared_groups")
+    layout = members.select(
+        *(F.col(c).alias(f"{c}_{s}") for c in ("owner", "size") for s in "ab"),
+        *(F.lit(0).cast("long").alias(name) for name in counts),
+    )
     names, batch_meetings = layout.columns, _BATCH_MEETINGS
 
     # These functions are local so that Spark ships them: executors need not have this package.
     def codes(column: pa.ChunkedArray) -> np.ndarray:
-        return column.combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        """A number from 0 for each distinct value, and -1 for null."""
+        return column.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+
+    def runs(values: np.ndarray) -> list[np.ndarray]:
+        """The positions of each run of equal values."""
+        return np.split(np.arange(len(values)), np.flatnonzero(np.diff(values)) + 1)
+
+    def ranges(first: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """``length`` consecutive positions from each ``first``, end to end."""
+        return np.repeat(first + length - length.cumsum(), length) + np.arange(length.sum())
 
-    def meetings(tile: pa.Table, owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def meetings(tile: pa.Table, owner: np.ndarray, item: np.ndarray) -> Iterator[_Arrays]:
         """Batches of right owners and the left rows they meet, sorted. No left set is cut."""
-        searches, item = tile["searches"].to_numpy(), 2 * codes(tile["item"]).astype(np.int64)
+        searches, item = tile["searches"].to_numpy(), 2 * item.astype(np.int64)
         left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
         # Among the holders of an item, those that search for it come first.
         place = item[right] + ~searches[right]
@@ -57,39 +75,63 @@ def tiled_pairs(members: DataFrame, bands: int, threshold: Fraction, min_groups:
         first = bounds[item[left]]
         found = bounds[item[left] + 1 + searches[left]] - first
         before = found.cumsum() - found
-        batch = before[np.searchsorted(owner[left], owner[left])] // batch_meetings
-        for rows in np.split(np.arange(len(left)), np.flatnonzero(np.diff(batch)) + 1):
-            if total := found[rows].sum():
-                shift = np.repeat(first[rows] - before[rows] + before[rows[0]], found[rows])
-                met = holders[shift + np.arange(total)] | np.repeat(left[rows], found[rows])
+        for rows in runs(before[np.searchsorted(owner[left], owner[left])] // batch_meetings):
+            if found[rows].any():
+                met = holders[ranges(first[rows], found[rows])] | np.repeat(left[rows], found[rows])
                 met.sort()
                 yield met >> _ROW_BITS, met & ((1 << _ROW_BITS) - 1)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
         owner, group = codes(tile["owner"]), codes(tile["group"])
-        order = np.argsort(owner.astype(np.int64) << _ROW_BITS | group)
+        order = np.argsort((owner.astype(np.int64) << _ROW_BITS) + group)
         tile, owner, group = tile.drop_columns("group").take(order), owner[order], group[order]
-        sets = tile.take(np.flatnonzero(np.diff(owner, prepend=-1)))
+        item, length = codes(tile["item"]), np.bincount(owner)
+        held = np.sort(owner.astype(np.int64) << _ROW_BITS | item)
+        first = length.cumsum() - length
+        sets = tile.take(first)
         size, unseen, is_left = (sets[name].to_numpy() for name in ("size", "unseen", "left"))
-        for b, row in meetings(tile, owner):
+
+        def similar(b: np.ndarray, row: np.ndarray, whole: bool) -> _Arrays:
+            """The pairs that these shared rows leave possible: ends, counts and items in doubt."""
             a, shared_group = owner[row], group[row]
             new_pair = np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]), True]
-            new_group = new_pair | np.r_[True, shared_group[1:] != shared_group[:-1], True]
+            new_group = new_pair[:-1] | np.r_[True, shared_group[1:] != shared_group[:-1]]
             cuts = np.flatnonzero(new_pair)
+            groups = np.diff(np.r_[False, new_group & (shared_group >= 0)].cumsum()[cuts])
             a, b = a[cuts[:-1]], b[cuts[:-1]]
-            further = np.minimum(unseen[a], unseen[b])
-            at = np.flatnonzero(np.diff(new_group.cumsum()[cuts]) + further >= min_groups)
-            a, b, overlap = a[at], b[at], cuts[at + 1] - cuts[at] + further[at]
-            overlap = np.minimum(overlap, np.minimum(size[a], size[b]))
+            further = np.zeros_like(a) if whole else np.minimum(unseen[a], unseen[b])
+            at = np.flatnonzero(groups + further >= min_groups)
+            a, b, items = a[at], b[at], cuts[at + 1] - cuts[at]
+            overlap = np.minimum(items + further[at], np.minimum(size[a], size[b]))
             union_size = size[a] + size[b] - overlap
             enough = overlap * threshold.denominator >= union_size * threshold.numerator
             # Within one band, a set meets itself, and every pair meets both ways round.
-            if (kept := enough & ((a < b) | ~is_left[b])).any():
-                pairs = [sets[name].take(end[kept]) for name in ("owner", "size") for end in (a, b)]
-                yield from pa.table(pairs, names).to_batches()
+            kept = enough & ((a < b) | ~is_left[b])
+            return a[kept], b[kept], items[kept], groups[at[kept]], further[at[kept]]
+
+        def recount(a: np.ndarray, b: np.ndarray) -> _Arrays:
+            """Settle pairs by looking up all the items of one set in the other."""
+            row, b = ranges(first[a], length[a]), np.repeat(b, length[a])
+            wanted = b << _ROW_BITS | item[row]
+            shared = held.take(np.searchsorted(held, wanted), mode="clip") == wanted
+            return similar(b[shared], row[shared], whole=True)[:-1]
+
+        def finished() -> Iterator[_Arrays]:
+            for met in meetings(tile, owner, item):
+                *pairs, further = similar(*met, whole=False)
+                yield tuple(column[further == 0] for column in pairs)
+                if further.any():
+                    a, b = (end[further > 0] for end in pairs[:2])
+                    for at in runs(length[a].cumsum() // batch_meetings):
+                        yield recount(a[at], b[at])
+
+        for a, b, *shared in finished():
+            if len(a):
+                ends = [sets[name].take(end) for name in ("owner", "size") for end in (a, b)]
+                yield from pa.table(ends + shared, names).to_batches()
 
     tiles = copies.repartitionById(bands * (bands + 1) // 2, "tile").groupBy("tile")
     a, b = (F.struct(*(F.col(f"{c}_{s}").alias(c) for c in ("owner", "size"))) for s in "ab")
     ends = (end[name] for name in ("owner", "size") for end in (F.least(a, b), F.greatest(a, b)))
-    return tiles.applyInArrow(match, layout.schema).select(*ends).toDF(*names)
+    return tiles.applyInArrow(match, layout.schema).select(*ends, *counts).toDF(*names)

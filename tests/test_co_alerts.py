@@ -1,8 +1,11 @@
 """Companies that alert together, when every window holds many of them."""
 
+import re
 from datetime import timedelta
 from random import Random
 
+import pytest
+
 from logspike.operators.alert_history import co_alerting_pairs, distinct_alerts
 from logspike.plans import sql
 from logspike.sources.tables import Tables
@@ -18,3 +21,16 @@ def test_pairs_of_full_windows_are_exact_and_counted_inside_tasks(spark, tmp_pat
     pairs.explain()
     assert "FlatMapGroupsInArrow" in capsys.readouterr().out
     assert_matches_sql(pairs.toArrow(), folder, sql.statement("co_alert_pairs"))
+
+
+@pytest.mark.parametrize("site_wide", [0, 2])
+def test_shuffled_rows_follow_the_alerts_and_not_the_pairs(spark, tmp_path, capsys, site_wide):
+    ciks, days = range(1200), [at("00:00:00") + timedelta(days=n) for n in range(4)]
+    alerts = [alert(day + timedelta(hours=1 + cik % 20), cik) for cik in ciks for day in days]
+    alerts += [alert(day, cik) for cik in ciks for day in days[:site_wide]]
+    folder = write_tables(tmp_path, alert_history=alerts)
+    pairs = co_alerting_pairs(distinct_alerts(Tables(spark, folder).alerts))
+    assert_matches_sql(pairs.toArrow(), folder, sql.statement("co_alert_pairs"))
+    pairs.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert len(alerts) <= sum(map(float, shuffled)) <= 10 * len(alerts)

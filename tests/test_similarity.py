@@ -113,3 +113,24 @@ def test_many_sets_of_few_items_leave_only_similar_pairs_to_compare(spark):
     expected = [pair[:4] for pair in similar_pairs(sets, Fraction(1, 20), 10, min_groups=3)]
     entries = shared_entries(members_of(spark, sets, 10))
     assert_rows(candidate_pairs(entries, Fraction(1, 20), min_groups=3), expected)
+
+
+def test_tiles_and_signatures_give_each_pair_once_with_all_it_shares(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SMALL_CROWD", 12)
+    monkeypatch.setattr(tiles, "_MIN_BANDS", 2)
+    monkeypatch.setattr(tiles, "_BATCH_MEETINGS", 50)
+    monkeypatch.delattr(similarity, "_joined_pairs")
+    random, sets = Random(3), {}
+    for owner in range(200):
+        of_family = {10 * group + 1 + owner % 8 for group in random.sample(range(5), 3)}
+        sets[owner] = of_family | set(random.sample(range(0, 40, 10), owner % 5))
+    found = similar_sets(members_of(spark, sets, 10), Fraction(1, 4), min_groups=3)
+    assert_rows(found, similar_pairs(sets, Fraction(1, 4), 10, 3))
+
+
+def test_a_shared_item_without_a_group_adds_no_group(spark, monkeypatch):
+    monkeypatch.delattr(similarity, "_joined_pairs")
+    rows = [(owner, item, item or None) for owner in range(30) for item in range(4)]
+    members = frame(spark, rows, "owner long, item long, group long")
+    expected = [(a, b, 4, 4, 4, 3, 1.0) for a, b in combinations(range(30), 2)]
+    assert_rows(similar_sets(members, Fraction(1, 2), min_groups=3), expected)
