@@ -1,15 +1,17 @@
 """Run archived log files through the topic and the live alert job, as a rehearsal or a rebuild."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from logspike.rule import STANDARD_RULE, AlertRule
-from logspike.schemas import ALERTS, STRING, schema
+from logspike.schemas import ALERTS, BASELINE, STRING, schema
+from logspike.sources import files
 from logspike.sources.alert_tables import AlertTable, LabelledAlerts
-from logspike.sources.topics import FolderTopic
+from logspike.sources.topics import FolderTopic, StagedFile
 from logspike.streaming.spikes import spike_alert_job
+from logspike.workspace import cached
 
 REPLAYED_ALERTS = schema(*ALERTS, file_name=STRING)
 
@@ -33,21 +35,27 @@ def replay_files(
     records, last_file = topic.stream(spark), topic.last_file(spark)
     labelled = LabelledAlerts(table, "file_name", last_file)
     waiting = lines if last_file is None else lines.where(lines.file_name > last_file)
-    job = spike_alert_job(records, baseline, labelled, rule)
-    with job.stepping(checkpoint, _tasks_per_file(lines)) as catch_up:
-        catch_up()
-        for file_name, publish in topic.stage_files(waiting):
-            labelled.label = file_name
-            publish()
+    if last_file is not None:
+        spike_alert_job(records, baseline, labelled, rule).drain(checkpoint)
+    staged = topic.stage_files(waiting)
+    # A live batch closes a slot or two, but each day's file needs the whole baseline.
+    with cached(baseline.select(BASELINE.names)) as usual:
+        job = spike_alert_job(records, usual, labelled, rule)
+        with job.stepping(checkpoint, _tasks_per_file(records, staged)) as catch_up:
             catch_up()
+            for file in staged:
+                labelled.label = file.name
+                file.publish()
+                catch_up()
 
 
-def _tasks_per_file(lines: DataFrame) -> int:
+def _tasks_per_file(records: DataFrame, staged: list[StagedFile]) -> int:
     """Enough tasks for all cores and for the largest file.
 
     The session's partitions suit a whole archive. Each would cost several tasks for every single
     file, and each task reports to the driver, however little it had to do.
     """
-    largest = lines.groupBy("file_name").count().agg(F.zeroifnull(F.max("count"))).first()[0]
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(largest / _LINES_PER_TASK))
+    spark = records.sparkSession
+    largest = max((file.folder for file in staged), key=partial(files.size, spark), default=None)
+    lines = files.read_like(records, largest).count() if largest else 0
+    return max(spark.sparkContext.defaultParallelism, math.ceil(lines / _LINES_PER_TASK))

@@ -8,10 +8,11 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
+from hashlib import sha1
 from typing import Protocol
 from urllib.parse import parse_qsl, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logspike.schemas import BIGINT, STRING, TOPIC_RECORDS, schema
@@ -64,6 +65,15 @@ def keyed_records(lines: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class StagedFile:
+    """A log file whose records wait in a hidden ``folder`` until ``publish`` is called."""
+
+    name: str
+    folder: str
+    publish: Callable[[], None]
+
+
 @dataclass
 class FolderTopic:
     """Records in the Parquet files at or below ``path``. New files are new records."""
@@ -100,20 +110,26 @@ class FolderTopic:
         if files.list_names(spark, hidden):
             self._reveal(spark, hidden, first_id)
 
-    def stage_files(self, lines: DataFrame) -> list[tuple[str, Callable[[], None]]]:
-        """Write all records out of sight; list each ``file_name`` with the call that publishes it.
+    def stage_files(self, lines: DataFrame) -> list[StagedFile]:
+        """Write all records out of sight, in a folder for each ``file_name``.
 
-        The calls are to be made in this order, which is that of the names. Each takes one move.
+        The files are to be published in this order, which is that of the names. Each takes one
+        move. Their names are gathered by the write itself, so no record is read back.
         """
-        spark = lines.sparkSession
+        spark, written = lines.sparkSession, Observation()
         first_id, hidden = self._next_record_id(spark), f"{self.path}/_{uuid.uuid4().hex}/files"
         records = self._numbered(lines, first_id, ["file_name", "partition_id", "line_id"])
         filed = records.withColumn("file", F.sha1("file_name"))
-        filed.write.parquet(hidden, partitionBy="file")
-        staged = files.read_like(filed, hidden).groupBy("file", "file_name").agg(F.min("record_id"))
+        noted = filed.observe(written, F.collect_set("file_name").alias("names"))
+        files.write_folders(noted, "file", hidden)
+        folders = [f"{hidden}/{folder}" for folder in files.list_names(spark, hidden)]
+        names = written.get["names"] if folders else []
+        name_of = {f"{hidden}/file={sha1(name.encode()).hexdigest()}": name for name in names}
+        in_order = sorted((name_of[folder], folder) for folder in folders)
+        # Every earlier file has a record, so none of a file's ids is below its `least_id`.
         return [
-            (name, partial(self._reveal, spark, f"{hidden}/file={file}", first))
-            for file, name, first in sorted(staged.collect(), key=lambda row: row[-1])
+            StagedFile(name, folder, partial(self._reveal, spark, folder, least_id))
+            for least_id, (name, folder) in enumerate(in_order, first_id)
         ]
 
     def last_file(self, spark: SparkSession) -> str | None:

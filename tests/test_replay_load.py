@@ -1,16 +1,83 @@
-"""What a replay sends to the driver for each file does not grow with the archive."""
+"""What a replay reads and broadcasts for each file does not grow with the archive."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from logspike.jobs import replaying
 from logspike.jobs.replaying import REPLAYED_ALERTS, replay_files
 from logspike.operators.counts import company_counts
 from logspike.rule import STANDARD_RULE
-from logspike.schemas import BASELINE
+from logspike.schemas import BASELINE, LOG_LINES
 from logspike.sources.alert_tables import ParquetAlerts
 from logspike.sources.topics import FolderTopic
 from logspike.streaming import spikes
-from tests.builders import frame, line, lines_frame, slot
+from tests.builders import HEADER, alert, as_archive, frame, line, lines_frame, slot
 from tests.compare import assert_rows, rows_of
 
 
+@pytest.fixture
+def replay(spark, tmp_path):
+    """Replays lines against a baseline; returns the stored alerts."""
+
+    def run(lines, baseline):
+        alerts = ParquetAlerts(spark, f"{tmp_path}/alerts", REPLAYED_ALERTS)
+        replay_files(lines, FolderTopic(f"{tmp_path}/topic"), baseline, alerts, f"{tmp_path}/job")
+        return alerts.read()
+
+    return run
+
+
+def metered(rows):
+    """The same rows, and a counter of those that any scan has read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
+def test_a_replay_reads_the_baseline_once_and_the_archive_only_to_sort_it(spark, replay):
+    days = ["2024-01-01", "2024-01-02", "2024-01-03"]
+    logs = {day: [line(f"{day} 10:00:00")] * 5 + [line(f"{day} 11:00:00")] for day in days}
+    rows = [row for day in days for row in as_archive(logs[day], day)]
+    lines, lines_read = metered(frame(spark, rows, LOG_LINES))
+    baseline, means_read = metered(frame(spark, [slot("10:00:00", 101, 1.0)], BASELINE))
+    assert_rows(replay(lines, baseline), [(*alert(f"{day} 10:00:00", 101), day) for day in days])
+    assert (means_read.value, lines_read.value) == (1, 2 * len(rows))
+    assert not baseline.select(BASELINE.names).storageLevel.useDisk
+
+
+def test_a_replay_publishes_odd_and_repeated_lines_in_order_across_runs(spark, replay, tmp_path):
+    # The junk is made up for the test. Each line comes twice, with the same id.
+    first = as_archive([HEADER, None, "", "junk", *[line("10:00:00")] * 3], "z" * 300) * 2
+    first += [(None, "", line("10:01:00"))]
+    later = as_archive([line("10:02:00"), line("10:06:00")], "é/=%")
+    means = frame(spark, [slot("10:00:00", 101, 1.0), slot("10:00:00", None, 0.1)], BASELINE)
+    assert replay(frame(spark, [], LOG_LINES), means).isEmpty()
+    assert replay(frame(spark, first, LOG_LINES), means).isEmpty()
+    alerts = replay(frame(spark, later + first, LOG_LINES), means)
+    assert_rows(alerts, [(*alert("10:00:00", 101, 8), "é/=%")])
+    records = FolderTopic(f"{tmp_path}/topic").read(spark)
+    assert records.select("record_id").distinct().count() == records.count() == len(first + later)
+    sent = records.where(F.col("key").cast("string") == "10.0.0.aaa").orderBy("record_id").collect()
+    assert [record.line_id for record in sent] == [None, 4, 4, 5, 5, 6, 6, 0, 1]
+
+
+def test_a_replay_takes_more_tasks_for_a_larger_file(
+    spark, replay, configure, monkeypatch, tmp_path
+):
+    cores = spark.sparkContext.defaultParallelism
+    configure("spark.sql.shuffle.partitions", cores + 5)
+    monkeypatch.setattr(replaying, "_LINES_PER_TASK", 100)
+    large = [line("10:00:00", cik) for cik in range(100 * (cores + 2))]
+    rows = as_archive(large[:100], "a") + as_archive(large, "b")
+    replay(frame(spark, rows, LOG_LINES), frame(spark, [], BASELINE))
+    assert len(list(tmp_path.glob("job/state/0/[0-9]*"))) == cores + 2
+
+
 def test_a_replay_sizes_its_state_for_one_file(spark, configure, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     configure("spark.sql.shuffle.partitions", cores + 5)
