live_window_counts: take all deliveries in one run of the stream

Symptom: Counting a feed that comes day by day spent much of its CPU in the stages that keep the open windows.
Evidence: Each of the seven deliveries started a new stream, which rebuilt its state from the checkpoint. The state stages took 7.8 of 17.4 raw JVM seconds for 842,073 records.
Fix: drain can now take a series of deliveries in one run and keeps its state loaded. It still finishes each delivery before the next, so the same late requests are dropped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1088 -> 736 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1913 -> 1206 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.75 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 948 -> 932 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -111,8 +111,7 @@ def live_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     requests = timed_requests(replay.stream(TOPIC_RECORDS), "cik")
     counts = with_window_end(windows.closed_counts(requests))
     job = into_folder(counts, f"{store}/counts")
-    for _ in replay.deliveries():
-        job.drain(f"{store}/checkpoint")
+    job.drain(f"{store}/checkpoint", replay.deliveries())
     return read_like(counts, f"{store}/counts")
 
 

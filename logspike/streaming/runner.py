@@ -1,8 +1,9 @@
 """Give streams a sink, and run them from a checkpoint."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,8 +27,17 @@ class StreamJob:
         with default_settings(self.spark):
             return self.writer.trigger(processingTime=every).start(checkpointLocation=checkpoint)
 
-    def drain(self, checkpoint: str) -> StreamingQuery:
-        """Take all that arrived since the last run as one backlog, and stop."""
+    def drain(self, checkpoint: str, deliveries: Iterable[object] | None = None) -> StreamingQuery:
+        """Take all that arrived since the last run as one backlog, and stop.
+
+        Where each step of ``deliveries`` brings a new backlog, one run takes them all in turn.
+        Draining them one by one would rebuild the state from the checkpoint every time.
+        """
+        if deliveries is not None:
+            with self._running(checkpoint) as query:
+                for _ in deliveries:
+                    _catch_up(query)
+            return query
         with default_settings(self.spark):
             query = self.writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
             query.awaitTermination()
@@ -39,20 +49,25 @@ class StreamJob:
 
         A new checkpoint deals its state to no more than ``tasks`` partitions.
         """
+        with self._running(checkpoint, tasks) as query:
+            yield partial(_catch_up, query)
+
+    @contextmanager
+    def _running(self, checkpoint: str, tasks: int | None = None) -> Iterator[StreamingQuery]:
         with default_settings(self.spark), partitions_at_most(self.spark, tasks):
             query = self.start(checkpoint, "0 seconds")
-
-        def catch_up() -> None:
-            # The first wait can end on a look at the source that began before the last arrival.
-            query.processAllAvailable()
-            query.processAllAvailable()
-
         try:
-            yield catch_up
+            yield query
         finally:
             query.stop()
 
 
+def _catch_up(query: StreamingQuery) -> None:
+    # The first wait can end on a look at the source that began before the last arrival.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> StreamJob:
